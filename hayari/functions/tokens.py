@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Word classes: a user dictionary's term, a noun, and the subclasses of common and proper nouns.
 CUSTOM_NOUN = "カスタム名詞"
 NOUN = "名詞"
-COUNTABLE_SUBCLASSES = ("一般", "固有名詞")
+COMMON = "一般"
+PROPER = "固有名詞"
 
 # A surface of ASCII letters only or of ASCII digits only.
 PLAIN_WORD = r"\A(?:[a-zA-Z]+|[0-9]+)\z"
@@ -36,7 +37,7 @@ def is_title_term(token: Column) -> Column:
 
 def is_noun_term(token: Column) -> Column:
     """Whether the token is a long custom, common or proper noun."""
-    countable = is_noun(token) & F.get(token["features"], 1).isin(*COUNTABLE_SUBCLASSES)
+    countable = is_noun(token) & F.get(token["features"], 1).isin(COMMON, PROPER)
     return is_long(token["surface"]) & ((token["pos"] == CUSTOM_NOUN) | countable)
 
 
@@ -45,6 +46,12 @@ def is_japanese_noun_term(token: Column) -> Column:
     return is_noun_term(token) & ~token["surface"].rlike(PLAIN_WORD)
 
 
+def is_name(token: Column) -> Column:
+    """Whether the token is a long custom or proper noun, and so could be a title's spelling."""
+    proper = is_noun(token) & (F.get(token["features"], 1) == PROPER)
+    return is_long(token["surface"]) & ((token["pos"] == CUSTOM_NOUN) | proper)
+
+
 # The tokens that each program counts, by the name it has in a job's settings.
 PROFILES: dict[str, TokenTest] = {
     "dictionary": is_title_term,

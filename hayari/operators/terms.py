@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayari.functions.text import STANDARD, TextRules
-from hayari.functions.tokens import CUSTOM_NOUN, is_long, is_noun_term, is_title_term, kept_surfaces
+from hayari.functions.tokens import (
+    CUSTOM_NOUN,
+    TokenTest,
+    is_long,
+    is_noun_term,
+    is_title_term,
+    kept_surfaces,
+)
 from hayari.operators.search import Hit, WordList, leftmost_longest
 
 
@@ -101,10 +108,15 @@ def explode_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("term", F.explode("terms")).drop("terms")
 
 
+def token_occurrences(analyzed_posts: DataFrame, keep: TokenTest) -> DataFrame:
+    """One row per token that passes `keep`: its surface as `term` and its post's other columns."""
+    tokens = analyzed_posts.withColumn("token", F.explode("tokens"))
+    return _surfaces(tokens.where(keep(F.col("token"))))
+
+
 def noun_occurrences(analyzed_posts: DataFrame) -> DataFrame:
     """One row per noun `term` in each analyzed post, with the post's other columns."""
-    tokens = analyzed_posts.withColumn("token", F.explode("tokens"))
-    return _surfaces(tokens.where(is_noun_term(F.col("token"))))
+    return token_occurrences(analyzed_posts, is_noun_term)
 
 
 def title_occurrences(analyzed_posts: DataFrame) -> DataFrame:

@@ -9,5 +9,5 @@ LEFT JOIN ranked USING (width_minutes, window_end)
 GROUP BY width_minutes, window_end
 UNION ALL
 SELECT width_minutes, window_end, rank, term || ' (' || cnt || ' tweets)'
-FROM ranked
+FROM ranked SEMI JOIN ({{all_ticks}}) USING (window_end)
 WHERE rank <= 10

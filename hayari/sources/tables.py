@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hayari.session import task_count
 from hayari.workspace import Folder
 
 SCHEMAS = {
@@ -25,6 +26,9 @@ SCHEMAS = {
     ),
 }
 
+# The columns that identify one delivery of a post. Rows that agree in them are copies.
+DELIVERY = ("post_id", "received_at")
+
 # Above this many bytes per core, a table has enough row groups to keep every core busy.
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
 
@@ -43,6 +47,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "posts"), data_dir, "posts")
 
 
+def without_copies(posts: DataFrame) -> DataFrame:
+    """Each delivery once. A post that came again later still has a row for each time."""
+    return posts.repartition(task_count(posts.sparkSession), *DELIVERY).distinct()
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -57,7 +57,9 @@ class OwnFolder(Folder):
         for entry in self._files.listStatus(self._location):
             self._files.delete(entry.getPath(), True)
 
-    def remove_at_exit(self) -> None:
+    def create_for_session(self) -> None:
+        """Create the folder and have it removed when the application ends."""
+        self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
 
@@ -78,6 +80,13 @@ def job_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     return Folder(spark, work_dir) if work_dir else OwnFolder(shared_folder(spark), "job")
 
 
+def session_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared one, which lasts as long as the session."""
+    folder = OwnFolder(shared_folder(spark), "step")
+    folder.create_for_session()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, which lasts as long as the session.
 
@@ -85,10 +94,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides for or against broadcasting it on facts instead of estimates.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), "step")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = f"{session_folder(spark).path}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
