@@ -1,16 +1,22 @@
 """Tracked keywords: a post is wanted if it holds all the words of any one phrase."""
 
-import math
-import re
-from collections.abc import Sequence
-from itertools import groupby
-from os.path import commonprefix
-
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import batched
+from operator import and_, or_
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Alternatives that the regex engine tries one by one at each level of a keyword pattern.
-FAN_OUT = 4
+Phrases = Sequence[Sequence[str]]
+
+# Spark reads a text once per word, and its regex engine is no faster. Beyond this many words it
+# pays to hand the texts to Arrow, whose automaton reads them once for a whole list.
+MAX_WORDS_ONE_BY_ONE = 4
+WORDS_PER_AUTOMATON = 500
 
 
 def parse_phrases(keywords: Column | str) -> Column:
@@ -20,39 +26,38 @@ def parse_phrases(keywords: Column | str) -> Column:
     return F.array_distinct(F.filter(phrases, lambda words: F.size(words) > 0))
 
 
-def matches_any(text: Column | str, phrases: Sequence[Sequence[str]]) -> Column:
+def matches_any(text: Column | str, phrases: Phrases) -> Column:
     """Whether `text` matches one of the parsed phrases. Without phrases every text does."""
     if not phrases:
         return F.lit(True)
-    single_words = sorted({words[0] for words in phrases if len(words) == 1})
-    word_sets = [_all_of(words) for words in phrases if len(words) > 1]
-    branches = [_one_of(single_words)] if single_words else []
-    if word_sets:
-        branches.append(rf"\A(?s:{'|'.join(word_sets)})")
-    return F.coalesce(F.lower(text).rlike("|".join(branches)), F.lit(False))
-
-
-def _all_of(words: Sequence[str]) -> str:
-    return "".join(f"(?=.*?{re.escape(word)})" for word in words)
-
-
-def _one_of(words: list[str]) -> str:
-    """A pattern for any of the sorted words.
-
-    Java tries every branch of a flat alternation at every position of the text. Nesting the
-    words under ranges of first letters makes that cost logarithmic in the number of words.
-    """
-    if len(words) <= FAN_OUT:
-        return "|".join(map(re.escape, words))
-    prefix = commonprefix(words)
-    if prefix == words[0]:
-        return re.escape(prefix)
-    if prefix:
-        return f"{re.escape(prefix)}(?:{_one_of([word.removeprefix(prefix) for word in words])})"
-    by_letter = [list(group) for _, group in groupby(words, key=lambda word: word[0])]
-    step = math.ceil(len(by_letter) / FAN_OUT)
-    ranges = (sum(by_letter[at : at + step], []) for at in range(0, len(by_letter), step))
-    return "|".join(
-        f"(?=[{re.escape(part[0][0])}-{re.escape(part[-1][0])}])(?:{_one_of(part)})"
-        for part in ranges
-    )
+    lowered = F.coalesce(F.lower(text), F.lit(""))
+    if sum(map(len, phrases)) > MAX_WORDS_ONE_BY_ONE:
+        return _list_matcher(phrases)(lowered)
+    return reduce(or_, (reduce(and_, map(lowered.contains, words)) for words in phrases))
+
+
+def _list_matcher(phrases: Phrases) -> Callable[[Column], Column]:
+    single_words = [words[0] for words in phrases if len(words) == 1]
+    word_sets = [sorted(words, key=len, reverse=True) for words in phrases if len(words) > 1]
+
+    @F.arrow_udf("boolean")
+    def is_tracked(texts: pa.Array) -> pa.Array:
+        matches = _holds_any(texts, single_words)
+        # Phrases of several words are tried only on texts that hold the longest word of one.
+        undecided = np.flatnonzero(_holds_any(texts, (words[0] for words in word_sets)) & ~matches)
+        for words in word_sets:
+            rows = undecided
+            for word in words:
+                rows = rows[_holds_any(texts.take(rows), [word])]
+            matches[rows] = True
+        return pa.array(matches)
+
+    return is_tracked
+
+
+def _holds_any(texts: pa.Array, words: Iterable[str]) -> np.ndarray:
+    found = np.zeros(len(texts), bool)
+    escaped = ("".join(rf"\x{{{ord(letter):x}}}" for letter in word) for word in words)
+    for some in batched(escaped, WORDS_PER_AUTOMATON):
+        found |= pc.match_substring_regex(texts, "|".join(some)).to_numpy(zero_copy_only=False)
+    return found

@@ -22,7 +22,8 @@ class TextRules:
 
     def clean(self, text: Column) -> Column:
         """The text without URLs and noise."""
-        return F.replace(F.regexp_replace(text, self.url, ""), F.lit(self.noise))
+        without_urls = F.when(text.contains("://"), F.regexp_replace(text, self.url, ""))
+        return F.replace(without_urls.otherwise(text), F.lit(self.noise))
 
     def prepare(self, text: Column) -> Column:
         """The cleaned text, or null if the raw text fails the script test."""

@@ -1,68 +1,64 @@
 """Finding all occurrences of a table of words in a column of texts."""
 
 from collections.abc import Callable
-from typing import Any
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from hayari.workspace import materialize
+from hayari.functions.hits import Hits, Texts, build_trie, find_words, merged
+from hayari.workspace import materialize, materialize_measured
 
 # A word list is broadcast only within both of these bounds.
 MAX_BROADCAST_WORDS = 1_000_000
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-# One occurrence of a word: its start and end in code points, and the word's payload.
-Hit = tuple[int, int, Any]
-
-# Makes a value out of a text and its hits, which may overlap and come in the order of their ends.
-Reader = Callable[[str, list[Hit]], Any]
+# Makes one value per text out of a batch of texts, all its hits and the words that they refer to.
+Reader = Callable[[Texts, Hits, pa.RecordBatch], pa.Array]
 
 
 class WordList:
-    """Words to search for: a unique, non-empty `surface` and a `payload` of any type.
+    """Words to search for: a unique, non-empty `surface` and any columns that readers need.
 
-    A list that is small enough is broadcast as an Aho-Corasick automaton. Searching then needs
-    no shuffle and takes time in proportion to the text alone, where a regex slows down with
-    every word. A larger list is joined to the substrings of the texts, with the same result.
+    A list that is small enough is broadcast as a trie. Searching then needs no shuffle and takes
+    time in proportion to the text alone, where a Java regex slows down with every word. A larger
+    list is joined to the substrings of the texts, with the same result.
     """
 
     def __init__(self, words: DataFrame):
-        self._words = words.select("surface", "payload")
-        self._automaton = _broadcast_automaton(self._words)
+        self._words = words
+        self._shared = _broadcast_if_small(words)
 
     @property
     def is_broadcast(self) -> bool:
         """Whether searching is a row-wise step, which a streaming plan can hold."""
-        return self._automaton is not None
+        return self._shared is not None
 
     def search(
         self, rows: DataFrame, text: Column, read: Reader, returns: str, into: str
     ) -> DataFrame:
-        """Add the column `into` of SQL type `returns`: `read(text, hits)`, or null without text."""
-        result_type = DataType.fromDDL(returns)
+        """Add the column `into` of SQL type `returns`: what `read` makes of each text's hits."""
         if self.is_broadcast:
-            return rows.withColumn(into, _scan_and_read(self._automaton, read, result_type)(text))
+            return rows.withColumn(into, _scan_and_read(self._shared, read, returns)(text))
         numbered = materialize(
             rows.withColumns({"_row": F.monotonically_increasing_id(), "_text": text})
         )
         with_hits = numbered.join(self._joined_hits(numbered), "_row", "left")
-        value = _read_joined(read, result_type)("_text", "_hits")
+        value = _read_joined(read, returns)("_text", "_hits")
         return with_hits.withColumn(into, value).drop("_row", "_text", "_hits")
 
     def _joined_hits(self, numbered: DataFrame) -> DataFrame:
         """The hits of each row, from trying at each letter the word lengths that start with it."""
-        words = materialize(self._words.withColumn("size", F.length("surface")))
-        longest = words.agg(F.max("size")).first()[0] or 1
+        words, measured = materialize_measured(
+            self._words.select("surface", F.struct("*").alias("word")),
+            longest=F.max(F.length("surface")),
+        )
         sizes = words.groupBy(F.substring("surface", 1, 1).alias("letter")).agg(
-            F.collect_set("size").alias("sizes")
+            F.collect_set(F.length("surface")).alias("sizes")
         )
-        ahead = F.array_join(F.slice("letters", F.col("start") + 1, longest), "")
+        ahead = F.array_join(F.slice("letters", F.col("start") + 1, measured["longest"] or 1), "")
         substrings = (
             numbered.select("_row", F.split("_text", "").alias("letters"))
             .select("*", F.posexplode("letters").alias("start", "letter"))
@@ -72,70 +68,50 @@ class WordList:
             .where("size <= length(ahead)")
             .selectExpr("_row", "start", "start + size as end", "left(ahead, size) as surface")
         )
-        hits = F.collect_list(F.struct("start", "end", "payload")).alias("_hits")
+        hits = F.collect_list(F.struct("start", "end", "word")).alias("_hits")
         return substrings.join(words, "surface").groupBy("_row").agg(hits)
 
 
 def contained_words(rows: DataFrame, text: Column, words: DataFrame, into: str) -> DataFrame:
     """Add `into`: the sorted, different values of `words.surface` that occur in the text."""
-    word_list = WordList(words.select("surface").distinct().withColumn("payload", F.col("surface")))
-    return word_list.search(
-        rows, text, lambda _, hits: sorted({hit[2] for hit in hits}), "array<string>", into
-    )
+    word_list = WordList(words.select("surface").distinct())
+    found = word_list.search(rows, text, read_surfaces, "array<string>", into)
+    return found.withColumn(into, F.sort_array(F.array_distinct(into)))
 
 
-def leftmost_longest(hits: list[Hit]) -> list[Hit]:
-    """Go through a text from left to right, taking the longest hit that starts in free text."""
-    taken, free = [], 0
-    for hit in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
-        if hit[0] >= free:
-            taken.append(hit)
-            free = hit[1]
-    return taken
+def read_surfaces(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    """A reader for the surface of every hit."""
+    return texts.lists(hits, words["surface"].take(hits.word))
 
 
-def _broadcast_automaton(words: DataFrame) -> Broadcast | None:
+def _broadcast_if_small(words: DataFrame) -> Broadcast | None:
     table = words.limit(MAX_BROADCAST_WORDS + 1).toArrow()
     if table.num_rows > MAX_BROADCAST_WORDS or table.nbytes > MAX_BROADCAST_BYTES:
         return None
-    automaton = ahocorasick.Automaton()
-    for surface, payload in zip(table["surface"].to_pylist(), table["payload"].to_pylist()):
-        automaton.add_word(surface, (len(surface), payload))
-    automaton.make_automaton()
-    return words.sparkSession.sparkContext.broadcast(automaton)
-
-
-def _scan_and_read(shared: Broadcast, read: Reader, result_type: DataType) -> Callable:
-    arrow_type = to_arrow_type(result_type)
-
-    def search_texts(texts: pa.Array) -> pa.Array:
-        automaton = shared.value
-
-        def search(text: str) -> Any:
-            found = automaton.iter(text) if len(automaton) else ()
-            return read(text, [(at + 1 - size, at + 1, payload) for at, (size, payload) in found])
-
-        strings = texts.to_numpy(zero_copy_only=False)
-        return pa.array([None if text is None else search(text) for text in strings], arrow_type)
+    rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+    return words.sparkSession.sparkContext.broadcast((build_trie(rows["surface"]), rows))
 
-    return _evaluated_once(search_texts, result_type)
 
+def _scan_and_read(shared: Broadcast, read: Reader, returns: str) -> Callable:
+    def search_texts(strings: pa.Array) -> pa.Array:
+        trie, words = shared.value
+        texts = Texts(strings)
+        return read(texts, find_words(trie, texts), words)
 
-def _read_joined(read: Reader, result_type: DataType) -> Callable:
-    arrow_type = to_arrow_type(result_type)
+    return _evaluated_once(search_texts, returns)
 
-    def read_row(text: str, found: list[dict]) -> Any:
-        ordered = sorted(found, key=lambda hit: hit["end"])
-        return read(text, [(hit["start"], hit["end"], hit["payload"]) for hit in ordered])
 
-    def read_hits(texts: pa.Array, hits: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), hits.to_pylist())
-        values = [None if text is None else read_row(text, found or []) for text, found in rows]
-        return pa.array(values, arrow_type)
+def _read_joined(read: Reader, returns: str) -> Callable:
+    def read_hits(strings: pa.Array, joined: pa.Array) -> pa.Array:
+        texts = Texts(strings)
+        start, end, words = joined.flatten().flatten()
+        base = texts.bounds[joined.value_parent_indices().to_numpy()]
+        hits = Hits(base + start.to_numpy(), base + end.to_numpy(), np.arange(len(words)))
+        return read(texts, merged(hits), pa.RecordBatch.from_struct_array(words))
 
-    return _evaluated_once(read_hits, result_type)
+    return _evaluated_once(read_hits, returns)
 
 
-def _evaluated_once(function: Callable, result_type: DataType) -> Callable:
+def _evaluated_once(function: Callable, returns: str) -> Callable:
     """An Arrow UDF that the optimizer will not copy into the filters on its result."""
-    return F.arrow_udf(function, result_type).asNondeterministic()
+    return F.arrow_udf(function, returns).asNondeterministic()

@@ -1,10 +1,11 @@
 """From posts to term occurrences, by a user dictionary or from an analyzer's tokens."""
 
-from collections import Counter, defaultdict
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hayari.functions.hits import Hits, Texts, leftmost_longest, merged
 from hayari.functions.text import STANDARD, TextRules
 from hayari.functions.tokens import (
     CUSTOM_NOUN,
@@ -14,7 +15,7 @@ from hayari.functions.tokens import (
     is_title_term,
     kept_surfaces,
 )
-from hayari.operators.search import Hit, WordList, leftmost_longest
+from hayari.operators.search import WordList, read_surfaces
 
 
 def segments(segmentation: Column | str) -> Column:
@@ -30,7 +31,7 @@ class Dictionary:
     """
 
     def __init__(self, entries: DataFrame):
-        self._words = WordList(entries.withColumn("payload", F.struct("pos", _entry_terms())))
+        self._words = WordList(entries.select("surface", "pos", _entry_terms()))
 
     @property
     def is_broadcast(self) -> bool:
@@ -59,22 +60,23 @@ class Dictionary:
         return self._words.search(posts, text, _read_matches, returns, "matches")
 
     def with_usage(self, posts: DataFrame) -> DataFrame:
-        """Add `usage`: each surface in the cleaned text and how often it matches, if at all."""
-        returns = "array<struct<surface string, matches bigint>>"
+        """Add `usage`: the surfaces `matched` in the cleaned text and all those `contained`."""
+        returns = "struct<matched array<string>, contained array<string>>"
         text = STANDARD.prepare(F.col("text"))
         return self._words.search(posts, text, _read_usage, returns, "usage")
 
 
-def with_terms_by_dictionary(posts: DataFrame, entries: DataFrame) -> DataFrame:
+def with_matches_by_dictionary(posts: DataFrame, entries: DataFrame) -> DataFrame:
     """Match several dictionaries in one search, each as if it were the only one.
 
-    Adds `terms_by_dict`, a map to the terms from the name of each dictionary with a match.
+    Adds `matches`: the `dict` and the `terms` of every match that yields any.
     """
     words = entries.groupBy("surface").agg(
-        F.collect_list(F.struct("dict", _entry_terms())).alias("payload")
+        F.collect_list(F.struct("dict", _entry_terms())).alias("entries")
     )
-    text, returns = STANDARD.prepare(F.col("text")), "map<string, array<string>>"
-    return WordList(words).search(posts, text, _read_terms_by_dictionary, returns, "terms_by_dict")
+    text = STANDARD.prepare(F.col("text"))
+    returns = "array<struct<dict string, terms array<string>>>"
+    return WordList(words).search(posts, text, _read_by_dictionary, returns, "matches")
 
 
 def _entry_terms() -> Column:
@@ -82,25 +84,34 @@ def _entry_terms() -> Column:
     return F.when(F.col("pos") == CUSTOM_NOUN, pieces).otherwise(F.array()).alias("terms")
 
 
-def _read_terms(_: str, hits: list[Hit]) -> list[str]:
-    return [term for _, _, entry in leftmost_longest(hits) for term in entry["terms"]]
+def _read_terms(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    matches = leftmost_longest(hits)
+    return texts.joined_lists(matches, words["terms"].take(matches.word))
 
 
-def _read_terms_by_dictionary(text: str, hits: list[Hit]) -> list[tuple[str, list[str]]]:
-    hits_of = defaultdict(list)
-    for start, end, entries in hits:
-        for entry in entries:
-            hits_of[entry["dict"]].append((start, end, entry))
-    return [(name, _read_terms(text, own_hits)) for name, own_hits in hits_of.items()]
+def _read_matches(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    matches = leftmost_longest(hits)
+    offsets = pa.array(texts.offsets(matches), pa.int32())
+    located = words.select(["surface", "pos"]).take(matches.word).add_column(0, "char_offset", offsets)
+    return texts.lists(matches, located.to_struct_array())
 
 
-def _read_matches(text: str, hits: list[Hit]) -> list[tuple[int, str, str]]:
-    return [(start, text[start:end], entry["pos"]) for start, end, entry in leftmost_longest(hits)]
+def _read_usage(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    surfaces = [read_surfaces(texts, some, words) for some in (leftmost_longest(hits), hits)]
+    return pa.StructArray.from_arrays(surfaces, ["matched", "contained"])
 
 
-def _read_usage(text: str, hits: list[Hit]) -> list[tuple[str, int]]:
-    matches = Counter(text[start:end] for start, end, _ in leftmost_longest(hits))
-    return [(surface, matches[surface]) for surface in {text[start:end] for start, end, _ in hits}]
+def _read_by_dictionary(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    per_hit = words["entries"].take(hits.word)
+    entries, hits = per_hit.flatten(), hits.take(per_hit.value_parent_indices().to_numpy())
+    # Each dictionary's hits are moved to positions of their own, where no other's can hide them.
+    dictionary = entries.field("dict").dictionary_encode().indices.to_numpy()
+    shift = dictionary.astype(np.int64) * len(texts.letters)
+    apart = merged(Hits(hits.start + shift, hits.end + shift, np.arange(len(entries))))
+    taken = leftmost_longest(apart).word
+    taken = taken[entries.field("terms").value_lengths().to_numpy()[taken] > 0]
+    matches = merged(Hits(hits.start[taken], hits.end[taken], taken))
+    return texts.lists(matches, entries.take(matches.word))
 
 
 def explode_terms(posts: DataFrame) -> DataFrame:

@@ -1,28 +1,33 @@
 """Cutting unspaced text into words by least total cost.
 
 Spark prepares the vocabulary and finds its words in the texts (see `WordList`). What is left for
-each text is to choose among its hits: user dictionary entries first, leftmost and longest, and
+each batch is to choose among the hits: user dictionary entries first, leftmost and longest, and
 between them the cheapest sequence of lexicon words and unknown words.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hayari.functions.hits import END_OF_TEXT, Hits, Texts, cheapest_cut, leftmost_longest, merged
 from hayari.functions.scripts import OTHER, SCRIPTS, script_shape
 from hayari.functions.text import STANDARD
 from hayari.functions.tokens import TokenTest, kept_surfaces
-from hayari.operators.search import Hit, WordList, leftmost_longest
+from hayari.operators.search import WordList
 from hayari.operators.terms import segments
 
 TOKENS_TYPE = "array<struct<surface string, pos string, entry_id bigint>>"
 
 UNKNOWN_POS = "unknown"
-UNKNOWN_LETTER_COST = 10_000
+UNKNOWN_COST = 10_000
 
 # Search mode: how many letters are free and what each further one costs, in kanji and otherwise.
 LONG_KANJI_WORD = (2, 3000)
@@ -30,11 +35,15 @@ LONG_OTHER_WORD = (7, 1700)
 
 
 class UnknownWords(NamedTuple):
-    """A kind of word that is recognized by its letters instead of by the lexicon."""
+    """A kind of word that is recognized by its `first` and `further` letters, two regex classes.
 
-    pattern: re.Pattern
-    cost: int
+    It takes all such letters in a row or, if `sizes` are given, any of these numbers of them.
+    """
+
+    first: str
+    further: str
     pos: str
+    sizes: tuple[int, ...] = ()
 
 
 def best_readings(lexicon: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def guess_unknown_words(lexicon: DataFrame) -> list[UnknownWords]:
     """One kind of unknown word per script, classed like most lexicon words in that script.
 
     A whole run of one script costs as much as one unknown letter. Kanji and hiragana run on
-    across words, so the shorter runs compete as well.
+    across words, so only their short runs count.
     """
     usual_pos = dict(
         lexicon.groupBy(script_shape("surface").alias("script"), "pos")
@@ -68,16 +77,12 @@ def guess_unknown_words(lexicon: DataFrame) -> list[UnknownWords]:
         .agg(F.max_by("pos", F.struct("count", "pos")))
         .collect()
     )
-    letters = {**SCRIPTS, OTHER: f"^{''.join(SCRIPTS.values())}"}
-    runs = [
-        ("L", f"[{letters['L']}][{letters['L']}{letters['D']}_]*"),
-        *((script, f"[{letters[script]}]+") for script in "DKS"),
-        *((script, f"[{letters[script]}]{{{size}}}") for script in "CH" for size in (1, 2, 3, 4)),
-        (OTHER, f"[{letters[OTHER]}]"),
-    ]
+    first = {**SCRIPTS, OTHER: f"^{''.join(SCRIPTS.values())}"}
+    further = {**first, "L": f"{first['L']}{first['D']}_"}
+    sizes = {"C": (1, 2, 3, 4), "H": (1, 2, 3, 4), OTHER: (1,)}
     return [
-        UnknownWords(re.compile(pattern), UNKNOWN_LETTER_COST, usual_pos.get(script, UNKNOWN_POS))
-        for script, pattern in runs
+        UnknownWords(first[name], further[name], usual_pos.get(name, UNKNOWN_POS), sizes.get(name, ()))
+        for name in first
     ]
 
 
@@ -86,10 +91,9 @@ class Tokenizer:
 
     def __init__(self, lexicon: DataFrame, entries: DataFrame):
         def entry_token(piece: Column) -> Column:
-            no_id, no_features = F.lit(None).cast("bigint"), F.lit(None).cast("array<string>")
-            return F.struct(
-                piece.alias("surface"), "pos", no_id.alias("entry_id"), no_features.alias("features")
-            )
+            no_id = F.lit(None).cast("bigint").alias("entry_id")
+            no_features = F.lit(None).cast("array<string>").alias("features")
+            return F.struct(piece.alias("surface"), "pos", no_id, no_features)
 
         words = best_readings(lexicon).select(
             "surface",
@@ -102,71 +106,96 @@ class Tokenizer:
     def with_tokens(self, posts: DataFrame, unknown: Sequence[UnknownWords] = ()) -> DataFrame:
         """Add `tokens` in text order. Only those from the lexicon have an `entry_id`."""
 
-        def without_features(tokens: str) -> Column:
+        def without_features(tokens: Column) -> Column:
             return F.transform(tokens, lambda token: token.dropFields("features"))
 
-        read = partial(_cut, unknown, lambda surface, pos: [{"surface": surface, "pos": pos}])
-        text = STANDARD.prepare(F.col("text"))
+        text, read = STANDARD.prepare(F.col("text")), partial(_read_tokens, unknown)
         return self._word_list(without_features).search(posts, text, read, TOKENS_TYPE, "tokens")
 
-    def with_terms(self, posts: DataFrame, keep: TokenTest, only: Column) -> DataFrame:
-        """Add `terms`, the surfaces of the tokens that pass `keep`, to the posts that meet `only`.
+    def with_terms(self, posts: DataFrame, keep: TokenTest) -> DataFrame:
+        """Add `terms`, the surfaces of the known tokens that pass `keep`.
 
         The test is applied once per word of the vocabulary instead of once per token.
         """
         words = self._word_list(lambda tokens: kept_surfaces(tokens, keep))
-        read = partial(_cut, (), lambda surface, pos: [])
-        text = F.when(only, STANDARD.prepare(F.col("text")))
-        return words.search(posts, text, read, "array<string>", "terms")
-
-    def _word_list(self, output_of: Callable[[str], Column]) -> WordList:
-        outputs = [output_of(name).alias(name) for name in ("as_word", "as_entry")]
-        return WordList(self._vocabulary.withColumn("payload", F.struct("cost", *outputs)))
-
-
-def _cut(
-    unknown: Sequence[UnknownWords],
-    unknown_output: Callable[[str, str], list],
-    text: str,
-    hits: list[Hit],
-) -> list:
-    """The outputs of a text's tokens in order."""
-    # The tokens that could start at each position, as (end, cost, output or class if unknown).
-    options = [[(at + 1, UNKNOWN_LETTER_COST, UNKNOWN_POS)] for at in range(len(text))]
-    for pattern, cost, pos in unknown:
-        for run in pattern.finditer(text):
-            options[run.start()].append((run.end(), cost, pos))
-    for start, end, word in hits:
-        if word["cost"] is not None:
-            if end == start + 1:
-                del options[start][0]
-            options[start].append((end, word["cost"], word["as_word"]))
-
-    matches = leftmost_longest([hit for hit in hits if hit[2]["as_entry"] is not None])
-    outputs, at = [], 0
-    for start, end, entry in [*matches, (len(text), len(text), {"as_entry": []})]:
-        for until, _, output in _cheapest_path(options, at, start):
-            outputs += unknown_output(text[at:until], output) if isinstance(output, str) else output
-            at = until
-        outputs += entry["as_entry"]
-        at = end
-    return outputs
-
-
-def _cheapest_path(options: list[list[tuple]], start: int, stop: int) -> list[tuple[int, int, Any]]:
-    """The cheapest options that lead from `start` to `stop`. On a tie, longer ones come first."""
-    rest_cost, choice = {stop: 0}, {}
-    for at in range(stop - 1, start - 1, -1):
-        least, reach = float("inf"), at
-        for option in options[at]:
-            end = option[0]
-            if end <= stop:
-                cost = option[1] + rest_cost[end]
-                if cost < least or (cost == least and end >= reach):
-                    least, reach, choice[at] = cost, end, option
-        rest_cost[at] = least
-    path = []
-    while start < stop:
-        path.append(choice[start])
-        start = choice[start][0]
-    return path
+        text = STANDARD.prepare(F.col("text"))
+        return words.search(posts, text, _read_terms, "array<string>", "terms")
+
+    def _word_list(self, output_of: Callable[[Column], Column]) -> WordList:
+        # An entry is matched wherever it is free, so a lexicon word that is spelled alike never is.
+        words = self._vocabulary.select(
+            "surface",
+            F.coalesce("cost", F.lit(0)).alias("cost"),
+            F.isnotnull("as_entry").alias("is_entry"),
+            output_of(F.coalesce("as_entry", "as_word")).alias("output"),
+        )
+        return WordList(words)
+
+
+def _read_terms(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    cut = _cut(texts, hits, words, unknown=())
+    known = cut.take(cut.word < len(words))
+    return texts.joined_lists(known, words["output"].take(known.word))
+
+
+def _read_tokens(
+    unknown: Sequence[UnknownWords], texts: Texts, hits: Hits, words: pa.RecordBatch
+) -> pa.Array:
+    classes = [[{"pos": pos}] for pos in (*(kind.pos for kind in unknown), UNKNOWN_POS)]
+    nullable = pa.list_(pa.struct({"surface": "string", "pos": "string", "entry_id": "int64"}))
+    outputs = pa.concat_arrays([words["output"].cast(nullable), pa.array(classes, nullable)])
+    cut = _cut(texts, hits, words, unknown)
+    per_hit = outputs.take(cut.word)
+    hit = per_hit.value_parent_indices().to_numpy()
+    surface, *tags = per_hit.flatten().flatten()
+    surface = pc.coalesce(surface, texts.pieces(cut).take(hit))
+    tokens = pa.StructArray.from_arrays([surface, *tags], type=nullable.value_type)
+    return texts.lists(cut.take(hit), tokens)
+
+
+def _cut(texts: Texts, hits: Hits, words: pa.RecordBatch, unknown: Sequence[UnknownWords]) -> Hits:
+    """All tokens in order. The kinds of unknown words, then lone letters, number on from `words`."""
+    is_entry = words["is_entry"].to_numpy(zero_copy_only=False)
+    matches = leftmost_longest(hits.take(is_entry[hits.word]))
+    size = len(texts.letters)
+    opened = np.bincount(matches.start, minlength=size) - np.bincount(matches.end, minlength=size)
+    is_free = (np.cumsum(opened) == 0) & (texts.letters != END_OF_TEXT)
+    known = hits.take(hits.end <= _run_ends(is_free)[hits.start])
+
+    is_lone = is_free.copy()
+    is_lone[known.start[known.end == known.start + 1]] = False
+    lone = np.flatnonzero(is_lone)
+    spans = [*_unknown_spans(texts, is_free, unknown), (lone, lone + 1)]
+    guessed = (Hits(*span, np.full(len(span[0]), n)) for n, span in enumerate(spans, len(words)))
+    options = merged(known, *guessed)
+    costs = np.append(words["cost"].to_numpy(), [UNKNOWN_COST] * len(spans))
+    return merged(matches, cheapest_cut(options, costs[options.word]))
+
+
+def _unknown_spans(
+    texts: Texts, is_free: np.ndarray, unknown: Sequence[UnknownWords]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind, the starts and ends of the words that could stand in the free text."""
+    if not unknown:
+        return []
+    letter_numbers, alphabet = pd.factorize(np.where(is_free, texts.letters, 0))
+
+    def is_one_of(letters: str) -> np.ndarray:
+        fits = [bool(re.match(f"[{letters}]", chr(letter))) for letter in alphabet]
+        return np.array(fits)[letter_numbers] & is_free
+
+    spans = []
+    for kind in unknown:
+        start = np.flatnonzero(is_one_of(kind.first))
+        end = _run_ends(is_one_of(kind.further))[start]
+        if kind.sizes:
+            place, choice = np.nonzero(np.greater_equal.outer(end - start, kind.sizes))
+            start, end = start[place], start[place] + np.array(kind.sizes)[choice]
+        spans.append((start, end))
+    return spans
+
+
+def _run_ends(is_inside: np.ndarray) -> np.ndarray:
+    """For each position, the first one from there on that is not inside. The last must not be."""
+    is_outside = ~is_inside
+    return np.flatnonzero(is_outside)[np.cumsum(is_outside) - is_outside]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hayari.functions.clock import utc_date
 from hayari.operators.search import contained_words
-from hayari.operators.terms import Dictionary, with_terms_by_dictionary
+from hayari.operators.terms import Dictionary, with_matches_by_dictionary
 from hayari.sinks.tables import write_table
 from hayari.sources.dictionaries import (
     FIELDS,
@@ -105,17 +105,21 @@ def dictionary_entry_usage(
 ) -> DataFrame:
     """Show which entries are used, unused, or hidden by longer entries and stop words."""
     entries = read_entries(spark, data_dir, dictionary)
-    is_matched = F.col("matches") > 0
+    surfaces_by_figure = F.expr(
+        "map('matches', usage.matched, 'rows_matched', array_distinct(usage.matched),"
+        " 'rows_hidden', array_except(usage.contained, usage.matched))"
+    )
     usage = (
         Dictionary(entries)
         .with_usage(read_posts(spark, data_dir))
-        .select("received_at", F.inline("usage"))
+        .select("received_at", F.explode(surfaces_by_figure).alias("figure", "surfaces"))
+        .withColumn("surface", F.explode("surfaces"))
         .groupBy("surface")
         .agg(
-            F.sum("matches").alias("matches"),
-            F.count_if(is_matched).alias("rows_matched"),
-            F.count_if(~is_matched).alias("rows_hidden"),
-            F.max(F.when(is_matched, F.col("received_at"))).alias("last_matched"),
+            F.expr("count_if(figure = 'matches') as matches"),
+            F.expr("count_if(figure = 'rows_matched') as rows_matched"),
+            F.expr("count_if(figure = 'rows_hidden') as rows_hidden"),
+            F.expr("max(if(figure = 'matches', received_at, null)) as last_matched"),
         )
     )
     return entries.select("surface", "pos").join(usage, "surface", "left").fillna(0)
@@ -124,22 +128,27 @@ def dictionary_entry_usage(
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all dictionaries on the same posts day by day, to see when to change season."""
     lines = read_table(spark, data_dir, "dictionary_lines")
-    found = (
-        with_terms_by_dictionary(read_posts(spark, data_dir), dictionary_entries(lines))
-        .select(
-            utc_date("received_at").alias("day"),
-            F.isnotnull("terms_by_dict").alias("is_japanese"),
-            F.posexplode_outer("terms_by_dict").alias("dict_no", "dict", "terms"),
+    posts = with_matches_by_dictionary(read_posts(spark, data_dir), dictionary_entries(lines))
+    # Every post stays, with or without terms. It is counted on its first row in all, and for a
+    # dictionary on its first row of that dictionary.
+    per_term = (
+        posts.select(utc_date("received_at").alias("day"), "matches")
+        .select("*", F.col("matches.dict").alias("dicts"))
+        .select("day", "dicts", F.posexplode_outer("matches").alias("match_no", "match"))
+        .select("*", "match.dict", F.posexplode_outer("match.terms").alias("term_no", "term"))
+        .groupBy("day", "dict", "term")
+        .agg(
+            F.expr("count_if(dicts is not null and nvl(match_no + term_no, 0) = 0) as japanese"),
+            F.expr("count_if(term_no = 0 and array_position(dicts, dict) = match_no + 1) as posts"),
+            F.count("term").alias("cnt"),
         )
-        .select("*", F.posexplode_outer("terms").alias("term_no", "term"))
     )
-    # Every post is still there, with or without terms. It is counted on its first row.
-    per_dictionary = found.groupBy("day", "dict").agg(
-        F.expr("count_if(is_japanese and nvl(dict_no, 0) + nvl(term_no, 0) = 0) as japanese"),
+    per_dictionary = per_term.groupBy("day", "dict").agg(
+        F.sum("japanese").alias("japanese"),
         F.struct(
-            F.count_if(F.col("term_no") == 0).alias("with_terms"),
-            F.count("term").alias("occurrences"),
-            F.count_distinct("term").alias("distinct_terms"),
+            F.sum("posts").alias("with_terms"),
+            F.sum("cnt").alias("occurrences"),
+            F.count("term").alias("distinct_terms"),
         ).alias("figures"),
     )
     matched = F.collect_list(F.when(F.isnotnull("dict"), F.struct("dict", "figures")))

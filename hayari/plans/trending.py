@@ -15,7 +15,7 @@ from hayari.functions.clock import tick_time, utc_date
 from hayari.functions.messages import WIDTHS
 from hayari.functions.text import AS_CODED, STANDARD, TextRules
 from hayari.functions.tokens import PROFILES
-from hayari.operators.terms import Dictionary, explode_terms, with_terms_by_dictionary
+from hayari.operators.terms import Dictionary, explode_terms, with_matches_by_dictionary
 from hayari.operators.tokenizer import Tokenizer
 from hayari.operators.top_lists import MESSAGE_SCHEMA, as_messages, as_report, top_lists
 from hayari.operators.windows import SlidingWindows, minute_counts, tick_grid
@@ -76,7 +76,8 @@ def trending_nouns_from_text(
         return no_rows(spark, MESSAGE_SCHEMA)
     lexicon = read_table(spark, data_dir, "lexicon")
     tokenizer = Tokenizer(lexicon, read_entries(spark, data_dir, settings.dictionary))
-    posts = tokenizer.with_terms(read_posts(spark, data_dir), PROFILES[profile], settings.tracks())
+    tracked = read_posts(spark, data_dir).where(settings.tracks())
+    posts = tokenizer.with_terms(tracked, PROFILES[profile])
     return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), work_dir, sinks)
 
 
@@ -109,14 +110,14 @@ def trending_all_settings(
     jobs = load_jobs(spark, data_dir, F.col("profile") == "dictionary")
     if not jobs:
         return no_rows(spark, f"job string, {MESSAGE_SCHEMA}")
-    names = F.lit([job.job for job in jobs])
+    names, dictionaries = F.lit([job.job for job in jobs]), F.lit([job.dictionary for job in jobs])
     entries = read_entries(spark, data_dir, *(job.dictionary for job in jobs))
-    posts = with_terms_by_dictionary(read_posts(spark, data_dir), entries)
-    found = [F.try_element_at("terms_by_dict", F.lit(job.dictionary)) for job in jobs]
-    # Keywords are tested last, and only on the posts in which the job's dictionary found terms.
-    terms = [F.when((F.array_size(own) > 0) & job.tracks(), own) for job, own in zip(jobs, found)]
-    per_job = posts.select(
-        "received_at", F.explode(F.map_from_arrays(names, F.array(*terms))).alias("job", "terms")
+    posts = with_matches_by_dictionary(read_posts(spark, data_dir), entries)
+    per_job = (
+        posts.withColumn("trackers", F.array(*(F.when(job.tracks(), job.job) for job in jobs)))
+        .select("received_at", "trackers", F.inline("matches"))
+        .select("*", F.posexplode("trackers").alias("job_no", "job"))
+        .where(F.isnotnull("job") & (dictionaries[F.col("job_no")] == F.col("dict")))
     )
     counts = minute_counts(explode_terms(per_job), keys=["job", "term"])
     ticks = tick_grid(read_table(spark, data_dir, "posts")).withColumn("job", F.explode(names))
