@@ -26,6 +26,9 @@ TIME_SLOT_MINUTES = 10
 LETTER_RUN = 3
 REGULARIZATION = 0.0001
 
+# A spelling is taken to have this many more traces in posts, so that one coincidence weighs little.
+UNSEEN_TRACES = 10
+
 
 def suggest_aliases(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Propose rows for the alias list: the likeliest title of each name that it lacks.
@@ -88,10 +91,11 @@ def _weighted(traces: DataFrame) -> DataFrame:
     """Add a `weight` that is high if the term has few traces and the trace few terms."""
     per_term = traces.groupBy("term", "kind").agg(F.count("*").alias("traces"))
     per_trace = traces.groupBy("kind", "trace").agg(F.count("*").alias("terms"))
+    doubted = f"traces + if(kind = 'letters', 0, {UNSEEN_TRACES})"
     return materialize(
         traces.join(per_trace.where("terms > 1"), ["kind", "trace"])
         .join(per_term, ["term", "kind"])
-        .selectExpr("term", "kind", "trace", "1 / sqrt(traces * (terms - 1)) as weight")
+        .selectExpr("term", "kind", "trace", f"1 / sqrt(({doubted}) * (terms - 1)) as weight")
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hayari.functions.scripts import script_letters
 from hayari.learning.classifier import Classifier, clues, hashed_clues
 from hayari.learning.holdout import HELD_OUT_HOURS, hold_out
-from hayari.sources.tables import DELIVERY, read_table, without_copies
+from hayari.session import task_count
+from hayari.sources.tables import DELIVERY, read_table
 
 # The letters on each side of a gap that the model sees.
 REACH = 3
@@ -30,7 +31,9 @@ def learn_word_boundaries(
 
 def _words(analyzed_posts: DataFrame) -> DataFrame:
     words = F.filter("tokens.surface", lambda surface: surface != "")
-    return without_copies(analyzed_posts.select(*DELIVERY, words.alias("words")))
+    posts = analyzed_posts.select(*DELIVERY, words.alias("words")).distinct()
+    # Each post is about to become a row per letter, which adaptive execution cannot foresee.
+    return posts.repartition(task_count(posts.sparkSession), *DELIVERY)
 
 
 class WordSplitter:

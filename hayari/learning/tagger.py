@@ -7,7 +7,7 @@ from hayari.functions.scripts import script_shape
 from hayari.functions.tokens import is_long, is_noun_term
 from hayari.learning.classifier import Classifier, clues, hashed_clues
 from hayari.learning.holdout import HELD_OUT_HOURS, hold_out
-from hayari.sources.tables import read_table, without_copies
+from hayari.sources.tables import DELIVERY, read_table
 
 REGULARIZATION = 0.01
 
@@ -22,18 +22,18 @@ def learn_noun_tagger(
     split = hold_out(read_table(spark, data_dir, "analyzed_posts"), held_out_hours)
     tagger = NounTagger(words_in_context(split.training))
     tagged = tagger.with_prediction(words_in_context(split.held_out))
-    return tagged.select("post_id", "received_at", "pos_in_post", "surface", "is_noun", "predicted")
+    return tagged.select(*DELIVERY, "pos_in_post", "surface", "is_noun", "predicted")
 
 
 def words_in_context(analyzed_posts: DataFrame) -> DataFrame:
     """One row per long token: its `surface`, the surfaces `before` and `after`, and `is_noun`."""
     verdicts = F.transform("tokens", lambda token: F.coalesce(is_noun_term(token), F.lit(False)))
     posts = analyzed_posts.select(
-        "post_id", "received_at", F.col("tokens.surface").alias("surfaces"), verdicts.alias("nouns")
+        *DELIVERY, F.col("tokens.surface").alias("surfaces"), verdicts.alias("nouns")
     )
     place = F.col("pos_in_post")
     return (
-        without_copies(posts)
+        posts.distinct()
         .select("*", F.posexplode("surfaces").alias("pos_in_post", "surface"))
         .where(is_long(F.col("surface")))
         .withColumns(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import hour_start, utc_date
-from hayari.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from hayari.sinks.loads import daily_loads, not_yet_merged
+from hayari.sinks.tables import PartitionedTable
 from hayari.sources.feed import parse_feed
 from hayari.sources.tables import read_table
 from hayari.workspace import job_folder
@@ -12,7 +13,7 @@ from hayari.workspace import job_folder
 ARCHIVE_SCHEMA = (
     "post_id bigint, is_deleted boolean, deliveries bigint, last_received_at timestamp,"
     " first struct<received_at timestamp, line_id bigint, ts timestamp, user_id bigint,"
-    " text string>, bucket int"
+    " text string>, day date"
 )
 
 
@@ -29,25 +30,29 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_archive_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into an archive of posts day by day, honouring deletion notices.
 
-    The archive is the table `archive` in the work folder, and each day goes into it once. A
+    The archive is the table `archive` in the work folder, split by the day on which a post was
+    first heard of. A load rewrites an older day only if it repeats or deletes one of its posts. A
     deleted post leaves its id behind, without content, so that no later delivery brings it back.
     """
-    archive = PartitionedTable(job_folder(spark, work_dir) / "archive", ARCHIVE_SCHEMA, "bucket")
-    lines = parse_feed(read_table(spark, data_dir, "feed_lines"))
+    archive = PartitionedTable(job_folder(spark, work_dir) / "archive", ARCHIVE_SCHEMA, "day")
+    lines = parse_feed(not_yet_merged(read_table(spark, data_dir, "feed_lines"), archive))
     changes = lines.where("kind in ('status', 'deletion')").select(
-        utc_date("received_at").alias("arrival_day"),
         F.coalesce("post_id", "deleted_id").alias("post_id"),
         (F.col("kind") == "deletion").alias("is_deleted"),
         F.lit(1).cast("bigint").alias("deliveries"),
         F.col("received_at").alias("last_received_at"),
         F.struct("received_at", "line_id", "ts", "user_id", "text").alias("first"),
     )
-    changes = changes.withColumn("bucket", bucket_of(["post_id"], buckets))
-    archive.merge_each(changes, "arrival_day", _fold_deliveries)
+    for name, load in daily_loads(changes):
+        # Folding first keeps a much repeated post from crowding one task of the join.
+        posts = _fold_deliveries(load.withColumn("day", utc_date("last_received_at")))
+        known = archive.read().selectExpr("post_id", "day as known_since")
+        placed = posts.join(known, "post_id", "left")
+        archive.merge(placed.withColumn("day", F.nvl("known_since", "day")), name, _fold_deliveries)
     return (
         archive.read()
         .where("not is_deleted")
@@ -65,7 +70,7 @@ def post_archive_merge(
 
 def _fold_deliveries(rows: DataFrame) -> DataFrame:
     is_deleted = F.bool_or("is_deleted")
-    return rows.groupBy("bucket", "post_id").agg(
+    return rows.groupBy("day", "post_id").agg(
         is_deleted.alias("is_deleted"),
         F.sum("deliveries").alias("deliveries"),
         F.max("last_received_at").alias("last_received_at"),

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import HOUR, hour_start, tick_after, tick_time, utc_date
-from hayari.operators.terms import noun_occurrences
+from hayari.operators.terms import Dictionary, noun_occurrences
 from hayari.operators.windows import minute_counts
-from hayari.plans.dictionaries import read_occurrences
+from hayari.sinks.loads import daily_loads, not_yet_merged
 from hayari.sinks.tables import PartitionedTable
+from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY
-from hayari.sources.tables import read_table
+from hayari.sources.tables import read_posts, read_table
 from hayari.workspace import job_folder
 
 MINUTE_SCHEMA = "minute_end timestamp, term string, cnt bigint, last_received_at timestamp, day date"
@@ -24,12 +25,13 @@ def minute_counts_upsert(
 ) -> DataFrame:
     """Keep term counts by the minute of writing, correcting old minutes as late posts arrive.
 
-    The counts are the table `minute_counts` in the work folder. Each day of arrivals goes into
-    it once and rewrites only the days on which its posts were written.
+    The counts are the table `minute_counts` in the work folder. New arrivals go into it day by
+    day, and each day's load rewrites only the days on which its posts were written.
     """
     table = PartitionedTable(job_folder(spark, work_dir) / "minute_counts", MINUTE_SCHEMA, "day")
+    matcher = Dictionary(read_entries(spark, data_dir, dictionary))
     changes = (
-        read_occurrences(spark, data_dir, dictionary)
+        matcher.occurrences(not_yet_merged(read_posts(spark, data_dir), table))
         .groupBy(
             utc_date("received_at").alias("arrival_day"),
             tick_time(tick_after(F.coalesce("ts", "received_at"))).alias("minute_end"),
@@ -38,7 +40,8 @@ def minute_counts_upsert(
         .agg(F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"))
         .withColumn("day", utc_date("minute_end"))
     )
-    table.merge_each(changes, "arrival_day", _add_up_minutes)
+    for name, load in daily_loads(changes):
+        table.merge(load, name, _add_up_minutes)
     return table.read().drop("day")
 
 

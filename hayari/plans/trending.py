@@ -3,6 +3,7 @@
 A job whose settings are absent or invalid logs why and publishes nothing.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
@@ -22,7 +23,7 @@ from hayari.operators.windows import SlidingWindows, minute_counts, tick_grid
 from hayari.plans.dictionaries import read_occurrences
 from hayari.sinks.publishing import Sink
 from hayari.sinks.tables import PartitionedTable, no_rows, write_table
-from hayari.sources.dictionaries import read_entries
+from hayari.sources.dictionaries import load_entries, read_entries
 from hayari.sources.settings import (
     DEFAULT_DICTIONARY,
     DEFAULT_JOB,
@@ -31,7 +32,7 @@ from hayari.sources.settings import (
     load_jobs,
 )
 from hayari.sources.tables import read_posts, read_table
-from hayari.workspace import job_folder, materialize
+from hayari.workspace import Folder, job_folder, materialize
 
 
 def trending_titles(
@@ -46,9 +47,10 @@ def trending_titles(
     settings = load_job(spark, data_dir, job)
     if settings is None:
         return no_rows(spark, MESSAGE_SCHEMA)
-    dictionary = Dictionary(read_entries(spark, data_dir, settings.dictionary))
+    folder = job_folder(spark, work_dir)
+    dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
     posts = dictionary.with_terms(read_posts(spark, data_dir), settings.tracks(), rules)
-    return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), work_dir, sinks)
+    return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), folder, sinks)
 
 
 def trending_titles_as_coded(
@@ -74,11 +76,12 @@ def trending_nouns_from_text(
     settings = load_job(spark, data_dir, job)
     if settings is None:
         return no_rows(spark, MESSAGE_SCHEMA)
+    folder = job_folder(spark, work_dir)
     lexicon = read_table(spark, data_dir, "lexicon")
-    tokenizer = Tokenizer(lexicon, read_entries(spark, data_dir, settings.dictionary))
+    tokenizer = Tokenizer(lexicon, load_entries(data_dir, settings.dictionary, folder))
     tracked = read_posts(spark, data_dir).where(settings.tracks())
     posts = tokenizer.with_terms(tracked, PROFILES[profile])
-    return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), work_dir, sinks)
+    return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), folder, sinks)
 
 
 def console_report(
@@ -93,10 +96,10 @@ def _lists_by_arrival(occurrences: DataFrame, data_dir: str, k: int) -> DataFram
     return top_lists(SlidingWindows.of_counts(minute_counts(occurrences), WIDTHS), ticks, k)
 
 
-def _publish(lists: DataFrame, work_dir: str | None, sinks: Sequence[Sink]) -> DataFrame:
-    stored = write_table(lists, job_folder(lists.sparkSession, work_dir) / "lists")
+def _publish(lists: DataFrame, folder: Folder, sinks: Sequence[Sink]) -> DataFrame:
+    stored, run = write_table(lists, folder / "lists"), f"run-{uuid.uuid4().hex}"
     for sink in sinks:
-        sink(stored, "all")
+        sink(stored, run)
     return as_messages(stored)
 
 

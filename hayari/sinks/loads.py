@@ -1,0 +1,37 @@
+"""Merging arrivals into a table one UTC day at a time, each arrival once.
+
+A load is named after the latest arrival in it. The table's loads thus tell how far each day has
+been merged, so a day that was still going on can be completed by a later run.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hayari.functions.clock import DAY
+from hayari.sinks.tables import PartitionedTable
+from hayari.workspace import materialize
+
+MICROS_PER_DAY = DAY * 60 * 1_000_000
+
+
+def not_yet_merged(rows: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The rows whose `received_at` is later than all of that day that the table has taken in."""
+    merged_until = {mark // MICROS_PER_DAY: mark for mark in sorted(map(int, table.load_names()))}
+    if not merged_until:
+        return rows
+    days = F.lit(list(merged_until)).cast("array<bigint>")
+    marks = F.map_from_arrays(days, F.lit(list(merged_until.values())))
+    arrival = F.unix_micros("received_at")
+    mark = F.try_element_at(marks, F.floor(arrival / MICROS_PER_DAY))
+    return rows.where(mark.isNull() | (arrival > mark))
+
+
+def daily_loads(changes: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the rows of each day's load, oldest first, by the rows' `last_received_at`."""
+    arrival = F.unix_micros("last_received_at")
+    by_day = changes.withColumn("load_day", F.floor(arrival / MICROS_PER_DAY))
+    stored = materialize(by_day, partition_by=["load_day"])
+    for day, latest in sorted(stored.groupBy("load_day").agg(F.max(arrival)).collect()):
+        yield str(latest), stored.where(F.col("load_day") == day).drop("load_day")

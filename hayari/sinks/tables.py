@@ -95,8 +95,9 @@ class PartitionedTable:
         """The name of the load that last replaced a partition."""
         return self._newest_load[partition].partition("_")[2]
 
-    def has_load(self, name: str) -> bool:
-        return any(load.partition("_")[2] == name for load in self._loads)
+    def load_names(self) -> list[str]:
+        """The names of all loads so far, oldest first."""
+        return [load.partition("_")[2] for load in self._loads]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
@@ -128,7 +129,7 @@ class PartitionedTable:
 
         `combine` folds rows of the table's schema, stored or new, into one row per key.
         """
-        if self.has_load(name):
+        if name in self.load_names():
             return
         rows = combine(changes)
         if self._newest_load:
@@ -137,18 +138,6 @@ class PartitionedTable:
             rows = combine(self.read(set(measured["touched"])).unionByName(rows))
         self.replace(rows, name)
 
-    def merge_each(
-        self, changes: DataFrame, load_column: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Merge the changes as one load per value of `load_column`, in ascending order."""
-        load = F.col(load_column)
-        # Sorted files let each load skip the row groups of the others.
-        changes, measured = materialize_measured(
-            changes.sortWithinPartitions(load), loads=F.collect_set(load)
-        )
-        for value in sorted(measured["loads"]):
-            self.merge(changes.where(load == value), str(value), combine)
-
     def stale_folders(self) -> list[str]:
         """Replaced copies of partitions that are still on disk, for a retention job to delete."""
         return [

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hayari.sources.tables import read_table
+from hayari.workspace import Folder
 
 FIELDS = ("surface", "segmentation", "reading", "pos")
 
@@ -74,3 +75,17 @@ def read_entries(spark: SparkSession, data_dir: str, *dictionaries: str) -> Data
     """The entries of the named dictionaries in the `dictionary_lines` table."""
     lines = read_table(spark, data_dir, "dictionary_lines")
     return dictionary_entries(lines.where(F.col("dict").isin(*dictionaries)))
+
+
+def load_entries(data_dir: str, dictionary: str, folder: Folder) -> DataFrame:
+    """Like `read_entries`, and set the malformed lines aside for the dictionary's keeper.
+
+    They go to `malformed/start=<n>` in `folder`, where `n` counts the starts of the job.
+    """
+    lines = read_table(folder.spark, data_dir, "dictionary_lines")
+    lines = lines.where(F.col("dict") == dictionary)
+    malformed = split_lines(lines).where("surface is null and trim(line) != ''")
+    aside = folder / "malformed"
+    start = len(aside.names("start=")) + 1
+    malformed.select(*lines.columns).write.mode("append").parquet(f"{aside.path}/start={start}")
+    return dictionary_entries(lines)

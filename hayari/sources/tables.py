@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hayari.session import task_count
 from hayari.workspace import Folder
 
 SCHEMAS = {
@@ -47,11 +46,6 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "posts"), data_dir, "posts")
 
 
-def without_copies(posts: DataFrame) -> DataFrame:
-    """Each delivery once. A post that came again later still has a row for each time."""
-    return posts.repartition(task_count(posts.sparkSession), *DELIVERY).distinct()
-
-
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

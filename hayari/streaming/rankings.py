@@ -123,7 +123,7 @@ def stream_first_delivery_counts(
 ) -> DataFrame:
     """Count terms over the last five minutes, ignoring posts that the feed delivers again.
 
-    A repeat may come at any time, so the state keeps every post and lives on disk.
+    A repeat may come at any time, so the state keeps every post's id, on disk.
     """
     folder = job_folder(spark, work_dir)
     table = AppendTable(folder / "counts", "window_end timestamp, term string, cnt bigint")
@@ -135,33 +135,26 @@ def stream_first_delivery_counts(
 
     ticker = Ticker(folder, append_counts)
 
-    def handle(posts: DataFrame, batch_id: int) -> None:
-        ticker.add_batch(matcher.with_terms(posts), batch_id)
-
-    stream = _first_deliveries(pace.read(spark, data_dir, "posts"))
-    run(stream.writeStream.outputMode("update").foreachBatch(handle), folder, pace, STATE_ON_DISK)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ticker.add_batch(_first_deliveries(matcher.with_terms(batch)), batch_id)
+
+    # Of a batch's deliveries of one post, `dropDuplicates` would keep any and not the earliest.
+    # So it only announces the ids that are new, in rows of their own.
+    posts = pace.read_texts(spark, data_dir, "posts").select("post_id", "received_at", "text")
+    new_ids = posts.select("post_id").dropDuplicates().withColumn("is_new", F.lit(True))
+    stream = posts.unionByName(new_ids, allowMissingColumns=True)
+    run(stream.writeStream.foreachBatch(handle), folder, pace, STATE_ON_DISK)
     return table.read()
 
 
-def _first_deliveries(posts: DataFrame) -> DataFrame:
-    """The `time` and `text` of each post's first delivery, and the bare `time` of its latest.
-
-    `dropDuplicates` would keep any one delivery of a batch, not the earliest. This aggregation
-    emits a post whenever it comes, and the post is new if no earlier batch has seen it.
-    """
-    seen = (
-        posts.withColumn("batch_time", F.current_timestamp())
-        .groupBy("post_id")
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.min_by("text", "received_at").alias("first_text"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    return seen.selectExpr(
-        "stack(2, first_at, if(is_new, first_text, null), last_at, null) as (time, text)"
+def _first_deliveries(batch: DataFrame) -> DataFrame:
+    """The `time` and `terms` of each new post's first delivery. Repeats only move the clock."""
+    posts = batch.groupBy("post_id").agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.when(F.bool_or("is_new"), F.min_by("terms", "received_at")).alias("terms"),
     )
+    return posts.selectExpr("stack(2, first_at, terms, last_at, null) as (time, terms)")
 
 
 def stream_top_entry_alerts(

@@ -17,7 +17,7 @@ from hayari.functions.tokens import PROFILES, kept_surfaces
 from hayari.operators.terms import Dictionary
 from hayari.operators.top_lists import top_lists
 from hayari.sinks.publishing import Outbox, ReportFiles, Sink
-from hayari.sources.dictionaries import read_entries
+from hayari.sources.dictionaries import load_entries
 from hayari.sources.feed import parse_feed
 from hayari.sources.settings import DEFAULT_JOB, JobSettings, load_job, load_job_for_tokens
 from hayari.streaming.ingest import quarantine_bad_lines
@@ -33,16 +33,19 @@ def trending_titles_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Track a job's keywords in the post stream and publish its top dictionary terms.
 
     Unless other `sinks` are given, each tick's report is printed to `report` in the work folder.
+    In place of the table `posts`, `source` may be any stream with `received_at` and `text`.
     """
     folder = job_folder(spark, work_dir)
     outbox = _reporting_outbox(folder, sinks)
     if settings := load_job(spark, data_dir, job):
-        dictionary = Dictionary(read_entries(spark, data_dir, settings.dictionary))
-        posts = pace.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
+        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
+        posts = pace.read_texts(spark, data_dir, "posts") if source is None else source
+        posts = posts.withColumnRenamed("received_at", "time")
         publish = _publisher(outbox, settings)
         count_dictionary_terms(posts, dictionary, publish, folder, pace, settings.tracks())
     return outbox.messages("distinct_terms")
@@ -100,7 +103,7 @@ def trending_from_raw_feed(
     folder = job_folder(spark, work_dir)
     outbox = Outbox(folder, sinks)
     if settings := load_job(spark, data_dir, job):
-        dictionary = Dictionary(read_entries(spark, data_dir, settings.dictionary))
+        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
         is_wanted = (F.col("kind") == "status") & settings.tracks()
         ticker = Ticker(folder, _publisher(outbox, settings))
 
@@ -139,7 +142,7 @@ def trending_dictionary_switch(
     }
     for season, (name, is_in_season, clock) in seasons.items():
         if settings := load_job(spark, data_dir, name):
-            dictionary = Dictionary(read_entries(spark, data_dir, settings.dictionary))
+            dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
             posts = CATCH_UP.read_texts(spark, data_dir, "posts").withColumn("time", clock)
             publish = _publisher(outbox, settings, batch_prefix=f"{season}-")
             is_wanted = is_in_season & settings.tracks()
