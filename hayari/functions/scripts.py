@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 # The characters of each script, by a one-letter name: Latin letters, digits, hiragana, katakana,
 # kanji and white space. The ranges are valid in both Java and Python patterns.
 SCRIPTS = {
-    "L": "A-Za-zÀ-ÖØ-öø-ɏ̀-ͯＡ-Ｚａ-ｚ",
+    "L": "A-Za-zÀ-ÖØ-öø-ɏ\u0300-\u036fＡ-Ｚａ-ｚ",
     "D": "0-9０-９",
     "H": "ぁ-ゖゝ-ゟ",
-    "K": "゙゚ァ-ヺー-ヿｦ-ﾟ",
-    "C": "々㐀-鿿豈-﫿\U00020000-\U0003ffff",
-    "S": "\t-\r \u0085   　",
+    "K": "\u3099\u309aァ-ヺー-ヿｦ-ﾟ",
+    "C": "々\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff",
+    "S": "\t-\r \u0085\u00a0\u2028\u2029\u3000",
 }
 OTHER = "O"
 

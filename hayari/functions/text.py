@@ -31,7 +31,7 @@ class TextRules:
 
 
 # Hiragana; everything from a line's first URL to its last slash; the full-width w of laughter.
-STANDARD = TextRules(script="[぀-ゟ]", url="http(s*)://(.*)/", noise="ｗ")
+STANDARD = TextRules(script="[\u3040-\u309f]", url="http(s*)://(.*)/", noise="ｗ")
 
 # Older installations have yen signs where the backslashes of the two Unicode escapes belong. Their
 # script test therefore accepts "0" to "¥", and they delete the escape itself instead of the w.
