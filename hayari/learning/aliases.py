@@ -1,10 +1,10 @@
 """Learning from the known aliases which unlisted spellings stand for which title.
 
 A spelling leaves *traces* of four kinds: the authors who use it, the times at which they do, the
-posts that it appears in, and its runs of three letters. Each trace points to the known name of
+posts that it appears in, and its runs of a few letters. Each trace points to the known name of
 which it is most typical, and so votes for that name's title. This takes one join per trace,
-where comparing spellings with titles would take one per pair. The known aliases, each with its
-own entry hidden, teach how far votes of each kind can be trusted.
+where comparing spellings with titles would take one per pair. The known aliases that people
+mention, each with its own entry hidden, teach how far votes of each kind can be trusted.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,9 +22,9 @@ from hayari.sources.tables import read_table
 from hayari.workspace import materialize
 
 KINDS = ("authors", "timing", "context", "letters")
+FEATURES = (*KINDS, *(f"{kind}_strength" for kind in KINDS))
 TIME_SLOT_MINUTES = 10
-LETTER_RUN = 3
-REGULARIZATION = 0.0001
+LETTER_RUNS = (3, 4, 5)
 
 # A spelling is taken to have this many more traces in posts, so that one coincidence weighs little.
 UNSEEN_TRACES = 10
@@ -33,7 +33,7 @@ UNSEEN_TRACES = 10
 def suggest_aliases(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Propose rows for the alias list: the likeliest title of each name that it lacks.
 
-    Next to the `probability` stands the evidence of each kind, from 0 for none to 1.
+    Next to the `probability` stands the share of each kind of trace that points to the title.
     """
     mentions = token_occurrences(read_table(spark, data_dir, "analyzed_posts"), is_name)
     guesses = guess_titles(mentions, read_table(spark, data_dir, "aliases"))
@@ -46,13 +46,15 @@ def guess_titles(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
     `mentions` has `term`, `user_id`, `post_id` and `received_at`.
     """
     known = materialize(_known_names(aliases))
-    votes = _votes(_weighted(_traces(mentions, known)), known)
+    traces = _traces(mentions, known)
+    mentioned = traces.where("kind = 'context'").select("term").distinct()
+    votes = _votes(_weighted(traces), mentioned, known)
     votes = materialize(votes.join(known.toDF("term", "listed_title"), "term", "left"))
     examples = votes.where("listed_title != term").selectExpr(
-        *KINDS, "title = listed_title as label", "1 as weight"
+        *FEATURES, "title = listed_title as label", "1 as weight"
     )
-    encoder = VectorAssembler(inputCols=list(KINDS), outputCol="features")
-    classifier = Classifier(examples, encoder, REGULARIZATION)
+    encoder = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    classifier = Classifier(examples, encoder, standardize=True)
     scored = classifier.with_probability(votes.where("listed_title is null"))
     best = top_k(scored, ["term"], [F.desc("probability"), F.asc("title")], 1)
     return best.select(F.col("term").alias("spelling"), "title", "probability", *KINDS)
@@ -60,12 +62,9 @@ def guess_titles(mentions: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def _known_names(aliases: DataFrame) -> DataFrame:
     """Every listed `term` with its `title`. A title that is no alias stands for itself."""
-    return (
-        alias_links(aliases)
-        .selectExpr("stack(2, alias, title, title, null) as (term, title)")
-        .groupBy("term")
-        .agg(F.coalesce(F.max("title"), "term").alias("title"))
-    )
+    titles = aliases.selectExpr("title as term").dropna().distinct()
+    names = alias_links(aliases).toDF("term", "title").join(titles, "term", "full")
+    return names.withColumn("title", F.coalesce("title", "term"))
 
 
 def _traces(mentions: DataFrame, known: DataFrame) -> DataFrame:
@@ -76,31 +75,32 @@ def _traces(mentions: DataFrame, known: DataFrame) -> DataFrame:
         .unpivot("term", ["authors", "timing", "context"], "kind", "trace")
         .dropna()
     )
-    runs = F.regexp_extract_all(folded("term"), F.lit(rf"(?=(\S{{{LETTER_RUN}}}))"))
+    runs = (F.regexp_extract_all("form", F.lit(rf"(?=(\S{{{size}}}))")) for size in LETTER_RUNS)
     in_letters = (
         mentions.select("term")
         .union(known.select("term"))
         .distinct()
-        .withColumn("run", F.explode(runs))
+        .withColumn("form", folded("term"))
+        .withColumn("run", F.explode(F.concat(*runs)))
         .selectExpr("term", "'letters' as kind", "xxhash64(run) as trace")
     )
     return materialize(in_posts.union(in_letters).distinct())
 
 
 def _weighted(traces: DataFrame) -> DataFrame:
-    """Add a `weight` that is high if the term has few traces and the trace few terms."""
-    per_term = traces.groupBy("term", "kind").agg(F.count("*").alias("traces"))
-    per_trace = traces.groupBy("kind", "trace").agg(F.count("*").alias("terms"))
-    doubted = f"traces + if(kind = 'letters', 0, {UNSEEN_TRACES})"
+    """Add each trace's `share` of its term's, and a `weight` that is also high if it is rare."""
+    unseen = f"if(kind = 'letters', 0, {UNSEEN_TRACES})"
+    per_term = traces.groupBy("term", "kind").agg(F.expr(f"1 / (count(*) + {unseen}) as share"))
+    per_trace = traces.groupBy("kind", "trace").agg(F.expr("count(*) - 1 as other_terms"))
     return materialize(
-        traces.join(per_trace.where("terms > 1"), ["kind", "trace"])
+        traces.join(per_trace.where("other_terms > 0"), ["kind", "trace"])
         .join(per_term, ["term", "kind"])
-        .selectExpr("term", "kind", "trace", f"1 / sqrt(({doubted}) * (terms - 1)) as weight")
+        .selectExpr("term", "kind", "trace", "share", "sqrt(share / other_terms) as weight")
     )
 
 
-def _votes(traces: DataFrame, known: DataFrame) -> DataFrame:
-    """Per `term` and `title` that it has votes for: their strength in each of the `KINDS`."""
+def _votes(traces: DataFrame, voters: DataFrame, known: DataFrame) -> DataFrame:
+    """Per `term` and `title` that it has votes for: their share and strength in each kind."""
     trace = ["kind", "trace"]
     # The runner-up stands in when the most typical name is the voting spelling itself.
     typical = top_k(traces.join(known, "term"), trace, [F.desc("weight"), F.asc("term")], 2)
@@ -108,14 +108,17 @@ def _votes(traces: DataFrame, known: DataFrame) -> DataFrame:
     pointers = typical.groupBy(*trace).agg(
         F.min_by(name, "rank").alias("first"), F.max_by(name, "rank").alias("second")
     )
-    strengths = [
-        f"round(sqrt(sum(if(kind = '{kind}', weight * name.weight, 0))), 6) as {kind}"
+    votes = {"": "share", "_strength": "weight * name.weight"}
+    features = [
+        f"round(sum(if(kind = '{kind}', {vote}, 0)), 6) as {kind}{suffix}"
+        for suffix, vote in votes.items()
         for kind in KINDS
     ]
     return (
-        traces.join(pointers, trace)
+        traces.join(voters, "term", "left_semi")
+        .join(pointers, trace)
         .withColumn("name", F.expr("if(first.term = term, second, first)"))
         .where("name.term != term")
         .groupBy("term", "name.title")
-        .agg(*map(F.expr, strengths))
+        .agg(*map(F.expr, features))
     )

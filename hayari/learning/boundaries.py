@@ -16,7 +16,6 @@ from hayari.sources.tables import DELIVERY, read_table
 
 # The letters on each side of a gap that the model sees.
 REACH = 3
-REGULARIZATION = 0.003
 
 
 def learn_word_boundaries(
@@ -54,7 +53,7 @@ class WordSplitter:
             .count()
             .select(_gap_clues(), "label", (1 + F.log("count")).alias("weight"))
         )
-        self._classifier = Classifier(gaps, hashed_clues(), REGULARIZATION)
+        self._classifier = Classifier(gaps, hashed_clues())
 
     def pieces(self, texts: DataFrame) -> DataFrame:
         """Cut each `text` into numbered pieces. The other columns must identify its row."""

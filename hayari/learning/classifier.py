@@ -12,6 +12,7 @@ from hayari.workspace import materialize_measured, session_folder
 # Clues are hashed to this many weights, so a model has the same size for any vocabulary.
 HASHED_WEIGHTS = 2**16
 TRAINING_PASSES = 25
+REGULARIZATION = 0.0001
 
 
 def clues(**named: Column | str | tuple[Column | str, ...]) -> Column:
@@ -31,9 +32,12 @@ class Classifier:
 
     `encoder` makes the vector `features` out of the other columns. Examples that all have the
     same label teach only that label, and no examples at all teach "no".
+
+    `standardize` suits measurements on different scales. It does not suit clues, as it would free
+    the rare ones from the penalty and let them overrule the common ones.
     """
 
-    def __init__(self, examples: DataFrame, encoder: Transformer, regularization: float):
+    def __init__(self, examples: DataFrame, encoder: Transformer, standardize: bool = False):
         examples, measured = materialize_measured(
             examples.withColumn("label", F.col("label").cast("double")), rate=F.avg("label")
         )
@@ -42,7 +46,11 @@ class Classifier:
         self._model = None
         if 0 < self._rate < 1:
             regression = LogisticRegression(
-                weightCol="weight", regParam=regularization, maxIter=TRAINING_PASSES, tol=1e-3
+                weightCol="weight",
+                regParam=REGULARIZATION,
+                standardization=standardize,
+                maxIter=TRAINING_PASSES,
+                tol=1e-3,
             )
             self._model = _stored(regression.fit(encoder.transform(examples)), examples.sparkSession)
 

@@ -1,33 +1,23 @@
 """Learning from who mentions what, to recommend titles that an author has not mentioned yet.
 
-The authors of each of the most widespread terms form an *audience*. An audience's taste is the
-share of each term among all that its members use. Every author is matched to the audience under
-whose taste their own terms are likeliest, and is offered that audience's favourites.
-
-The work grows with the pairs of author and term that occur. No step pairs terms with each other
-or scores every term for every author, as item-to-item and matrix factorization methods must.
+Every author is matched to the audience of one of the most widespread terms (see `Audiences`) and
+is offered that audience's favourites.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hayari.learning.audiences import Audiences, widespread_terms
 from hayari.learning.holdout import HELD_OUT_HOURS, hold_out
 from hayari.operators.ranking import most_first, rank_all, top_k
 from hayari.operators.terms import title_occurrences
 from hayari.sinks.tables import no_rows
 from hayari.sources.settings import DEFAULT_K
 from hayari.sources.tables import read_table
-from hayari.workspace import materialize, materialize_measured
+from hayari.workspace import materialize
 
-# At most 63, as an author's memberships are the bits of one number.
 AUDIENCES = 32
 
-# Each taste is blended with this many uses spread as among all authors, to steady small audiences.
-GENERAL_TASTE_WEIGHT = 100
-
-# Every member uses the term that defines an audience, so those uses count only in part.
-DEFINING_TERM_WEIGHT = 0.3
-
 
 def recommend_terms(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, held_out_hours: int = HELD_OUT_HOURS
@@ -42,60 +32,21 @@ def recommend_terms(
 
 def recommendations(occurrences: DataFrame, k: int) -> DataFrame:
     """Up to `k` new terms per `user_id`, by `rank`, from rows of `user_id` and `term`."""
-    uses = materialize(occurrences.select("user_id", "term").dropna().distinct())
-    widespread = uses.groupBy("term").count().orderBy(*most_first("count")).take(AUDIENCES)
-    if not widespread:
+    uses = materialize(occurrences.selectExpr("user_id as member", "term").dropna().distinct())
+    anchors = widespread_terms(uses, AUDIENCES)
+    if not anchors:
         return no_rows(uses.sparkSession, "user_id bigint, rank int, term string")
-    audiences = range(len(widespread))
-    tastes, vocabulary = _tastes(uses, [row.term for row in widespread])
-
-    # Sums of fixed-point logarithms do not depend on the order in which they are added up.
-    fits = F.expr(f"array({', '.join(f'sum(taste[{n}])' for n in audiences)})")
-    authors = (
-        uses.join(tastes, "term")
-        .groupBy("user_id")
-        .agg(
-            (F.array_position(fits, F.array_max(fits)) - 1).alias("audience"),
-            F.least(F.count("*") + k, F.lit(vocabulary)).alias("depth"),
-        )
-    )
+    model = Audiences(uses, anchors)
     # All audiences' charts are numbered in a row. An author's first k new terms lie no deeper in
     # their chart than k plus the number of terms that they have used.
-    liked = tastes.select("term", F.posexplode("taste").alias("audience", "liking"))
+    liked = model.tastes.select("term", F.posexplode("taste").alias("audience", "liking"))
     charts = rank_all(liked, [F.asc("audience"), *most_first("liking")])
     candidates = (
-        authors.withColumn("step", F.explode(F.sequence(F.lit(1), "depth")))
-        .select("user_id", (F.col("audience") * vocabulary + F.col("step")).alias("place"))
+        model.best_fits()
+        .selectExpr("*", f"explode(sequence(1, least(terms + {k}, {model.vocabulary}))) as depth")
+        .selectExpr("member", f"audience * {model.vocabulary}L + depth as place")
         .join(charts.selectExpr("rank as place", "term"), "place")
-        .join(uses, ["user_id", "term"], "left_anti")
-    )
-    return top_k(candidates, ["user_id"], [F.asc("place")], k).select("user_id", "rank", "term")
-
-
-def _tastes(uses: DataFrame, defining_terms: list[str]) -> tuple[DataFrame, int]:
-    """Each term's `taste`, its log share in every audience in millionths, and the terms' number."""
-    position = F.array_position(F.lit(defining_terms), F.col("term")) - 1
-    uses = uses.withColumn("defines", position.cast("int"))
-    members = (
-        uses.where("defines >= 0")
-        .groupBy("user_id")
-        .agg(F.expr("bit_or(shiftleft(1L, defines)) as memberships"))
-    )
-    audiences = {f"in_{n}": n for n in range(len(defining_terms))}
-    weighted_uses = [
-        f"count_if(getbit(memberships, {n}) = 1) * if(defines = {n}, {DEFINING_TERM_WEIGHT}, 1) {name}"
-        for name, n in audiences.items()
-    ]
-    counts, totals = materialize_measured(
-        uses.join(members, "user_id", "left")
-        .groupBy("term", "defines")
-        .agg(F.count("*").alias("authors"), *map(F.expr, weighted_uses)),
-        terms=F.count("*"),
-        **{name: F.sum(name) for name in ("authors", *audiences)},
+        .join(uses, ["member", "term"], "left_anti")
     )
-    general = f"authors / {totals['authors']} * {GENERAL_TASTE_WEIGHT}"
-    logs = [
-        f"floor(1e6 * ln(({name} + {general}) / {totals[name] + GENERAL_TASTE_WEIGHT}))"
-        for name in audiences
-    ]
-    return counts.selectExpr("term", f"array({', '.join(logs)}) as taste"), totals["terms"]
+    ranked = top_k(candidates, ["member"], [F.asc("place")], k)
+    return ranked.selectExpr("member as user_id", "rank", "term")

@@ -9,8 +9,6 @@ from hayari.learning.classifier import Classifier, clues, hashed_clues
 from hayari.learning.holdout import HELD_OUT_HOURS, hold_out
 from hayari.sources.tables import DELIVERY, read_table
 
-REGULARIZATION = 0.01
-
 
 def learn_noun_tagger(
     spark: SparkSession, data_dir: str, held_out_hours: int = HELD_OUT_HOURS
@@ -56,7 +54,7 @@ class NounTagger:
         examples = examples.select(
             _word_clues(), F.col("is_noun").alias("label"), (1 + F.log("count")).alias("weight")
         )
-        self._classifier = Classifier(examples, hashed_clues(), REGULARIZATION)
+        self._classifier = Classifier(examples, hashed_clues())
 
     def with_prediction(self, words: DataFrame) -> DataFrame:
         """Add `predicted` to rows of `before`, `surface` and `after`."""

@@ -1,96 +1,90 @@
-"""Learning themes from the nouns that posts share, so that trends are not only single words."""
+"""Learning themes from the nouns that posts share, so that trends are not only single words.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+A theme grows from an anchor: a frequent noun whose company is distinctive and unlike that of the
+other anchors (Arora and others, "A practical algorithm for topic modeling with provable
+guarantees", 2013). Posts are short, so each gets one theme, by all its nouns (see `Audiences`).
+Unlike models that start at random, this gives the same themes every time and needs no iteration.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import hour_start
 from hayari.functions.tokens import is_noun_term, kept_surfaces
+from hayari.learning.audiences import MAX_ANCHORS, Audiences, audience_counts, widespread_terms
 from hayari.operators.ranking import top_k
-from hayari.session import task_count
 from hayari.sinks.tables import no_rows
 from hayari.sources.tables import read_table
-from hayari.workspace import materialize
+from hayari.workspace import materialize, materialize_measured
 
 RESULT_SCHEMA = (
-    "hour_start timestamp, rank int, theme int, terms string, posts bigint, share double"
+    "hour_start timestamp, rank int, theme string, terms string, posts bigint, share double"
 )
 
-# Nouns are hashed to this many words, so the model has the same size for any vocabulary.
-HASHED_WORDS = 2**15
-TRAINING_PASSES = 10
-
-# A low concentration says that a post, being short, is mostly about one theme.
-THEMES_PER_POST = 0.05
+# A post has a theme only if that makes its nouns at least e times as likely.
+MIN_GAIN = 1.0
 NAMING_TERMS = 5
-SEED = 1
 
 
 def discover_topics(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
     """Learn themes from the nouns of all posts and rank them by their posts in every clock hour.
 
-    A theme is described by its most telling `terms`. Posts without a noun have no theme.
+    A `theme` is named after its anchor and described by its most telling `terms`. Its `share` is
+    that of the hour's posts with nouns, some of which have no theme.
     """
     nouns = F.sort_array(F.array_distinct(kept_surfaces("tokens", is_noun_term)))
+    # Posts with the same nouns are one member, so reposts and robots earn no themes of their own.
     posts = materialize(
         read_table(spark, data_dir, "analyzed_posts")
         .groupBy(hour_start("received_at").alias("hour_start"), nouns.alias("nouns"))
         .agg(F.count("*").alias("posts"))
+        .withColumn("member", F.xxhash64("nouns"))
     ).where("size(nouns) > 0")
-    if posts.isEmpty():
+    uses, measured = materialize_measured(
+        posts.select("member", F.posexplode("nouns").alias("place", "term")).distinct(),
+        members=F.expr("count_if(place = 0)"),
+    )
+    if not measured["members"]:
         return no_rows(spark, RESULT_SCHEMA)
-    themed = materialize(with_theme(posts, themes))
+    anchors = choose_anchors(uses, measured["members"], themes)
+    fits = Audiences(uses, anchors).best_fits().where(F.col("gain") >= MIN_GAIN)
+    themed = materialize(fits.select("member", F.lit(anchors)[F.col("audience")].alias("theme")))
     hour = Window.partitionBy("hour_start")
     return (
-        themed.groupBy("hour_start", "theme")
+        posts.join(themed, "member", "left")
+        .groupBy("hour_start", "theme")
         .agg(F.sum("posts").alias("posts"))
-        .join(theme_names(themed), "theme")
-        .select(
-            "hour_start",
-            F.row_number().over(hour.orderBy(F.desc("posts"), "theme")).alias("rank"),
-            "theme",
-            "terms",
-            "posts",
-            (F.col("posts") / F.sum("posts").over(hour)).alias("share"),
-        )
+        .withColumn("share", F.col("posts") / F.sum("posts").over(hour))
+        .join(_telling_terms(uses.join(themed, "member", "left")), "theme")
+        .withColumn("rank", F.row_number().over(hour.orderBy(F.desc("posts"), "theme")))
+        .select("hour_start", "rank", "theme", "terms", "posts", "share")
     )
 
 
-def with_theme(posts: DataFrame, themes: int) -> DataFrame:
-    """Fit latent Dirichlet allocation to arrays of `nouns` and add each row's main `theme`.
-
-    Equal arrays teach only once, so reposts and robots do not earn themes of their own.
-    """
-    hashing = HashingTF(inputCol="nouns", outputCol="features", numFeatures=HASHED_WORDS)
-    # A fixed order of the examples makes the seeded training repeatable.
-    examples = (
-        posts.select("nouns")
-        .repartition(task_count(posts.sparkSession), "nouns")
-        .distinct()
-        .sortWithinPartitions("nouns")
-    )
-    allocation = LDA(
-        k=themes,
-        maxIter=TRAINING_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        docConcentration=[THEMES_PER_POST],
-        optimizeDocConcentration=False,
-        seed=SEED,
-    )
-    model = allocation.fit(hashing.transform(examples))
-    mixed = model.transform(hashing.transform(posts))
-    mixed = mixed.select(*posts.columns, vector_to_array("topicDistribution").alias("mix"))
-    return mixed.selectExpr(*posts.columns, "int(array_position(mix, array_max(mix))) as theme")
+def choose_anchors(uses: DataFrame, members: int, count: int) -> list[str]:
+    """Up to `count` widespread terms, each with the most company that earlier ones do not explain."""
+    candidates = widespread_terms(uses, MAX_ANCHORS)
+    counts = audience_counts(uses.where(F.col("term").isin(candidates)), candidates)
+    shared = np.array([row.shared for row in sorted(counts.select("anchor", "shared").collect())])
+    by_chance = np.outer(shared.diagonal() / members, shared.diagonal())
+    company = np.maximum(shared - by_chance, 0) / np.sqrt(by_chance + 1)
+    # A term is as close to itself as to its closest companion.
+    np.fill_diagonal(company, 1)
+    np.fill_diagonal(company, company.max(axis=1))
+    anchors = []
+    while len(anchors) < count and (sizes := np.linalg.norm(company, axis=1)).max() > 1e-6:
+        anchors.append(candidates[sizes.argmax()])
+        direction = company[sizes.argmax()] / sizes.max()
+        company = company - np.outer(company @ direction, direction)
+    return anchors
 
 
-def theme_names(themed: DataFrame) -> DataFrame:
+def _telling_terms(themed_uses: DataFrame) -> DataFrame:
     """The `terms` of each `theme`: those that are frequent in it and rare elsewhere."""
-    counts = themed.select("theme", F.explode("nouns").alias("term")).groupBy("theme", "term").count()
-    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
-    telling = F.expr("count / total * count")
-    top = top_k(counts.join(totals, "term"), ["theme"], [telling.desc(), F.asc("term")], NAMING_TERMS)
+    counts = themed_uses.groupBy("theme", "term").count()
+    counts = counts.withColumn("total", F.sum("count").over(Window.partitionBy("term")))
+    order = [F.expr("count / total * count").desc(), F.asc("term")]
+    top = top_k(counts, ["theme"], order, NAMING_TERMS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
     return top.groupBy("theme").agg(F.array_join(in_order["term"], " ").alias("terms"))
