@@ -27,7 +27,11 @@ from hayari.operators.terms import segments
 TOKENS_TYPE = "array<struct<surface string, pos string, entry_id bigint>>"
 
 UNKNOWN_POS = "unknown"
+
+# What the first letter of an unknown word costs, and each further one. Without the latter, one
+# unknown word would be cheaper than the two known words that it covers.
 UNKNOWN_COST = 10_000
+FURTHER_UNKNOWN_COST = 1500
 
 # Search mode: how many letters are free and what each further one costs, in kanji and otherwise.
 LONG_KANJI_WORD = (2, 3000)
@@ -66,8 +70,8 @@ def penalize_long_words(lexicon: DataFrame) -> DataFrame:
 def guess_unknown_words(lexicon: DataFrame) -> list[UnknownWords]:
     """One kind of unknown word per script, classed like most lexicon words in that script.
 
-    A whole run of one script costs as much as one unknown letter. Kanji and hiragana run on
-    across words, so only their short runs count.
+    Such a word is a run of one script. Kanji and hiragana run on across words, so only their short
+    runs count.
     """
     usual_pos = dict(
         lexicon.groupBy(script_shape("surface").alias("script"), "pos")
@@ -169,7 +173,9 @@ def _cut(texts: Texts, hits: Hits, words: pa.RecordBatch, unknown: Sequence[Unkn
     guessed = (Hits(*span, np.full(len(span[0]), n)) for n, span in enumerate(spans, len(words)))
     options = merged(known, *guessed)
     costs = np.append(words["cost"].to_numpy(), [UNKNOWN_COST] * len(spans))
-    return merged(matches, cheapest_cut(options, costs[options.word]))
+    further = np.where(options.word < len(words), 0, options.end - options.start - 1)
+    cut = cheapest_cut(options, costs[options.word] + further * FURTHER_UNKNOWN_COST)
+    return merged(matches, cut)
 
 
 def _unknown_spans(

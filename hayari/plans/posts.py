@@ -101,6 +101,25 @@ def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.drop("words").join(matches, ["job", "phrase"], "left").fillna(0)
 
 
+def keyword_gaps(
+    spark: SparkSession, data_dir: str, job: str = DEFAULT_JOB, dictionary: str = DEFAULT_DICTIONARY
+) -> DataFrame:
+    """Count per dictionary term the mentions that a job misses because no keyword tracks them.
+
+    Keywords and dictionaries are kept by hand and apart. A term with a high `missed_share` ranks
+    too low until it gets a keyword.
+    """
+    tracked = matches_any("text", load_phrases(spark, data_dir, job))
+    posts = read_posts(spark, data_dir).withColumn("tracked", tracked)
+    return (
+        Dictionary(read_entries(spark, data_dir, dictionary))
+        .occurrences(posts)
+        .groupBy("term")
+        .agg(F.count("*").alias("cnt"), F.count_if(~F.col("tracked")).alias("missed"))
+        .withColumn("missed_share", F.col("missed") / F.col("cnt"))
+    )
+
+
 def url_strip_loss(
     spark: SparkSession, data_dir: str, dictionary: str = DEFAULT_DICTIONARY
 ) -> DataFrame:

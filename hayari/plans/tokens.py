@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.functions.tokens import PROFILES
+from hayari.functions.scripts import script_shape
+from hayari.functions.tokens import PROFILES, is_noun_term, kept_surfaces
 from hayari.operators.tokenizer import Tokenizer, guess_unknown_words, penalize_long_words
 from hayari.sinks.tables import write_table
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY
-from hayari.sources.tables import read_posts, read_table
+from hayari.sources.tables import read_posts, read_table, spread
 from hayari.workspace import job_folder
 
 
@@ -49,10 +50,42 @@ def morphological_analysis(
     Unlike `lexicon_tokenize`, a word that the lexicon lacks stays in one piece and gets the usual
     class of its script. `features` holds the parts of `pos`, so the token filters apply as is.
     """
+    posts = _in_search_mode(read_posts(spark, data_dir), data_dir, dictionary)
+    return _one_row_per_token(posts, "received_at").withColumn("features", F.split("pos", ","))
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, dictionary: str = DEFAULT_DICTIONARY
+) -> DataFrame:
+    """Compare the nouns that search mode finds with the upstream analyzer's, on the same posts.
+
+    Nouns are grouped by their `scripts`, such as `KC` for katakana followed by kanji, to show
+    where the lexicon falls short. A noun counts once per row, in the rows that both tokenize.
+    """
+    posts = read_table(spark, data_dir, "analyzed_posts").select(
+        "text", kept_surfaces("tokens", is_noun_term).alias("upstream")
+    )
+    tokens = F.transform("tokens", lambda each: each.withField("features", F.split(each.pos, ",")))
+    return (
+        _in_search_mode(spread(posts, data_dir, "analyzed_posts"), data_dir, dictionary)
+        .select("upstream", kept_surfaces(tokens, is_noun_term).alias("own"))
+        .withColumn("term", F.explode(F.array_union("upstream", "own")))
+        .groupBy(script_shape("term").alias("scripts"))
+        .agg(
+            F.expr("count_if(array_contains(upstream, term)) as upstream_nouns"),
+            F.expr("count_if(array_contains(own, term)) as own_nouns"),
+            F.expr("count_if(array_contains(upstream, term) and array_contains(own, term)) agreed"),
+        )
+        .withColumn("precision", F.try_divide("agreed", "own_nouns"))
+        .withColumn("recall", F.try_divide("agreed", "upstream_nouns"))
+    )
+
+
+def _in_search_mode(posts: DataFrame, data_dir: str, dictionary: str) -> DataFrame:
+    spark = posts.sparkSession
     lexicon = read_table(spark, data_dir, "lexicon")
     tokenizer = Tokenizer(penalize_long_words(lexicon), read_entries(spark, data_dir, dictionary))
-    posts = tokenizer.with_tokens(read_posts(spark, data_dir), guess_unknown_words(lexicon))
-    return _one_row_per_token(posts, "received_at").withColumn("features", F.split("pos", ","))
+    return tokenizer.with_tokens(posts, guess_unknown_words(lexicon))
 
 
 def _one_row_per_token(posts: DataFrame, *times: str) -> DataFrame:

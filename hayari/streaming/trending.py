@@ -6,6 +6,7 @@ why and does not start.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from hayari.functions.messages import WIDTHS
 from hayari.functions.text import STANDARD
 from hayari.functions.tokens import PROFILES, kept_surfaces
+from hayari.operators.aliases import with_title
 from hayari.operators.terms import Dictionary
 from hayari.operators.top_lists import top_lists
 from hayari.sinks.publishing import Outbox, ReportFiles, Sink
 from hayari.sources.dictionaries import load_entries
 from hayari.sources.feed import parse_feed
 from hayari.sources.settings import DEFAULT_JOB, JobSettings, load_job, load_job_for_tokens
+from hayari.sources.tables import read_table
 from hayari.streaming.ingest import quarantine_bad_lines
 from hayari.streaming.runner import CATCH_UP, Pace, cached, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
@@ -51,6 +54,36 @@ def trending_titles_stream(
     return outbox.messages("distinct_terms")
 
 
+def trending_official_titles_stream(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = DEFAULT_JOB,
+    work_dir: str | None = None,
+    sinks: Sequence[Sink] | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Publish a job's top titles, each with the mentions of all its nicknames and tags.
+
+    Counts are kept by spelling and the aliases are read anew for every micro-batch, so a new
+    alias applies at once to the whole of the open windows. Commas, which separate the items of a
+    message, are left out of titles.
+    """
+    folder = job_folder(spark, work_dir)
+    outbox = _reporting_outbox(folder, sinks)
+    if settings := load_job(spark, data_dir, job):
+        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
+        publish = _publisher(outbox, settings)
+
+        def publish_titles(finished: FinishedTicks) -> None:
+            titled = with_title(finished.counts, read_table(spark, data_dir, "aliases"))
+            counts = titled.selectExpr("tick", "replace(title, ',') as term", "cnt")
+            publish(replace(finished, counts=counts))
+
+        posts = pace.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
+        count_dictionary_terms(posts, dictionary, publish_titles, folder, pace, settings.tracks())
+    return outbox.messages("distinct_terms")
+
+
 def trending_nouns_stream(
     spark: SparkSession,
     data_dir: str,

@@ -16,12 +16,14 @@ from tests.support.tables import (
     PROPER_NOUN,
     STOP_WORD,
     TERM,
+    analyzed,
     at,
     dictionary,
     entry,
     lexicon,
     post,
     read_rows,
+    token,
 )
 
 
@@ -165,3 +167,15 @@ def test_search_mode_tokens_join_up_to_the_cleaned_text(spark, odd_dir):
     for post_id, time, _, surface, *_ in sorted(set(rows_of(analysis))):
         texts[post_id, time] = texts.get((post_id, time), "") + surface
     assert texts == {(post_id, time): text for post_id, time, text in copies if text}
+
+
+def test_agreement_counts_the_nouns_of_both_tokenizers_by_script(spark, make_tables):
+    nouns = [token(surface, NOUN) for surface in ["空港", "バス", "バス", "ガイド"]]
+    rows = [
+        *[analyzed(1, at(0), *nouns, None, text="空港のバスのバスのツアーガイド")] * 2,
+        analyzed(2, at(0), *nouns, text="バスガイド"),
+        analyzed(3, at(0), tokens=None, text="空港の"),
+    ]
+    words = lexicon(("空港", NOUN, 3000), ("バス", NOUN, 3000), ("の", PARTICLE, 1000))
+    result = tokens.tokenizer_agreement(spark, make_tables(analyzed_posts=rows, lexicon=words))
+    assert_same_rows(result, [("C", 2, 2, 2, 1.0, 1.0), ("K", 4, 4, 2, 0.5, 0.5)])
