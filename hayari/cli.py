@@ -4,13 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from typing import Any
 
 from hayari.jobs import Job, all_jobs
 from hayari.session import build_session
 from hayari.sinks.publishing import ConsoleReport, KafkaTopics, MessageFiles, ReportFiles
-from hayari.streaming.runner import Pace
+from hayari.sources.kafka import KafkaSource
+from hayari.streaming.runner import Intake
 
 PREVIEW_ROWS = 20
 
@@ -21,6 +23,12 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def subscription(text: str) -> KafkaSource:
+    """Brokers and topics, given as `host:port,host:port/topic,topic`."""
+    bootstrap_servers, topics = text.split("/")
+    return KafkaSource(bootstrap_servers, topics)
+
+
 # How a parameter of each type is given. Parameters of other types can be set from Python only.
 OPTION_FORMS: dict[Any, dict[str, Any]] = {
     str: {"type": str},
@@ -38,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("function"), options.pop("output")
     if "poll_interval" in options:
-        options["pace"] = Pace(options.pop("poll_interval"), options.pop("max_files_per_batch"))
+        options["intake"] = Intake(**{each.name: options.pop(each.name) for each in fields(Intake)})
     result = job(build_session(options.pop("master")), **options)
     if output:
         result.write.parquet(output)
@@ -70,9 +78,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if name == "sinks":
             _add_sink_options(command)
-        elif name == "pace":
-            command.add_argument("--poll-interval", help="keep running, such as every '60 seconds'")
-            command.add_argument("--max-files-per-batch", type=int, help="default: all new files")
+        elif name == "intake":
+            _add_intake_options(command)
         elif parameter.default is not parameter.empty and parameter.annotation in OPTION_FORMS:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -82,6 +89,17 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             )
 
 
+def _add_intake_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("intake")
+    for flag, parse, value, about in (
+        ("--poll-interval", str, "INTERVAL", "keep running, such as every '60 seconds'"),
+        ("--max-files-per-batch", int, "N", "default: all new files"),
+        ("--wall-clock-lag", int, "SECONDS", "publish ticks this late even if the feed is silent"),
+        ("--source", subscription, "SERVERS/TOPICS", "read Kafka in place of the table's files"),
+    ):
+        group.add_argument(flag, type=parse, metavar=value, help=about)
+
+
 def _add_sink_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("sinks", argument_default=argparse.SUPPRESS)
     for flag, sink, value, about in (

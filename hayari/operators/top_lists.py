@@ -19,21 +19,8 @@ def top_lists(windows: SlidingWindows, ticks: DataFrame, k: int) -> DataFrame:
 
     `ticks` has the column `tick` and the group columns of `windows`, which the result keeps.
     """
-    keys = [*windows.groups, "width_minutes", "tick"]
-    in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("term", "cnt").alias("item"))))
-    lists = windows.top(k).groupBy(*keys).agg(in_order["item"].alias("items"))
-    return (
-        with_widths(ticks, WIDTHS)
-        .join(lists, keys, "left")
-        .join(windows.totals(), keys, "left")
-        .select(
-            *windows.groups,
-            "width_minutes",
-            window_end(),
-            F.coalesce("distinct_terms", F.lit(0)).alias("distinct_terms"),
-            F.coalesce("items", F.array()).alias("items"),
-        )
-    )
+    lists = windows.lists(with_widths(ticks, WIDTHS), k)
+    return lists.select(*windows.groups, "width_minutes", window_end(), "distinct_terms", "items")
 
 
 def as_messages(lists: DataFrame, *extra_columns: str) -> DataFrame:

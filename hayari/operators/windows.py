@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import DAY, HOUR, tick_after
-from hayari.operators.ranking import top_k
+from hayari.operators.ranking import most_first, top_k
 from hayari.session import task_count
 
 INTERVAL = ("width_minutes", "first_tick", "last_tick")
@@ -126,7 +126,39 @@ class SlidingWindows:
     def top(self, k: int, by: Sequence[str] = ("cnt",)) -> DataFrame:
         """Each window's first `k` keys with their `rank`: by the measures `by`, then by key."""
         order = [*map(F.desc, by), F.asc(self._key)]
-        return top_k(each_tick(self._contenders(max(k, 1), by[0])), self._window, order, k)
+        contenders = self._with_chance(k, by[0]).where("has_chance")
+        ranked = top_k(each_tick(contenders), self._window, order, k)
+        return ranked.drop("block", "lane", "has_chance")
+
+    def lists(self, wanted: DataFrame, k: int) -> DataFrame:
+        """Each window's `distinct_terms` and its first `k` keys by `cnt` as `items`, in one pass.
+
+        `wanted` names the windows by groups, width and tick. Empty ones get a row too.
+        """
+        # Spans without a chance lose their names and are counted together, before the expansion.
+        item = [F.when(F.col("has_chance"), F.col(name)).alias(name) for name in (self._key, "cnt")]
+        spans = self._with_chance(k, "cnt").groupBy(*self._lane, "first_tick", "last_tick", *item)
+        in_order = Window.partitionBy(*self._lane, "tick").orderBy(*most_first("cnt", self._key))
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        per_lane = (
+            each_tick(spans.count())
+            .groupBy(*self._lane, "tick", self._key, "cnt")
+            .agg(F.sum("count").alias("keys"))
+            .withColumns({"rank": F.row_number().over(in_order), "keys": F.sum("keys").over(whole)})
+            .where(F.col("rank") <= max(k, 1))
+        )
+        best_first = f"sort_array(collect_list((-nvl(cnt, 0) as place, ({self._key}, cnt) as item)))"
+        return (
+            per_lane.unionByName(wanted, allowMissingColumns=True)
+            .groupBy(*self._window)
+            .agg(
+                F.expr("bool_or(rank is null) as is_wanted"),
+                F.expr("sum(if(rank = 1, keys, 0)) as distinct_terms"),
+                F.expr(f"slice({best_first}.item, 1, least(int(count(cnt)), {max(k, 0)})) as items"),
+            )
+            .where("is_wanted")
+            .drop("is_wanted")
+        )
 
     def totals(self) -> DataFrame:
         """Per window that holds any: the number of `distinct_terms` and the measures' sums."""
@@ -148,26 +180,23 @@ class SlidingWindows:
         """Turn intervals into steps up and down, and those into spans. Needs no further shuffle."""
         line = [*self._lane, self._key]
         block_end = f"block + {self._block_ticks}"
-        steps = (
-            intervals.selectExpr(
-                "*", "stack(2, greatest(first_tick, block), 1, last_tick + 1, -1) as (tick, sign)"
-            )
-            .where(f"tick < {block_end}")
-            .groupBy(*line, "tick")
-            .agg(*(F.expr(f"sum(sign * nvl({name}, 0)) as {name}") for name in self._measures))
-        )
+        steps = intervals.selectExpr(
+            "*", "stack(2, greatest(first_tick, block), 1, last_tick + 1, -1) as (tick, sign)"
+        ).where(f"tick < {block_end}")
         in_time = Window.partitionBy(*line).orderBy("tick")
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         levels = steps.select(
             *line,
             F.col("tick").alias("first_tick"),
             (F.coalesce(F.lead("tick").over(in_time), F.expr(block_end)) - 1).alias("last_tick"),
-            *(F.sum(name).over(so_far).alias(name) for name in self._measures),
+            *(F.expr(f"sum(sign * nvl({m}, 0))").over(so_far).alias(m) for m in self._measures),
         )
-        return levels.where(" or ".join(f"{name} > 0" for name in self._measures))
+        # Of several steps at one tick, only the last begins a span that has any ticks.
+        is_present = " or ".join(f"{name} > 0" for name in self._measures)
+        return levels.where(f"first_tick <= last_tick and ({is_present})")
 
-    def _contenders(self, k: int, measure: str) -> DataFrame:
-        """Drop the spans that provably reach no top list, which are most of a large vocabulary.
+    def _with_chance(self, k: int, measure: str) -> DataFrame:
+        """The spans and whether each `has_chance` of a top list, as few of a large vocabulary do.
 
         If k keys of a lane stay at or above some level for a whole block, nothing below that
         level is among the first k at any tick of the block.
@@ -182,7 +211,7 @@ class SlidingWindows:
         speaks_for_key = F.expr("first_tick = block") & (ticks_present == self._block_ticks)
         return (
             self._spans.withColumn("low", F.when(speaks_for_key, F.min(measure).over(line)))
-            .withColumn("bar", F.nth_value("low", k).over(lane))
-            .where(f"bar is null or {measure} >= bar")
-            .drop("block", "lane", "low", "bar")
+            .withColumn("bar", F.nth_value("low", max(k, 1)).over(lane))
+            .withColumn("has_chance", F.expr(f"bar is null or {measure} >= bar"))
+            .drop("low", "bar")
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.operators.terms import title_terms
-from hayari.streaming.runner import CATCH_UP, Pace, run
+from hayari.streaming.runner import CATCH_UP, Intake, run
 from hayari.workspace import job_folder
 
 # Merges each task's mentions into sessions before the shuffle, so a hot term sends few rows.
@@ -18,7 +18,7 @@ def stream_term_bursts(
     data_dir: str,
     gap_minutes: int = 5,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Append each burst of a title term to `bursts` once it has been silent for over the gap."""
     folder = job_folder(spark, work_dir)
@@ -27,7 +27,7 @@ def stream_term_bursts(
     fast_clock = F.timestamp_millis(F.unix_micros("received_at"))
     # Posts without terms pass as null terms, because they too show that time has gone by.
     bursts = (
-        pace.read(spark, data_dir, "analyzed_posts")
+        intake.read(spark, data_dir, "analyzed_posts")
         .select("received_at", fast_clock.alias("clock"), F.explode_outer(title_terms()).alias("term"))
         .withWatermark("clock", "1 millisecond")
         .groupBy("term", F.session_window("clock", f"{1000 * gap_minutes} minutes"))
@@ -40,5 +40,5 @@ def stream_term_bursts(
         .drop("session_window")
     )
     path = (folder / "bursts").path
-    run(bursts.writeStream.format("parquet").option("path", path), folder, pace, MERGE_BEFORE_SHUFFLE)
+    run(bursts.writeStream.format("parquet").option("path", path), folder, intake, MERGE_BEFORE_SHUFFLE)
     return spark.read.schema(bursts.schema).parquet(path)

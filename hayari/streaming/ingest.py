@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hayari.functions.clock import utc_date
 from hayari.sinks.tables import AppendTable
 from hayari.sources.feed import parse_feed
-from hayari.streaming.runner import CATCH_UP, Pace, cached, run_batches
+from hayari.streaming.runner import CATCH_UP, Intake, cached, run_batches
 from hayari.workspace import Folder, job_folder
 
 STATUS_SCHEMA = (
@@ -16,7 +16,7 @@ QUARANTINE_SCHEMA = "line_id bigint, received_at timestamp, payload string"
 
 
 def feed_ingest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Append the feed's statuses to a posts table split by arrival day, and quarantine bad lines.
 
@@ -31,7 +31,7 @@ def feed_ingest(
             statuses = lines.where("kind = 'status'").withColumn("day", utc_date("received_at"))
             posts.append(statuses, batch_id)
 
-    run_batches(parse_feed(pace.read_texts(spark, data_dir, "feed_lines")), handle, folder, pace)
+    run_batches(parse_feed(intake.read_texts(spark, data_dir, "feed_lines")), handle, folder, intake)
     return posts.read().drop("day")
 
 

@@ -14,7 +14,7 @@ from hayari.sinks.tables import DEFAULT_BUCKETS, AppendTable, PartitionedTable,
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY, DEFAULT_K
 from hayari.sources.tables import SCHEMAS, read_table
-from hayari.streaming.runner import CATCH_UP, Pace, cached, run, run_batches
+from hayari.streaming.runner import CATCH_UP, Intake, cached, run, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
 from hayari.streaming.trending import count_dictionary_terms
 from hayari.workspace import job_folder
@@ -63,7 +63,7 @@ def stream_event_time_top_terms(
     lateness_minutes: int = 10,
     k: int = DEFAULT_K,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Rank title terms over the sliding hour by the time of writing, waiting for late posts.
 
@@ -74,10 +74,10 @@ def stream_event_time_top_terms(
     rankings = AppendTable(folder / "rankings", RANKING_SCHEMA)
     time = F.least("ts", "received_at")
     is_in_time = F.col("received_at") <= time + F.expr(f"interval {lateness_minutes} minutes")
-    posts = pace.read(spark, data_dir, "analyzed_posts").select(
+    posts = intake.read(spark, data_dir, "analyzed_posts").select(
         time.alias("time"), F.when(is_in_time, title_terms()).alias("terms")
     )
-    Ticker(folder, _ranker(rankings, [HOUR], k)).run(posts, pace, lateness_minutes)
+    Ticker(folder, _ranker(rankings, [HOUR], k)).run(posts, intake, lateness_minutes)
     return rankings.read()
 
 
@@ -89,7 +89,7 @@ def stream_dictionary_reload(
     change_at: datetime = datetime(2025, 7, 1, 12, tzinfo=UTC),
     k: int = DEFAULT_K,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Rank the sliding hour while the dictionary changes under the running stream.
 
@@ -109,8 +109,8 @@ def stream_dictionary_reload(
             )
             ticker.add_batch(early.union(late), batch_id)
 
-    stream = pace.read_texts(spark, data_dir, "posts").selectExpr("received_at as time", "text")
-    run_batches(stream, handle, folder, pace)
+    stream = intake.read_texts(spark, data_dir, "posts").selectExpr("received_at as time", "text")
+    run_batches(stream, handle, folder, intake)
     return rankings.read()
 
 
@@ -119,7 +119,7 @@ def stream_first_delivery_counts(
     data_dir: str,
     dictionary: str = DEFAULT_DICTIONARY,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Count terms over the last five minutes, ignoring posts that the feed delivers again.
 
@@ -140,10 +140,10 @@ def stream_first_delivery_counts(
 
     # Of a batch's deliveries of one post, `dropDuplicates` would keep any and not the earliest.
     # So it only announces the ids that are new, in rows of their own.
-    posts = pace.read_texts(spark, data_dir, "posts").select("post_id", "received_at", "text")
+    posts = intake.read_texts(spark, data_dir, "posts").select("post_id", "received_at", "text")
     new_ids = posts.select("post_id").dropDuplicates().withColumn("is_new", F.lit(True))
     stream = posts.unionByName(new_ids, allowMissingColumns=True)
-    run(stream.writeStream.foreachBatch(handle), folder, pace, STATE_ON_DISK)
+    run(stream.writeStream.foreachBatch(handle), folder, intake, STATE_ON_DISK)
     return table.read()
 
 
@@ -162,7 +162,7 @@ def stream_top_entry_alerts(
     data_dir: str,
     k: int = DEFAULT_K,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Raise an alert whenever a title term enters the hourly top list, saying when it last was."""
     folder = job_folder(spark, work_dir)
@@ -186,9 +186,9 @@ def stream_top_entry_alerts(
             latest = ranked.withColumn("bucket", bucket_of(["term"], DEFAULT_BUCKETS))
             listings.merge(latest, str(finished.batch_id), keep_latest)
 
-    posts = pace.read(spark, data_dir, "analyzed_posts")
+    posts = intake.read(spark, data_dir, "analyzed_posts")
     posts = posts.select(F.col("received_at").alias("time"), title_terms().alias("terms"))
-    Ticker(folder, raise_alerts).run(posts, pace)
+    Ticker(folder, raise_alerts).run(posts, intake)
     return alerts.read()
 
 

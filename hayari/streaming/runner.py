@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from hayari.session import task_count
@@ -15,39 +16,57 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
-class Pace:
+class Intake:
     """How a stream takes its input.
 
-    By default it works off what has arrived and ends. With a `poll_interval` such as
-    "10 seconds" it keeps looking for new files until it is stopped.
+    By default it works off the files that have arrived and ends. With a `poll_interval` such as
+    "10 seconds" it keeps looking for new input until it is stopped.
+
+    Time passes only with the rows, so a silent feed publishes nothing until it speaks again. With
+    `wall_clock_lag`, time also follows the wall clock at a distance of that many seconds. Rows
+    that take longer than that from their arrival into a micro-batch may then be too late to count.
+
+    `source` makes the stream out of a session and a table's name, in place of that table's files.
     """
 
     poll_interval: str | None = None
     max_files_per_batch: int | None = None
+    wall_clock_lag: int | None = None
+    source: Callable[[SparkSession, str], DataFrame] | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream."""
-        return read_stream(spark, data_dir, name, self.max_files_per_batch)
+        if self.source:
+            rows = self.source(spark, name)
+        else:
+            rows = read_stream(spark, data_dir, name, self.max_files_per_batch)
+        if self.wall_clock_lag is None or "received_at" not in rows.columns:
+            return rows
+        beats = spark.readStream.format("rate").option("numPartitions", 1).load()
+        arrival = F.current_timestamp() - F.make_dt_interval(secs=F.lit(self.wall_clock_lag))
+        keep_alives = beats.select(arrival.alias("received_at"), F.lit("").alias("payload"))
+        return rows.unionByName(keep_alives, allowMissingColumns=True).select(*rows.columns)
 
     def read_texts(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """An input table as a stream, spread over the cores for work on its texts."""
-        return spread(self.read(spark, data_dir, name), data_dir, name)
+        """Like `read`, with a small table spread over the cores for work on its texts."""
+        rows = self.read(spark, data_dir, name)
+        return rows if self.source else spread(rows, data_dir, name)
 
 
-CATCH_UP = Pace()
+CATCH_UP = Intake()
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, pace: Pace) -> None:
+def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, intake: Intake) -> None:
     """Pass each micro-batch to `handle`, which must tolerate seeing a batch again after a crash."""
-    run(stream.writeStream.foreachBatch(handle), folder, pace)
+    run(stream.writeStream.foreachBatch(handle), folder, intake)
 
 
 def run(
-    writer: DataStreamWriter, folder: Folder, pace: Pace, config: Mapping[str, str] | None = None
+    writer: DataStreamWriter, folder: Folder, intake: Intake, config: Mapping[str, str] | None = None
 ) -> None:
     """Run a query with its checkpoint in `folder`. `config` applies to this query alone."""
-    if pace.poll_interval:
-        writer = writer.trigger(processingTime=pace.poll_interval)
+    if intake.poll_interval:
+        writer = writer.trigger(processingTime=intake.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
     partitions = {"spark.sql.shuffle.partitions": str(task_count(folder.spark))}

@@ -23,7 +23,7 @@ from hayari.functions.clock import minute_number
 from hayari.functions.messages import WIDTHS
 from hayari.operators.windows import SlidingWindows, clip, count_intervals, minute_counts
 from hayari.sinks.tables import write_hidden
-from hayari.streaming.runner import Pace, run_batches
+from hayari.streaming.runner import Intake, run_batches
 from hayari.workspace import Folder, OwnFolder
 
 
@@ -92,9 +92,9 @@ class Ticker:
         self._batches = [_Batch(*map(int, name.split("_"))) for name in stored]
         self._written: dict[_Batch, OwnFolder] = {}
 
-    def run(self, posts: DataFrame, pace: Pace, lateness_minutes: int = 0) -> None:
+    def run(self, posts: DataFrame, intake: Intake, lateness_minutes: int = 0) -> None:
         """Count a stream of posts. Those whose minute is closed when they come are dropped."""
-        run_batches(closed_minutes(posts, lateness_minutes), self._add_minutes, self._folder, pace)
+        run_batches(closed_minutes(posts, lateness_minutes), self._add_minutes, self._folder, intake)
 
     def add_batch(self, posts: DataFrame, batch_id: int) -> None:
         """Count one micro-batch of posts, for streams that must find their terms batch by batch."""

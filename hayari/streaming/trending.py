@@ -24,7 +24,7 @@ from hayari.sources.feed import parse_feed
 from hayari.sources.settings import DEFAULT_JOB, JobSettings, load_job, load_job_for_tokens
 from hayari.sources.tables import read_table
 from hayari.streaming.ingest import quarantine_bad_lines
-from hayari.streaming.runner import CATCH_UP, Pace, cached, run_batches
+from hayari.streaming.runner import CATCH_UP, Intake, cached, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
 from hayari.workspace import Folder, job_folder
 
@@ -35,22 +35,19 @@ def trending_titles_stream(
     job: str = DEFAULT_JOB,
     work_dir: str | None = None,
     sinks: Sequence[Sink] | None = None,
-    pace: Pace = CATCH_UP,
-    source: DataFrame | None = None,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Track a job's keywords in the post stream and publish its top dictionary terms.
 
     Unless other `sinks` are given, each tick's report is printed to `report` in the work folder.
-    In place of the table `posts`, `source` may be any stream with `received_at` and `text`.
     """
     folder = job_folder(spark, work_dir)
     outbox = _reporting_outbox(folder, sinks)
     if settings := load_job(spark, data_dir, job):
         dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-        posts = pace.read_texts(spark, data_dir, "posts") if source is None else source
-        posts = posts.withColumnRenamed("received_at", "time")
+        posts = intake.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
         publish = _publisher(outbox, settings)
-        count_dictionary_terms(posts, dictionary, publish, folder, pace, settings.tracks())
+        count_dictionary_terms(posts, dictionary, publish, folder, intake, settings.tracks())
     return outbox.messages("distinct_terms")
 
 
@@ -60,7 +57,7 @@ def trending_official_titles_stream(
     job: str = DEFAULT_JOB,
     work_dir: str | None = None,
     sinks: Sequence[Sink] | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Publish a job's top titles, each with the mentions of all its nicknames and tags.
 
@@ -79,8 +76,8 @@ def trending_official_titles_stream(
             counts = titled.selectExpr("tick", "replace(title, ',') as term", "cnt")
             publish(replace(finished, counts=counts))
 
-        posts = pace.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
-        count_dictionary_terms(posts, dictionary, publish_titles, folder, pace, settings.tracks())
+        posts = intake.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
+        count_dictionary_terms(posts, dictionary, publish_titles, folder, intake, settings.tracks())
     return outbox.messages("distinct_terms")
 
 
@@ -90,7 +87,7 @@ def trending_nouns_stream(
     job: str = "nouns",
     work_dir: str | None = None,
     sinks: Sequence[Sink] | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     profile: str = "nouns",
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, without plain Latin words and numbers.
@@ -101,11 +98,11 @@ def trending_nouns_stream(
     outbox = _reporting_outbox(folder, sinks)
     if settings := load_job_for_tokens(spark, data_dir, job):
         is_wanted = STANDARD.accepts(F.col("text")) & settings.tracks()
-        posts = pace.read(spark, data_dir, "analyzed_posts").select(
+        posts = intake.read(spark, data_dir, "analyzed_posts").select(
             F.col("received_at").alias("time"),
             F.when(is_wanted, kept_surfaces("tokens", PROFILES[profile])).alias("terms"),
         )
-        Ticker(folder, _publisher(outbox, settings)).run(posts, pace)
+        Ticker(folder, _publisher(outbox, settings)).run(posts, intake)
     return outbox.messages("distinct_terms")
 
 
@@ -115,10 +112,10 @@ def trending_nouns_with_english_stream(
     job: str = "nouns_english",
     work_dir: str | None = None,
     sinks: Sequence[Sink] | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, Latin words and numbers included."""
-    return trending_nouns_stream(spark, data_dir, job, work_dir, sinks, pace, "nouns_with_english")
+    return trending_nouns_stream(spark, data_dir, job, work_dir, sinks, intake, "nouns_with_english")
 
 
 def trending_from_raw_feed(
@@ -127,7 +124,7 @@ def trending_from_raw_feed(
     job: str = DEFAULT_JOB,
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Publish the top dictionary terms straight from the JSON feed.
 
@@ -146,9 +143,9 @@ def trending_from_raw_feed(
                 posts = lines.withColumnRenamed("received_at", "time")
                 ticker.add_batch(dictionary.with_terms(posts, is_wanted), batch_id)
 
-        feed = parse_feed(pace.read_texts(spark, data_dir, "feed_lines"))
+        feed = parse_feed(intake.read_texts(spark, data_dir, "feed_lines"))
         needed = feed.select("line_id", "received_at", "payload", "kind", "text")
-        run_batches(needed, handle, folder, pace)
+        run_batches(needed, handle, folder, intake)
     return outbox.messages()
 
 
@@ -188,19 +185,19 @@ def count_dictionary_terms(
     dictionary: Dictionary,
     handle: TickHandler,
     folder: Folder,
-    pace: Pace,
+    intake: Intake,
     only: Column | None = None,
 ) -> None:
     """Count a dictionary's terms in any stream with `time` and `text`, and hand on the ticks."""
     ticker = Ticker(folder, handle)
     if dictionary.is_broadcast:
-        ticker.run(dictionary.with_terms(posts, only), pace)
+        ticker.run(dictionary.with_terms(posts, only), intake)
         return
 
     def match_by_join(batch: DataFrame, batch_id: int) -> None:
         ticker.add_batch(dictionary.with_terms(batch, only), batch_id)
 
-    run_batches(posts, match_by_join, folder, pace)
+    run_batches(posts, match_by_join, folder, intake)
 
 
 def _reporting_outbox(folder: Folder, sinks: Sequence[Sink] | None) -> Outbox:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hayari.functions.messages import decode_items, is_readable
 from hayari.operators.terms import noun_occurrences
 from hayari.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, bucket_of
-from hayari.streaming.runner import CATCH_UP, BatchHandler, Pace, run_batches
+from hayari.streaming.runner import CATCH_UP, BatchHandler, Intake, run_batches
 from hayari.workspace import job_folder
 
 TOTALS_SCHEMA = "term string, cnt bigint, first_seen timestamp, last_seen timestamp, bucket int"
@@ -22,20 +22,20 @@ def stream_running_totals(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep every noun's total since the start in the table `totals` in the work folder."""
     folder = job_folder(spark, work_dir)
     totals = PartitionedTable(folder / "totals", TOTALS_SCHEMA, "bucket")
-    mentions = noun_occurrences(pace.read(spark, data_dir, "analyzed_posts")).select(
+    mentions = noun_occurrences(intake.read(spark, data_dir, "analyzed_posts")).select(
         "term",
         F.lit(1).cast("bigint").alias("cnt"),
         F.col("received_at").alias("first_seen"),
         F.col("received_at").alias("last_seen"),
         bucket_of(["term"], buckets).alias("bucket"),
     )
-    run_batches(mentions, _merger(totals, _add_up), folder, pace)
+    run_batches(mentions, _merger(totals, _add_up), folder, intake)
     return totals.read().drop("bucket")
 
 
@@ -51,7 +51,7 @@ def latest_ranking_upsert(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    pace: Pace = CATCH_UP,
+    intake: Intake = CATCH_UP,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep each sender's current top list per topic in the table `latest` in the work folder.
@@ -61,14 +61,14 @@ def latest_ranking_upsert(
     """
     folder = job_folder(spark, work_dir)
     latest = PartitionedTable(folder / "latest", LATEST_SCHEMA, "bucket")
-    messages = pace.read(spark, data_dir, "topic_messages").where(is_readable(F.col("value")))
+    messages = intake.read(spark, data_dir, "topic_messages").where(is_readable(F.col("value")))
     lists = messages.select(
         "sender_id",
         "topic",
         F.struct("sent_at", "message_id", "value").alias("message"),
         bucket_of(["sender_id", "topic"], buckets).alias("bucket"),
     )
-    run_batches(lists, _merger(latest, _keep_newest), folder, pace)
+    run_batches(lists, _merger(latest, _keep_newest), folder, intake)
     items = latest.read().select("*", F.posexplode(decode_items("message.value")).alias("at", "item"))
     return items.selectExpr("sender_id", "topic", "at + 1 as rank", "item.*", "message.sent_at")
 

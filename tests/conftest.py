@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     config = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         # No result may depend on the session's zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

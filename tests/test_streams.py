@@ -1,16 +1,19 @@
 """Streams give the same rows however their input is cut, and across restarts and crashes."""
 
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hayari.operators import search
+from hayari.operators.top_lists import as_messages
 from hayari.sinks.publishing import MessageFiles
 from hayari.sinks.tables import PartitionedTable
-from hayari.sources.tables import read_stream
+from hayari.sources.kafka import records_as_table
+from hayari.sources.tables import SCHEMAS, read_stream
 from hayari.streaming import bursts, ingest, rankings, trending, upserts
-from hayari.streaming.runner import Pace
+from hayari.streaming.runner import Intake
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.tables import (
     add_file,
@@ -23,7 +26,7 @@ from tests.support.tables import (
     settings,
 )
 
-ONE_FILE_AT_A_TIME = Pace(max_files_per_batch=1)
+ONE_FILE_AT_A_TIME = Intake(max_files_per_batch=1)
 
 STREAMS = [
     (trending.trending_titles_stream, "posts"),
@@ -94,7 +97,7 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, small_dir, tm
         raise Crash
 
     before, after = (MessageFiles(f"{tmp_path}/{name}") for name in ("before", "after"))
-    options = {"work_dir": f"{tmp_path}/work", "pace": ONE_FILE_AT_A_TIME}
+    options = {"work_dir": f"{tmp_path}/work", "intake": ONE_FILE_AT_A_TIME}
     with pytest.raises(StreamingQueryException, match="Crash"):
         trending.trending_titles_stream(spark, small_dir, sinks=[before, crash, after], **options)
     result = trending.trending_titles_stream(spark, small_dir, sinks=[before, after], **options)
@@ -106,8 +109,9 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, small_dir, tm
 
 
 def test_any_stream_can_be_the_source_and_side_outputs_are_written(spark, small_dir, tmp_path):
-    source = read_stream(spark, small_dir, "posts").where("post_id <= 2")
-    messages = trending.trending_titles_stream(spark, small_dir, work_dir=str(tmp_path), source=source)
+    first_posts = Intake(source=lambda _, name: read_stream(spark, small_dir, name).where("post_id < 3"))
+    options = {"work_dir": str(tmp_path), "intake": first_posts}
+    messages = trending.trending_titles_stream(spark, small_dir, **options)
     topics = ("trends", "trends.view")
     assert_same_rows(messages, [(topic, at(n), "星空:1,海風:1,", 2) for topic in topics for n in (1, 2)])
     [report] = tmp_path.glob("report/*/*.txt")
@@ -121,6 +125,43 @@ def test_any_stream_can_be_the_source_and_side_outputs_are_written(spark, small_
     assert rows_of(malformed) == [("season_2", 2, "only,three,fields", 1)]
 
 
+def test_a_live_stream_on_the_wall_clock_publishes_through_silence(spark, make_tables):
+    last_heard = datetime.now(UTC) - timedelta(minutes=8)
+    data_dir = make_tables(
+        posts=[post(1, last_heard, "星空だ")],
+        dictionary_lines=dictionary(entry("星空")),
+        job_settings=[settings()],
+    )
+    sent = []
+
+    def keep_and_stop(lists, batch):
+        sent.extend(rows_of(as_messages(lists)))
+        raise Crash
+
+    live = Intake(poll_interval="1 second", wall_clock_lag=30)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        trending.trending_titles_stream(spark, data_dir, sinks=[keep_and_stop], intake=live)
+    short_lists = [value for topic, _, value in sorted(sent) if topic == "trends.view"]
+    assert short_lists[:7] == ["星空:1,"] * 5 + [""] * 2
+
+
+@pytest.mark.parametrize(
+    ("table", "expected"),
+    [
+        ("posts", {"post_id": 7, "text": "星空だ"}),
+        ("analyzed_posts", {"post_id": 7, "tokens": None}),
+        ("feed_lines", {"line_id": 2 * 2**16 + 1, "payload": '{"post_id":7,"text":"星空だ"}'}),
+        ("topic_messages", {"message_id": 2 * 2**16 + 1, "topic": "trends", "sent_at": at(0)}),
+    ],
+)
+def test_kafka_records_become_rows_of_the_input_tables(spark, table, expected):
+    record = ("trends", 1, 2, at(0), '{"post_id":7,"text":"星空だ"}'.encode())
+    columns = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    rows = records_as_table(spark.createDataFrame([record], columns), table)
+    assert rows.dtypes == spark.createDataFrame([], SCHEMAS[table]).dtypes
+    assert rows.select(*expected).toArrow().to_pylist() == [expected]
+
+
 def test_a_dictionary_too_large_to_broadcast_works_in_a_stream(spark, small_dir, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_WORDS", 1)
     result = trending.trending_titles_stream(spark, small_dir)
@@ -154,7 +195,7 @@ def test_late_posts_count_up_to_the_allowed_lateness_and_state_is_released(
     late = [analyzed(2, at(3), "海風", ts=at(0)), analyzed(3, at(3), "遅刻", ts=at(0, -1))]
     add_file(data_dir, "analyzed_posts", [*late, analyzed(4, at(7))])
     result = rankings.stream_event_time_top_terms(
-        spark, data_dir, lateness_minutes=3, work_dir=str(tmp_path), pace=ONE_FILE_AT_A_TIME
+        spark, data_dir, lateness_minutes=3, work_dir=str(tmp_path), intake=ONE_FILE_AT_A_TIME
     )
     early = [(at(n), 1, "海風", 1) for n in (1, 2, 3)]
     assert_same_rows(result, [*early, (at(4), 1, "星空", 1), (at(4), 2, "海風", 1)])
@@ -167,6 +208,6 @@ def test_a_burst_ends_after_more_than_the_gap_to_the_microsecond(spark, make_tab
     later = [analyzed(3, at(5, 7), "星空"), analyzed(4, at(5, 8), "海風"), analyzed(5, at(10, 8))]
     add_file(data_dir, "analyzed_posts", later)
     assert_same_rows(
-        bursts.stream_term_bursts(spark, data_dir, pace=ONE_FILE_AT_A_TIME),
+        bursts.stream_term_bursts(spark, data_dir, intake=ONE_FILE_AT_A_TIME),
         [("星空", at(0, 7), at(5, 7), 2), ("海風", at(0, 7), at(0, 7), 1)],
     )

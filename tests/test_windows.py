@@ -54,6 +54,17 @@ def test_top_lists_lose_nothing_by_pruning(windows, expected, k):
     assert_same_rows(ranked, [(*key, rank, *item) for key in lists for rank, item in lists[key]])
 
 
+@pytest.mark.parametrize("k", [-1, 1, 10, 2**31 - 1])
+def test_lists_have_the_top_items_and_the_number_of_all_terms(spark, windows, expected, k):
+    wanted = [(width, tick) for width in WIDTHS for tick in range(-80, 280)]
+    result = windows.lists(spark.createDataFrame(wanted, "width_minutes int, tick bigint"), k)
+    assert sorted(rows_of(result)) == [
+        (*key, len(counts), tuple({"term": term, "cnt": n} for term, n in plain.top(counts, k)))
+        for key in wanted
+        for counts in [expected.get(key, Counter())]
+    ]
+
+
 def test_totals_count_the_terms_and_their_mentions(windows, expected):
     totals = windows.totals().select("width_minutes", "tick", "distinct_terms", "cnt")
     assert_same_rows(totals, [(*key, len(terms), terms.total()) for key, terms in expected.items()])
