@@ -107,7 +107,9 @@ def _add_sink_options(command: argparse.ArgumentParser) -> None:
         ("--messages", MessageFiles, "FOLDER", "write the messages as Parquet"),
         ("--report", ReportFiles, "FOLDER", "write each tick's report as text"),
     ):
-        group.add_argument(flag, dest="sinks", action="append", type=sink, metavar=value, help=about)
+        group.add_argument(
+            flag, dest="sinks", action="append", type=sink, metavar=value, help=about
+        )
     group.add_argument(
         "--console",
         dest="sinks",

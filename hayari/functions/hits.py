@@ -63,7 +63,7 @@ class Texts:
         data = self._joined.encode()
         first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         cuts = np.append(0, first_bytes[np.column_stack([hits.start, hits.end])]).astype(np.int32)
-        with_gaps = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        with_gaps = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return with_gaps[1::2]
 
     def lists(self, hits: Hits, values: pa.Array) -> pa.Array:
@@ -132,7 +132,8 @@ def cheapest_cut(hits: Hits, cost: np.ndarray) -> Hits:
     opens = _opens_stretch(hits)
     stretch_end = np.maximum.accumulate(hits.end)[np.roll(opens, -1)][np.cumsum(opens) - 1]
     remaining = stretch_end - hits.start
-    order = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
+    narrowest = np.min_scalar_type(remaining.max(initial=0))
+    order = np.argsort(remaining.astype(narrowest), kind="stable")
     total = cost.astype(np.int64)
     least = np.full(hits.end.max(initial=0) + 1, np.iinfo(np.int64).max)
     for due in np.split(order, np.flatnonzero(np.diff(remaining[order])) + 1):

@@ -68,10 +68,11 @@ def _known_names(aliases: DataFrame) -> DataFrame:
 
 
 def _traces(mentions: DataFrame, known: DataFrame) -> DataFrame:
-    """The different rows of `term`, `kind` and `trace`. Names nobody mentions still have letters."""
+    """The different rows of `term`, `kind` and `trace`. Unmentioned names still have letters."""
     slot = F.floor(minute_number("received_at") / TIME_SLOT_MINUTES)
     in_posts = (
-        mentions.withColumns({"authors": F.col("user_id"), "timing": slot, "context": F.col("post_id")})
+        mentions.withColumnsRenamed({"user_id": "authors", "post_id": "context"})
+        .withColumn("timing", slot)
         .unpivot("term", ["authors", "timing", "context"], "kind", "trace")
         .dropna()
     )

@@ -21,7 +21,7 @@ REACH = 3
 def learn_word_boundaries(
     spark: SparkSession, data_dir: str, held_out_hours: int = HELD_OUT_HOURS
 ) -> DataFrame:
-    """Learn from the analyzer where words begin, and cut the latest posts by their letters alone."""
+    """Learn from the analyzer where words begin, and cut the latest posts by letters alone."""
     split = hold_out(read_table(spark, data_dir, "analyzed_posts"), held_out_hours)
     splitter = WordSplitter(_words(split.training))
     texts = _words(split.held_out).select(*DELIVERY, F.array_join("words", "").alias("text"))

@@ -52,7 +52,8 @@ class Classifier:
                 maxIter=TRAINING_PASSES,
                 tol=1e-3,
             )
-            self._model = _stored(regression.fit(encoder.transform(examples)), examples.sparkSession)
+            fitted = regression.fit(encoder.transform(examples))
+            self._model = _stored(fitted, examples.sparkSession)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` that each row's label is true."""
@@ -63,7 +64,7 @@ class Classifier:
 
 
 def _stored(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """A fresh model refers to its session, which cannot go to tasks. A stored one is weights only."""
+    """A fresh model refers to its session, which cannot go to tasks. A stored one does not."""
     path = f"{session_folder(spark).path}/model"
     model.save(path)
     return LogisticRegressionModel.load(path)

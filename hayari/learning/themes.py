@@ -63,7 +63,7 @@ def discover_topics(spark: SparkSession, data_dir: str, themes: int = 12) -> Dat
 
 
 def choose_anchors(uses: DataFrame, members: int, count: int) -> list[str]:
-    """Up to `count` widespread terms, each with the most company that earlier ones do not explain."""
+    """Up to `count` widespread terms, each with the most company that no earlier one explains."""
     candidates = widespread_terms(uses, MAX_ANCHORS)
     counts = audience_counts(uses.where(F.col("term").isin(candidates)), candidates)
     shared = np.array([row.shared for row in sorted(counts.select("anchor", "shared").collect())])

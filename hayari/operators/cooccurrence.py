@@ -15,6 +15,8 @@ from hayari.workspace import materialize
 # A set is joined to itself in slices of about this many terms, which go to different tasks.
 SLICE_TERMS = 64
 
+PAIR = ("term", "posts", "partner", "partner_posts")
+
 
 class TermSets:
     """The different sets of terms that posts hold. Reposts and robots fold into one set each.
@@ -42,10 +44,50 @@ class TermSets:
         )
         self.members = materialize(members.where("size > 1").join(terms, "term"))
 
-    def recurring_pairs(self) -> DataFrame:
-        """The pairs that share several sets, in both directions.
+    def closest_pairs(self, k: int) -> DataFrame:
+        """Pairs that include each term's `k` most similar partners by the Jaccard index.
+
+        Among partners met in one set only, rarer is more similar. So it is enough to add the
+        rarest terms of each set to the recurring pairs. The columns are those of `PAIR`,
+        `shared_posts` and `either_posts`.
+        """
+        recurring = self._recurring_pairs().selectExpr(
+            f"stack(2, {', '.join(PAIR)}, partner, partner_posts, term, posts)", "shared_posts"
+        )
+        return (
+            _pairs_with_rarest(self.members, k + 1)
+            .union(recurring)
+            .groupBy(*PAIR)
+            .agg(F.max("shared_posts").alias("shared_posts"))
+            .withColumn("either_posts", F.expr("posts + partner_posts - shared_posts"))
+        )
+
+    def strong_links(self, min_shared: int, one_in: int) -> DataFrame:
+        """Enough strong pairs `(a, b)` to connect all the terms that any strong pairs connect.
+
+        A pair is strong if it has `min_shared` posts and a Jaccard index of one in `one_in`.
+        Terms for which a single set is enough are also strongly tied to that set's rarest term.
+        """
+        heavy = self.members.where(f"weight >= {min_shared} and {one_in} * weight >= posts")
+        comparable = f"greatest(posts, partner_posts) <= {one_in} * least(posts, partner_posts)"
+        return (
+            _pairs_with_rarest(heavy, 1)
+            .union(self._recurring_pairs(comparable).drop("shared_sets"))
+            .where(f"shared_posts >= {min_shared}")
+            .where(f"{one_in} * shared_posts >= posts + partner_posts - shared_posts")
+            .selectExpr("term as a", "partner as b")
+        )
+
+    def partner_counts(self) -> DataFrame:
+        """Each term's number of `partners`: the others in its sets, less those counted again."""
+        in_sets = self.members.selectExpr("term", "size - 1 as partners")
+        again = self._recurring_pairs().selectExpr("stack(2, term, partner)", "1 - shared_sets")
+        return in_sets.union(again).groupBy("term").agg(F.sum("partners").alias("partners"))
 
-        Columns: `term`, `posts`, `partner`, `partner_posts`, `shared_posts` and `shared_sets`.
+    def _recurring_pairs(self, wanted: str = "true") -> DataFrame:
+        """The `wanted` pairs that share several sets, and maybe more, each in one direction.
+
+        The columns are those of `PAIR`, `shared_posts` and `shared_sets`.
         """
         away = self.members.where("set_id != home.set_id").withColumn(
             "slices", F.ceil(F.col("size") / SLICE_TERMS)
@@ -56,51 +98,27 @@ class TermSets:
             "explode(sequence(0L, slices - 1)) as slice",
             "term as partner",
             "posts as partner_posts",
-            "home as partner_home",
+            "(home.size, home.set_id, term) as partner_place",
         )
         met_away = (
-            left.join(right, ["set_id", "slice"])
-            .where("(home.size, home.set_id, term) < (partner_home.size, partner_home.set_id, partner)")
-            .groupBy(
-                "term", "posts", "partner", "partner_posts",
-                F.col("home.set_id").alias("home_id"), F.col("home.weight").alias("home_weight"),
-            )
+            left.join(right.hint("merge"), ["set_id", "slice"])
+            .where(f"(home.size, home.set_id, term) < partner_place and {wanted}")
+            .groupBy(*PAIR, F.expr("home.set_id as home_id"), F.expr("home.weight as home_weight"))
             .agg(F.sum("weight").alias("shared_posts"), F.count("*").alias("shared_sets"))
         )
         # The one shared set that can be missing so far is the smaller of the two homes.
         residents = self.members.selectExpr("set_id as home_id", "term as partner", "1 as at_home")
         pairs = met_away.join(residents, ["home_id", "partner"], "left").fillna({"at_home": 0})
         return pairs.selectExpr(
-            "stack(2, term, posts, partner, partner_posts, partner, partner_posts, term, posts)"
-            " as (term, posts, partner, partner_posts)",
+            *PAIR,
             "shared_posts + at_home * home_weight as shared_posts",
             "shared_sets + at_home as shared_sets",
         )
 
-    def closest_pairs(self, k: int) -> DataFrame:
-        """Pairs that include each term's `k` most similar partners by the Jaccard index.
 
-        Among partners met in one set only, rarer is more similar. So it is enough to add the
-        rarest terms of each set to the recurring pairs. Columns: `term`, `posts`, `partner`,
-        `partner_posts`, `shared_posts` and `either_posts`.
-        """
-        rarest = top_k(self.members, ["set_id"], [F.asc("posts"), F.asc("term")], k + 1)
-        rarest = rarest.selectExpr("set_id", "term as partner", "posts as partner_posts")
-        pair = ["term", "posts", "partner", "partner_posts"]
-        with_rarest = (
-            self.members.join(rarest, "set_id")
-            .where("term != partner")
-            .select(*pair, F.col("weight").alias("shared_posts"))
-        )
-        return (
-            with_rarest.unionByName(self.recurring_pairs().drop("shared_sets"))
-            .groupBy(*pair)
-            .agg(F.max("shared_posts").alias("shared_posts"))
-            .withColumn("either_posts", F.expr("posts + partner_posts - shared_posts"))
-        )
-
-    def partner_counts(self) -> DataFrame:
-        """Each term's number of `partners`: the others in its sets, less those counted again."""
-        in_sets = self.members.selectExpr("term", "size - 1 as partners")
-        counted_again = self.recurring_pairs().selectExpr("term", "1 - shared_sets as partners")
-        return in_sets.union(counted_again).groupBy("term").agg(F.sum("partners").alias("partners"))
+def _pairs_with_rarest(members: DataFrame, count: int) -> DataFrame:
+    """Each member with the `count` rarest of its set. `shared_posts` counts that set alone."""
+    rarest = top_k(members, ["set_id"], [F.asc("posts"), F.asc("term")], count)
+    partners = rarest.selectExpr("set_id", "term as partner", "posts as partner_posts")
+    pairs = members.join(partners, "set_id").where("term != partner")
+    return pairs.selectExpr(*PAIR, "weight as shared_posts")

@@ -10,7 +10,7 @@ from hayari.workspace import materialize, materialize_measured
 
 # PageRank broadcasts its scores, four numbers per node, up to this many nodes.
 MAX_BROADCAST_NODES = 2_000_000
-STEPS_PER_TABLE = 5
+STEPS_PER_TABLE = 3
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -71,8 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.toDF("b", "new_b"), "b")
             .selectExpr("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
         )
-        edges = materialize(contracted.where("a != b").distinct())
-        if edges.isEmpty():
+        remaining = contracted.where("a != b").distinct()
+        edges, left = materialize_measured(remaining, edges=F.count("*"))
+        if not left["edges"]:
             return labels
 
 

@@ -92,7 +92,8 @@ def _read_terms(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
 def _read_matches(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
     matches = leftmost_longest(hits)
     offsets = pa.array(texts.offsets(matches), pa.int32())
-    located = words.select(["surface", "pos"]).take(matches.word).add_column(0, "char_offset", offsets)
+    entries = words.select(["surface", "pos"]).take(matches.word)
+    located = entries.add_column(0, "char_offset", offsets)
     return texts.lists(matches, located.to_struct_array())
 
 

@@ -85,8 +85,8 @@ def guess_unknown_words(lexicon: DataFrame) -> list[UnknownWords]:
     further = {**first, "L": f"{first['L']}{first['D']}_"}
     sizes = {"C": (1, 2, 3, 4), "H": (1, 2, 3, 4), OTHER: (1,)}
     return [
-        UnknownWords(first[name], further[name], usual_pos.get(name, UNKNOWN_POS), sizes.get(name, ()))
-        for name in first
+        UnknownWords(letters, further[name], usual_pos.get(name, UNKNOWN_POS), sizes.get(name, ()))
+        for name, letters in first.items()
     ]
 
 
@@ -158,7 +158,7 @@ def _read_tokens(
 
 
 def _cut(texts: Texts, hits: Hits, words: pa.RecordBatch, unknown: Sequence[UnknownWords]) -> Hits:
-    """All tokens in order. The kinds of unknown words, then lone letters, number on from `words`."""
+    """All tokens in order. Kinds of unknown words, then lone letters, number on from `words`."""
     is_entry = words["is_entry"].to_numpy(zero_copy_only=False)
     matches = leftmost_longest(hits.take(is_entry[hits.word]))
     size = len(texts.letters)

@@ -135,26 +135,17 @@ class SlidingWindows:
 
         `wanted` names the windows by groups, width and tick. Empty ones get a row too.
         """
-        # Spans without a chance lose their names and are counted together, before the expansion.
-        item = [F.when(F.col("has_chance"), F.col(name)).alias(name) for name in (self._key, "cnt")]
-        spans = self._with_chance(k, "cnt").groupBy(*self._lane, "first_tick", "last_tick", *item)
-        in_order = Window.partitionBy(*self._lane, "tick").orderBy(*most_first("cnt", self._key))
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        per_lane = (
-            each_tick(spans.count())
-            .groupBy(*self._lane, "tick", self._key, "cnt")
-            .agg(F.sum("count").alias("keys"))
-            .withColumns({"rank": F.row_number().over(in_order), "keys": F.sum("keys").over(whole)})
-            .where(F.col("rank") <= max(k, 1))
-        )
-        best_first = f"sort_array(collect_list((-nvl(cnt, 0) as place, ({self._key}, cnt) as item)))"
+        item = F.struct(self._key, "cnt").alias("item")
+        named = F.collect_list(F.when(F.isnotnull("cnt"), F.struct(-F.col("cnt"), item)))
+        length = F.least(F.count("cnt").cast("int"), F.lit(max(k, 0)))
         return (
-            per_lane.unionByName(wanted, allowMissingColumns=True)
+            self._lane_leaders(max(k, 1))
+            .unionByName(wanted.withColumn("is_wanted", F.lit(True)), allowMissingColumns=True)
             .groupBy(*self._window)
             .agg(
-                F.expr("bool_or(rank is null) as is_wanted"),
-                F.expr("sum(if(rank = 1, keys, 0)) as distinct_terms"),
-                F.expr(f"slice({best_first}.item, 1, least(int(count(cnt)), {max(k, 0)})) as items"),
+                F.bool_or("is_wanted").alias("is_wanted"),
+                F.expr("sum(if(rank = 1, keys_in_lane, 0)) as distinct_terms"),
+                F.slice(F.sort_array(named)["item"], 1, length).alias("items"),
             )
             .where("is_wanted")
             .drop("is_wanted")
@@ -170,10 +161,11 @@ class SlidingWindows:
     def _deal_out(self, intervals: DataFrame) -> DataFrame:
         """Send each interval to its key's lane in every block, named by first tick, it touches."""
         size, tasks = self._block_ticks, task_count(intervals.sparkSession)
+        first_block = f"first_tick - pmod(first_tick, {size})"
         return intervals.selectExpr(
             "*",
             f"pmod(xxhash64({self._key}), {max(1, tasks // TASKS_PER_LANE)}) as lane",
-            f"explode(sequence(first_tick - pmod(first_tick, {size}), last_tick, {size}L)) as block",
+            f"explode(sequence({first_block}, last_tick, {size}L)) as block",
         ).repartition(tasks, *self._lane)
 
     def _sum_up(self, intervals: DataFrame) -> DataFrame:
@@ -215,3 +207,24 @@ class SlidingWindows:
             .withColumn("has_chance", F.expr(f"bar is null or {measure} >= bar"))
             .drop("low", "bar")
         )
+
+    def _lane_leaders(self, k: int) -> DataFrame:
+        """The first `k` rows of each lane and tick, with their `rank` and the `keys_in_lane`.
+
+        Spans without a chance lose their key and count, so they fold into one row that ranks last.
+        """
+        item = [F.when(F.col("has_chance"), F.col(name)).alias(name) for name in (self._key, "cnt")]
+        spans = self._with_chance(k, "cnt").groupBy(*self._lane, "first_tick", "last_tick", *item)
+        in_order = Window.partitionBy(*self._lane, "tick").orderBy(*most_first("cnt", self._key))
+        whole_lane = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        places = {
+            "rank": F.row_number().over(in_order),
+            "keys_in_lane": F.sum("keys").over(whole_lane),
+        }
+        return (
+            each_tick(spans.count())
+            .groupBy(*self._lane, "tick", self._key, "cnt")
+            .agg(F.sum("count").alias("keys"))
+            .withColumns(places)
+            .where(F.col("rank") <= k)
+        )

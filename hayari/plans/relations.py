@@ -35,12 +35,7 @@ def term_groups(
     `one_in` of the posts that hold either. A group is named after its most widespread member.
     """
     sets = TermSets(noun_occurrences(read_table(spark, data_dir, "analyzed_posts")))
-    # Nouns that are linked through a single set are also linked to that set's rarest noun. So
-    # the recurring pairs and the pairs with the rarest connect all that the full list would.
-    links = sets.closest_pairs(0).where(
-        f"shared_posts >= {min_shared} and {one_in} * shared_posts >= either_posts"
-    )
-    components = connected_components(links.selectExpr("term as a", "partner as b"))
+    components = connected_components(sets.strong_links(min_shared, one_in))
     posts = sets.members.select("term", "posts").distinct()
     members = components.withColumnRenamed("node", "term").join(posts, "term")
     groups = members.groupBy("component").agg(

@@ -7,7 +7,8 @@ counts AS (
     GROUP BY ALL
 )
 SELECT window_end,
-    row_number() OVER (PARTITION BY window_end ORDER BY authors DESC, posts DESC, term)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY window_end ORDER BY authors DESC, posts DESC, term)::INT AS rank,
     term, authors, posts, cnt
 FROM counts
 QUALIFY rank <= 10

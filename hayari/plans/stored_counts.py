@@ -13,7 +13,9 @@ from hayari.sources.settings import DEFAULT_DICTIONARY
 from hayari.sources.tables import read_posts, read_table
 from hayari.workspace import job_folder
 
-MINUTE_SCHEMA = "minute_end timestamp, term string, cnt bigint, last_received_at timestamp, day date"
+MINUTE_SCHEMA = (
+    "minute_end timestamp, term string, cnt bigint, last_received_at timestamp, day date"
+)
 PERIOD_SCHEMA = "period_start timestamp, term string, period_minutes int, cnt bigint, day date"
 
 

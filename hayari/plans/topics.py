@@ -72,15 +72,15 @@ def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = lists.selectExpr(*CHANNEL, "tick + 1 as tick", "terms as old_terms")
     return (
         lists.join(earlier, [*CHANNEL, "tick"])
-        .withColumn("term", F.explode(F.array_union("old_terms", "terms")))
-        .select(
-            *CHANNEL,
-            window_end(),
-            "term",
-            F.expr("int(nullif(array_position(old_terms, term), 0)) as old_rank"),
-            F.expr("int(nullif(array_position(terms, term), 0)) as new_rank"),
+        .selectExpr("*", "stack(2, true, old_terms, false, terms) as (is_old, list)")
+        .select(*CHANNEL, "tick", "is_old", F.posexplode("list").alias("position", "term"))
+        .groupBy(*CHANNEL, "tick", "term")
+        .agg(
+            F.expr("min(position + 1) filter (where is_old) as old_rank"),
+            F.expr("min(position + 1) filter (where not is_old) as new_rank"),
         )
         .where("old_rank is distinct from new_rank")
+        .select(*CHANNEL, window_end(), "term", "old_rank", "new_rank")
     )
 
 
@@ -88,8 +88,9 @@ def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long terms stay in the published lists, run by run."""
     listed = (
         _minute_lists(read_table(spark, data_dir, "topic_messages"))
-        .withColumn("term", F.explode(F.array_distinct("terms")))
-        .selectExpr(*CHANNEL, "tick", "term", "int(array_position(terms, term)) as rank")
+        .select(*CHANNEL, "tick", F.posexplode("terms").alias("position", "term"))
+        .groupBy(*CHANNEL, "tick", "term")
+        .agg(F.expr("min(position + 1) as rank"))
     )
     return (
         group_by_run(listed, [*CHANNEL, "term"], "tick")

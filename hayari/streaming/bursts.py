@@ -28,7 +28,8 @@ def stream_term_bursts(
     # Posts without terms pass as null terms, because they too show that time has gone by.
     bursts = (
         intake.read(spark, data_dir, "analyzed_posts")
-        .select("received_at", fast_clock.alias("clock"), F.explode_outer(title_terms()).alias("term"))
+        .select("received_at", F.explode_outer(title_terms()).alias("term"))
+        .withColumn("clock", fast_clock)
         .withWatermark("clock", "1 millisecond")
         .groupBy("term", F.session_window("clock", f"{1000 * gap_minutes} minutes"))
         .agg(
@@ -40,5 +41,6 @@ def stream_term_bursts(
         .drop("session_window")
     )
     path = (folder / "bursts").path
-    run(bursts.writeStream.format("parquet").option("path", path), folder, intake, MERGE_BEFORE_SHUFFLE)
+    writer = bursts.writeStream.format("parquet").option("path", path)
+    run(writer, folder, intake, MERGE_BEFORE_SHUFFLE)
     return spark.read.schema(bursts.schema).parquet(path)

@@ -31,7 +31,8 @@ def feed_ingest(
             statuses = lines.where("kind = 'status'").withColumn("day", utc_date("received_at"))
             posts.append(statuses, batch_id)
 
-    run_batches(parse_feed(intake.read_texts(spark, data_dir, "feed_lines")), handle, folder, intake)
+    feed = parse_feed(intake.read_texts(spark, data_dir, "feed_lines"))
+    run_batches(feed, handle, folder, intake)
     return posts.read().drop("day")
 
 

@@ -62,7 +62,10 @@ def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, intake:
 
 
 def run(
-    writer: DataStreamWriter, folder: Folder, intake: Intake, config: Mapping[str, str] | None = None
+    writer: DataStreamWriter,
+    folder: Folder,
+    intake: Intake,
+    config: Mapping[str, str] | None = None,
 ) -> None:
     """Run a query with its checkpoint in `folder`. `config` applies to this query alone."""
     if intake.poll_interval:

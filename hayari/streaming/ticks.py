@@ -94,7 +94,8 @@ class Ticker:
 
     def run(self, posts: DataFrame, intake: Intake, lateness_minutes: int = 0) -> None:
         """Count a stream of posts. Those whose minute is closed when they come are dropped."""
-        run_batches(closed_minutes(posts, lateness_minutes), self._add_minutes, self._folder, intake)
+        minutes = closed_minutes(posts, lateness_minutes)
+        run_batches(minutes, self._add_minutes, self._folder, intake)
 
     def add_batch(self, posts: DataFrame, batch_id: int) -> None:
         """Count one micro-batch of posts, for streams that must find their terms batch by batch."""

@@ -115,7 +115,9 @@ def trending_nouns_with_english_stream(
     intake: Intake = CATCH_UP,
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, Latin words and numbers included."""
-    return trending_nouns_stream(spark, data_dir, job, work_dir, sinks, intake, "nouns_with_english")
+    return trending_nouns_stream(
+        spark, data_dir, job, work_dir, sinks, intake, profile="nouns_with_english"
+    )
 
 
 def trending_from_raw_feed(

@@ -69,7 +69,8 @@ def latest_ranking_upsert(
         bucket_of(["sender_id", "topic"], buckets).alias("bucket"),
     )
     run_batches(lists, _merger(latest, _keep_newest), folder, intake)
-    items = latest.read().select("*", F.posexplode(decode_items("message.value")).alias("at", "item"))
+    listed = F.posexplode(decode_items("message.value")).alias("at", "item")
+    items = latest.read().select("*", listed)
     return items.selectExpr("sender_id", "topic", "at + 1 as rank", "item.*", "message.sent_at")
 
 

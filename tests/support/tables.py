@@ -88,7 +88,8 @@ def lexicon(*words: tuple[str, str, int], first_id: int = 1) -> list[dict]:
 
 
 def settings(job: str = "titles", **columns) -> dict:
-    return {"job": job, "profile": "dictionary", "dict": "season_2", "take_rank_num": "10"} | columns
+    row = {"job": job, "profile": "dictionary", "dict": "season_2", "take_rank_num": "10"}
+    return row | columns
 
 
 def feed_line(line_id: int, time: datetime, payload: str | None) -> dict:

@@ -24,7 +24,8 @@ LISTINGS = {
 @pytest.fixture(scope="module")
 def silent_dir(odd_dir, tmp_path_factory) -> str:
     """Settings and word lists, but feeds in which nothing has arrived."""
-    kept = {name: read_rows(odd_dir, name)[-100:] for name in ("aliases", "lexicon", "job_settings")}
+    shortened = ("aliases", "lexicon", "job_settings")
+    kept = {name: read_rows(odd_dir, name)[-100:] for name in shortened}
     lines = [row for row in read_rows(odd_dir, "dictionary_lines") if row["dict"] != "catalog"]
     return write_tables(tmp_path_factory.mktemp("silent"), dictionary_lines=lines, **kept)
 

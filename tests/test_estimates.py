@@ -64,7 +64,8 @@ def test_distinct_terms_are_within_five_percent(spark, busy_dir, nouns):
 
 def test_reach_counts_an_author_of_several_days_once(spark, busy_dir, tmp_path):
     mentions = sql_definition("dictionary_mentions")
-    sql = f"SELECT term, time::DATE, list(user_id) FROM ({mentions}) WHERE user_id NOTNULL GROUP BY ALL"
+    by_authors = f"SELECT * FROM ({mentions}) WHERE user_id IS NOT NULL"
+    sql = f"SELECT term, time::DATE, list(user_id) FROM ({by_authors}) GROUP BY ALL"
     expected, so_far = {}, defaultdict(set)
     for term, day, authors in sorted(rows_of(run_sql(busy_dir, sql))):
         so_far[term].update(authors)
@@ -90,7 +91,8 @@ def test_frequencies_are_never_low_and_hardly_ever_high(spark, busy_dir, nouns):
 
 def test_delay_quantiles_stand_close_to_their_true_positions(spark, busy_dir):
     sql = (
-        "SELECT date_trunc('hour', received_at), list_sort(list(epoch_us(received_at) - epoch_us(ts)))"
+        "SELECT date_trunc('hour', received_at),"
+        " list_sort(list(epoch_us(received_at) - epoch_us(ts)))"
         " FROM posts WHERE ts NOTNULL GROUP BY ALL"
     )
     hours = dict(rows_of(run_sql(busy_dir, sql)))

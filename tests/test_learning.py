@@ -78,7 +78,8 @@ def test_the_splitter_finds_word_boundaries_without_seeing_them(spark, odd_dir,
         assert piece and number == len(pieces[post_id, time])
         pieces[post_id, time].append(piece)
     truth = {(row["post_id"], row["received_at"]): words(row) for row in held_out if words(row)}
-    assert {key: "".join(pieces[key]) for key in pieces} == {key: "".join(truth[key]) for key in truth}
+    assert pieces.keys() == truth.keys()
+    assert all("".join(pieces[key]) == "".join(truth[key]) for key in truth)
     found, wanted = (
         {(key, cut) for key, parts in cuts.items() for cut in accumulate(map(len, parts[:-1]))}
         for cuts in (pieces, truth)
@@ -86,7 +87,8 @@ def test_the_splitter_finds_word_boundaries_without_seeing_them(spark, odd_dir,
     assert 2 * len(found & wanted) / (len(found) + len(wanted)) >= 0.9
 
     uncut = [row | {"tokens": [token("".join(words(row)))]} for row in held_out]
-    assert_same_rows(learn_word_boundaries(spark, make_tables(analyzed_posts=training + uncut)), result)
+    blind = learn_word_boundaries(spark, make_tables(analyzed_posts=training + uncut))
+    assert_same_rows(blind, result)
 
 
 def test_models_answer_even_from_one_class_of_examples_or_from_none(spark, make_tables):
@@ -116,7 +118,8 @@ def test_forecasts_beat_the_long_run_mean_and_ignore_the_future(spark, data_root
     flood = [analyzed(n, hours[10], *totals) for n in range(20)]
     flooded = forecast_term_counts(spark, make_tables(analyzed_posts=training + held_out + flood))
     before, after = (
-        {row[:2]: row[3] for row in rows if row[1] <= hours[10]} for rows in (result, rows_of(flooded))
+        {row[:2]: row[3] for row in rows if row[1] <= hours[10]}
+        for rows in (result, rows_of(flooded))
     )
     assert after == pytest.approx(before)
 
@@ -169,7 +172,8 @@ def test_hidden_aliases_are_found_again(spark, data_root):
 def test_a_new_spelling_is_suggested_and_listed_names_are_not(spark, data_root, make_tables):
     given = data_root / "sf0.001"
     aliases = [*read_rows(given, "aliases"), {"alias": "ホシゾラレッシャ", "title": "星空列車"}]
-    posts = [*read_rows(given, "analyzed_posts"), analyzed(1, at(0), token("ﾎｼｿﾞﾗﾚｯｼｬ", PROPER_NOUN))]
+    half_width = analyzed(1, at(0), token("ﾎｼｿﾞﾗﾚｯｼｬ", PROPER_NOUN))
+    posts = [*read_rows(given, "analyzed_posts"), half_width]
     result = suggest_aliases(spark, make_tables(aliases=aliases, analyzed_posts=posts))
     suggested = dict(rows_of(result.select("spelling", "title")))
     assert suggested["ﾎｼｿﾞﾗﾚｯｼｬ"] == "星空列車"
@@ -181,9 +185,10 @@ def test_planted_themes_are_found_and_lead_their_own_hours(spark, make_tables):
     # Made-up posts on three subjects, each of which fills most of one hour.
     chance, subjects = random.Random(2), "海山空"
     posts = [
-        analyzed(n, at(60 * hour), *(token(f"{subject}{w}", NOUN) for w in chance.sample(range(12), 4)))
+        analyzed(n, at(60 * hour), *(token(f"{subject}{word}", NOUN) for word in chosen))
         for hour, main in enumerate(subjects)
         for n, subject in enumerate(main * 90 + subjects * 10, 1000 * hour)
+        for chosen in [chance.sample(range(12), 4)]
     ]
     odd = [analyzed(-1, at(0), tokens=None), analyzed(-2, at(0), None, token("走る", VERB))]
     result = rows_of(discover_topics(spark, make_tables(analyzed_posts=posts + odd), themes=3))
@@ -192,4 +197,4 @@ def test_planted_themes_are_found_and_lead_their_own_hours(spark, make_tables):
         for hour, rank, _, terms, count, share in sorted(result)
         if rank == 1
     ]
-    assert leaders == [(at(60 * hour), {main}, 100, 100 / 120) for hour, main in enumerate(subjects)]
+    assert leaders == [(at(60 * n), {main}, 100, 100 / 120) for n, main in enumerate(subjects)]

@@ -56,7 +56,7 @@ def test_every_sink_gets_every_list(spark, data_dir, tmp_path):
     ]
 
 
-def test_each_valid_job_gets_a_folder_and_invalid_ones_are_reported(spark, data_dir, tmp_path, caplog):
+def test_each_valid_job_gets_a_folder_and_others_are_reported(spark, data_dir, tmp_path, caplog):
     trending_all_settings(spark, data_dir, str(tmp_path))
     assert {path.name for path in tmp_path.glob("messages/job=*")} == {"job=titles", "job=sea"}
     assert "'bad' are invalid: missing_dictionary" in caplog.text
@@ -64,10 +64,11 @@ def test_each_valid_job_gets_a_folder_and_invalid_ones_are_reported(spark, data_
 
 def test_a_job_runs_from_the_command_line_with_its_options(spark, run_command, data_dir, tmp_path):
     run_command("daily_top_terms", data_dir, "--k", "1", "--output", f"{tmp_path}/top")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/top")) == [(date(2025, 7, 1), 1, "星空", 2, 2 / 3, None)]
+    top = spark.read.parquet(f"{tmp_path}/top")
+    assert rows_of(top) == [(date(2025, 7, 1), 1, "星空", 2, 2 / 3, None)]
 
 
-def test_a_stream_takes_its_sinks_from_the_command_line(spark, run_command, data_dir, tmp_path, capsys):
+def test_a_stream_takes_sinks_from_the_command_line(spark, run_command, data_dir, tmp_path, capsys):
     run_command("trending_titles_stream", data_dir, "--console", "--messages", f"{tmp_path}/sent")
     finished = [message for message in MESSAGES if message[1] <= at(2)]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/sent").drop("batch"), finished)
@@ -76,7 +77,7 @@ def test_a_stream_takes_its_sinks_from_the_command_line(spark, run_command, data
 
 def test_times_and_days_are_parsed_and_every_job_is_listed():
     parser = cli.build_parser()
-    switch = parser.parse_args(["trending_dictionary_switch", "in", "--switch-at", "2025-01-02 03:04"])
+    switch = parser.parse_args("trending_dictionary_switch in --switch-at 2025-01-02T03:04".split())
     assert switch.switch_at == datetime(2025, 1, 2, 3, 4, tzinfo=UTC)
     backfill = parser.parse_args(["trending_titles_backfill", "in", "--days", "2025-01-02"])
     assert backfill.days == [date(2025, 1, 2)]

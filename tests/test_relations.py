@@ -59,7 +59,8 @@ def test_pairs_are_exact_among_long_and_repeated_posts(spark, make_tables, job):
     sets = [chance.sample(terms, chance.choice([1, 2, 3, 3, 5, 8])) for _ in range(150)]
     sets += [chance.sample(terms, 90) for _ in range(2)]
     sets += chance.choices(sets[:40], k=60)
-    data_dir = make_tables(analyzed_posts=[analyzed(n, at(0), *each) for n, each in enumerate(sets)])
+    posts = [analyzed(n, at(0), *each) for n, each in enumerate(sets)]
+    data_dir = make_tables(analyzed_posts=posts)
     assert assert_as_defined(job(spark, data_dir), job.__name__, data_dir) > 50
 
 
@@ -83,7 +84,8 @@ def test_walks_end_at_the_last_name_or_at_the_least_name_of_their_loop(spark):
 def test_components_hold_a_long_path_a_star_and_a_pair(spark):
     edges = [*((n, n + 1) for n in range(60)), *((100, n) for n in range(101, 140)), (201, 200)]
     members = defaultdict(set)
-    for node, label in rows_of(graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]))):
+    components = graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]))
+    for node, label in rows_of(components):
         members[label].add(node)
     assert sorted(members.values(), key=min) == [set(range(61)), set(range(100, 140)), {200, 201}]
 

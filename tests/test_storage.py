@@ -35,7 +35,7 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(folder, frame):
     table = AppendTable(folder, SCHEMA)
     table.append(frame(("a", 1, 0)), 0)
     table.append(frame(("again", 1, 0)), 0)
-    failing = frame(("b", 1, 0), ("c", 1, 0)).where("term = 'b' or raise_error('disk full') is null")
+    failing = frame(("b", 1, 0), ("c", 1, 0)).where("assert_true(term = 'b', 'disk full') is null")
     with pytest.raises(Exception, match="disk full"):
         table.append(failing, 1)
     assert rows_of(table.read()) == [("a", 1, 0)]

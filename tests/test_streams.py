@@ -109,11 +109,12 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, small_dir, tm
 
 
 def test_any_stream_can_be_the_source_and_side_outputs_are_written(spark, small_dir, tmp_path):
-    first_posts = Intake(source=lambda _, name: read_stream(spark, small_dir, name).where("post_id < 3"))
-    options = {"work_dir": str(tmp_path), "intake": first_posts}
+    first_posts = read_stream(spark, small_dir, "posts").where("post_id < 3")
+    options = {"work_dir": str(tmp_path), "intake": Intake(source=lambda *_: first_posts)}
     messages = trending.trending_titles_stream(spark, small_dir, **options)
     topics = ("trends", "trends.view")
-    assert_same_rows(messages, [(topic, at(n), "星空:1,海風:1,", 2) for topic in topics for n in (1, 2)])
+    expected = [(topic, at(n), "星空:1,海風:1,", 2) for topic in topics for n in (1, 2)]
+    assert_same_rows(messages, expected)
     [report] = tmp_path.glob("report/*/*.txt")
     assert report.read_text(encoding="utf-8").splitlines()[:4] == [
         "Popular topics in last 60*60 seconds (2 words):",
@@ -180,7 +181,8 @@ def test_a_stream_with_invalid_settings_does_not_start(spark, make_tables, tmp_p
 
 
 def test_an_edited_dictionary_applies_to_new_posts_only(spark, make_tables, tmp_path):
-    data_dir = make_tables(posts=[post(1, at(0), "星空と海風")], dictionary_lines=dictionary(entry("星空")))
+    lines = dictionary(entry("星空"))
+    data_dir = make_tables(posts=[post(1, at(0), "星空と海風")], dictionary_lines=lines)
     rankings.stream_dictionary_reload(spark, data_dir, work_dir=str(tmp_path))
     add_file(data_dir, "dictionary_lines", dictionary(entry("海風"), first_line=2))
     add_file(data_dir, "posts", [post(2, at(0.5), "星空と海風"), post(3, at(1), None)])
@@ -204,7 +206,8 @@ def test_late_posts_count_up_to_the_allowed_lateness_and_state_is_released(
 
 
 def test_a_burst_ends_after_more_than_the_gap_to_the_microsecond(spark, make_tables):
-    data_dir = make_tables(analyzed_posts=[analyzed(1, at(0, 7), "星空", "海風"), analyzed(2, at(5, 7))])
+    earlier = [analyzed(1, at(0, 7), "星空", "海風"), analyzed(2, at(5, 7))]
+    data_dir = make_tables(analyzed_posts=earlier)
     later = [analyzed(3, at(5, 7), "星空"), analyzed(4, at(5, 8), "海風"), analyzed(5, at(10, 8))]
     add_file(data_dir, "analyzed_posts", later)
     assert_same_rows(

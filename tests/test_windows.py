@@ -78,7 +78,8 @@ def test_the_grid_has_every_tick_once_over_several_days(spark):
 
 def test_lists_longer_than_sparks_own_group_limit_are_exact(spark):
     rows = spark.range(5000).selectExpr("id % 2 as side", "id % 7 as cnt", "string(id) as term")
-    lists = [plain.top(Counter({str(n): n % 7 for n in range(side, 5000, 2)}), 1200) for side in (0, 1)]
+    counts = [Counter({str(n): n % 7 for n in range(side, 5000, 2)}) for side in (0, 1)]
+    lists = [plain.top(each, 1200) for each in counts]
     assert_same_rows(
         top_k(rows, ["side"], most_first(), 1200).select("side", "rank", "term", "cnt"),
         [(side, rank, *item) for side in (0, 1) for rank, item in enumerate(lists[side], 1)],
