@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from hayari.functions.hits import Hits, Texts, leftmost_longest, merged
 from hayari.functions.text import STANDARD, TextRules
-from hayari.functions.tokens import (
-    CUSTOM_NOUN,
-    TokenTest,
-    is_long,
-    is_noun_term,
-    is_title_term,
-    kept_surfaces,
-)
+from hayari.functions.tokens import CUSTOM_NOUN, TokenTest, is_long, is_noun_term, is_title_term
 from hayari.operators.search import WordList, read_surfaces
 
 
@@ -120,6 +113,22 @@ def explode_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("term", F.explode("terms")).drop("terms")
 
 
+def explode_keeping_posts(posts: DataFrame, keep: TokenTest | None = None) -> DataFrame:
+    """Like `explode_terms`, but the row that `opens_post` is there even if it has no term.
+
+    With `keep`, the terms are the surfaces of the `tokens` that pass it. Tested row by row, they
+    stay in generated code, which is twice as fast as filtering the array.
+    """
+    items, item = "tokens" if keep else "terms", F.col("item")
+    term = F.when(keep(item), item["surface"]) if keep else item
+    return (
+        posts.select("*", F.posexplode_outer(items).alias("position", "item"))
+        .withColumns({"term": term, "opens_post": F.expr("nvl(position, 0) = 0")})
+        .where("opens_post or term is not null")
+        .drop(items, "position", "item")
+    )
+
+
 def token_occurrences(analyzed_posts: DataFrame, keep: TokenTest) -> DataFrame:
     """One row per token that passes `keep`: its surface as `term` and its post's other columns."""
     tokens = analyzed_posts.withColumn("token", F.explode("tokens"))
@@ -133,17 +142,12 @@ def noun_occurrences(analyzed_posts: DataFrame) -> DataFrame:
 
 def title_occurrences(analyzed_posts: DataFrame) -> DataFrame:
     """One row per user-dictionary `term` in each analyzed post, with the post's other columns."""
-    tokens = analyzed_posts.withColumn("token", F.explode(_tokens_without_features()))
+    tokens = analyzed_posts.withColumn("token", F.explode(tokens_without_features()))
     return _surfaces(tokens.where(is_title_term(F.col("token"))))
 
 
-def title_terms() -> Column:
-    """The user-dictionary terms of an analyzed post as an array."""
-    return kept_surfaces(_tokens_without_features(), is_title_term)
-
-
-def _tokens_without_features() -> Column:
-    """Naming the other two fields lets the scan skip the features, most of the table's bytes."""
+def tokens_without_features() -> Column:
+    """The `tokens` in a form that lets the scan skip their features, most of the table's bytes."""
     return F.arrays_zip("tokens.surface", "tokens.pos")
 
 

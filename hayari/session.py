@@ -12,6 +12,9 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every expression slows each micro-batch down.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Let all queries and micro-batches share their generated code, and keep it compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(config or {}),
         }
     )

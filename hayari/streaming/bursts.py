@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.operators.terms import title_terms
+from hayari.functions.tokens import is_title_term
+from hayari.operators.terms import explode_keeping_posts, tokens_without_features
 from hayari.streaming.runner import CATCH_UP, Intake, run
 from hayari.workspace import job_folder
 
@@ -25,11 +26,12 @@ def stream_term_bursts(
     # Watermarks have milliseconds and arrivals microseconds. On a clock that runs a thousand
     # times faster, a delay of one millisecond tells "more than the gap" from "exactly the gap".
     fast_clock = F.timestamp_millis(F.unix_micros("received_at"))
+    posts = intake.read(spark, data_dir, "analyzed_posts").select(
+        "received_at", fast_clock.alias("clock"), tokens_without_features().alias("tokens")
+    )
     # Posts without terms pass as null terms, because they too show that time has gone by.
     bursts = (
-        intake.read(spark, data_dir, "analyzed_posts")
-        .select("received_at", F.explode_outer(title_terms()).alias("term"))
-        .withColumn("clock", fast_clock)
+        explode_keeping_posts(posts, is_title_term)
         .withWatermark("clock", "1 millisecond")
         .groupBy("term", F.session_window("clock", f"{1000 * gap_minutes} minutes"))
         .agg(

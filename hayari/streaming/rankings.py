@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hayari.functions.clock import HOUR, tick_time, window_end
 from hayari.functions.messages import WIDTHS
-from hayari.operators.terms import Dictionary, title_terms
+from hayari.functions.tokens import is_title_term
+from hayari.operators.terms import Dictionary, tokens_without_features
 from hayari.operators.windows import each_tick
 from hayari.sinks.tables import DEFAULT_BUCKETS, AppendTable, PartitionedTable, bucket_of
 from hayari.sources.dictionaries import read_entries
@@ -75,9 +76,9 @@ def stream_event_time_top_terms(
     time = F.least("ts", "received_at")
     is_in_time = F.col("received_at") <= time + F.expr(f"interval {lateness_minutes} minutes")
     posts = intake.read(spark, data_dir, "analyzed_posts").select(
-        time.alias("time"), F.when(is_in_time, title_terms()).alias("terms")
+        time.alias("time"), F.when(is_in_time, tokens_without_features()).alias("tokens")
     )
-    Ticker(folder, _ranker(rankings, [HOUR], k)).run(posts, intake, lateness_minutes)
+    Ticker(folder, _ranker(rankings, [HOUR], k)).run(posts, intake, is_title_term, lateness_minutes)
     return rankings.read()
 
 
@@ -186,9 +187,10 @@ def stream_top_entry_alerts(
             latest = ranked.withColumn("bucket", bucket_of(["term"], DEFAULT_BUCKETS))
             listings.merge(latest, str(finished.batch_id), keep_latest)
 
-    posts = intake.read(spark, data_dir, "analyzed_posts")
-    posts = posts.select(F.col("received_at").alias("time"), title_terms().alias("terms"))
-    Ticker(folder, raise_alerts).run(posts, intake)
+    posts = intake.read(spark, data_dir, "analyzed_posts").select(
+        F.col("received_at").alias("time"), tokens_without_features().alias("tokens")
+    )
+    Ticker(folder, raise_alerts).run(posts, intake, is_title_term)
     return alerts.read()
 
 

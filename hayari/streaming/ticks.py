@@ -1,7 +1,7 @@
 """From a stream of posts to finished ticks, each handed on exactly once.
 
-Posts come as a `time` and an array of `terms`. Posts without terms must not be filtered out, as
-they also move the clock.
+Posts come as a `time` and an array of `terms` or `tokens`. Posts without any must not be filtered
+out, as they also move the clock.
 
 Spark's state holds one count per term and open minute, not one per term and window, which would
 be 65 times as many. Closed minutes go to a table, and the windows of new ticks are summed from
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from hayari.functions.clock import minute_number
 from hayari.functions.messages import WIDTHS
+from hayari.functions.tokens import TokenTest
+from hayari.operators.terms import explode_keeping_posts
 from hayari.operators.windows import SlidingWindows, clip, count_intervals, minute_counts
 from hayari.sinks.tables import write_hidden
 from hayari.streaming.runner import Intake, run_batches
@@ -47,23 +49,21 @@ class FinishedTicks:
 TickHandler = Callable[[FinishedTicks], None]
 
 
-def closed_minutes(posts: DataFrame, lateness_minutes: int = 0) -> DataFrame:
+def closed_minutes(mentions: DataFrame, lateness_minutes: int = 0) -> DataFrame:
     """A stream of minute counts and pulses, each emitted when the watermark passes its minute."""
-    # The second added row stays at the post's own time and carries the watermark there.
-    mentions = _with_pulse(posts, lateness_minutes, termless_rows=2)
     return (
-        mentions.withWatermark("time", f"{lateness_minutes} minutes")
+        _with_pulses(mentions, lateness_minutes)
+        .withWatermark("time", f"{lateness_minutes} minutes")
         .groupBy(F.window("time", "1 minute"), "term")
         .agg(F.count("*").alias("cnt"))
         .select(minute_number("window.end").alias("tick"), "term", "cnt")
     )
 
 
-def _with_pulse(posts: DataFrame, lateness_minutes: int, termless_rows: int) -> DataFrame:
-    terms = f"concat(array_repeat(string(null), {termless_rows}), coalesce(terms, array()))"
-    return posts.selectExpr("time", f"posexplode({terms}) as (position, term)").selectExpr(
-        f"if(position = 0, time - interval {lateness_minutes + 1} minutes, time) as time", "term"
-    )
+def _with_pulses(mentions: DataFrame, lateness_minutes: int) -> DataFrame:
+    pulse = f"true, time - interval {lateness_minutes + 1} minutes, null"
+    both = f"stack(2, false, time, term, {pulse}) as (is_pulse, time, term)"
+    return mentions.selectExpr("opens_post", both).where("opens_post or not is_pulse")
 
 
 class _Batch(NamedTuple):
@@ -92,15 +92,26 @@ class Ticker:
         self._batches = [_Batch(*map(int, name.split("_"))) for name in stored]
         self._written: dict[_Batch, OwnFolder] = {}
 
-    def run(self, posts: DataFrame, intake: Intake, lateness_minutes: int = 0) -> None:
-        """Count a stream of posts. Those whose minute is closed when they come are dropped."""
-        minutes = closed_minutes(posts, lateness_minutes)
+    def run(
+        self,
+        posts: DataFrame,
+        intake: Intake,
+        keep: TokenTest | None = None,
+        lateness_minutes: int = 0,
+    ) -> None:
+        """Count a stream's `terms`, or else its `tokens` that pass `keep`.
+
+        Posts whose minute is closed when they come are dropped.
+        """
+        minutes = closed_minutes(explode_keeping_posts(posts, keep), lateness_minutes)
         run_batches(minutes, self._add_minutes, self._folder, intake)
 
     def add_batch(self, posts: DataFrame, batch_id: int) -> None:
         """Count one micro-batch of posts, for streams that must find their terms batch by batch."""
-        mentions = _with_pulse(posts, lateness_minutes=0, termless_rows=1)
-        self._add_minutes(minute_counts(mentions, "time"), batch_id)
+        mentions = _with_pulses(explode_keeping_posts(posts), lateness_minutes=0)
+        # No watermark holds these rows back, so any other without a term would pass for a pulse.
+        counts = minute_counts(mentions.where("is_pulse or term is not null"), "time")
+        self._add_minutes(counts, batch_id)
 
     def _add_minutes(self, minutes: DataFrame, batch_id: int) -> None:
         batch = self._store(minutes, batch_id)

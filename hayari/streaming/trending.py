@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hayari.functions.messages import WIDTHS
 from hayari.functions.text import STANDARD
-from hayari.functions.tokens import PROFILES, kept_surfaces
+from hayari.functions.tokens import PROFILES
 from hayari.operators.aliases import with_title
 from hayari.operators.terms import Dictionary
 from hayari.operators.top_lists import top_lists
@@ -100,9 +100,9 @@ def trending_nouns_stream(
         is_wanted = STANDARD.accepts(F.col("text")) & settings.tracks()
         posts = intake.read(spark, data_dir, "analyzed_posts").select(
             F.col("received_at").alias("time"),
-            F.when(is_wanted, kept_surfaces("tokens", PROFILES[profile])).alias("terms"),
+            F.when(is_wanted, F.col("tokens")).alias("tokens"),
         )
-        Ticker(folder, _publisher(outbox, settings)).run(posts, intake)
+        Ticker(folder, _publisher(outbox, settings)).run(posts, intake, PROFILES[profile])
     return outbox.messages("distinct_terms")
 
 
