@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.workspace import materialize_measured, session_folder
+from hayari.workspace import materialize_measured, scratch_folder
 
 # Clues are hashed to this many weights, so a model has the same size for any vocabulary.
 HASHED_WEIGHTS = 2**16
@@ -65,6 +65,6 @@ class Classifier:
 
 def _stored(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
     """A fresh model refers to its session, which cannot go to tasks. A stored one does not."""
-    path = f"{session_folder(spark).path}/model"
+    path = f"{scratch_folder(spark).path}/model"
     model.save(path)
     return LogisticRegressionModel.load(path)

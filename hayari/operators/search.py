@@ -36,6 +36,11 @@ class WordList:
         """Whether searching is a row-wise step, which a streaming plan can hold."""
         return self._shared is not None
 
+    def close(self) -> None:
+        """Free the broadcast, once no plan that searches this list will run again."""
+        if self.is_broadcast:
+            self._shared.destroy()
+
     def search(
         self, rows: DataFrame, text: Column, read: Reader, returns: str, into: str
     ) -> DataFrame:

@@ -31,6 +31,10 @@ class Dictionary:
         """Whether matching is a row-wise step, which a streaming plan can hold."""
         return self._words.is_broadcast
 
+    def close(self) -> None:
+        """Free the broadcast, once no plan that uses this dictionary will run again."""
+        self._words.close()
+
     def with_terms(
         self, posts: DataFrame, only: Column | None = None, rules: TextRules = STANDARD
     ) -> DataFrame:

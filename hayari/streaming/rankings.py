@@ -1,6 +1,7 @@
 """Streams that append the windows of each finished tick to a table, as rows."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +16,7 @@ from hayari.sinks.tables import DEFAULT_BUCKETS, AppendTable, PartitionedTable,
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY, DEFAULT_K
 from hayari.sources.tables import SCHEMAS, read_table
-from hayari.streaming.runner import CATCH_UP, Intake, cached, run, run_batches
+from hayari.streaming.runner import CATCH_UP, Intake, cached, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
 from hayari.streaming.trending import count_dictionary_terms
 from hayari.workspace import job_folder
@@ -102,13 +103,13 @@ def stream_dictionary_reload(
     ticker = Ticker(folder, _ranker(rankings, [HOUR], k))
     is_early = F.col("time") < change_at
 
+    def reloaded(name: str) -> closing[Dictionary]:
+        return closing(Dictionary(read_entries(spark, data_dir, name)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as posts:
-            early, late = (
-                Dictionary(read_entries(spark, data_dir, name)).with_terms(posts.where(is_own))
-                for name, is_own in ((dictionary, is_early), (next_dictionary, ~is_early))
-            )
-            ticker.add_batch(early.union(late), batch_id)
+        with cached(batch) as posts, reloaded(dictionary) as old, reloaded(next_dictionary) as new:
+            early, late = posts.where(is_early), posts.where(~is_early)
+            ticker.add_batch(old.with_terms(early).union(new.with_terms(late)), batch_id)
 
     stream = intake.read_texts(spark, data_dir, "posts").selectExpr("received_at as time", "text")
     run_batches(stream, handle, folder, intake)
@@ -144,7 +145,7 @@ def stream_first_delivery_counts(
     posts = intake.read_texts(spark, data_dir, "posts").select("post_id", "received_at", "text")
     new_ids = posts.select("post_id").dropDuplicates().withColumn("is_new", F.lit(True))
     stream = posts.unionByName(new_ids, allowMissingColumns=True)
-    run(stream.writeStream.foreachBatch(handle), folder, intake, STATE_ON_DISK)
+    run_batches(stream, handle, folder, intake, STATE_ON_DISK)
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hayari.session import task_count
 from hayari.sources.tables import read_stream, spread
-from hayari.workspace import Folder
+from hayari.workspace import Folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -56,9 +56,20 @@ class Intake:
 CATCH_UP = Intake()
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, intake: Intake) -> None:
+def run_batches(
+    stream: DataFrame,
+    handle: BatchHandler,
+    folder: Folder,
+    intake: Intake,
+    config: Mapping[str, str] | None = None,
+) -> None:
     """Pass each micro-batch to `handle`, which must tolerate seeing a batch again after a crash."""
-    run(stream.writeStream.foreachBatch(handle), folder, intake)
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    run(stream.writeStream.foreachBatch(handle_and_tidy_up), folder, intake, config)
 
 
 def run(

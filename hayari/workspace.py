@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hayari.session import is_local
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -58,8 +62,8 @@ class OwnFolder(Folder):
         for entry in self._files.listStatus(self._location):
             self._files.delete(entry.getPath(), True)
 
-    def create_for_session(self) -> None:
-        """Create the folder and have it removed when the application ends."""
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends, for which it must exist now."""
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
@@ -81,21 +85,32 @@ def job_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     return Folder(spark, work_dir) if work_dir else OwnFolder(shared_folder(spark), "job")
 
 
-def session_folder(spark: SparkSession) -> Folder:
-    """A new folder in the shared one, which lasts as long as the session."""
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared one. It lasts as long as its `scratch_scope` or the session."""
     folder = OwnFolder(shared_folder(spark), "step")
-    folder.create_for_session()
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, which lasts as long as the session.
+    """Compute `rows` once into a table in a scratch folder.
 
     The table survives lost executors and cuts the lineage. It also has a real size, so Spark
     decides for or against broadcasting it on facts instead of estimates.
     """
     spark = rows.sparkSession
-    path = f"{session_folder(spark).path}/rows"
+    path = f"{scratch_folder(spark).path}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,6 +93,16 @@ def test_an_upsert_takes_any_order_and_a_batch_twice(
     assert_as_defined(job(spark, data_dir, work_dir=str(tmp_path)), job.__name__, odd_dir)
 
 
+def test_micro_batches_leave_no_scratch_tables_behind(spark, make_tables, tmp_path):
+    data_dir = make_tables(analyzed_posts=[analyzed(1, at(0), "星空")])
+    add_file(data_dir, "analyzed_posts", [analyzed(2, at(1), "星空")])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    totals = upserts.stream_running_totals(spark, data_dir, str(tmp_path), ONE_FILE_AT_A_TIME)
+    assert rows_of(totals) == [("星空", 2, at(0), at(1))]
+    assert set(shared.iterdir()) == before
+
+
 def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, small_dir, tmp_path):
     def crash(lists, batch):
         raise Crash
