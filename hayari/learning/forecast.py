@@ -39,7 +39,10 @@ def forecast_term_counts(
     )
     hours = range(split.training_hours.start, split.held_out_hours.stop)
     is_training = F.col("hour") < split.held_out_hours.start
-    history = materialize(with_guesses(counts, hours, known=is_training))
+    known_terms = counts.where(is_training).select("term").distinct()
+    every_hour = F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[-1])))
+    series = known_terms.withColumn("hour", every_hour).join(counts, ["term", "hour"], "left")
+    history = materialize(with_guesses(series.fillna(0)))
     forecast = weighted_sum(fit_weights(history.where(is_training)))
     return history.where(~is_training).select(
         "term",
@@ -49,26 +52,27 @@ def forecast_term_counts(
     )
 
 
-def with_guesses(counts: DataFrame, hours: range, known: Column) -> DataFrame:
-    """The `actual` count and the `GUESSES` of each term in every hour after its first mention.
+def with_guesses(series: DataFrame) -> DataFrame:
+    """Add the `GUESSES`, which use earlier hours only, to the hours after a term's first mention.
 
-    `counts` has `term`, `hour` and `actual`. Terms are followed if some row meets `known`. A
-    guess uses earlier hours only. A term has one row per hour, however often it is mentioned.
+    `series` has the `actual` count of each `term` in every `hour`, silent ones too.
     """
-    # Silent hours are filled in per term. The feed as a whole is one more series, without a term.
-    terms = counts.where(known).rollup("term").agg(F.lit(0).alias("actual"))
-    every_hour = F.explode(F.sequence(F.lit(hours.start), F.lit(hours.stop - 1)))
-    series = (
-        counts.groupingSets([["term", "hour"], ["hour"]], "term", "hour")
-        .agg(F.sum("actual").alias("actual"))
-        .unionByName(terms.withColumns({"hour": every_hour, "known": F.lit(True)}), True)
-        .groupBy("term", "hour")
-        .agg(F.sum("actual").alias("actual"), F.bool_or("known").alias("known"))
-        .where("known")
+    whole_feed = series.groupBy("hour").agg(F.lit("").alias("term"), F.expr("sum(actual) actual"))
+    levels = _with_past(whole_feed).selectExpr(
+        "hour",
+        "(last_hour + 1) / (mean + 1) as level_now",
+        "(yesterday + 1) / (mean + 1) as level_yesterday",
     )
+    scaled = {f"by_feed_{when}": F.expr(f"mean * level_{when}") for when in ("now", "yesterday")}
+    guessed = _with_past(series).where("mean > 0").join(levels, "hour").withColumns(scaled)
+    return guessed.select(*series.columns, *GUESSES)
+
+
+def _with_past(series: DataFrame) -> DataFrame:
+    """Add what each term's own past suggests. A term has one row per hour, however hot it is."""
     in_time = Window.partitionBy("term").orderBy("hour")
     mean = F.avg("actual").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    series = series.withColumns(
+    return series.withColumns(
         {
             "mean": mean,
             "last_hour": F.lag("actual").over(in_time),
@@ -76,18 +80,6 @@ def with_guesses(counts: DataFrame, hours: range, known: Column) -> DataFrame:
             "yesterday": F.coalesce(F.lag("actual", HOURS_PER_DAY).over(in_time), mean),
         }
     )
-    feed = series.where("term is null").selectExpr(
-        "hour",
-        "(last_hour + 1) / (mean + 1) as level_now",
-        "(yesterday + 1) / (mean + 1) as level_yesterday",
-    )
-    scaled = {f"by_feed_{when}": F.expr(f"mean * level_{when}") for when in ("now", "yesterday")}
-    return (
-        series.where("term is not null and mean > 0")
-        .join(feed, "hour")
-        .withColumns(scaled)
-        .select("term", "hour", "actual", *GUESSES)
-    )
 
 
 def fit_weights(history: DataFrame) -> dict[str, float]:

@@ -117,7 +117,8 @@ def trending_all_settings(
     entries = read_entries(spark, data_dir, *(job.dictionary for job in jobs))
     posts = with_matches_by_dictionary(read_posts(spark, data_dir), entries)
     per_job = (
-        posts.withColumn("trackers", F.array(*(F.when(job.tracks(), job.job) for job in jobs)))
+        posts.where("size(matches) > 0")
+        .withColumn("trackers", F.array(*(F.when(job.tracks(), job.job) for job in jobs)))
         .select("received_at", "trackers", F.inline("matches"))
         .select("*", F.posexplode("trackers").alias("job_no", "job"))
         .where(F.isnotnull("job") & (dictionaries[F.col("job_no")] == F.col("dict")))

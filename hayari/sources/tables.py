@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder called `<name>.parquet` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hayari.workspace import Folder
 
@@ -37,8 +38,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table with its declared columns, however its folders are partitioned."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,10 +175,12 @@ def trending_dictionary_switch(
     for season, (name, is_in_season, clock) in seasons.items():
         if settings := load_job(spark, data_dir, name):
             dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-            posts = CATCH_UP.read_texts(spark, data_dir, "posts").withColumn("time", clock)
+            own = {"time": clock, "text": F.when(is_in_season, F.col("text"))}
+            posts = CATCH_UP.read_texts(spark, data_dir, "posts").withColumns(own)
             publish = _publisher(outbox, settings, batch_prefix=f"{season}-")
-            is_wanted = is_in_season & settings.tracks()
-            count_dictionary_terms(posts, dictionary, publish, folder / season, CATCH_UP, is_wanted)
+            count_dictionary_terms(
+                posts, dictionary, publish, folder / season, CATCH_UP, settings.tracks()
+            )
     return outbox.messages("job")
 
 

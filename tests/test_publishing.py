@@ -7,10 +7,11 @@ import pytest
 
 from hayari import cli
 from hayari.jobs import all_jobs
+from hayari.plans.topics import decode_messages
 from hayari.plans.trending import trending_all_settings, trending_titles
 from hayari.sinks.publishing import ConsoleReport, KafkaTopics, MessageFiles
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, dictionary, entry, post, settings
+from tests.support.tables import at, dictionary, entry, message, post, settings
 
 MESSAGES = [
     (topic, at(minute), value)
@@ -56,6 +57,16 @@ def test_every_sink_gets_every_list(spark, data_dir, tmp_path):
     ]
 
 
+def test_a_consumer_gets_the_lists_back_and_quarantines_damage(spark, make_tables, tmp_path):
+    # The last value is cut off on purpose.
+    values = [value for _, _, value in MESSAGES[:3]] + ["星空:2,海"]
+    read = [message(n, at(n), value) for n, value in enumerate(values)]
+    items = decode_messages(spark, make_tables(topic_messages=read * 2), str(tmp_path))
+    expected = [(1, 1, "海風", 1), (2, 1, "星空", 2), (2, 2, "海風", 1)]
+    assert_same_rows(items.select("message_id", "rank", "term", "cnt"), expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [(3, values[3])]
+
+
 def test_each_valid_job_gets_a_folder_and_others_are_reported(spark, data_dir, tmp_path, caplog):
     trending_all_settings(spark, data_dir, str(tmp_path))
     assert {path.name for path in tmp_path.glob("messages/job=*")} == {"job=titles", "job=sea"}

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hayari.operators import search
 from hayari.operators.top_lists import as_messages
+from hayari.plans.posts import clean_text
 from hayari.sinks.publishing import MessageFiles
 from hayari.sinks.tables import PartitionedTable
 from hayari.sources.kafka import records_as_table
@@ -22,6 +23,7 @@ from tests.support.tables import (
     at,
     dictionary,
     entry,
+    feed_line,
     post,
     read_rows,
     settings,
@@ -93,6 +95,17 @@ def test_an_upsert_takes_any_order_and_a_batch_twice(
     assert_as_defined(job(spark, data_dir, work_dir=str(tmp_path)), job.__name__, odd_dir)
 
 
+def test_ingested_posts_feed_the_other_jobs_and_bad_lines_are_kept(spark, make_tables, tmp_path):
+    # A made-up status, a keep-alive and a deliberately cut-off line.
+    payloads = ['{"id":7,"text":"星空だｗ"}', "", '{"id":8,"te']
+    lines = [feed_line(n, at(n), payload) for n, payload in enumerate(payloads)]
+    ingest.feed_ingest(spark, make_tables(feed_lines=lines), str(tmp_path))
+    assert rows_of(clean_text(spark, str(tmp_path)).select("post_id", "cleaned")) == [(7, "星空だ")]
+    assert [path.name for path in tmp_path.glob("posts.parquet/*/day=*")] == ["day=2025-07-01"]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(quarantine.select("line_id", "payload")) == [(2, payloads[2])]
+
+
 def test_micro_batches_leave_no_scratch_tables_behind(spark, make_tables, tmp_path):
     data_dir = make_tables(analyzed_posts=[analyzed(1, at(0), "星空")])
     add_file(data_dir, "analyzed_posts", [analyzed(2, at(1), "星空")])
