@@ -25,13 +25,6 @@ RANKING_SCHEMA = "window_end timestamp, rank int, term string, cnt bigint"
 ALERT_SCHEMA = "window_end timestamp, term string, rank int, cnt bigint, last_listed timestamp"
 LISTING_SCHEMA = "term string, tick bigint, bucket int"
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def trending_resume_after_stop(
     spark: SparkSession,
@@ -125,7 +118,7 @@ def stream_first_delivery_counts(
 ) -> DataFrame:
     """Count terms over the last five minutes, ignoring posts that the feed delivers again.
 
-    A repeat may come at any time, so the state keeps every post's id, on disk.
+    A repeat may come at any time, so the state keeps every post's id.
     """
     folder = job_folder(spark, work_dir)
     table = AppendTable(folder / "counts", "window_end timestamp, term string, cnt bigint")
@@ -145,7 +138,7 @@ def stream_first_delivery_counts(
     posts = intake.read_texts(spark, data_dir, "posts").select("post_id", "received_at", "text")
     new_ids = posts.select("post_id").dropDuplicates().withColumn("is_new", F.lit(True))
     stream = posts.unionByName(new_ids, allowMissingColumns=True)
-    run_batches(stream, handle, folder, intake, STATE_ON_DISK)
+    run_batches(stream, handle, folder, intake)
     return table.read()
 
 

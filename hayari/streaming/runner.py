@@ -14,6 +14,15 @@ from hayari.workspace import Folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A backlog passes through the state in one batch, which need not fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -56,20 +65,14 @@ class Intake:
 CATCH_UP = Intake()
 
 
-def run_batches(
-    stream: DataFrame,
-    handle: BatchHandler,
-    folder: Folder,
-    intake: Intake,
-    config: Mapping[str, str] | None = None,
-) -> None:
+def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, intake: Intake) -> None:
     """Pass each micro-batch to `handle`, which must tolerate seeing a batch again after a crash."""
 
     def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle_and_tidy_up), folder, intake, config)
+    run(stream.writeStream.foreachBatch(handle_and_tidy_up), folder, intake)
 
 
 def run(
@@ -78,14 +81,19 @@ def run(
     intake: Intake,
     config: Mapping[str, str] | None = None,
 ) -> None:
-    """Run a query with its checkpoint in `folder`. `config` applies to this query alone."""
+    """Run a query with its checkpoint in `folder`. `config` applies to this query alone.
+
+    The state is kept on disk, unless the session says otherwise.
+    """
     if intake.poll_interval:
         writer = writer.trigger(processingTime=intake.poll_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    partitions = {"spark.sql.shuffle.partitions": str(task_count(folder.spark))}
+    spark = folder.spark
+    state = {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
     # A query copies the session's configuration when it starts.
-    with _configured(folder.spark, {**partitions, **(config or {})}):
+    with _configured(spark, {**state, **partitions, **(config or {})}):
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
