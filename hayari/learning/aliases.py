@@ -76,14 +76,15 @@ def _traces(mentions: DataFrame, known: DataFrame) -> DataFrame:
         .unpivot("term", ["authors", "timing", "context"], "kind", "trace")
         .dropna()
     )
-    runs = (F.regexp_extract_all("form", F.lit(rf"(?=(\S{{{size}}}))")) for size in LETTER_RUNS)
     in_letters = (
         mentions.select("term")
         .union(known.select("term"))
         .distinct()
-        .withColumn("form", folded("term"))
-        .withColumn("run", F.explode(F.concat(*runs)))
-        .selectExpr("term", "'letters' as kind", "xxhash64(run) as trace")
+        .withColumn("word", F.explode(F.split(folded("term"), " ")))
+        .withColumn("size", F.explode(F.lit(list(LETTER_RUNS))))
+        .where("size <= length(word)")
+        .withColumn("start", F.expr("explode(sequence(1, length(word) - size + 1))"))
+        .selectExpr("term", "'letters' as kind", "xxhash64(substring(word, start, size)) as trace")
     )
     return materialize(in_posts.union(in_letters).distinct())
 

@@ -38,8 +38,9 @@ class Classifier:
     """
 
     def __init__(self, examples: DataFrame, encoder: Transformer, standardize: bool = False):
-        examples, measured = materialize_measured(
-            examples.withColumn("label", F.col("label").cast("double")), rate=F.avg("label")
+        encoded, measured = materialize_measured(
+            encoder.transform(examples).selectExpr("features", "double(label) as label", "weight"),
+            rate=F.avg("label"),
         )
         self._encoder = encoder
         self._rate = measured["rate"] or 0.0
@@ -52,8 +53,7 @@ class Classifier:
                 maxIter=TRAINING_PASSES,
                 tol=1e-3,
             )
-            fitted = regression.fit(encoder.transform(examples))
-            self._model = _stored(fitted, examples.sparkSession)
+            self._model = _stored(regression.fit(encoded), examples.sparkSession)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` that each row's label is true."""

@@ -1,6 +1,6 @@
 """Learning which words are countable nouns, to judge new words without the analyzer."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.functions.scripts import script_shape
@@ -51,26 +51,27 @@ class NounTagger:
     def __init__(self, words: DataFrame):
         # New words resemble rare ones, so a frequent example weighs only by its logarithm.
         examples = words.groupBy("before", "surface", "after", "is_noun").count()
-        examples = examples.select(
-            _word_clues(), F.col("is_noun").alias("label"), (1 + F.log("count")).alias("weight")
+        examples = _with_clues(examples).selectExpr(
+            "clues", "is_noun as label", "1 + ln(count) as weight"
         )
         self._classifier = Classifier(examples, hashed_clues())
 
     def with_prediction(self, words: DataFrame) -> DataFrame:
         """Add `predicted` to rows of `before`, `surface` and `after`."""
-        scored = self._classifier.with_probability(words.select("*", _word_clues()))
+        scored = self._classifier.with_probability(_with_clues(words))
         return scored.select(*words.columns, (F.col("probability") > 0.5).alias("predicted"))
 
 
-def _word_clues() -> Column:
-    shape = script_shape("surface")
-    return clues(
+def _with_clues(words: DataFrame) -> DataFrame:
+    last = F.substring("surface", -1, 1)
+    word_clues = clues(
         word="surface",
-        shape=shape,
-        size=(shape, F.length("surface")),
-        last=F.substring("surface", -1, 1),
+        shape="shape",
+        size=("shape", F.length("surface")),
+        last=last,
         last_two=F.substring("surface", -2, 2),
-        ending=(shape, F.substring("surface", -1, 1)),
+        ending=("shape", last),
         before=F.substring("before", -1, 1),
         after=F.substring("after", 1, 1),
     )
+    return words.withColumn("shape", script_shape("surface")).select("*", word_clues)
