@@ -53,13 +53,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into its first neighbour in a fresh pseudo-random order, which
     shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). The first pass takes the nodes' own order, which settles at once
+    every star around its least node.
     """
     labels = None
     edges = materialize(edges.select("a", "b"))
     for seed in itertools.count():
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) as (node, neighbour)")
-        order = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+        order = F.struct(F.xxhash64(F.lit(seed), "neighbour") if seed else F.lit(0), "neighbour")
         merged = materialize(neighbours.groupBy("node").agg(F.min(order).neighbour.alias("into")))
         if labels is None:
             labels = merged.toDF("node", "component")

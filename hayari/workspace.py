@@ -10,9 +10,12 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hayari.session import is_local
 
+MAX_LOOKUP_BYTES = 32 * 2**20
+
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -120,3 +123,14 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def lookup_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Materialize the narrow side of a join, to be broadcast if it measures small enough.
+
+    `payload_bytes` is the size of a row's strings and arrays. A larger table is shuffled like any
+    other, and since it is stored, Spark can split that join where a key is hot.
+    """
+    row_bytes = F.lit(32 + 8 * len(rows.columns)) + payload_bytes
+    table, measured = materialize_measured(rows, size=F.sum(row_bytes))
+    return F.broadcast(table) if (measured["size"] or 0) <= MAX_LOOKUP_BYTES else table
