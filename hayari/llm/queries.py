@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.llm.corpus import read_documents
+from hayari.llm.corpus import in_fold, read_documents, read_labels
 from hayari.llm.exact_dedup import exact_duplicates, longest_first, without_spaces
+from hayari.llm.language import fit_language
 from hayari.llm.line_dedup import drop_repeated_lines
 from hayari.llm.mixing import plan_mix, weights_in_turn
+from hayari.llm.near_dedup import near_duplicates
+from hayari.llm.packing import cut_pieces, pack_pieces
+from hayari.llm.quality import QualityModel, fit_quality
 
 SOURCE_WEIGHTS = (1, 2, 3)
+GOOD_FROM = 0.5
+# The fold, and the number of folds, that each model never learns from.
+QUALITY_HOLDOUT = (1, 3)
+LANGUAGE_HOLDOUT = (2, 4)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +36,43 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when lines of three or more documents stay only in the last."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir), min_documents=3, keep_last=True)
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates(read_documents(spark, data_dir))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the table `labels` teaches, less its held-out third."""
+    labels = read_labels(spark, data_dir).where(~in_fold(*QUALITY_HOLDOUT))
+    return fit_quality(read_documents(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out."""
+    score = quality_model(spark, data_dir).score(F.col("text"))
+    return (
+        read_documents(spark, data_dir)
+        .select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, as learned from three quarters of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
+    answer = fit_language(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), answer.alias("answer")).selectExpr(
+        "doc_id", "held_out", "answer.language as lang_pred", "answer.score"
+    )
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of these documents goes, with a checksum in place of its token ids."""
+    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1,024 tokens, one row per piece."""
+    return packing_manifest(read_documents(spark, data_dir))
