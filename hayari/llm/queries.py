@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from hayari.llm.corpus import in_fold, read_documents, read_labels
 from hayari.llm.exact_dedup import exact_duplicates, longest_first, without_spaces
+from hayari.llm.inverted_index import build_index
 from hayari.llm.language import fit_language
+from hayari.llm.licenses import scan_licenses
 from hayari.llm.line_dedup import drop_repeated_lines
 from hayari.llm.mixing import plan_mix, weights_in_turn
 from hayari.llm.near_dedup import near_duplicates
 from hayari.llm.packing import cut_pieces, pack_pieces
 from hayari.llm.quality import QualityModel, fit_quality
+from hayari.llm.search import search
+from hayari.llm.substring_dedup import remove_repeats
 
 SOURCE_WEIGHTS = (1, 2, 3)
 GOOD_FROM = 0.5
@@ -43,6 +47,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir))
 
 
+def related_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best BM25 matches among all documents for the whole text of every twentieth one."""
+    docs = read_documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % 20 == 0).selectExpr("doc_id as query_id", "text")
+    return search(build_index(docs), queries, k)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that the table `labels` teaches, less its held-out third."""
     labels = read_labels(spark, data_dir).where(~in_fold(*QUALITY_HOLDOUT))
@@ -76,3 +87,19 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens, one row per piece."""
     return packing_manifest(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 400 bytes or more is removed."""
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) as n_removed",
+        "bigint(size(spans)) as n_spans",
+        "sha2(kept, 256) as kept_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return scan_licenses(read_documents(spark, data_dir))
