@@ -87,15 +87,17 @@ class TopK:
     def search(self, shard: BlockedShard) -> None:
         lists = pc.index_in(shard.terms, self.queries.terms).fill_null(-1).to_numpy()
         long_weights = self._dense_weights(lists[shard.long_terms])
-        offers = shard.block_maxima @ long_weights.T + 10.0**-DECIMALS
+        offers = shard.block_maxima @ long_weights.T
         for block in reversed(range(shard.blocks)):
             terms, places, impacts = shard.short_postings(block)
             partial = self._add_up(lists[terms], places, impacts)
-            live = np.flatnonzero(partial.max(axis=0) + offers[block] >= self._best_scores[:, 0])
+            # A score must be positive, and may tie with the threshold once it is rounded.
+            floors = np.maximum(self._best_scores[:, 0] - 10.0**-DECIMALS, 0)
+            live = np.flatnonzero(partial.max(axis=0) + offers[block] > floors)
             self.blocks_read += len(live)
             self.blocks_skipped += len(long_weights) - len(live)
             scores = long_weights[live] @ shard.long[block] + partial.T[live]
-            self._offer(live, scores, shard.doc_ids[block * BLOCK :])
+            self._admit(live, shard.doc_ids[block * BLOCK :], scores, floors[live])
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query numbers, document ids and scores: by query, then best first, then by id."""
@@ -127,9 +129,11 @@ class TopK:
             np.add.at(sums, cells, np.repeat(impacts[some], sizes[some]) * self._weights.take(at))
         return sums.reshape(BLOCK, count)
 
-    def _offer(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        floors = np.maximum(self._best_scores[queries, :1] - 10.0**-DECIMALS, 0)
-        rows, places = np.divmod(np.flatnonzero(scores > floors), BLOCK)
+    def _admit(
+        self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, floors: np.ndarray
+    ) -> None:
+        """Note the scores above their query's floor, and raise the thresholds."""
+        rows, places = np.divmod(np.flatnonzero(scores > floors[:, None]), BLOCK)
         self._hits.append((queries[rows], doc_ids[places], scores[rows, places].round(DECIMALS)))
         rows = rows[run_starts(rows)]
         both = np.hstack([self._best_scores[queries[rows]], scores[rows].round(DECIMALS)])

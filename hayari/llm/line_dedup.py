@@ -50,7 +50,7 @@ def drop_repeated_lines(
     texts = texts_of(unique_documents(docs))
     lines = F.split("text", "\n").alias("lines")
     suspects = materialize(
-        texts.join(_by_document(_suspected_lines(texts, min_length, bits_per_line)), "doc_id")
+        texts.join(_by_document(suspected_lines(texts, min_length, bits_per_line)), "doc_id")
         .select("doc_id", lines, "places")
         .select("doc_id", F.expr("transform(places, p -> struct(lines[p[0]], p))").alias("found"))
         .select("doc_id", F.inline("found").alias("line", "places"))
@@ -86,7 +86,7 @@ def _by_document(keys: DataFrame) -> DataFrame:
     return lookup_table(gathered, payload_bytes=32 * F.size(F.flatten("places")).cast("long"))
 
 
-def _suspected_lines(texts: DataFrame, min_length: int, bits_per_line: float) -> DataFrame:
+def suspected_lines(texts: DataFrame, min_length: int, bits_per_line: float) -> DataFrame:
     """`doc_id` and line numbers, `places`, of each key that may stand in another document too."""
     hashed, measured = materialize_measured(
         texts.mapInArrow(

@@ -84,12 +84,14 @@ class QualityModel:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         log_odds = self.good.log_density(features) - self.bad.log_density(features)
-        return np.exp(-np.logaddexp(0, -log_odds))
+        has_words = features[:, 1] > 0
+        return np.exp(-np.logaddexp(0, -log_odds)) * has_words
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good, from all of it and from nothing else.
 
-        Null is scored as the empty text. Equal texts get equal scores, and nothing is shuffled.
+        Null texts and texts without a word score 0, as they lie outside what either class has seen.
+        Equal texts get equal scores, and nothing is shuffled.
         """
 
         @F.arrow_udf("double")
@@ -110,7 +112,7 @@ def fit_quality(
 
     Null and contradicting labels are ignored, and repeated labels count once. A repeated row of
     `docs` counts each time, and other columns are ignored. If a class has no example, every text
-    gets the smoothed share of good labels as its score, which without any label is 0.5.
+    with words scores the smoothed share of good labels, which without any label is 0.5.
     """
     marks = (
         labels.where(F.col("quality").isin(0, 1))

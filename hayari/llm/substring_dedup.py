@@ -87,7 +87,7 @@ def remove_repeats(
     if min_length < MIN_LENGTH:
         raise ValueError(f"min_length must be at least {MIN_LENGTH}")
     texts = texts_of(unique_documents(docs)).withColumn("text", F.col("text").cast("binary"))
-    routing = _plan_routing(texts, min_length, settings)
+    routing = plan_routing(texts, min_length, settings)
     found = (
         texts.mapInArrow(partial(_sort_runs, routing, settings), "part int, run binary, spans binary")
         .repartitionById(routing.parts, "part")
@@ -107,7 +107,7 @@ def remove_repeats(
     )
 
 
-def _plan_routing(texts: DataFrame, min_length: int, settings: SortSettings) -> Routing:
+def plan_routing(texts: DataFrame, min_length: int, settings: SortSettings) -> Routing:
     blocks = F.sequence(F.lit(0), F.length("text"), F.lit(SAMPLE_BLOCK_BYTES))
     block = F.substring("text", F.col("start") + 1, SAMPLE_BLOCK_BYTES + min_length - 1)
     sample = materialize(
