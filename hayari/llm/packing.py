@@ -19,13 +19,14 @@ from hayari.llm.batches import document_chunks, offsets_of, ranges
 from hayari.llm.bin_evolution import BinPacking
 from hayari.llm.corpus import texts_of
 from hayari.llm.prefix_sums import with_sum_before
-from hayari.llm.token_ids import TOKEN_ID, Encoder
+from hayari.llm.token_ids import TOKEN_ID, encoder_for
 from hayari.session import task_count
 from hayari.workspace import materialize, materialize_measured
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-TOKENIZE_BYTES = 2 * 2**20
+# The more text is tokenized at once, the more of its words are repeats.
+TOKENIZE_BYTES = 48 * 2**20
 ISLAND = "pool long, island long, lengths array<long>, packings binary"
 
 
@@ -56,15 +57,15 @@ def cut_pieces(
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     if file.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{file} is too large to be sent to every executor")
-    definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    encoder = encoder_for(file.read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in document_chunks(batches, TOKENIZE_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(chunk["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
+        for batch in document_chunks(batches, TOKENIZE_BYTES):
+            chunks = list(document_chunks([batch]))
+            encoded = encoder.encode([chunk["text"] for chunk in chunks])
+            for chunk, (ids, offsets) in zip(chunks, encoded):
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts_of(docs).mapInArrow(tokenize, schema)

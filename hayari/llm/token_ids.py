@@ -1,93 +1,160 @@
-"""Turning texts into token ids with a `tokenizers` definition, encoding each word only once."""
+"""Turning texts into the token ids of a `tokenizers` definition."""
 
 import json
 import string
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from hayari.llm.batches import as_strings, flat_bytes
+from hayari.llm.batches import as_strings, flat_bytes, offsets_of, text_chunks
 
 TOKEN_ID = np.dtype("<u4")
-MAX_CACHED_BYTES = 96 * 2**20
-CACHE_ENTRY_BYTES = 160
 
+# The ids of some texts in a row, and the offsets at which each text's start and end.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first UTF-8 bytes of all white space and control characters.
 SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 SPACES, STOPS, LETTERS = b" \n", b".,", string.ascii_letters.encode()
+# Texts are cut in the middle of this, so it occurs in no word.
+BETWEEN_WORDS = "Z."
+# tiktoken's regex engine gives up on a run of a million spaces.
+MAX_WORD_BYTES = 500_000
+
+
+def encoder_for(definition: str) -> "TextEncoder | WordEncoder":
+    """The fastest encoder with the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
+    return WordEncoder.of(definition) or TextEncoder(definition)
+
+
+@dataclass(frozen=True)
+class TextEncoder:
+    """Gives whole texts to a tokenizer of any kind."""
 
+    definition: str
 
-class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, many times faster.
+    def encode(self, chunks: list[pa.Array]) -> Iterator[Encoded]:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for texts in chunks:
+            encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            ids = [np.array(each.ids, TOKEN_ID) for each in encodings]
+            yield np.concatenate(ids), offsets_of([len(each) for each in ids])
+
+
+@dataclass(frozen=True)
+class WordEncoder:
+    """Encodes each different word of a batch once, with tiktoken.
 
     A byte-level BPE never merges across the space before a word, nor from a letter into a full stop
-    or comma. Texts are cut there, and the ids of the pieces are remembered. Any other kind of
-    tokenizer is given whole texts.
+    or comma, so texts can be cut there.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._splits_words = _splits_into_words(settings)
-        # White space before an added token ends a stretch of text and is tokenized as a whole.
-        added = bytes(token["content"].encode()[0] for token in settings["added_tokens"])
-        self._starts_word = ~_is_one_of(SPACE_LEADS + added)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+    for_giant_words: TextEncoder
+
+    @classmethod
+    def of(cls, definition: str) -> "WordEncoder | None":
+        """The encoder for a definition, or None unless it is certain to give the same ids."""
+        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        if not _is_plain_byte_level(settings):
+            return None
+        byte_of, vocabulary = _byte_alphabet(), settings["model"]["vocab"]
+        merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
+        ids = [vocabulary[token] for token in merged]
+        # tiktoken merges in the order of the resulting ids, and not by a list of pairs. That is the
+        # same if ids follow the list and every token is what its own bytes merge into.
+        if ids != sorted(set(ids)) or not byte_of.keys() <= vocabulary.keys():
+            return None
+        if any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+            return None
+        return cls(
+            {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]},
+            {token["content"]: token["id"] for token in settings["added_tokens"]},
+            TextEncoder(definition),
+        )
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets at which each text's start and end."""
+    def encode(self, chunks: list[pa.Array]) -> Iterator[Encoded]:
+        words, first_words = zip(*map(self._cut, chunks))
+        words = pa.chunked_array(words)
+        if (pc.max(pc.binary_length(words)).as_py() or 0) > MAX_WORD_BYTES:
+            yield from self.for_giant_words.encode(chunks)
+            return
+        words = words.dictionary_encode()
+        numbers = pa.chunked_array([each.indices for each in words.chunks], pa.int32())
+        packed = self._ids_of(words.chunk(0).dictionary if words.chunks else pa.array([""]))
+        for firsts in first_words:
+            own, numbers = numbers[: firsts[-1]], numbers[firsts[-1] :]
+            ids, starts = flat_bytes(packed.take(own.combine_chunks()))
+            yield ids.view(TOKEN_ID), starts[firsts] // TOKEN_ID.itemsize
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and the offsets at which each text's start and end."""
         data, offsets = flat_bytes(texts)
-        cuts = self._cuts(data, offsets)
-        pieces = as_strings(data, cuts).dictionary_encode()
-        packed = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, starts = flat_bytes(pa.array(packed, pa.large_binary()).take(pieces.indices))
-        return ids.view(TOKEN_ID), starts[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
-
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        # White space before an added token ends a stretch of text and is tokenized as a whole.
+        starts_word = ~_is_one_of(SPACE_LEADS + bytes(token.encode()[0] for token in self.added))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
-        if self._splits_words and len(data):
-            this, following = data[:-1], data[1:]
-            in_same_text = ~is_cut[1:-1]
-            is_cut[:-2] |= _is_one_of(SPACES)[this] & self._starts_word[following] & in_same_text
-            is_cut[1:-1] |= _is_one_of(LETTERS)[this] & _is_one_of(STOPS)[following]
-        return np.flatnonzero(is_cut)
-
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        if self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        for first in range(0, len(new), 1024):
-            some = new[first : first + 1024]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = [np.array(each.ids, TOKEN_ID).tobytes() for each in encodings]
-            self._known.update(zip(some, packed))
-            self._known_bytes += CACHE_ENTRY_BYTES * len(some) + 2 * sum(map(len, packed))
-        return [self._known[piece] for piece in pieces]
+        spaces, stops = _places_of(SPACES, data[:-1]), _places_of(STOPS, data[1:]) + 1
+        is_cut[spaces[starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        is_cut[stops[_is_one_of(LETTERS)[data[stops - 1]]]] = True
+        cuts = np.flatnonzero(is_cut)
+        return as_strings(data, cuts).cast(pa.string()), np.searchsorted(cuts, offsets)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes."""
+        gap = max([*self.ranks.values(), *self.added.values()]) + 1
+        encoding = tiktoken.Encoding(
+            "words",
+            pat_str=BYTE_LEVEL_SPLIT,
+            mergeable_ranks=self.ranks,
+            special_tokens=self.added | {BETWEEN_WORDS: gap},
+        )
+        parts = [
+            encoding.encode_to_numpy(flat_bytes(some)[0].tobytes().decode(), allowed_special="all")
+            for some in text_chunks(pc.binary_join_element_wise(words, BETWEEN_WORDS, ""))
+        ]
+        ids = np.concatenate([np.array([gap], TOKEN_ID), *parts])
+        offsets = (np.flatnonzero(ids == gap) - np.arange(len(words) + 1)) * TOKEN_ID.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != gap])]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
 def _is_one_of(values: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(values))
 
 
-def _splits_into_words(settings: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one whose added tokens no cut can fall into."""
-    splitter = settings["pre_tokenizer"] or {}
+def _places_of(values: bytes, data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data == value for value in values]))
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The characters in which byte-level vocabularies are written, and their bytes."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(visible))
+    return {chr(byte): byte for byte in visible} | {chr(n): b for n, b in enumerate(others, 256)}
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether this is a byte-level BPE without options, whose added tokens no cut can fall into."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and settings["normalizer"] is None
-        and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or set(token["content"].encode()) & set(SPACES + STOPS)
-            for token in settings["added_tokens"]
-        )
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not model.get("ignore_merges")
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not set("".join(added).encode()) & set(SPACES + STOPS + BETWEEN_WORDS.encode())
+        and not any(one != other and one in other for one in added for other in added)
     )

@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +15,12 @@ from tokenizers import Tokenizer
 from hayari.llm.bin_evolution import BinPacking
 from hayari.llm.packing import Evolution, cut_pieces, join_sequences, pack_pieces
 from hayari.llm.queries import packed_pieces
-from hayari.llm.token_ids import Encoder
+from hayari.llm.token_ids import TextEncoder, WordEncoder, encoder_for
 from tests.llm.corpora import frame, numbered, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \n\t\r.,'sa1é日😀<  　\x85\x1c", "<|endoftext|>", " the", "\n\n", "'ll"]
+FRAGMENTS = [*" \n\t\r.,'sZ1é日😀<\xa0\u2028\u3000\x85\x1c", "<|endoftext|>", " the", "\n\n", "'ll"]
+ENCODERS = {"byte_bpe_50k.json": WordEncoder, "word_bpe_49k.json": TextEncoder}
 
 
 def definition(name: str) -> str:
@@ -31,9 +33,11 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=ENCODERS)
 def both_encoders(request):
-    return Encoder(definition(request.param)), Tokenizer.from_str(definition(request.param))
+    encoder = encoder_for(definition(request.param))
+    assert isinstance(encoder, ENCODERS[request.param])
+    return encoder, Tokenizer.from_str(definition(request.param))
 
 
 def fills_of(packed) -> list[int]:
@@ -51,15 +55,23 @@ def triplets(chance: random.Random, bins: int) -> list[int]:
     return [length for first, second in pairs for length in (first, second, 100 - first - second)]
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(both_encoders, texts):
+@pytest.mark.parametrize("count", [0, 20_000])
+def test_encoders_give_the_tokenizers_own_ids(both_encoders, count):
     encoder, tokenizer = both_encoders
-    ids, offsets = encoder.encode(pa.array(texts))
-    found = [each.tolist() for each in np.split(ids, offsets[1:-1])]
+    chance = random.Random(1)
+    texts = [""] * 9 + ["".join(chance.choices(FRAGMENTS, k=n % 13)) for n in range(count)]
+    encoded = encoder.encode([pa.array(some) for some in batched(texts, 7)])
+    found = [each.tolist() for ids, offsets in encoded for each in np.split(ids, offsets[1:-1])]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_giant_run_of_white_space_is_encoded_too(both_encoders):
+    encoder, tokenizer = both_encoders
+    text = "\n" * 1_100_000 + "end"
+    [(ids, _)] = encoder.encode([pa.array([text])])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_is_packed_once_into_nearly_full_sequences(spark, corpus_dir, documents, ids_of):
     expected = []
     for row in documents:
