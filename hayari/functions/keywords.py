@@ -30,17 +30,27 @@ def matches_any(text: Column | str, phrases: Phrases) -> Column:
     """Whether `text` matches one of the parsed phrases. Without phrases every text does."""
     if not phrases:
         return F.lit(True)
-    lowered = F.coalesce(F.lower(text), F.lit(""))
-    if sum(map(len, phrases)) > MAX_WORDS_ONE_BY_ONE:
-        return _list_matcher(phrases)(lowered)
+    lowered = lower_case(text)
+    if are_many(phrases):
+        return F.arrow_udf(batch_matcher(phrases), "boolean")(lowered)
     return reduce(or_, (reduce(and_, map(lowered.contains, words)) for words in phrases))
 
 
-def _list_matcher(phrases: Phrases) -> Callable[[Column], Column]:
+def lower_case(text: Column | str) -> Column:
+    """A text in the form in which keywords are looked for."""
+    return F.coalesce(F.lower(text), F.lit(""))
+
+
+def are_many(phrases: Phrases) -> bool:
+    """Whether these phrases are found faster by a `batch_matcher` than one by one."""
+    return sum(map(len, phrases)) > MAX_WORDS_ONE_BY_ONE
+
+
+def batch_matcher(phrases: Phrases) -> Callable[[pa.Array], pa.Array]:
+    """Tells for a batch of texts in `lower_case` whether each matches one of the phrases."""
     single_words = [words[0] for words in phrases if len(words) == 1]
     word_sets = [sorted(words, key=len, reverse=True) for words in phrases if len(words) > 1]
 
-    @F.arrow_udf("boolean")
     def is_tracked(texts: pa.Array) -> pa.Array:
         matches = _holds_any(texts, single_words)
         # Phrases of several words are tried only on texts that hold the longest word of one.

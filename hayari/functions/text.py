@@ -40,6 +40,9 @@ AS_CODED = replace(STANDARD, script="[0-¥]", noise="¥¥uff57")
 # Deletes each URL on its own and so keeps the words between two URLs.
 PER_URL = replace(STANDARD, url=r"https?://\S+")
 
+# Cleans every post, in whatever script it is written.
+ANY_SCRIPT = replace(STANDARD, script="")
+
 
 def folded(term: Column | str) -> Column:
     """A non-null term in NFKC form and lower case. Spark has no built-in for the former."""

@@ -4,11 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayari.functions.hits import Hits, Texts, build_trie, find_words, merged
+from hayari.functions.keywords import Phrases, are_many, batch_matcher, lower_case, matches_any
+from hayari.functions.text import TextRules
 from hayari.workspace import materialize, materialize_measured
 
 # A word list is broadcast only within both of these bounds.
@@ -33,7 +36,7 @@ class WordList:
 
     @property
     def is_broadcast(self) -> bool:
-        """Whether searching is a row-wise step, which a streaming plan can hold."""
+        """Whether searching is a row-wise step."""
         return self._shared is not None
 
     def close(self) -> None:
@@ -54,6 +57,21 @@ class WordList:
         value = _read_joined(read, returns)("_text", "_hits")
         return with_hits.withColumn(into, value).drop("_row", "_text", "_hits")
 
+    def search_tracked(
+        self, posts: DataFrame, phrases: Phrases, rules: TextRules, read: Reader, returns: str
+    ) -> DataFrame:
+        """Add `terms`, read from the cleaned `text` of the posts that match a phrase, else null.
+
+        Keywords and words are looked for in one trip to Python, which only Japanese texts make.
+        """
+        raw = F.col("text")
+        if self.is_broadcast and are_many(phrases):
+            lowered = lower_case(F.when(rules.accepts(raw), raw))
+            find = _track_scan_and_read(self._shared, phrases, read, returns)
+            return posts.withColumn("terms", find(rules.prepare(raw), lowered))
+        tracked = F.when(matches_any(raw, phrases), rules.prepare(raw))
+        return self.search(posts, tracked, read, returns, "terms")
+
     def _joined_hits(self, numbered: DataFrame) -> DataFrame:
         """The hits of each row, from trying at each letter the word lengths that start with it."""
         words, measured = materialize_measured(
@@ -90,22 +108,38 @@ def read_surfaces(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
 
 
 def _broadcast_if_small(words: DataFrame) -> Broadcast | None:
-    table = words.limit(MAX_BROADCAST_WORDS + 1).toArrow()
-    if table.num_rows > MAX_BROADCAST_WORDS or table.nbytes > MAX_BROADCAST_BYTES:
+    count, size = words.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    if count > MAX_BROADCAST_WORDS or (size or 0) > MAX_BROADCAST_BYTES:
         return None
+    table = words.toArrow()
     rows = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
     return words.sparkSession.sparkContext.broadcast((build_trie(rows["surface"]), rows))
 
 
+def _scan(shared: Broadcast, read: Reader, strings: pa.Array) -> pa.Array:
+    trie, words = shared.value
+    texts = Texts(strings)
+    return read(texts, find_words(trie, texts), words)
+
+
 def _scan_and_read(shared: Broadcast, read: Reader, returns: str) -> Callable:
     def search_texts(strings: pa.Array) -> pa.Array:
-        trie, words = shared.value
-        texts = Texts(strings)
-        return read(texts, find_words(trie, texts), words)
+        return _scan(shared, read, strings)
 
     return _evaluated_once(search_texts, returns)
 
 
+def _track_scan_and_read(
+    shared: Broadcast, phrases: Phrases, read: Reader, returns: str
+) -> Callable:
+    is_tracked = batch_matcher(phrases)
+
+    def search_tracked_texts(strings: pa.Array, lowered: pa.Array) -> pa.Array:
+        return _scan(shared, read, pc.if_else(is_tracked(lowered), strings, None))
+
+    return _evaluated_once(search_tracked_texts, returns)
+
+
 def _read_joined(read: Reader, returns: str) -> Callable:
     def read_hits(strings: pa.Array, joined: pa.Array) -> pa.Array:
         texts = Texts(strings)

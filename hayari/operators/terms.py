@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hayari.functions.hits import Hits, Texts, leftmost_longest, merged
+from hayari.functions.keywords import Phrases
 from hayari.functions.text import STANDARD, TextRules
 from hayari.functions.tokens import CUSTOM_NOUN, TokenTest, is_long, is_noun_term, is_title_term
 from hayari.operators.search import WordList, read_surfaces
@@ -28,7 +29,7 @@ class Dictionary:
 
     @property
     def is_broadcast(self) -> bool:
-        """Whether matching is a row-wise step, which a streaming plan can hold."""
+        """Whether matching is a row-wise step."""
         return self._words.is_broadcast
 
     def close(self) -> None:
@@ -36,11 +37,10 @@ class Dictionary:
         self._words.close()
 
     def with_terms(
-        self, posts: DataFrame, only: Column | None = None, rules: TextRules = STANDARD
+        self, posts: DataFrame, phrases: Phrases = (), rules: TextRules = STANDARD
     ) -> DataFrame:
-        """Add each post's `terms` in text order. Posts that fail `only` stay, without terms."""
-        text = rules.prepare(F.col("text"))
-        return self.with_terms_of(posts, text if only is None else F.when(only, text))
+        """Add each post's `terms` in text order. Posts that no phrase tracks stay, without any."""
+        return self._words.search_tracked(posts, phrases, rules, _read_terms, "array<string>")
 
     def with_terms_of(self, rows: DataFrame, cleaned: Column) -> DataFrame:
         """Add the `terms` of a text that has been cleaned already."""

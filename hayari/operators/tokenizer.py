@@ -17,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hayari.functions.guesses import GUESS, cheapest_cut_with_guesses
 from hayari.functions.hits import END_OF_TEXT, Hits, Texts, cheapest_cut, leftmost_longest, merged
+from hayari.functions.keywords import Phrases
 from hayari.functions.scripts import OTHER, SCRIPTS, script_shape
-from hayari.functions.text import STANDARD
-from hayari.functions.tokens import TokenTest, kept_surfaces
+from hayari.functions.text import STANDARD, TextRules
+from hayari.functions.tokens import COMMON, NOUN, TokenTest, kept_surfaces
 from hayari.operators.search import WordList
 from hayari.operators.terms import segments
 
@@ -91,7 +93,7 @@ def guess_unknown_words(lexicon: DataFrame) -> list[UnknownWords]:
 
 
 class Tokenizer:
-    """A lexicon and a user dictionary, ready to cut the `text` of posts with hiragana."""
+    """A lexicon and a user dictionary, ready to cut the `text` of posts."""
 
     def __init__(self, lexicon: DataFrame, entries: DataFrame):
         def entry_token(piece: Column) -> Column:
@@ -107,23 +109,24 @@ class Tokenizer:
         as_entry = F.transform(segments("segmentation"), entry_token).alias("as_entry")
         self._vocabulary = words.join(entries.select("surface", as_entry), "surface", "full")
 
-    def with_tokens(self, posts: DataFrame, unknown: Sequence[UnknownWords] = ()) -> DataFrame:
+    def with_tokens(
+        self, posts: DataFrame, unknown: Sequence[UnknownWords] = (), rules: TextRules = STANDARD
+    ) -> DataFrame:
         """Add `tokens` in text order. Only those from the lexicon have an `entry_id`."""
 
         def without_features(tokens: Column) -> Column:
             return F.transform(tokens, lambda token: token.dropFields("features"))
 
-        text, read = STANDARD.prepare(F.col("text")), partial(_read_tokens, unknown)
+        text, read = rules.prepare(F.col("text")), partial(_read_tokens, unknown)
         return self._word_list(without_features).search(posts, text, read, TOKENS_TYPE, "tokens")
 
-    def with_terms(self, posts: DataFrame, keep: TokenTest) -> DataFrame:
-        """Add `terms`, the surfaces of the known tokens that pass `keep`.
+    def noun_finder(self, keep: TokenTest, guess_names: bool = False) -> "NounFinder":
+        """A finder of the tokens that pass `keep`, which is applied once per known word.
 
-        The test is applied once per word of the vocabulary instead of once per token.
+        With `guess_names`, letters of one script that the lexicon lacks may form a common noun.
         """
         words = self._word_list(lambda tokens: kept_surfaces(tokens, keep))
-        text = STANDARD.prepare(F.col("text"))
-        return words.search(posts, text, _read_terms, "array<string>", "terms")
+        return NounFinder(words, keep, guess_names)
 
     def _word_list(self, output_of: Callable[[Column], Column]) -> WordList:
         # An entry is matched wherever it is free, so a lexicon word that is spelled alike never is.
@@ -136,10 +139,39 @@ class Tokenizer:
         return WordList(words)
 
 
-def _read_terms(texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
-    cut = _cut(texts, hits, words, unknown=())
-    known = cut.take(cut.word < len(words))
-    return texts.joined_lists(known, words["output"].take(known.word))
+class NounFinder(NamedTuple):
+    """Finds a noun program's terms in raw posts, as a `Dictionary` finds its own."""
+
+    words: WordList
+    keep: TokenTest
+    guess_names: bool
+
+    def close(self) -> None:
+        """Free the broadcast, once no plan that uses this finder will run again."""
+        self.words.close()
+
+    def with_terms(self, posts: DataFrame, phrases: Phrases = ()) -> DataFrame:
+        """Add each post's `terms`. Posts that no phrase tracks stay, without any."""
+
+        def is_kept(surface: Column) -> Column:
+            pos, features = F.lit(f"{NOUN},{COMMON}"), F.lit([NOUN, COMMON])
+            token = F.struct(surface.alias("surface"), pos.alias("pos"), features.alias("features"))
+            return self.keep(token)
+
+        read = partial(_read_terms, self.guess_names)
+        returns = "struct<known array<string>, guessed array<string>>"
+        found = self.words.search_tracked(posts, phrases, STANDARD, read, returns)
+        terms = F.concat("terms.known", F.filter("terms.guessed", is_kept))
+        return found.withColumn("terms", terms)
+
+
+def _read_terms(guess_names: bool, texts: Texts, hits: Hits, words: pa.RecordBatch) -> pa.Array:
+    cut = _cut(texts, hits, words, unknown=(), guess_names=guess_names)
+    known = cut.take((cut.word != GUESS) & (cut.word < len(words)))
+    guessed = cut.take(cut.word == GUESS)
+    terms = texts.joined_lists(known, words["output"].take(known.word))
+    names = texts.lists(guessed, texts.pieces(guessed))
+    return pa.StructArray.from_arrays([terms, names], ["known", "guessed"])
 
 
 def _read_tokens(
@@ -157,7 +189,13 @@ def _read_tokens(
     return texts.lists(cut.take(hit), tokens)
 
 
-def _cut(texts: Texts, hits: Hits, words: pa.RecordBatch, unknown: Sequence[UnknownWords]) -> Hits:
+def _cut(
+    texts: Texts,
+    hits: Hits,
+    words: pa.RecordBatch,
+    unknown: Sequence[UnknownWords],
+    guess_names: bool = False,
+) -> Hits:
     """All tokens in order. Kinds of unknown words, then lone letters, number on from `words`."""
     is_entry = words["is_entry"].to_numpy(zero_copy_only=False)
     matches = leftmost_longest(hits.take(is_entry[hits.word]))
@@ -174,8 +212,10 @@ def _cut(texts: Texts, hits: Hits, words: pa.RecordBatch, unknown: Sequence[Unkn
     options = merged(known, *guessed)
     costs = np.append(words["cost"].to_numpy(), [UNKNOWN_COST] * len(spans))
     further = np.where(options.word < len(words), 0, options.end - options.start - 1)
-    cut = cheapest_cut(options, costs[options.word] + further * FURTHER_UNKNOWN_COST)
-    return merged(matches, cut)
+    cost = costs[options.word] + further * FURTHER_UNKNOWN_COST
+    if guess_names:
+        return merged(matches, cheapest_cut_with_guesses(texts.letters * is_free, options, cost))
+    return merged(matches, cheapest_cut(options, cost))
 
 
 def _unknown_spans(
