@@ -94,9 +94,10 @@ def _weighted(traces: DataFrame) -> DataFrame:
     unseen = f"if(kind = 'letters', 0, {UNSEEN_TRACES})"
     per_term = traces.groupBy("term", "kind").agg(F.expr(f"1 / (count(*) + {unseen}) as share"))
     per_trace = traces.groupBy("kind", "trace").agg(F.expr("count(*) - 1 as other_terms"))
+    # Stored first, as Spark splits the join of a hot key only if neither side is an aggregate.
     return materialize(
-        traces.join(per_trace.where("other_terms > 0"), ["kind", "trace"])
-        .join(per_term, ["term", "kind"])
+        traces.join(materialize(per_trace.where("other_terms > 0")), ["kind", "trace"])
+        .join(materialize(per_term), ["term", "kind"])
         .selectExpr("term", "kind", "trace", "share", "sqrt(share / other_terms) as weight")
     )
 
@@ -117,8 +118,8 @@ def _votes(traces: DataFrame, voters: DataFrame, known: DataFrame) -> DataFrame:
         for kind in KINDS
     ]
     return (
-        traces.join(voters, "term", "left_semi")
-        .join(pointers, trace)
+        traces.join(materialize(voters), "term", "left_semi")
+        .join(materialize(pointers), trace)
         .withColumn("name", F.expr("if(first.term = term, second, first)"))
         .where("name.term != term")
         .groupBy("term", "name.title")

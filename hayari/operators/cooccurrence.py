@@ -4,12 +4,15 @@ A post with a thousand terms holds half a million pairs, nearly all of which occ
 Such pairs differ only in how common their terms are, so they need not be listed to be ranked or
 counted. Only pairs that recur are looked for, by a prefix filter: two terms that share several
 sets also share one that is the largest set of neither.
+
+Long posts that are nearly equal would still recur in all their pairs. But most of their terms are
+*twins*: they occur in exactly the same sets, so a few of them can stand in for the rest.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayari.operators.ranking import top_k
+from hayari.operators.ranking import exact_ratio, rank_all, top_k
 from hayari.workspace import materialize
 
 # A set is joined to itself in slices of about this many terms, which go to different tasks.
@@ -37,30 +40,42 @@ class TermSets:
             .agg(F.min("post_id").alias("set_id"), F.count("*").alias("weight"))
             .select("set_id", "size", "weight")
         )
-        members = held.withColumnRenamed("post_id", "set_id").join(sets, "set_id")
-        terms = members.groupBy("term").agg(
-            F.sum("weight").alias("posts"),
-            F.max(F.struct("size", "set_id", "weight")).alias("home"),
-        )
-        self.members = materialize(members.where("size > 1").join(terms, "term"))
+        members = materialize(held.withColumnRenamed("post_id", "set_id").join(sets, "set_id"))
+        hashes = [F.bit_xor(F.xxhash64(F.lit(n), "set_id")).alias(f"hash_{n}") for n in (1, 2)]
+        # Stored first, as Spark splits the join of a hot term only if neither side is an aggregate.
+        self._terms = materialize(
+            members.groupBy("term").agg(
+                F.sum("weight").alias("posts"),
+                F.max(F.struct("size", "set_id", "weight")).alias("home"),
+                F.struct(F.count("*").alias("sets"), *hashes).alias("kind"),
+            )
+        ).where("home.size > 1")
+        self.members = materialize(members.where("size > 1").join(self._terms.drop("kind"), "term"))
 
     def closest_pairs(self, k: int) -> DataFrame:
-        """Pairs that include each term's `k` most similar partners by the Jaccard index.
+        """Each `term` with its `k` most similar partners by the Jaccard index, then by name.
 
         Among partners met in one set only, rarer is more similar. So it is enough to add the
-        rarest terms of each set to the recurring pairs. The columns are those of `PAIR`,
+        rarest terms of each set to the recurring pairs. The other columns are `rank`, `partner`,
         `shared_posts` and `either_posts`.
         """
-        recurring = self._recurring_pairs().selectExpr(
+        # Beyond the first k + 1, twins are on nobody's list and all have the same list.
+        stand_ins, members = self._without_twins(keep=k + 1)
+        recurring = _recurring_pairs(members).selectExpr(
             f"stack(2, {', '.join(PAIR)}, partner, partner_posts, term, posts)", "shared_posts"
         )
-        return (
-            _pairs_with_rarest(self.members, k + 1)
+        pairs = (
+            _pairs_with_rarest(members, k + 1)
             .union(recurring)
             .groupBy(*PAIR)
             .agg(F.max("shared_posts").alias("shared_posts"))
             .withColumn("either_posts", F.expr("posts + partner_posts - shared_posts"))
+            .withColumnRenamed("term", "stand_in")
         )
+        similarity = exact_ratio(F.col("shared_posts"), F.col("either_posts"))
+        closest = materialize(top_k(pairs, ["stand_in"], [similarity.desc(), F.asc("partner")], k))
+        listed = stand_ins.join(closest, "stand_in")
+        return listed.select("term", "rank", "partner", "shared_posts", "either_posts")
 
     def strong_links(self, min_shared: int, one_in: int) -> DataFrame:
         """Enough strong pairs `(a, b)` to connect all the terms that any strong pairs connect.
@@ -68,57 +83,91 @@ class TermSets:
         A pair is strong if it has `min_shared` posts and a Jaccard index of one in `one_in`.
         Terms for which a single set is enough are also strongly tied to that set's rarest term.
         """
-        heavy = self.members.where(f"weight >= {min_shared} and {one_in} * weight >= posts")
+        stand_ins, members = self._without_twins(keep=1)
+        twins = stand_ins.where(f"term != stand_in and posts >= {min_shared}")
+        heavy = members.where(f"weight >= {min_shared} and {one_in} * weight >= posts")
         comparable = f"greatest(posts, partner_posts) <= {one_in} * least(posts, partner_posts)"
         return (
             _pairs_with_rarest(heavy, 1)
-            .union(self._recurring_pairs(comparable).drop("shared_sets"))
+            .union(_recurring_pairs(members, comparable).select(*PAIR, "shared_posts"))
             .where(f"shared_posts >= {min_shared}")
             .where(f"{one_in} * shared_posts >= posts + partner_posts - shared_posts")
             .selectExpr("term as a", "partner as b")
+            .union(twins.select("term", "stand_in"))
         )
 
     def partner_counts(self) -> DataFrame:
         """Each term's number of `partners`: the others in its sets, less those counted again."""
-        in_sets = self.members.selectExpr("term", "size - 1 as partners")
-        again = self._recurring_pairs().selectExpr("stack(2, term, partner)", "1 - shared_sets")
-        return in_sets.union(again).groupBy("term").agg(F.sum("partners").alias("partners"))
+        stand_ins, members = self._without_twins(keep=1)
+        in_sets = members.selectExpr(
+            "term as stand_in", "size - if(set_id = home.set_id, 1, twins) as partners"
+        )
+        again = _recurring_pairs(members).selectExpr(
+            "stack(2, term, (1 - shared_sets) * partner_twins, partner, (1 - shared_sets) * twins)"
+        )
+        counts = in_sets.union(again).groupBy("stand_in").agg(F.sum("partners").alias("partners"))
+        return stand_ins.join(materialize(counts), "stand_in").select("term", "partners")
 
-    def _recurring_pairs(self, wanted: str = "true") -> DataFrame:
-        """The `wanted` pairs that share several sets, and maybe more, each in one direction.
+    def _without_twins(self, keep: int) -> tuple[DataFrame, DataFrame]:
+        """Keep the first few twins of each kind, and let the last of them stand for the rest.
 
-        The columns are those of `PAIR`, `shared_posts` and `shared_sets`.
+        Returns every `term` with its `posts` and `stand_in`, and the `members` that are stand-ins,
+        with the number of `twins` of their kind.
         """
-        away = self.members.where("set_id != home.set_id").withColumn(
-            "slices", F.ceil(F.col("size") / SLICE_TERMS)
-        )
-        left = away.selectExpr("*", "pmod(xxhash64(term), slices) as slice")
-        right = away.selectExpr(
-            "set_id",
-            "explode(sequence(0L, slices - 1)) as slice",
-            "term as partner",
-            "posts as partner_posts",
-            "(home.size, home.set_id, term) as partner_place",
+        ranked = materialize(rank_all(self._terms.drop("home"), [F.asc("kind"), F.asc("term")]))
+        kinds = ranked.groupBy("kind").agg(
+            F.expr("min(rank) as first"), F.expr("count(*) as twins")
         )
-        met_away = (
-            left.join(right.hint("merge"), ["set_id", "slice"])
-            .where(f"(home.size, home.set_id, term) < partner_place and {wanted}")
-            .groupBy(*PAIR, F.expr("home.set_id as home_id"), F.expr("home.weight as home_weight"))
-            .agg(F.sum("weight").alias("shared_posts"), F.count("*").alias("shared_sets"))
-        )
-        # The one shared set that can be missing so far is the smaller of the two homes.
-        residents = self.members.selectExpr("set_id as home_id", "term as partner", "1 as at_home")
-        pairs = met_away.join(residents, ["home_id", "partner"], "left").fillna({"at_home": 0})
-        return pairs.selectExpr(
-            *PAIR,
-            "shared_posts + at_home * home_weight as shared_posts",
-            "shared_sets + at_home as shared_sets",
+        own_or_last = F.least("rank", F.col("first") + max(keep, 1) - 1)
+        stand_ins = materialize(
+            ranked.join(materialize(kinds), "kind")
+            .select("term", "posts", "twins", own_or_last.alias("rank"))
+            .join(ranked.selectExpr("rank", "term as stand_in"), "rank")
         )
+        kept = stand_ins.where("term = stand_in").select("term", "twins")
+        members = materialize(self.members.join(kept, "term"))
+        return stand_ins.select("term", "posts", "stand_in"), members
+
+
+def _recurring_pairs(members: DataFrame, wanted: str = "true") -> DataFrame:
+    """The `wanted` pairs that share several sets, and maybe more, each in one direction.
+
+    The columns are those of `PAIR`, `twins`, `partner_twins`, `shared_posts` and `shared_sets`.
+    """
+    away = members.where("set_id != home.set_id").withColumn(
+        "slices", F.ceil(F.col("size") / SLICE_TERMS)
+    )
+    left = away.selectExpr("*", "pmod(xxhash64(term), slices) as slice")
+    right = away.selectExpr(
+        "set_id",
+        "explode(sequence(0L, slices - 1)) as slice",
+        "term as partner",
+        "posts as partner_posts",
+        "twins as partner_twins",
+        "(home.size, home.set_id, term) as partner_place",
+    )
+    met_away = (
+        left.join(right.hint("merge"), ["set_id", "slice"])
+        .where(f"(home.size, home.set_id, term) < partner_place and {wanted}")
+        .withColumns({"home_id": F.col("home.set_id"), "home_weight": F.col("home.weight")})
+        .groupBy(*PAIR, "twins", "partner_twins", "home_id", "home_weight")
+        .agg(F.sum("weight").alias("shared_posts"), F.count("*").alias("shared_sets"))
+    )
+    # The one shared set that can be missing so far is the smaller of the two homes.
+    residents = members.selectExpr("set_id as home_id", "term as partner", "1 as at_home")
+    pairs = met_away.join(residents, ["home_id", "partner"], "left").fillna({"at_home": 0})
+    return pairs.selectExpr(
+        *PAIR,
+        "twins",
+        "partner_twins",
+        "shared_posts + at_home * home_weight as shared_posts",
+        "shared_sets + at_home as shared_sets",
+    )
 
 
 def _pairs_with_rarest(members: DataFrame, count: int) -> DataFrame:
     """Each member with the `count` rarest of its set. `shared_posts` counts that set alone."""
     rarest = top_k(members, ["set_id"], [F.asc("posts"), F.asc("term")], count)
     partners = rarest.selectExpr("set_id", "term as partner", "posts as partner_posts")
-    pairs = members.join(partners, "set_id").where("term != partner")
+    pairs = members.join(materialize(partners), "set_id").where("term != partner")
     return pairs.selectExpr(*PAIR, "weight as shared_posts")

@@ -104,7 +104,7 @@ def page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
                 stride = 1 if step == 1 else 2 / (2 - damping**2)
             else:
                 stride = 1 / (1 - damping**2 * stride / 4)
-            sent = F.broadcast(scores) if nodes <= MAX_BROADCAST_NODES else scores
+            sent = F.broadcast(scores) if nodes <= MAX_BROADCAST_NODES else materialize(scores)
             target = f"{(1 - damping) / nodes:.17e} + {damping:.17e} * inflow"
             scores = _with_inflow(by_set, sent).selectExpr(
                 "node",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hayari.operators.cooccurrence import TermSets
 from hayari.operators.graphs import connected_components, page_rank
-from hayari.operators.ranking import exact_ratio, top_k
 from hayari.operators.terms import noun_occurrences, title_occurrences
 from hayari.sources.settings import DEFAULT_K
 from hayari.sources.tables import read_table
@@ -16,8 +15,7 @@ def related_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Dat
     """List each title term's closest partners by the share of their posts that hold both."""
     sets = TermSets(title_occurrences(read_table(spark, data_dir, "analyzed_posts")))
     shared, either = F.col("shared_posts"), F.col("either_posts")
-    order = [exact_ratio(shared, either).desc(), F.asc("partner")]
-    return top_k(sets.closest_pairs(k), ["term"], order, k).select(
+    return sets.closest_pairs(k).select(
         "term",
         "rank",
         F.col("partner").alias("related"),
@@ -37,11 +35,12 @@ def term_groups(
     sets = TermSets(noun_occurrences(read_table(spark, data_dir, "analyzed_posts")))
     components = connected_components(sets.strong_links(min_shared, one_in))
     posts = sets.members.select("term", "posts").distinct()
-    members = components.withColumnRenamed("node", "term").join(posts, "term")
+    members = materialize(components.withColumnRenamed("node", "term").join(posts, "term"))
     groups = members.groupBy("component").agg(
         F.expr("min_by(term, (-posts, term)) as group_term"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("term", "group_term", "group_size", "posts")
+    grouped = members.join(materialize(groups), "component")
+    return grouped.select("term", "group_term", "group_size", "posts")
 
 
 def term_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def compound_candidates(spark: SparkSession, data_dir: str, min_posts: int = 2)
             F.count("*").alias("cnt"),
         )
     )
-    totals = neighbours.groupBy("first_word").agg(F.sum("cnt"))
+    totals = materialize(neighbours.groupBy("first_word").agg(F.sum("cnt").alias("cnt")))
     return (
         neighbours.where(F.col("posts") >= min_posts)
         .join(totals.toDF("first_word", "first_cnt"), "first_word")

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from hayari.definitions import sql_definition
-from hayari.operators import graphs
+from hayari.operators import cooccurrence, graphs
 from hayari.plans import relations, vocabulary
+from hayari.workspace import materialize
 from tests.support import plain
-from tests.support.compare import assert_as_defined, assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_as_defined, assert_same_rows, plan_of, rows_of, run_sql
 from tests.support.tables import analyzed, at
 
 
@@ -53,17 +54,54 @@ def test_page_rank_works_without_broadcasting_its_scores(spark, monkeypatch):
 
 @pytest.mark.parametrize("job", [relations.related_terms, relations.term_groups])
 def test_pairs_are_exact_among_long_and_repeated_posts(spark, make_tables, job):
-    # Made-up posts: short and long ones, some of them posted several times.
+    # Made-up posts: short, long and nearly equal ones, some of them posted several times.
     chance = random.Random(3)
     terms = [f"語{n}" for n in range(400)]
     sets = [chance.sample(terms, chance.choice([1, 2, 3, 3, 5, 8])) for _ in range(150)]
     sets += [chance.sample(terms, 90) for _ in range(2)]
+    sets += [[*(f"双{n}" for n in range(size)), *chance.sample(terms, 3)] for size in (14, 30, 31)]
     sets += chance.choices(sets[:40], k=60)
     posts = [analyzed(n, at(0), *each) for n, each in enumerate(sets)]
     data_dir = make_tables(analyzed_posts=posts)
     assert assert_as_defined(job(spark, data_dir), job.__name__, data_dir) > 50
 
 
+def test_nearly_equal_giant_posts_make_few_pairs(spark, monkeypatch):
+    pair_rows, recurring_pairs = [], cooccurrence._recurring_pairs
+
+    def counted(*arguments):
+        pair_rows.append(recurring_pairs(*arguments).count())
+        return recurring_pairs(*arguments)
+
+    monkeypatch.setattr(cooccurrence, "_recurring_pairs", counted)
+    rows = [(post_id, f"語{post_id + n}") for post_id in range(3) for n in range(2000)]
+    sets = cooccurrence.TermSets(spark.createDataFrame(rows, ["post_id", "term"]))
+    partners = Counter(row.partners for row in sets.partner_counts().collect())
+    assert partners == {2001: 1998, 2000: 2, 1999: 2}
+    assert sets.closest_pairs(10).count() == 20_020
+    assert max(pair_rows) < 100
+
+
+def test_the_join_of_a_hot_term_is_split(spark, monkeypatch):
+    skew_prone = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.advisoryPartitionSizeInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "adaptive.skewJoin.skewedPartitionFactor": 2,
+        "adaptive.coalescePartitions.enabled": False,
+    }.items():
+        skew_prone.conf.set(f"spark.sql.{name}", value)
+    stored = []
+    monkeypatch.setattr(
+        cooccurrence, "materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    terms = "explode(array('hot', string(id))) as term"
+    cooccurrence.TermSets(skew_prone.range(20_000).selectExpr("id as post_id", terms))
+    stored[-1].collect()
+    assert "skew=true" in plan_of(stored[-1])
+
+
 def test_walks_end_at_the_last_name_or_at_the_least_name_of_their_loop(spark):
     chance = random.Random(5)
     links = {f"n{n:03}": f"n{chance.randrange(210):03}" for n in range(200)}
