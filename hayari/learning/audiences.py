@@ -4,18 +4,14 @@ The members who use an *anchor* term form its *audience*. An audience's *taste*
 each term among all that its members use. Any member, with an anchor or without, fits the audience
 under whose taste their terms are likeliest.
 
-The work grows with the number of uses. No step pairs terms with each other or members with all
-terms, and the model stays a table, so the vocabulary needs no limit.
+Memberships and tastes are rows, and only those that occur. So neither the vocabulary nor the number
+of anchors needs a limit.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayari.operators.ranking import most_first
-from hayari.workspace import materialize_measured
-
-# A member's anchors are the bits of one number.
-MAX_ANCHORS = 64
+from hayari.workspace import materialize, materialize_measured
 
 # Each taste is blended with this many uses spread as among all members, to steady small audiences.
 GENERAL_TASTE_WEIGHT = 100
@@ -27,78 +23,53 @@ ANCHOR_WEIGHT = 0.3
 LOG_UNIT = 1_000_000
 
 
-def widespread_terms(uses: DataFrame, count: int) -> list[str]:
-    """The terms with the most members, from the different rows of `member` and `term`."""
-    counts = uses.groupBy("term").count()
-    return [row.term for row in counts.orderBy(*most_first("count")).take(count)]
-
-
-def audience_counts(uses: DataFrame, anchors: list[str]) -> DataFrame:
-    """Per `term`: its `members`, how many are `shared` with each anchor, and its own `anchor`.
-
-    The latter is its place among the anchors, or -1.
-    """
-    if len(anchors) > MAX_ANCHORS:
-        raise ValueError(f"{len(anchors)} anchors are more than {MAX_ANCHORS}")
-    anchor = (F.array_position(F.lit(anchors), F.col("term")) - 1).cast("int")
-    memberships = (
-        uses.where(F.col("term").isin(anchors))
-        .withColumn("anchor", anchor)
-        .groupBy("member")
-        .agg(F.expr("bit_or(shiftleft(1L, anchor)) as bits"))
-    )
-    shared = ", ".join(f"nvl(sum(getbit(bits, {n})), 0)" for n in range(len(anchors)))
-    return (
-        uses.join(memberships, "member", "left")
-        .groupBy("term")
-        .agg(F.count("*").alias("members"), F.expr(f"array({shared}) as shared"))
-        .withColumn("anchor", anchor)
-    )
-
-
 class Audiences:
     """The model for one or more anchors, learned from the different rows of `member` and `term`.
 
-    `tastes` has a row for each of the `vocabulary` terms, with the logarithms of its `general`
-    share and of its share in the `taste` of each audience.
+    `general` has the `members` of each `term`. `tastes` has a row for each `anchor` and `term` that
+    its audience uses, with a `liking` in proportion to the term's share there.
     """
 
     def __init__(self, uses: DataFrame, anchors: list[str]):
         self._uses = uses
-        self._numbers = range(len(anchors))
-        weighted = f"transform(shared, (uses, n) -> uses * if(n = anchor, {ANCHOR_WEIGHT}, 1))"
-        counts, totals = materialize_measured(
-            audience_counts(uses, anchors).withColumn("shared", F.expr(weighted)),
-            terms=F.count("*"),
-            uses=F.sum("members"),
-            **{f"uses_{n}": F.expr(f"sum(shared[{n}])") for n in self._numbers},
-        )
-        general = f"members / {totals['uses']}"
-        shares = (
-            f"(shared[{n}] + {GENERAL_TASTE_WEIGHT} * {general})"
-            f" / {totals[f'uses_{n}'] + GENERAL_TASTE_WEIGHT}"
-            for n in self._numbers
+        self.general, totals = materialize_measured(
+            uses.groupBy("term").agg(F.count("*").alias("members")), uses=F.sum("members")
         )
-        logs = [f"floor({LOG_UNIT} * ln({share}))" for share in (general, *shares)]
-        self.vocabulary: int = totals["terms"]
-        self.tastes = counts.selectExpr(
-            "term", f"{logs[0]} as general", f"array({', '.join(logs[1:])}) as taste"
+        memberships = uses.where(F.col("term").isin(anchors)).withColumnRenamed("term", "anchor")
+        weight = F.when(F.col("term") == F.col("anchor"), ANCHOR_WEIGHT).otherwise(1)
+        self.tastes = materialize(
+            uses.join(memberships, "member")
+            .groupBy("anchor", "term")
+            .agg((F.count("*") * weight).cast("decimal(20, 1)").alias("shared"))
+            .join(self.general, "term")
+            .withColumn("prior", GENERAL_TASTE_WEIGHT * F.col("members") / totals["uses"])
+            .withColumn("liking", F.col("shared") + F.col("prior"))
         )
 
     def best_fits(self) -> DataFrame:
-        """Per `member`: the number of their `terms` and the place of the `audience` that they fit.
+        """Per `member`: the number of their `terms` and the `anchor` whose audience they fit.
 
-        `gain` is the logarithm of how much likelier their terms are there than in general.
+        `gain` is the logarithm of how much likelier their terms are there than in general. Both are
+        null for members who share no term with any audience.
         """
-        fits = ", ".join(f"sum(taste[{n}] - general)" for n in self._numbers)
+        # Each term of a member costs an audience its `toll`, and one that it uses earns its `lift`.
+        lifts = self.tastes.selectExpr(
+            "anchor", "term", f"floor({LOG_UNIT} * ln(liking / prior)) as lift"
+        )
+        tolls = self.tastes.groupBy("anchor").agg(
+            F.expr(f"floor({LOG_UNIT} * ln(1 + sum(shared) / {GENERAL_TASTE_WEIGHT})) as toll")
+        )
+        lifted = (
+            self._uses.join(lifts, "term")
+            .groupBy("member", "anchor")
+            .agg(F.sum("lift").alias("lift"))
+            .join(materialize(tolls), "anchor")
+        )
         return (
-            self._uses.join(self.tastes, "term")
-            .groupBy("member")
-            .agg(F.count("*").alias("terms"), F.expr(f"array({fits}) as fits"))
-            .selectExpr(
-                "member",
-                "terms",
-                "int(array_position(fits, array_max(fits))) - 1 as audience",
-                f"array_max(fits) / {LOG_UNIT} as gain",
-            )
+            self._uses.groupBy("member")
+            .agg(F.count("*").alias("terms"))
+            .join(lifted, "member", "left")
+            .groupBy("member", "terms")
+            .agg(F.expr("min(struct(terms * toll - lift as loss, anchor)) as best"))
+            .selectExpr("member", "terms", "best.anchor", f"-best.loss / {LOG_UNIT} as gain")
         )

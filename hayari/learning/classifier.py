@@ -1,5 +1,7 @@
 """Yes-or-no decisions by logistic regression, trained across the cluster with MLlib."""
 
+import logging
+
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from hayari.workspace import materialize_measured, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Clues are hashed to this many weights, so a model has the same size for any vocabulary.
 HASHED_WEIGHTS = 2**16
-TRAINING_PASSES = 25
+MAX_PASSES = 100
 REGULARIZATION = 0.0001
 
 
@@ -50,10 +54,13 @@ class Classifier:
                 weightCol="weight",
                 regParam=REGULARIZATION,
                 standardization=standardize,
-                maxIter=TRAINING_PASSES,
+                maxIter=MAX_PASSES,
                 tol=1e-3,
             )
-            self._model = _stored(regression.fit(encoded), examples.sparkSession)
+            model = regression.fit(encoded)
+            if model.summary.totalIterations >= MAX_PASSES:
+                log.warning("The classifier has not converged in %d passes", MAX_PASSES)
+            self._model = _stored(model, examples.sparkSession)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` that each row's label is true."""

@@ -5,6 +5,7 @@ time yesterday". The weights are shared by all terms and maximize the Poisson li
 unlike the product of a log-linear model, stays sane after a burst far beyond any in training.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from hayari.workspace import materialize
 HOURS_PER_DAY = 24
 GUESSES = ("mean", "last_hour", "last_day", "yesterday", "by_feed_now", "by_feed_yesterday")
 
-FITTING_STEPS = 6
+# Fitting ends when a step promises less than this much log-likelihood per mention.
+TOLERANCE = 1e-5
 
 # The long-run mean keeps at least this weight, so that no forecast is zero.
 MIN_MEAN_WEIGHT = 0.01
@@ -83,16 +85,48 @@ def _with_past(series: DataFrame) -> DataFrame:
 
 
 def fit_weights(history: DataFrame) -> dict[str, float]:
-    """The weight of each guess, by expectation maximization. Each step is one aggregation."""
-    weights = dict.fromkeys(GUESSES, 1 / len(GUESSES))
-    for _ in range(FITTING_STEPS):
-        surprises = history.withColumn("surprise", F.col("actual") / weighted_sum(weights))
-        factors = surprises.selectExpr(
-            *(f"nvl(try_divide(sum({name} * surprise), sum({name})), 1)" for name in GUESSES)
-        ).first()
-        weights = {name: weights[name] * factor for name, factor in zip(GUESSES, factors)}
-        weights["mean"] = max(weights["mean"], MIN_MEAN_WEIGHT)
-    return weights
+    """The weight of each guess, by Newton's method within bounds. Each step is one aggregation."""
+    least = np.array([MIN_MEAN_WEIGHT * (name == "mean") for name in GUESSES])
+    weights, step = np.full(len(GUESSES), 1 / len(GUESSES)), np.zeros(len(GUESSES))
+    best_loss, promise = np.inf, np.inf
+    while promise > TOLERANCE:
+        loss, gradient, hessian = _loss_and_derivatives(history, weights + step)
+        if loss > best_loss:
+            step, promise = step / 2, promise / 2
+            continue
+        weights, best_loss = weights + step, loss
+        step = _best_step(gradient, hessian, least - weights)
+        promise = -gradient @ step
+    return dict(zip(GUESSES, weights.tolist()))
+
+
+def _loss_and_derivatives(history: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
+    """The Poisson loss per mention, its gradient and its Hessian."""
+    rate, ratio = F.col("rate"), F.col("actual") / F.col("rate")
+    guesses = [F.col(name) for name in GUESSES]
+    mentions, *sums = (
+        history.withColumn("rate", weighted_sum(dict(zip(GUESSES, weights.tolist()))))
+        .agg(
+            F.sum("actual"),
+            F.sum(rate - F.col("actual") * F.log(rate)),
+            F.array(*(F.sum(guess * (1 - ratio)) for guess in guesses)),
+            F.array(*(F.array(*(F.sum(ratio / rate * a * b) for a in guesses)) for b in guesses)),
+        )
+        .first()
+    )
+    return [np.nan_to_num(np.array(each, float)) / (mentions or 1) for each in sums]
+
+
+def _best_step(gradient: np.ndarray, hessian: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Minimize the quadratic model by coordinate descent, with no step below its bound."""
+    step, moved = np.zeros(len(gradient)), np.inf
+    hessian = hessian + np.diag(1e-4 * hessian.diagonal() + 1e-12)
+    while moved > 1e-9:
+        before = step.copy()
+        for n in range(len(step)):
+            step[n] = max(least[n], step[n] - (gradient[n] + hessian[n] @ step) / hessian[n, n])
+        moved = np.abs(step - before).max()
+    return step
 
 
 def weighted_sum(weights: dict[str, float]) -> Column:

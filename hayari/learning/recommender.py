@@ -1,13 +1,15 @@
 """Learning from who mentions what, to recommend titles that an author has not mentioned yet.
 
-Every author is matched to the audience of one of the most widespread terms (see `Audiences`) and
-is offered that audience's favourites.
+Every author is matched to the audience of one anchor term (see `Audiences`) and is offered that
+audience's favourites. The most widespread terms anchor broad audiences. Beyond those, every close
+circle of terms gets an anchor, however small its following and however many circles there are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.learning.audiences import Audiences, widespread_terms
+from hayari.learning.anchors import choose_anchors, companies, widespread_terms
+from hayari.learning.audiences import Audiences
 from hayari.learning.holdout import HELD_OUT_HOURS, hold_out
 from hayari.operators.ranking import most_first, rank_all, top_k
 from hayari.operators.terms import title_occurrences
@@ -16,36 +18,50 @@ from hayari.sources.settings import DEFAULT_K
 from hayari.sources.tables import read_table
 from hayari.workspace import materialize
 
-AUDIENCES = 32
+BROAD_AUDIENCES = 32
+
+# A term is in a close circle if its company is well above chance and its users are this much alike.
+IN_CLOSE_CIRCLE = "coherence >= 3 and coherence >= 0.1 * members"
 
 
 def recommend_terms(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, held_out_hours: int = HELD_OUT_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_K,
+    held_out_hours: int = HELD_OUT_HOURS,
+    broad_audiences: int = BROAD_AUDIENCES,
 ) -> DataFrame:
     """Recommend to each author title terms that like-minded authors use and they have not.
 
     The latest hours are left out, so that the advice can be checked against what authors did next.
     """
     split = hold_out(read_table(spark, data_dir, "analyzed_posts"), held_out_hours)
-    return recommendations(title_occurrences(split.training), k)
+    return recommendations(title_occurrences(split.training), k, broad_audiences)
 
 
-def recommendations(occurrences: DataFrame, k: int) -> DataFrame:
+def recommendations(occurrences: DataFrame, k: int, broad_audiences: int) -> DataFrame:
     """Up to `k` new terms per `user_id`, by `rank`, from rows of `user_id` and `term`."""
     uses = materialize(occurrences.selectExpr("user_id as member", "term").dropna().distinct())
-    anchors = widespread_terms(uses, AUDIENCES)
+    anchors = widespread_terms(uses, max(broad_audiences, 1))
     if not anchors:
         return no_rows(uses.sparkSession, "user_id bigint, rank int, term string")
-    model = Audiences(uses, anchors)
-    # All audiences' charts are numbered in a row. An author's first k new terms lie no deeper in
-    # their chart than k plus the number of terms that they have used.
-    liked = model.tastes.select("term", F.posexplode("taste").alias("audience", "liking"))
-    charts = rank_all(liked, [F.asc("audience"), *most_first("liking")])
+    model = Audiences(uses, anchors + choose_anchors(companies(uses).where(IN_CLOSE_CIRCLE)))
+    # All charts are numbered in a row. The general one, without an anchor, comes last and fills up
+    # where an audience knows too few terms.
+    liked = model.tastes.selectExpr("anchor", "term", "liking").union(
+        model.general.selectExpr("'' as anchor", "term", "members as liking")
+    )
+    charts = materialize(rank_all(liked, [F.desc("anchor"), *most_first("liking")]))
+    spans = charts.groupBy("anchor").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom"))
+    # An author's first k new terms lie no deeper in a chart than k plus the terms they have used.
     candidates = (
         model.best_fits()
-        .selectExpr("*", f"explode(sequence(1, least(terms + {k}, {model.vocabulary}))) as depth")
-        .selectExpr("member", f"audience * {model.vocabulary}L + depth as place")
+        .withColumn("anchor", F.explode(F.array("anchor", F.lit(""))))
+        .join(materialize(spans), "anchor")
+        .selectExpr("member", f"explode(sequence(top, least(top + terms + {k}, bottom))) as place")
         .join(charts.selectExpr("rank as place", "term"), "place")
+        .groupBy("member", "term")
+        .agg(F.min("place").alias("place"))
         .join(uses, ["member", "term"], "left_anti")
     )
     ranked = top_k(candidates, ["member"], [F.asc("place")], k)

@@ -1,22 +1,21 @@
 """Learning themes from the nouns that posts share, so that trends are not only single words.
 
-A theme grows from an anchor: a frequent noun whose company is distinctive and unlike that of the
-other anchors (Arora and others, "A practical algorithm for topic modeling with provable
-guarantees", 2013). Posts are short, so each gets one theme, by all its nouns (see `Audiences`).
+A theme grows from an anchor: a noun, however rare, whose company is distinctive and unlike that of
+the other anchors. Posts are short, so each gets one theme, by all its nouns (see `Audiences`).
 Unlike models that start at random, this gives the same themes every time and needs no iteration.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import hour_start
 from hayari.functions.tokens import is_noun_term, kept_surfaces
-from hayari.learning.audiences import MAX_ANCHORS, Audiences, audience_counts, widespread_terms
+from hayari.learning.anchors import choose_anchors, companies
+from hayari.learning.audiences import Audiences
 from hayari.operators.ranking import top_k
 from hayari.sinks.tables import no_rows
 from hayari.sources.tables import read_table
-from hayari.workspace import materialize, materialize_measured
+from hayari.workspace import materialize
 
 RESULT_SCHEMA = (
     "hour_start timestamp, rank int, theme string, terms string, posts bigint, share double"
@@ -41,15 +40,12 @@ def discover_topics(spark: SparkSession, data_dir: str, themes: int = 12) -> Dat
         .agg(F.count("*").alias("posts"))
         .withColumn("member", F.xxhash64("nouns"))
     ).where("size(nouns) > 0")
-    uses, measured = materialize_measured(
-        posts.select("member", F.posexplode("nouns").alias("place", "term")).distinct(),
-        members=F.expr("count_if(place = 0)"),
-    )
-    if not measured["members"]:
+    uses = materialize(posts.select("member", F.explode("nouns").alias("term")).distinct())
+    anchors = choose_anchors(companies(uses), themes)
+    if not anchors:
         return no_rows(spark, RESULT_SCHEMA)
-    anchors = choose_anchors(uses, measured["members"], themes)
     fits = Audiences(uses, anchors).best_fits().where(F.col("gain") >= MIN_GAIN)
-    themed = materialize(fits.select("member", F.lit(anchors)[F.col("audience")].alias("theme")))
+    themed = materialize(fits.selectExpr("member", "anchor as theme"))
     hour = Window.partitionBy("hour_start")
     return (
         posts.join(themed, "member", "left")
@@ -62,24 +58,6 @@ def discover_topics(spark: SparkSession, data_dir: str, themes: int = 12) -> Dat
     )
 
 
-def choose_anchors(uses: DataFrame, members: int, count: int) -> list[str]:
-    """Up to `count` widespread terms, each with the most company that no earlier one explains."""
-    candidates = widespread_terms(uses, MAX_ANCHORS)
-    counts = audience_counts(uses.where(F.col("term").isin(candidates)), candidates)
-    shared = np.array([row.shared for row in sorted(counts.select("anchor", "shared").collect())])
-    by_chance = np.outer(shared.diagonal() / members, shared.diagonal())
-    company = np.maximum(shared - by_chance, 0) / np.sqrt(by_chance + 1)
-    # A term is as close to itself as to its closest companion.
-    np.fill_diagonal(company, 1)
-    np.fill_diagonal(company, company.max(axis=1))
-    anchors = []
-    while len(anchors) < count and (sizes := np.linalg.norm(company, axis=1)).max() > 1e-6:
-        anchors.append(candidates[sizes.argmax()])
-        direction = company[sizes.argmax()] / sizes.max()
-        company = company - np.outer(company @ direction, direction)
-    return anchors
-
-
 def _telling_terms(themed_uses: DataFrame) -> DataFrame:
     """The `terms` of each `theme`: those that are frequent in it and rare elsewhere."""
     counts = themed_uses.groupBy("theme", "term").count()

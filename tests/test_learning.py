@@ -10,6 +10,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from hayari.learning import anchors
 from hayari.learning.aliases import guess_titles, suggest_aliases
 from hayari.learning.boundaries import learn_word_boundaries
 from hayari.learning.forecast import forecast_term_counts
@@ -198,3 +199,37 @@ def test_planted_themes_are_found_and_lead_their_own_hours(spark, make_tables):
         if rank == 1
     ]
     assert leaders == [(at(60 * n), {main}, 100, 100 / 120) for n, main in enumerate(subjects)]
+
+
+def themed_posts(chance: random.Random, hour: int, nouns: list[str], count: int) -> list[dict]:
+    """Made-up posts of one hour with four of these nouns each."""
+    return [analyzed(n, at(60 * hour), *chance.sample(nouns, 4)) for n in range(count)]
+
+
+def test_a_theme_of_rare_nouns_leads_its_hour_among_common_noise(spark, make_tables):
+    chance = random.Random(3)
+    noise = themed_posts(chance, 0, [f"雑{n}" for n in range(70)], 4000)
+    theme = themed_posts(chance, 1, [f"海{n}" for n in range(12)], 300)
+    result = discover_topics(spark, make_tables(analyzed_posts=noise + theme))
+    [(_, _, _, terms, count, _)] = (row for row in rows_of(result) if row[0] == at(60))
+    assert {term[0] for term in terms.split()} == {"海"} and count == 300
+
+
+def test_a_hundred_themes_are_found_if_asked_for(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(anchors, "TERMS_PER_PAGE", 300)
+    chance = random.Random(4)
+    subjects = [[f"題{subject}-{n}" for n in range(8)] for subject in range(110)]
+    posts = [post for nouns in subjects for post in themed_posts(chance, 0, nouns, 30)]
+    result = discover_topics(spark, make_tables(analyzed_posts=posts), themes=100)
+    assert len({row.theme.split("-")[0] for row in result.collect()}) == result.count() == 100
+
+
+def test_a_small_fandom_gets_its_own_terms(spark, make_tables):
+    chance = random.Random(5)
+    crowd = themed_posts(chance, 0, [f"人気{n}" for n in range(50)], 1500)
+    fans = themed_posts(chance, 0, [f"同好{n}" for n in range(10)], 40)
+    fans = [post | {"user_id": -1 - n} for n, post in enumerate(fans)]
+    data_dir = make_tables(analyzed_posts=[*crowd, *fans, analyzed(0, at(24 * 60))])
+    offered = recommend_terms(spark, data_dir).where("user_id < 0").collect()
+    assert len(offered) == 10 * len(fans)
+    assert all(row.term.startswith("同好") == (row.rank <= 6) for row in offered)
