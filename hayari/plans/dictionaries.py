@@ -16,7 +16,7 @@ from hayari.sources.dictionaries import (
 )
 from hayari.sources.settings import DEFAULT_DICTIONARY
 from hayari.sources.tables import read_posts, read_table
-from hayari.workspace import job_folder
+from hayari.workspace import job_folder, run_folder
 
 
 def dictionary_load(
@@ -25,14 +25,14 @@ def dictionary_load(
     """Read dictionary lines into typed entries and set blank, malformed and repeated ones aside.
 
     The lines come from the text files at `files`, or else from the table `dictionary_lines`.
-    The work folder receives `entries`, `malformed` and `dictionary_lines.parquet`, which holds
-    every line with its status and can serve as the input table of the other jobs.
+    `run=<n>` in the work folder receives `entries`, `malformed` and `dictionary_lines.parquet`,
+    which holds every line with its status and can serve as the input table of the other jobs.
     """
     if files:
         lines = read_dictionary_files(spark, files)
     else:
         lines = read_table(spark, data_dir, "dictionary_lines")
-    folder = job_folder(spark, work_dir)
+    folder = run_folder(job_folder(spark, work_dir))
     lines = write_table(classify_lines(lines), folder / "dictionary_lines.parquet")
     entries = lines.where("status = 'entry'").select("dict", "line_no", *FIELDS)
     malformed = lines.where("status = 'malformed'").select("dict", "line_no", "line")

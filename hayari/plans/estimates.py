@@ -11,18 +11,22 @@ from hayari.operators.sketches import (
     count_min_estimates,
     frequent_minute_counts,
 )
-from hayari.operators.terms import noun_occurrences
+from hayari.operators.terms import Dictionary, noun_occurrences
 from hayari.operators.windows import SlidingWindows
-from hayari.plans.dictionaries import read_occurrences
-from hayari.sinks.tables import write_table
+from hayari.sinks.tables import PartitionedTable
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY, DEFAULT_K
 from hayari.sources.tables import read_table
+from hayari.streaming.loads import merge_new_rows
+from hayari.streaming.runner import CATCH_UP
 from hayari.workspace import job_folder
 
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 5000
 
+AUTHOR_SKETCHES = "term string, sketch binary, day date"
+TERM_SKETCHES = "row int, cell bigint, cnt bigint, day date"
+
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Estimate each sliding hour's top nouns, each count within 0.1% of the hour's mentions."""
@@ -64,16 +68,26 @@ def approx_term_reach(
 ) -> DataFrame:
     """Estimate how many people used each term, per day and so far, from stored daily sketches.
 
-    The sketches are the table `author_sketches` in the work folder.
+    The sketches are the table `author_sketches` in the work folder. A later run reads only new
+    files and merges them into the days that they touch.
     """
-    sketches = (
-        read_occurrences(spark, data_dir, dictionary)
-        .where("user_id is not null")
-        .groupBy("term", utc_date("received_at").alias("day"))
-        .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("sketch"))
-    )
-    folder = job_folder(spark, work_dir) / "author_sketches"
-    return reach_from_sketches(write_table(sketches, folder, ["day"]))
+    folder = job_folder(spark, work_dir)
+    table = PartitionedTable(folder / "author_sketches", AUTHOR_SKETCHES, "day")
+    matcher = Dictionary(read_entries(spark, data_dir, dictionary))
+
+    def sketches_of(posts: DataFrame) -> DataFrame:
+        return (
+            matcher.occurrences(posts)
+            .groupBy("term", utc_date("received_at").alias("day"))
+            .agg(F.hll_sketch_agg("user_id", HLL_BITS).alias("sketch"))
+        )
+
+    def unite(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy("term", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    posts = CATCH_UP.read_texts(spark, data_dir, "posts").select("received_at", "user_id", "text")
+    merge_new_rows(posts.where("user_id is not null"), folder, table, sketches_of, unite)
+    return reach_from_sketches(table.read())
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -93,13 +107,20 @@ def approx_term_frequencies(
     """Estimate how often a dictionary's words were said each day, from stored daily sketches.
 
     The sketches, the table `term_sketches` in the work folder, know nothing of the dictionary.
-    They can therefore answer for words that nobody watched at the time.
+    They can therefore answer for words that nobody watched at the time. A later run reads only new
+    files and adds them to the days that they touch.
     """
-    nouns = noun_occurrences(read_table(spark, data_dir, "analyzed_posts"))
-    cells = count_min_cells(nouns.withColumn("day", utc_date("received_at")), "day")
-    stored = write_table(cells, job_folder(spark, work_dir) / "term_sketches", ["day"])
+    folder = job_folder(spark, work_dir)
+    table = PartitionedTable(folder / "term_sketches", TERM_SKETCHES, "day")
+
+    def add_up(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("day", "row", "cell").agg(F.sum("cnt").alias("cnt"))
+
+    nouns = noun_occurrences(CATCH_UP.read(spark, data_dir, "analyzed_posts"))
+    by_day = nouns.select(utc_date("received_at").alias("day"), "term")
+    merge_new_rows(by_day, folder, table, lambda batch: count_min_cells(batch, "day"), add_up)
     watched = read_entries(spark, data_dir, dictionary).selectExpr("surface as term")
-    return count_min_estimates(stored, "day", watched).selectExpr(
+    return count_min_estimates(table.read(), "day", watched).selectExpr(
         "day", "term", "total as day_total", "estimate as est_cnt"
     )
 

@@ -1,14 +1,17 @@
 """The captured feed: how healthy it is, and the archive of its posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import hour_start, utc_date
-from hayari.sinks.loads import daily_loads, not_yet_merged
 from hayari.sinks.tables import PartitionedTable
 from hayari.sources.feed import parse_feed
 from hayari.sources.tables import read_table
-from hayari.workspace import job_folder
+from hayari.streaming.loads import merge_new_rows
+from hayari.streaming.runner import CATCH_UP
+from hayari.workspace import job_folder, materialize_measured
 
 ARCHIVE_SCHEMA = (
     "post_id bigint, is_deleted boolean, deliveries bigint, last_received_at timestamp,"
@@ -38,21 +41,18 @@ def post_archive_merge(
     first heard of. A load rewrites an older day only if it repeats or deletes one of its posts. A
     deleted post leaves its id behind, without content, so that no later delivery brings it back.
     """
-    archive = PartitionedTable(job_folder(spark, work_dir) / "archive", ARCHIVE_SCHEMA, "day")
-    lines = parse_feed(not_yet_merged(read_table(spark, data_dir, "feed_lines"), archive))
-    changes = lines.where("kind in ('status', 'deletion')").select(
+    folder = job_folder(spark, work_dir)
+    archive = PartitionedTable(folder / "archive", ARCHIVE_SCHEMA, "day")
+    lines = parse_feed(CATCH_UP.read_texts(spark, data_dir, "feed_lines"))
+    notices = lines.where("kind in ('status', 'deletion')").select(
         F.coalesce("post_id", "deleted_id").alias("post_id"),
         (F.col("kind") == "deletion").alias("is_deleted"),
         F.lit(1).cast("bigint").alias("deliveries"),
         F.col("received_at").alias("last_received_at"),
         F.struct("received_at", "line_id", "ts", "user_id", "text").alias("first"),
+        utc_date("received_at").alias("day"),
     )
-    for name, load in daily_loads(changes):
-        # Folding first keeps a much repeated post from crowding one task of the join.
-        posts = _fold_deliveries(load.withColumn("day", utc_date("last_received_at")))
-        known = archive.read().selectExpr("post_id", "day as known_since")
-        placed = posts.join(known, "post_id", "left")
-        archive.merge(placed.withColumn("day", F.nvl("known_since", "day")), name, _fold_deliveries)
+    merge_new_rows(notices, folder, archive, partial(_placed, archive), _fold_deliveries)
     return (
         archive.read()
         .where("not is_deleted")
@@ -68,6 +68,23 @@ def post_archive_merge(
     )
 
 
+def _placed(archive: PartitionedTable, notices: DataFrame) -> DataFrame:
+    """One row per post and `load_day`, with the `day` of the archive in which the post lies.
+
+    The archive's ids are read once for all loads, and only within the range of the new ones.
+    """
+    posts, ids = materialize_measured(
+        _fold_deliveries(notices), least=F.min("post_id"), greatest=F.max("post_id")
+    )
+    known = archive.read().where(F.col("post_id").between(ids["least"], ids["greatest"]))
+    first_heard = F.min("day").over(Window.partitionBy("post_id"))
+    return (
+        posts.join(known.selectExpr("post_id", "day as known_since"), "post_id", "left")
+        .withColumns({"load_day": F.col("day"), "day": F.coalesce("known_since", first_heard)})
+        .drop("known_since")
+    )
+
+
 def _fold_deliveries(rows: DataFrame) -> DataFrame:
     is_deleted = F.bool_or("is_deleted")
     return rows.groupBy("day", "post_id").agg(

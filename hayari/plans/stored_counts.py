@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hayari.functions.clock import HOUR, hour_start, tick_after, tick_time, utc_date
-from hayari.operators.terms import Dictionary, noun_occurrences
-from hayari.operators.windows import minute_counts
-from hayari.sinks.loads import daily_loads, not_yet_merged
+from hayari.functions.clock import HOUR, hour_start, minute_number, tick_after, tick_time, utc_date
+from hayari.functions.tokens import is_noun_term
+from hayari.operators.terms import Dictionary, explode_keeping_posts
 from hayari.sinks.tables import PartitionedTable
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY
-from hayari.sources.tables import read_posts, read_table
+from hayari.streaming.loads import merge_new_rows
+from hayari.streaming.runner import CATCH_UP
 from hayari.workspace import job_folder
 
 MINUTE_SCHEMA = (
@@ -27,23 +27,27 @@ def minute_counts_upsert(
 ) -> DataFrame:
     """Keep term counts by the minute of writing, correcting old minutes as late posts arrive.
 
-    The counts are the table `minute_counts` in the work folder. New arrivals go into it day by
-    day, and each day's load rewrites only the days on which its posts were written.
+    The counts are the table `minute_counts` in the work folder. New files go into it by day of
+    arrival, and each day's load rewrites only the days on which its posts were written.
     """
-    table = PartitionedTable(job_folder(spark, work_dir) / "minute_counts", MINUTE_SCHEMA, "day")
+    folder = job_folder(spark, work_dir)
+    table = PartitionedTable(folder / "minute_counts", MINUTE_SCHEMA, "day")
     matcher = Dictionary(read_entries(spark, data_dir, dictionary))
-    changes = (
-        matcher.occurrences(not_yet_merged(read_posts(spark, data_dir), table))
-        .groupBy(
-            utc_date("received_at").alias("arrival_day"),
-            tick_time(tick_after(F.coalesce("ts", "received_at"))).alias("minute_end"),
-            "term",
+
+    def counts_of(posts: DataFrame) -> DataFrame:
+        return (
+            matcher.occurrences(posts)
+            .groupBy(
+                utc_date("received_at").alias("load_day"),
+                tick_time(tick_after(F.coalesce("ts", "received_at"))).alias("minute_end"),
+                "term",
+            )
+            .agg(F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"))
+            .withColumn("day", utc_date("minute_end"))
         )
-        .agg(F.count("*").alias("cnt"), F.max("received_at").alias("last_received_at"))
-        .withColumn("day", utc_date("minute_end"))
-    )
-    for name, load in daily_loads(changes):
-        table.merge(load, name, _add_up_minutes)
+
+    stream = CATCH_UP.read_texts(spark, data_dir, "posts").select("ts", "received_at", "text")
+    merge_new_rows(stream, folder, table, counts_of, _add_up_minutes)
     return table.read().drop("day")
 
 
@@ -56,27 +60,37 @@ def _add_up_minutes(rows: DataFrame) -> DataFrame:
 def counts_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store noun counts per minute, then shrink all days before the latest to counts per hour.
 
-    The counts are the table `counts` in the work folder.
+    The counts are the table `counts` in the work folder. A later run reads only new files and
+    rewrites only the days that they touch or that have just become past.
     """
-    table = PartitionedTable(job_folder(spark, work_dir) / "counts", PERIOD_SCHEMA, "day")
-    posts = read_table(spark, data_dir, "analyzed_posts")
-    start = tick_time(F.col("tick") - 1)
-    minutes = minute_counts(noun_occurrences(posts)).withColumns(
-        {"period_start": start, "period_minutes": F.lit(1), "day": utc_date(start)}
-    )
-    table.replace(minutes, "minutes")
-    latest_day = posts.agg(utc_date(F.max("received_at"))).first()[0]
-    compact_days(table, [day for day in table.partitions() if day < str(latest_day)])
-    return table.read().drop("day")
+    folder = job_folder(spark, work_dir)
+    table = PartitionedTable(folder / "counts", PERIOD_SCHEMA, "day")
+    posts = CATCH_UP.read(spark, data_dir, "analyzed_posts").select("received_at", "tokens")
+    # Rows without a term are stored too, so that a day without nouns can be the latest.
+    mentions = explode_keeping_posts(posts, is_noun_term)
+    merge_new_rows(mentions, folder, table, _as_minutes, _add_up_periods)
+    compact_days(table, table.partitions()[:-1])
+    return table.read().where("term is not null").drop("day")
 
 
 def compact_days(table: PartitionedTable, days: list[str]) -> None:
     """Replace the minute rows of some days by hourly ones, all at once or not at all."""
-    pending = [day for day in days if table.written_by(day) != "hours"]
-    if pending:
-        hours = (
-            table.read(pending)
-            .groupBy("day", hour_start("period_start").alias("period_start"), "term")
-            .agg(F.lit(HOUR).alias("period_minutes"), F.sum("cnt").alias("cnt"))
-        )
-        table.replace(hours, "hours")
+    if pending := [day for day in days if table.written_by(day) != "hours"]:
+        hour = {"period_start": hour_start("period_start"), "period_minutes": F.lit(HOUR)}
+        table.replace(_add_up_periods(table.read(pending).withColumns(hour)), "hours")
+
+
+def _as_minutes(mentions: DataFrame) -> DataFrame:
+    return mentions.withColumns(
+        {
+            "day": utc_date("received_at"),
+            "period_start": tick_time(minute_number("received_at")),
+            "period_minutes": F.lit(1),
+            "cnt": F.lit(1),
+        }
+    )
+
+
+def _add_up_periods(rows: DataFrame) -> DataFrame:
+    periods = rows.groupBy("day", "period_start", "term", "period_minutes")
+    return periods.agg(F.sum("cnt").alias("cnt"))

@@ -3,7 +3,6 @@
 A job whose settings are absent or invalid logs why and publishes nothing.
 """
 
-import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
@@ -32,7 +31,7 @@ from hayari.sources.settings import (
     load_jobs,
 )
 from hayari.sources.tables import read_posts, read_table
-from hayari.workspace import Folder, job_folder, materialize
+from hayari.workspace import Folder, job_folder, materialize, run_folder
 
 
 def trending_titles(
@@ -49,7 +48,7 @@ def trending_titles(
         return no_rows(spark, MESSAGE_SCHEMA)
     folder = job_folder(spark, work_dir)
     dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-    posts = dictionary.with_terms(read_posts(spark, data_dir), settings.tracks(), rules)
+    posts = dictionary.with_terms(read_posts(spark, data_dir), settings.phrases, rules)
     return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), folder, sinks)
 
 
@@ -79,8 +78,8 @@ def trending_nouns_from_text(
     folder = job_folder(spark, work_dir)
     lexicon = read_table(spark, data_dir, "lexicon")
     tokenizer = Tokenizer(lexicon, load_entries(data_dir, settings.dictionary, folder))
-    tracked = read_posts(spark, data_dir).where(settings.tracks())
-    posts = tokenizer.with_terms(tracked, PROFILES[profile])
+    finder = tokenizer.noun_finder(PROFILES[profile])
+    posts = finder.with_terms(read_posts(spark, data_dir), settings.phrases)
     return _publish(_lists_by_arrival(explode_terms(posts), data_dir, settings.k), folder, sinks)
 
 
@@ -97,9 +96,12 @@ def _lists_by_arrival(occurrences: DataFrame, data_dir: str, k: int) -> DataFram
 
 
 def _publish(lists: DataFrame, folder: Folder, sinks: Sequence[Sink]) -> DataFrame:
-    stored, run = write_table(lists, folder / "lists"), f"run-{uuid.uuid4().hex}"
-    for sink in sinks:
-        sink(stored, run)
+    """Store the lists and hand them on, named by their content so that sinks know a retry."""
+    stored = write_table(lists, run_folder(folder) / "lists")
+    if sinks:
+        [digest] = stored.selectExpr("hex(bit_xor(xxhash64(*)))").first()
+        for sink in sinks:
+            sink(stored, f"lists-{digest}")
     return as_messages(stored)
 
 
@@ -108,7 +110,7 @@ def trending_all_settings(
 ) -> DataFrame:
     """Serve every valid dictionary job from one scan of the posts, each into a folder of its own.
 
-    The folders are `messages/job=<name>` in the work folder.
+    The folders are `run=<n>/messages/job=<name>` in the work folder.
     """
     jobs = load_jobs(spark, data_dir, F.col("profile") == "dictionary")
     if not jobs:
@@ -129,7 +131,7 @@ def trending_all_settings(
     lists = top_lists(SlidingWindows.of_counts(counts, WIDTHS, ["job"]), ticks, max(lengths))
     own_length = F.map_from_arrays(names, F.lit(lengths))[F.col("job")]
     messages = as_messages(lists.withColumn("items", F.slice("items", 1, own_length)), "job")
-    stored = write_table(messages, job_folder(spark, work_dir) / "messages", ["job"])
+    stored = write_table(messages, run_folder(job_folder(spark, work_dir)) / "messages", ["job"])
     # A partition value that is the empty string is read back as null.
     return stored.fillna({"job": ""}).select("job", "topic", "window_end", "value")
 
@@ -155,7 +157,7 @@ def trending_titles_backfill(
     posts = read_posts(spark, data_dir)
     is_needed = reduce(or_, map(_feeds_day, days)) if days else F.lit(True)
     # The other rows still decide which delivery of a post is its first, and where ticks end.
-    deliveries = dictionary.with_terms(posts.where(is_needed), settings.tracks()).unionByName(
+    deliveries = dictionary.with_terms(posts.where(is_needed), settings.phrases).unionByName(
         posts.where(~is_needed), allowMissingColumns=True
     )
     delivery = F.struct(F.coalesce("ts", "received_at").alias("time"), "terms")

@@ -6,20 +6,16 @@ this needs a file system with atomic renames and one writer per table.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hayari.workspace import Folder, OwnFolder, materialize_measured
 
-# Partitions of a table that is keyed by something other than time. A table must keep its number.
-DEFAULT_BUCKETS = 8
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """The partition that holds a key."""
-    return F.pmod(F.xxhash64(*keys), buckets).cast("int")
+# Folds rows of a table's schema, stored or new, into one row per key.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -33,6 +29,11 @@ def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (
     return folder.spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
 
+def discard(batch: DataFrame) -> None:
+    """Read a repeated micro-batch to its end, as Spark commits a stream's state only then."""
+    batch.write.format("noop").mode("append").save()
+
+
 def write_hidden(
     rows: DataFrame, parent: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> OwnFolder:
@@ -69,87 +70,157 @@ class AppendTable:
         return stored.select(*self._schema.names)
 
 
+class UpsertTable:
+    """A table with one row per key, to which a batch adds only the rows that it changes.
+
+    Reading folds the newest `snapshot=<id>` and the later `changes=<id>` with `combine`. Every
+    `compact_every` batches that is stored as a new snapshot, and this run's older folders go.
+    """
+
+    def __init__(self, folder: Folder, schema: str, combine: Combine, compact_every: int = 240):
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._combine = combine
+        self._compact_every = compact_every
+        snapshot = max(map(int, folder.names("snapshot=")), default=-1)
+        changes = sorted(n for n in map(int, folder.names("changes=")) if n > snapshot)
+        self._parts = [f"snapshot={snapshot}"] * (snapshot >= 0) + [f"changes={n}" for n in changes]
+        self._last_batch = max([snapshot, *changes])
+        self._written: list[OwnFolder] = []
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        spark = self._folder.spark
+        if not self._parts:
+            return no_rows(spark, self._schema)
+        paths = ((self._folder / part).path for part in self._parts)
+        stored = spark.read.schema(self._schema).parquet(*paths)
+        return self._combine(stored).select(*self._schema.names)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it or a later one has been added already."""
+        if batch_id <= self._last_batch:
+            discard(changes)
+            return
+        self._store(self._combine(changes), f"changes={batch_id}")
+        self._last_batch = batch_id
+        if len(self._parts) > self._compact_every:
+            self._store(self.read(), f"snapshot={batch_id}")
+            for replaced in self._written[:-1]:
+                replaced.remove()
+            del self._parts[:-1], self._written[:-1]
+
+    def _store(self, rows: DataFrame, part: str) -> None:
+        draft = write_hidden(rows.select(*self._schema.names), self._folder)
+        draft.move_to(self._folder / part)
+        self._parts.append(part)
+        self._written.append(draft)
+
+
+class _Load(NamedTuple):
+    """A load's place in its table's history, and how far the input had been merged by then."""
+
+    number: int
+    position: tuple[int, ...]
+    name: str
+
+    @classmethod
+    def parse(cls, text: str) -> "_Load":
+        number, position, name = text.split("_", 2)
+        return cls(int(number), tuple(map(int, filter(None, position.split(".")))), name)
+
+    @property
+    def folder_name(self) -> str:
+        return f"load={self.number:010}_{'.'.join(map(str, self.position))}_{self.name}"
+
+
 class PartitionedTable:
     """A table that changes by loads, each of which replaces some partitions at once.
 
-    A load is a folder `load=<number>_<name>` with the partitions that it wrote. The newest copy
-    of a partition is the valid one. A load that this object wrote is emptied once all of it has
-    been replaced; loads of earlier runs are left alone, and `stale_folders` lists them.
+    A load is a folder with the partitions that it wrote, and the newest copy of a partition is the
+    valid one. A copy that this object wrote is removed as soon as it is replaced. Those of earlier
+    runs are left alone, and `stale_folders` lists them.
     """
 
     def __init__(self, folder: Folder, schema: str, partition_by: str):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._column = partition_by
-        self._loads: list[str] = []
-        self._newest_load: dict[str, str] = {}
-        self._written: dict[str, OwnFolder] = {}
-        for load in folder.names("load="):
+        self._latest = _Load(-1, (), "")
+        self._valid: dict[str, _Load] = {}
+        self._written: dict[_Load, OwnFolder] = {}
+        for load in self._loads():
             self._register(load)
 
     def partitions(self) -> list[str]:
         """The values of the partition column, as text."""
-        return sorted(self._newest_load)
+        return sorted(self._valid)
 
     def written_by(self, partition: str) -> str:
         """The name of the load that last replaced a partition."""
-        return self._newest_load[partition].partition("_")[2]
-
-    def load_names(self) -> list[str]:
-        """The names of all loads so far, oldest first."""
-        return [load.partition("_")[2] for load in self._loads]
+        return self._valid[partition].name
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the given ones."""
-        spark, root = self._folder.spark, self._folder.path
+        spark = self._folder.spark
         paths = [
-            f"{root}/load={load}/{self._column}={value}"
-            for value, load in self._newest_load.items()
+            self._path(load, value)
+            for value, load in self._valid.items()
             if partitions is None or value in partitions
         ]
         if not paths:
             return no_rows(spark, self._schema)
-        stored = spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
-        return stored.select(*self._schema.names)
+        reader = spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*self._schema.names)
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Replace the partitions that occur in `rows` and leave the others as they are."""
-        load = f"{len(self._loads):010}_{name}"
-        draft = write_hidden(rows.select(*self._schema.names), self._folder, [self._column])
-        draft.move_to(self._folder / f"load={load}")
-        self._register(load)
-        for replaced in self._written.keys() - self._newest_load.values():
-            self._written.pop(replaced).empty()
-        self._written[load] = draft
+        self._commit(rows, self._latest.position, name)
 
-    def merge(
-        self, changes: DataFrame, name: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Apply the load `name` once, rewriting only the partitions that it touches.
+    def merge(self, changes: DataFrame, position: tuple[int, ...], combine: Combine) -> None:
+        """Apply changes once, rewriting only the partitions that they touch.
 
-        `combine` folds rows of the table's schema, stored or new, into one row per key.
+        Positions must ascend, so changes at or before the last position are known to be repeats.
         """
-        if name in self.load_names():
+        if position <= self._latest.position:
             return
         rows = combine(changes)
-        if self._newest_load:
+        if self._valid:
             touched = F.collect_set(F.col(self._column).cast("string"))
             rows, measured = materialize_measured(rows, touched=touched)
             rows = combine(self.read(set(measured["touched"])).unionByName(rows))
-        self.replace(rows, name)
+        self._commit(rows, position, "merge")
 
     def stale_folders(self) -> list[str]:
         """Replaced copies of partitions that are still on disk, for a retention job to delete."""
         return [
-            f"{self._folder.path}/load={load}/{self._column}={value}"
-            for load in self._loads
+            self._path(load, value)
+            for load in self._loads()
             for value in self._partitions_of(load)
-            if self._newest_load[value] != load
+            if self._valid[value] != load
         ]
 
-    def _partitions_of(self, load: str) -> list[str]:
-        return (self._folder / f"load={load}").names(f"{self._column}=")
+    def _commit(self, rows: DataFrame, position: tuple[int, ...], name: str) -> None:
+        load, before = _Load(self._latest.number + 1, position, name), dict(self._valid)
+        draft = write_hidden(rows.select(*self._schema.names), self._folder, [self._column])
+        draft.move_to(self._folder / load.folder_name)
+        self._register(load)
+        for value, old in before.items():
+            if self._valid[value] == load and old in self._written:
+                self._written[old].remove_entry(f"{self._column}={value}")
+        for emptied in self._written.keys() - self._valid.values():
+            self._written.pop(emptied).remove()
+        self._written[load] = draft
+
+    def _loads(self) -> list[_Load]:
+        return [_Load.parse(name) for name in self._folder.names("load=")]
+
+    def _partitions_of(self, load: _Load) -> list[str]:
+        return (self._folder / load.folder_name).names(f"{self._column}=")
+
+    def _path(self, load: _Load, value: str) -> str:
+        return f"{self._folder.path}/{load.folder_name}/{self._column}={value}"
 
-    def _register(self, load: str) -> None:
-        self._loads.append(load)
-        self._newest_load.update(dict.fromkeys(self._partitions_of(load), load))
+    def _register(self, load: _Load) -> None:
+        self._latest = load
+        self._valid.update(dict.fromkeys(self._partitions_of(load), load))

@@ -71,21 +71,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return marked.withColumn("status", status).drop("is_entry")
 
 
+def read_lines(spark: SparkSession, data_dir: str, *dictionaries: str) -> DataFrame:
+    """The lines of the named dictionaries in the `dictionary_lines` table."""
+    return read_table(spark, data_dir, "dictionary_lines").where(F.col("dict").isin(*dictionaries))
+
+
 def read_entries(spark: SparkSession, data_dir: str, *dictionaries: str) -> DataFrame:
     """The entries of the named dictionaries in the `dictionary_lines` table."""
-    lines = read_table(spark, data_dir, "dictionary_lines")
-    return dictionary_entries(lines.where(F.col("dict").isin(*dictionaries)))
+    return dictionary_entries(read_lines(spark, data_dir, *dictionaries))
 
 
 def load_entries(data_dir: str, dictionary: str, folder: Folder) -> DataFrame:
-    """Like `read_entries`, and set the malformed lines aside for the dictionary's keeper.
+    """Like `read_entries`, and set the malformed lines aside as `checked_entries` does."""
+    return checked_entries(read_lines(folder.spark, data_dir, dictionary), folder)
+
+
+def checked_entries(lines: DataFrame, folder: Folder) -> DataFrame:
+    """The entries of these lines. The malformed ones are set aside for the dictionary's keeper.
 
-    They go to `malformed/start=<n>` in `folder`, where `n` counts the starts of the job.
+    They go to `malformed/load=<n>` in `folder`, where `n` counts how often it was loaded.
     """
-    lines = read_table(folder.spark, data_dir, "dictionary_lines")
-    lines = lines.where(F.col("dict") == dictionary)
     malformed = split_lines(lines).where("surface is null and trim(line) != ''")
     aside = folder / "malformed"
-    start = len(aside.names("start=")) + 1
-    malformed.select(*lines.columns).write.mode("append").parquet(f"{aside.path}/start={start}")
+    load = len(aside.names("load=")) + 1
+    malformed.select(*lines.columns).write.mode("append").parquet(f"{aside.path}/load={load}")
     return dictionary_entries(lines)

@@ -48,13 +48,13 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "posts"), data_dir, "posts")
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of its files, oldest first, including those added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    """An input table as a stream of its files, oldest first, including those added later.
+
+    The `options` that are not None go to Spark's file source.
+    """
+    given = {key: value for key, value in options.items() if value is not None}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **given)
     return reader.parquet(table_path(data_dir, name))
 
 

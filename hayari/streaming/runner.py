@@ -1,17 +1,20 @@
 """Starting a streaming query on its checkpoint and waiting for it."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hayari.session import task_count
 from hayari.sources.tables import read_stream, spread
 from hayari.workspace import Folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 # A backlog passes through the state in one batch, which need not fit the executors' heaps.
@@ -24,6 +27,30 @@ STATE_ON_DISK = {
 }
 
 
+def watch_until_end(query: StreamingQuery) -> None:
+    """Wait for a query to end, and log every batch in which a watermark has dropped rows."""
+    last_batch, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(10)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > last_batch:
+                last_batch = progress.batchId
+                log.warning("Batch %d: %d rows were dropped as too late", last_batch, dropped)
+
+
+@dataclass(frozen=True)
+class WallClock:
+    """A stream of the real time, `lag_seconds` ago, so that posts can get into a batch first."""
+
+    lag_seconds: int = 20
+
+    def __call__(self, spark: SparkSession) -> DataFrame:
+        beats = spark.readStream.format("rate").option("numPartitions", 1).load()
+        lag = F.make_dt_interval(secs=F.lit(self.lag_seconds))
+        return beats.select((F.current_timestamp() - lag).alias("received_at"))
+
+
 @dataclass(frozen=True)
 class Intake:
     """How a stream takes its input.
@@ -31,29 +58,29 @@ class Intake:
     By default it works off the files that have arrived and ends. With a `poll_interval` such as
     "10 seconds" it keeps looking for new input until it is stopped.
 
-    Time passes only with the rows, so a silent feed publishes nothing until it speaks again. With
-    `wall_clock_lag`, time also follows the wall clock at a distance of that many seconds. Rows
-    that take longer than that from their arrival into a micro-batch may then be too late to count.
+    Such a stream also follows a `clock`, a stream of `received_at`, so its ticks go on while the
+    feed is silent. Without one, time passes only with the rows, as a replay of old files needs it.
+    A checkpoint cannot change between having a clock and having none.
 
     `source` makes the stream out of a session and a table's name, in place of that table's files.
+    `supervise` is given the running query, which is stopped when it returns.
     """
 
     poll_interval: str | None = None
     max_files_per_batch: int | None = None
-    wall_clock_lag: int | None = None
+    clock: Callable[[SparkSession], DataFrame] | None = WallClock()
     source: Callable[[SparkSession, str], DataFrame] | None = None
+    supervise: Callable[[StreamingQuery], object] = watch_until_end
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """An input table as a stream."""
+        """An input table as a stream. Beats of the clock are rows that hold nothing but a time."""
         if self.source:
             rows = self.source(spark, name)
         else:
-            rows = read_stream(spark, data_dir, name, self.max_files_per_batch)
-        if self.wall_clock_lag is None or "received_at" not in rows.columns:
+            rows = read_stream(spark, data_dir, name, maxFilesPerTrigger=self.max_files_per_batch)
+        if not (self.poll_interval and self.clock and "received_at" in rows.columns):
             return rows
-        beats = spark.readStream.format("rate").option("numPartitions", 1).load()
-        arrival = F.current_timestamp() - F.make_dt_interval(secs=F.lit(self.wall_clock_lag))
-        keep_alives = beats.select(arrival.alias("received_at"), F.lit("").alias("payload"))
+        keep_alives = self.clock(spark).withColumn("payload", F.lit(""))
         return rows.unionByName(keep_alives, allowMissingColumns=True).select(*rows.columns)
 
     def read_texts(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,16 +90,23 @@ class Intake:
 
 
 CATCH_UP = Intake()
+LIVE = Intake(poll_interval="10 seconds")
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, folder: Folder, intake: Intake) -> None:
+def run_batches(
+    stream: DataFrame,
+    handle: BatchHandler,
+    folder: Folder,
+    intake: Intake,
+    output_mode: str = "append",
+) -> None:
     """Pass each micro-batch to `handle`, which must tolerate seeing a batch again after a crash."""
 
     def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    run(stream.writeStream.foreachBatch(handle_and_tidy_up), folder, intake)
+    run(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy_up), folder, intake)
 
 
 def run(
@@ -96,7 +130,7 @@ def run(
     with _configured(spark, {**state, **partitions, **(config or {})}):
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
-        query.awaitTermination()
+        intake.supervise(query)
     finally:
         query.stop()
 

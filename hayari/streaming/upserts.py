@@ -1,58 +1,53 @@
 """Tables that a stream keeps up to date, whatever the order of its rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.functions.messages import decode_items, is_readable
 from hayari.operators.terms import noun_occurrences
-from hayari.sinks.tables import DEFAULT_BUCKETS, PartitionedTable, bucket_of
-from hayari.streaming.runner import CATCH_UP, BatchHandler, Intake, run_batches
+from hayari.sinks.tables import UpsertTable
+from hayari.streaming.runner import CATCH_UP, Intake, run_batches
 from hayari.workspace import job_folder
 
-TOTALS_SCHEMA = "term string, cnt bigint, first_seen timestamp, last_seen timestamp, bucket int"
+TOTALS_SCHEMA = "term string, cnt bigint, first_seen timestamp, last_seen timestamp"
 LATEST_SCHEMA = (
     "sender_id bigint, topic string,"
-    " message struct<sent_at timestamp, message_id bigint, value string>, bucket int"
+    " message struct<sent_at timestamp, message_id bigint, value string>"
 )
 
 
 def stream_running_totals(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    intake: Intake = CATCH_UP,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
-    """Keep every noun's total since the start in the table `totals` in the work folder."""
+    """Keep every noun's total since the start in the table `totals` in the work folder.
+
+    Spark's state holds the totals, and a batch writes only those that it has changed.
+    """
     folder = job_folder(spark, work_dir)
-    totals = PartitionedTable(folder / "totals", TOTALS_SCHEMA, "bucket")
-    mentions = noun_occurrences(intake.read(spark, data_dir, "analyzed_posts")).select(
-        "term",
-        F.lit(1).cast("bigint").alias("cnt"),
-        F.col("received_at").alias("first_seen"),
-        F.col("received_at").alias("last_seen"),
-        bucket_of(["term"], buckets).alias("bucket"),
+    table = UpsertTable(folder / "totals", TOTALS_SCHEMA, _keep_highest)
+    totals = (
+        noun_occurrences(intake.read(spark, data_dir, "analyzed_posts"))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("cnt"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
     )
-    run_batches(mentions, _merger(totals, _add_up), folder, intake)
-    return totals.read().drop("bucket")
+    run_batches(totals, table.merge, folder, intake, output_mode="update")
+    return table.read()
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket", "term").agg(
-        F.sum("cnt").alias("cnt"),
+def _keep_highest(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("term").agg(
+        F.max("cnt").alias("cnt"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
 
 
 def latest_ranking_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    intake: Intake = CATCH_UP,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep each sender's current top list per topic in the table `latest` in the work folder.
 
@@ -60,23 +55,16 @@ def latest_ranking_upsert(
     stored, to keep out older messages that come after it.
     """
     folder = job_folder(spark, work_dir)
-    latest = PartitionedTable(folder / "latest", LATEST_SCHEMA, "bucket")
+    latest = UpsertTable(folder / "latest", LATEST_SCHEMA, _keep_newest)
     messages = intake.read(spark, data_dir, "topic_messages").where(is_readable(F.col("value")))
     lists = messages.select(
-        "sender_id",
-        "topic",
-        F.struct("sent_at", "message_id", "value").alias("message"),
-        bucket_of(["sender_id", "topic"], buckets).alias("bucket"),
+        "sender_id", "topic", F.struct("sent_at", "message_id", "value").alias("message")
     )
-    run_batches(lists, _merger(latest, _keep_newest), folder, intake)
+    run_batches(lists, latest.merge, folder, intake)
     listed = F.posexplode(decode_items("message.value")).alias("at", "item")
     items = latest.read().select("*", listed)
     return items.selectExpr("sender_id", "topic", "at + 1 as rank", "item.*", "message.sent_at")
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket", "sender_id", "topic").agg(F.max("message").alias("message"))
-
-
-def _merger(table: PartitionedTable, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    return lambda batch, batch_id: table.merge(batch, str(batch_id), combine)
+    return rows.groupBy("sender_id", "topic").agg(F.max("message").alias("message"))

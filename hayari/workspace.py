@@ -60,10 +60,8 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
-    def empty(self) -> None:
-        """Remove the content and keep the folder."""
-        for entry in self._files.listStatus(self._location):
-            self._files.delete(entry.getPath(), True)
+    def remove_entry(self, name: str) -> None:
+        self._files.delete((self / name)._location, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends, for which it must exist now."""
@@ -88,6 +86,11 @@ def job_folder(spark: SparkSession, work_dir: str | None) -> Folder:
     return Folder(spark, work_dir) if work_dir else OwnFolder(shared_folder(spark), "job")
 
 
+def run_folder(job: Folder) -> Folder:
+    """The next `run=<n>` in a job's folder, for tables that every run writes anew and whole."""
+    return job / f"run={max(map(int, job.names('run=')), default=0) + 1}"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder in the shared one. It lasts as long as its `scratch_scope` or the session."""
     folder = OwnFolder(shared_folder(spark), "step")
@@ -118,11 +121,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, partition_by: Sequence[str] = (), /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return the named aggregates, taken in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), partition_by), observation.get
 
 
 def lookup_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:

@@ -57,6 +57,17 @@ def test_every_sink_gets_every_list(spark, data_dir, tmp_path):
     ]
 
 
+def test_a_failed_sink_can_be_retried_without_repeats_in_the_others(spark, data_dir, tmp_path):
+    def unreachable(lists, batch):
+        raise ConnectionError
+
+    files, work_dir = MessageFiles(f"{tmp_path}/files"), f"{tmp_path}/work"
+    with pytest.raises(ConnectionError):
+        trending_titles(spark, data_dir, work_dir=work_dir, sinks=[files, unreachable])
+    trending_titles(spark, data_dir, work_dir=work_dir, sinks=[files])
+    assert_same_rows(spark.read.parquet(files.path).drop("batch"), MESSAGES)
+
+
 def test_a_consumer_gets_the_lists_back_and_quarantines_damage(spark, make_tables, tmp_path):
     # The last value is cut off on purpose.
     values = [value for _, _, value in MESSAGES[:3]] + ["星空:2,海"]
@@ -64,12 +75,13 @@ def test_a_consumer_gets_the_lists_back_and_quarantines_damage(spark, make_table
     items = decode_messages(spark, make_tables(topic_messages=read * 2), str(tmp_path))
     expected = [(1, 1, "海風", 1), (2, 1, "星空", 2), (2, 2, "海風", 1)]
     assert_same_rows(items.select("message_id", "rank", "term", "cnt"), expected)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [(3, values[3])]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/run=1/quarantine")) == [(3, values[3])]
 
 
 def test_each_valid_job_gets_a_folder_and_others_are_reported(spark, data_dir, tmp_path, caplog):
     trending_all_settings(spark, data_dir, str(tmp_path))
-    assert {path.name for path in tmp_path.glob("messages/job=*")} == {"job=titles", "job=sea"}
+    folders = tmp_path.glob("run=1/messages/job=*")
+    assert {path.name for path in folders} == {"job=titles", "job=sea"}
     assert "'bad' are invalid: missing_dictionary" in caplog.text
 
 

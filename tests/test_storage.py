@@ -1,5 +1,6 @@
 """Stored tables tolerate repeated, partial and failed writes. All rows here are made up."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -7,11 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from hayari import workspace
-from hayari.plans import feed, stored_counts, trending
-from hayari.sinks.tables import AppendTable, PartitionedTable
-from hayari.workspace import Folder, materialize
+from hayari.plans import dictionaries, estimates, feed, stored_counts, tokens, topics, trending
+from hayari.sinks.tables import AppendTable, PartitionedTable, UpsertTable
+from hayari.streaming import upserts
+from hayari.workspace import Folder, OwnFolder, materialize
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
-from tests.support.tables import add_file, at, dictionary, entry, post, read_rows, settings
+from tests.support.tables import (
+    add_file,
+    analyzed,
+    at,
+    dictionary,
+    entry,
+    feed_line,
+    post,
+    read_rows,
+    settings,
+)
 
 SCHEMA = "term string, cnt bigint, part int"
 MIDNIGHT = 14 * 60
@@ -21,6 +33,14 @@ def add_up(rows):
     return rows.groupBy("part", "term").agg(F.sum("cnt").alias("cnt"))
 
 
+def parquet_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def days_of(files) -> set[str]:
+    return {Path(file).parent.name.removeprefix("day=") for file in files}
+
+
 @pytest.fixture
 def frame(spark):
     return lambda *rows: spark.createDataFrame(rows, SCHEMA)
@@ -44,45 +64,139 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(folder, frame):
 
 
 def test_a_merge_applies_once_and_rewrites_only_the_partitions_it_touches(folder, frame):
-    PartitionedTable(folder, SCHEMA, "part").merge(frame(("a", 1, 0), ("b", 1, 1)), "one", add_up)
+    PartitionedTable(folder, SCHEMA, "part").merge(frame(("a", 1, 0), ("b", 1, 1)), (1,), add_up)
     table = PartitionedTable(folder, SCHEMA, "part")
     untouched = table.read(["1"]).inputFiles()
     for _ in range(2):
-        table.merge(frame(("a", 2, 0), ("c", 1, 2)), "two", add_up)
+        table.merge(frame(("a", 2, 0), ("c", 1, 2)), (2,), add_up)
     assert_same_rows(table.read(), [("a", 3, 0), ("b", 1, 1), ("c", 1, 2)])
     assert table.read(["1"]).inputFiles() == untouched
 
 
 def test_a_run_removes_its_own_replaced_files_but_only_lists_those_of_earlier_runs(folder, frame):
-    PartitionedTable(folder, SCHEMA, "part").merge(frame(("a", 1, 0)), "earlier", add_up)
+    PartitionedTable(folder, SCHEMA, "part").replace(frame(("a", 1, 0)), "earlier")
     table = PartitionedTable(folder, SCHEMA, "part")
-    for name in ("own", "newest"):
-        table.merge(frame(("a", 1, 0)), name, add_up)
+    for position in range(3):
+        table.merge(frame(("a", 1, 0)), (position,), add_up)
     [stale] = table.stale_folders()
     assert stale.endswith("_earlier/part=0") and Path(stale).is_dir()
-    assert table.load_names() == ["earlier", "own", "newest"]
+    assert len(folder.names("load=")) == 2
+
+
+def test_upserts_are_folded_into_snapshots_across_restarts(folder, frame):
+    UpsertTable(folder, SCHEMA, add_up, compact_every=2).merge(frame(("a", 1, 0)), 0)
+    table = UpsertTable(folder, SCHEMA, add_up, compact_every=2)
+    for batch_id in (0, 1, 2, 2, 10):
+        table.merge(frame(("a", 1, 0), (f"only {batch_id}", 1, 0)), batch_id)
+    assert folder.names("") == ["changes=0", "changes=10", "snapshot=2"]
+    expected = [("a", 4, 0), *((f"only {n}", 1, 0) for n in (1, 2, 10))]
+    assert_same_rows(UpsertTable(folder, SCHEMA, add_up).read(), expected)
+
+
+def test_a_batch_writes_only_the_totals_that_it_changes(spark, make_tables, tmp_path):
+    data_dir = make_tables(analyzed_posts=[analyzed(1, at(0), *(f"語{n}" for n in range(500)))])
+    upserts.stream_running_totals(spark, data_dir, str(tmp_path))
+    add_file(data_dir, "analyzed_posts", [analyzed(2, at(1), "語7", "新語")])
+    assert upserts.stream_running_totals(spark, data_dir, str(tmp_path)).count() == 501
+    changes = spark.read.parquet(f"{tmp_path}/totals/changes=1")
+    assert_same_rows(changes, [("語7", 2, at(0), at(1)), ("新語", 1, at(1), at(1))])
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [(feed.post_archive_merge, "feed_lines"), (stored_counts.minute_counts_upsert, "posts")],
 )
-def test_loads_may_stop_within_a_day_come_out_of_order_and_be_repeated(
-    spark, odd_dir, make_tables, tmp_path, job, table
-):
+def test_rows_may_be_split_over_runs_in_any_way(spark, odd_dir, make_tables, tmp_path, job, table):
     data_dir = make_tables(dictionary_lines=read_rows(odd_dir, "dictionary_lines"))
     rows = read_rows(odd_dir, table)
-    morning = [row for row in rows if at(MIDNIGHT - 24 * 60) <= row["received_at"] < at(90)]
-    for part in (morning, [row for row in rows if row not in morning], []):
+    random.Random(1).shuffle(rows)
+    for part in (rows[::3], rows[1::3], rows[2::3], []):
         add_file(data_dir, table, part)
         result = job(spark, data_dir, work_dir=str(tmp_path))
     assert_as_defined(result, job.__name__, odd_dir)
 
 
-def test_compacting_again_changes_nothing(spark, odd_dir, tmp_path):
-    for _ in range(2):
-        result = stored_counts.counts_compaction(spark, odd_dir, str(tmp_path))
-    assert_as_defined(result, "counts_compaction", odd_dir)
+def test_lines_of_the_same_instant_count_in_a_later_run_and_after_a_crash(
+    spark, make_tables, tmp_path, monkeypatch
+):
+    data_dir = make_tables(feed_lines=[feed_line(1, at(0), '{"id":7}')])
+    feed.post_archive_merge(spark, data_dir, str(tmp_path))
+    later = [
+        (at(0), '{"delete":{"status":{"id":7}}}'), (at(0), '{"id":8}'), (at(MIDNIGHT), '{"id":8}')
+    ]
+    add_file(data_dir, "feed_lines", [feed_line(n, *line) for n, line in enumerate(later, 2)])
+    merge = PartitionedTable.merge
+
+    def merge_and_crash(*arguments):
+        merge(*arguments)
+        raise OSError("machine lost")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
+        patch.setattr(PartitionedTable, "merge", merge_and_crash)
+        feed.post_archive_merge(spark, data_dir, str(tmp_path))
+    archive = feed.post_archive_merge(spark, data_dir, str(tmp_path))
+    assert rows_of(archive.select("post_id", "deliveries")) == [(8, 2)]
+
+
+def test_compaction_shrinks_the_table_and_leaves_compacted_days_alone(
+    spark, make_tables, tmp_path, monkeypatch
+):
+    chance, terms = random.Random(1), [f"語{n}" for n in range(40)]
+    posts = [analyzed(n, at(n), *chance.choices(terms, k=30)) for n in range(MIDNIGHT + 1)]
+    data_dir, move_to = make_tables(analyzed_posts=posts), OwnFolder.move_to
+
+    def crash_before_hours(draft, target):
+        if target.path.endswith("hours"):
+            raise OSError("machine lost")
+        move_to(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(OwnFolder, "move_to", crash_before_hours)
+        stored_counts.counts_compaction(spark, data_dir, f"{tmp_path}/crashed")
+    [by_minute] = tmp_path.glob("crashed/counts/load=*")
+    resumed = stored_counts.counts_compaction(spark, data_dir, f"{tmp_path}/crashed")
+    assert_as_defined(resumed, "counts_compaction", data_dir)
+
+    first = stored_counts.counts_compaction(spark, data_dir, f"{tmp_path}/work")
+    assert parquet_bytes(tmp_path / "work") < parquet_bytes(by_minute) / 2
+    add_file(data_dir, "analyzed_posts", [analyzed(-1, at(-2000), "遅刻"), analyzed(-2, at(3000))])
+    second = stored_counts.counts_compaction(spark, data_dir, f"{tmp_path}/work")
+    assert_as_defined(second, "counts_compaction", data_dir)
+    assert days_of(set(first.inputFiles()) & set(second.inputFiles())) == {"2025-07-01"}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(estimates.approx_term_reach, "posts"), (estimates.approx_term_frequencies, "analyzed_posts")],
+)
+def test_sketches_take_new_days_without_the_old_files(
+    spark, odd_dir, make_tables, tmp_path, job, table
+):
+    rows = sorted(read_rows(odd_dir, table), key=lambda row: row["received_at"])
+    half = len(rows) // 2
+    data_dir = make_tables(
+        dictionary_lines=read_rows(odd_dir, "dictionary_lines"), **{table: rows[:half]}
+    )
+    job(spark, data_dir, work_dir=str(tmp_path))
+    [consumed] = Path(data_dir).glob(f"{table}.parquet/*")
+    consumed.write_text("damaged on purpose, so that reading it again would fail")
+    add_file(data_dir, table, rows[half:])
+    assert_same_rows(job(spark, data_dir, work_dir=str(tmp_path)), rows_of(job(spark, odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dictionaries.dictionary_load,
+        tokens.token_rows,
+        topics.decode_messages,
+        trending.trending_all_settings,
+    ],
+)
+def test_a_job_that_writes_whole_tables_runs_again_in_its_folder(spark, odd_dir, tmp_path, job):
+    first, second = (job(spark, odd_dir, work_dir=str(tmp_path)) for _ in range(2))
+    assert_same_rows(second, rows_of(first))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["run=1", "run=2"]
 
 
 def test_a_backfilled_day_is_redone_alone_with_its_windows_across_midnight(
