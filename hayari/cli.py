@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -12,9 +11,10 @@ from hayari.jobs import Job, all_jobs
 from hayari.session import build_session
 from hayari.sinks.publishing import ConsoleReport, KafkaTopics, MessageFiles, ReportFiles
 from hayari.sources.kafka import KafkaSource
-from hayari.streaming.runner import Intake
+from hayari.streaming.runner import Intake, WallClock
 
 PREVIEW_ROWS = 20
+INTAKE_OPTIONS = ("poll_interval", "max_files_per_batch", "clock", "source")
 
 
 def instant(text: str) -> datetime:
@@ -29,13 +29,20 @@ def subscription(text: str) -> KafkaSource:
     return KafkaSource(bootstrap_servers, topics)
 
 
+def wall_clock(text: str) -> WallClock | None:
+    """A lag in seconds, or `off`."""
+    return None if text == "off" else WallClock(int(text))
+
+
 # How a parameter of each type is given. Parameters of other types can be set from Python only.
 OPTION_FORMS: dict[Any, dict[str, Any]] = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
     float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": instant},
+    Sequence[str]: {"nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
 }
 
@@ -46,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("function"), options.pop("output")
     if "poll_interval" in options:
-        options["intake"] = Intake(**{each.name: options.pop(each.name) for each in fields(Intake)})
+        options["intake"] = Intake(**{name: options.pop(name) for name in INTAKE_OPTIONS})
     result = job(build_session(options.pop("master")), **options)
     if output:
         result.write.parquet(output)
@@ -94,10 +101,18 @@ def _add_intake_options(command: argparse.ArgumentParser) -> None:
     for flag, parse, value, about in (
         ("--poll-interval", str, "INTERVAL", "keep running, such as every '60 seconds'"),
         ("--max-files-per-batch", int, "N", "default: all new files"),
-        ("--wall-clock-lag", int, "SECONDS", "publish ticks this late even if the feed is silent"),
         ("--source", subscription, "SERVERS/TOPICS", "read Kafka in place of the table's files"),
     ):
         group.add_argument(flag, type=parse, metavar=value, help=about)
+    group.add_argument(
+        "--wall-clock-lag",
+        dest="clock",
+        type=wall_clock,
+        default=WallClock(),
+        metavar="SECONDS",
+        help=f"how long a running stream waits for a minute's posts, {WallClock.lag_seconds} by"
+        " default; with 'off', until a later post arrives",
+    )
 
 
 def _add_sink_options(command: argparse.ArgumentParser) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from contextlib import closing
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,18 +13,19 @@ from hayari.functions.messages import WIDTHS
 from hayari.functions.tokens import is_title_term
 from hayari.operators.terms import Dictionary, tokens_without_features
 from hayari.operators.windows import each_tick
-from hayari.sinks.tables import DEFAULT_BUCKETS, AppendTable, PartitionedTable, bucket_of
-from hayari.sources.dictionaries import read_entries
+from hayari.sinks.tables import AppendTable, UpsertTable
+from hayari.sources.dictionaries import read_entries, read_lines
 from hayari.sources.settings import DEFAULT_DICTIONARY, DEFAULT_K
-from hayari.sources.tables import SCHEMAS, read_table
+from hayari.sources.tables import read_stream, spread
+from hayari.streaming.dictionaries import LiveDictionary
 from hayari.streaming.runner import CATCH_UP, Intake, cached, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
-from hayari.streaming.trending import count_dictionary_terms
+from hayari.streaming.trending import count_terms, read_arrivals
 from hayari.workspace import job_folder
 
 RANKING_SCHEMA = "window_end timestamp, rank int, term string, cnt bigint"
 ALERT_SCHEMA = "window_end timestamp, term string, rank int, cnt bigint, last_listed timestamp"
-LISTING_SCHEMA = "term string, tick bigint, bucket int"
+LISTING_SCHEMA = "term string, tick bigint"
 
 
 def trending_resume_after_stop(
@@ -40,15 +42,17 @@ def trending_resume_after_stop(
     those of an uninterrupted run.
     """
     folder = job_folder(spark, work_dir)
-    inbox = AppendTable(folder / "posts.parquet", SCHEMAS["posts"])
     rankings = AppendTable(folder / "rankings", f"width_minutes int, {RANKING_SCHEMA}")
-    matcher = Dictionary(read_entries(spark, data_dir, dictionary))
-    is_before_stop = F.col("received_at") < stop_at
-    for delivery, is_due in enumerate([is_before_stop, ~is_before_stop]):
-        inbox.append(read_table(spark, data_dir, "posts").where(is_due), delivery)
-        posts = CATCH_UP.read_texts(spark, folder.path, "posts")
-        posts = posts.withColumnRenamed("received_at", "time")
-        count_dictionary_terms(posts, matcher, _ranker(rankings, WIDTHS, k), folder, CATCH_UP)
+    is_early = F.col("received_at") < stop_at
+    # The table is streamed in place as two sources. The one with the later posts sees no file
+    # until the second run, in which the other has nothing left to read.
+    for visible_files in ("_", "*"):
+        early = read_stream(spark, data_dir, "posts").where(is_early)
+        late = read_stream(spark, data_dir, "posts", pathGlobFilter=visible_files).where(~is_early)
+        posts = early.union(late).selectExpr("received_at as time", "text")
+        matcher = Dictionary(read_entries(spark, data_dir, dictionary))
+        rank = _ranker(rankings, WIDTHS, k)
+        count_terms(spread(posts, data_dir, "posts"), matcher, rank, folder, CATCH_UP)
     return rankings.read()
 
 
@@ -88,24 +92,24 @@ def stream_dictionary_reload(
 ) -> DataFrame:
     """Rank the sliding hour while the dictionary changes under the running stream.
 
-    Posts received from `change_at` on are matched with `next_dictionary`. Entries are read anew
-    for every micro-batch, so edits also apply without a restart. Counts made so far stay.
+    Posts received from `change_at` on are matched with `next_dictionary`. Both are checked
+    in every micro-batch, so edits also apply without a restart. Counts made so far stay.
     """
     folder = job_folder(spark, work_dir)
     rankings = AppendTable(folder / "rankings", RANKING_SCHEMA)
     ticker = Ticker(folder, _ranker(rankings, [HOUR], k))
     is_early = F.col("time") < change_at
 
-    def reloaded(name: str) -> closing[Dictionary]:
-        return closing(Dictionary(read_entries(spark, data_dir, name)))
+    def watched(name: str) -> closing[LiveDictionary]:
+        return closing(LiveDictionary(partial(read_lines, spark, data_dir, name), folder))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as posts, reloaded(dictionary) as old, reloaded(next_dictionary) as new:
+        with cached(batch) as posts:
             early, late = posts.where(is_early), posts.where(~is_early)
             ticker.add_batch(old.with_terms(early).union(new.with_terms(late)), batch_id)
 
-    stream = intake.read_texts(spark, data_dir, "posts").selectExpr("received_at as time", "text")
-    run_batches(stream, handle, folder, intake)
+    with watched(dictionary) as old, watched(next_dictionary) as new:
+        run_batches(read_arrivals(spark, data_dir, intake), handle, folder, intake)
     return rankings.read()
 
 
@@ -162,10 +166,11 @@ def stream_top_entry_alerts(
     """Raise an alert whenever a title term enters the hourly top list, saying when it last was."""
     folder = job_folder(spark, work_dir)
     alerts = AppendTable(folder / "alerts", ALERT_SCHEMA)
-    listings = PartitionedTable(folder / "listings", LISTING_SCHEMA, "bucket")
 
     def keep_latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "term").agg(F.max("tick").alias("tick"))
+        return rows.groupBy("term").agg(F.max("tick").alias("tick"))
+
+    listings = UpsertTable(folder / "listings", LISTING_SCHEMA, keep_latest)
 
     def raise_alerts(finished: FinishedTicks) -> None:
         with cached(finished.windows([HOUR]).top(k)) as ranked:
@@ -178,13 +183,13 @@ def stream_top_entry_alerts(
             )
             # Alerts go first: they must be made from the listings as they were before this batch.
             alerts.append(entries, finished.batch_id)
-            latest = ranked.withColumn("bucket", bucket_of(["term"], DEFAULT_BUCKETS))
-            listings.merge(latest, str(finished.batch_id), keep_latest)
+            listings.merge(ranked, finished.batch_id)
 
     posts = intake.read(spark, data_dir, "analyzed_posts").select(
         F.col("received_at").alias("time"), tokens_without_features().alias("tokens")
     )
-    Ticker(folder, raise_alerts).run(posts, intake, is_title_term)
+    ticker = Ticker(folder, raise_alerts)
+    run_batches(posts, partial(ticker.add_batch, keep=is_title_term), folder, intake)
     return alerts.read()
 
 

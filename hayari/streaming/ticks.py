@@ -3,15 +3,16 @@
 Posts come as a `time` and an array of `terms` or `tokens`. Posts without any must not be filtered
 out, as they also move the clock.
 
-Spark's state holds one count per term and open minute, not one per term and window, which would
-be 65 times as many. Closed minutes go to a table, and the windows of new ticks are summed from
-its last hour with the same operators that the batch jobs use.
+The state is one count per term and minute, not one per term and window, which would be 65 times as
+many. The counts go to a table, and the windows of new ticks are summed from its last hour with the
+same operators that the batch jobs use.
 
 A tick must be published even if nothing arrived in its window, but an aggregation emits no rows
 for silence. So every post also sends a *pulse*: a row without a term in the latest minute that
 the post proves to be over. The newest pulse tells how far the ticks have come.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,10 +25,12 @@ from hayari.functions.messages import WIDTHS
 from hayari.functions.tokens import TokenTest
 from hayari.operators.terms import explode_keeping_posts
 from hayari.operators.windows import SlidingWindows, clip, count_intervals, minute_counts
-from hayari.sinks.tables import write_hidden
+from hayari.sinks.tables import discard, write_hidden
 from hayari.streaming.runner import Intake, run_batches
 from hayari.workspace import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FinishedTicks:
@@ -92,32 +95,30 @@ class Ticker:
         self._batches = [_Batch(*map(int, name.split("_"))) for name in stored]
         self._written: dict[_Batch, OwnFolder] = {}
 
-    def run(
-        self,
-        posts: DataFrame,
-        intake: Intake,
-        keep: TokenTest | None = None,
-        lateness_minutes: int = 0,
-    ) -> None:
-        """Count a stream's `terms`, or else its `tokens` that pass `keep`.
+    def run(self, posts: DataFrame, intake: Intake, keep: TokenTest, lateness_minutes: int) -> None:
+        """Count the `tokens` that pass `keep` by event time, holding minutes open in Spark's state.
 
-        Posts whose minute is closed when they come are dropped.
+        Posts whose minute the watermark has closed when they come are dropped, and that is logged.
         """
         minutes = closed_minutes(explode_keeping_posts(posts, keep), lateness_minutes)
         run_batches(minutes, self._add_minutes, self._folder, intake)
 
-    def add_batch(self, posts: DataFrame, batch_id: int) -> None:
-        """Count one micro-batch of posts, for streams that must find their terms batch by batch."""
-        mentions = _with_pulses(explode_keeping_posts(posts), lateness_minutes=0)
+    def add_batch(self, posts: DataFrame, batch_id: int, keep: TokenTest | None = None) -> None:
+        """Count one micro-batch of arrivals: its `terms`, or else its `tokens` that pass `keep`.
+
+        No post is dropped. One that comes after its own tick was handed on is logged, and counts
+        in all later windows that cover its time.
+        """
+        mentions = _with_pulses(explode_keeping_posts(posts, keep), lateness_minutes=0)
         # No watermark holds these rows back, so any other without a term would pass for a pulse.
         counts = minute_counts(mentions.where("is_pulse or term is not null"), "time")
         self._add_minutes(counts, batch_id)
 
     def _add_minutes(self, minutes: DataFrame, batch_id: int) -> None:
-        batch = self._store(minutes, batch_id)
+        earlier = [other.last_pulse for other in self._batches if other.batch_id < batch_id]
+        batch = self._store(minutes, batch_id, last_tick=max(earlier, default=None))
         if batch is None:
             return
-        earlier = (other.last_pulse for other in self._batches if other.batch_id < batch_id)
         ticks = range(max(earlier, default=batch.first_pulse) + 1, batch.last_pulse + 1)
         if not ticks:
             return
@@ -128,20 +129,26 @@ class Ticker:
         counts = stored.where(f"term is not null and tick >= {oldest_minute}")
         self._handle(FinishedTicks(batch_id, ticks, counts))
 
-    def _store(self, minutes: DataFrame, batch_id: int) -> _Batch | None:
+    def _store(self, minutes: DataFrame, batch_id: int, last_tick: int | None) -> _Batch | None:
         """Store a batch unless it is empty or stored already."""
         for known in self._batches:
             if known.batch_id == batch_id:
-                # Spark commits the state of a repeated batch only if all its rows are read.
-                minutes.write.format("noop").mode("append").save()
+                discard(minutes)
                 return known
-        pulses, pulse = Observation(), F.expr("if(term is null, tick, null)")
-        observed = minutes.observe(pulses, F.min(pulse).alias("first"), F.max(pulse).alias("last"))
+        seen, is_late = Observation(), F.isnotnull("term") & (F.col("tick") <= last_tick)
+        observed = minutes.observe(
+            seen,
+            F.expr("min(if(term is null, tick, null)) as first_pulse"),
+            F.expr("max(if(term is null, tick, null)) as last_pulse"),
+            F.sum(F.when(is_late, F.col("cnt"))).alias("late"),
+        )
         draft = write_hidden(observed, self._minutes)
-        if pulses.get["first"] is None:
+        if seen.get["first_pulse"] is None:
             draft.remove()
             return None
-        batch = _Batch(batch_id, pulses.get["first"], pulses.get["last"])
+        if late := seen.get["late"]:
+            log.warning("Batch %d: %d mentions came after their first tick", batch_id, late)
+        batch = _Batch(batch_id, seen.get["first_pulse"], seen.get["last_pulse"])
         draft.move_to(self._minutes / batch.folder_name)
         self._batches.append(batch)
         self._written[batch] = draft

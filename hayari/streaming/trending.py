@@ -1,63 +1,87 @@
 """The live trend programs: every minute, the top lists of the last hour and five minutes.
 
-Posts count when they arrive. A tick is published once a post has arrived at or after it. Each
-job returns all that its work folder has published. One whose settings are absent or invalid logs
-why and does not start.
+Posts count when they arrive. A tick is published once a post has arrived at or after it or, in a
+stream that keeps running, once the clock has passed it. Dictionaries may be edited meanwhile: an
+edit applies from the next micro-batch on, and open windows keep their counts.
+
+With `report`, each tick's report is printed to the folder of that name in the work folder, whatever
+other `sinks` there are. Each job returns all that its work folder has published. One whose settings
+are absent or invalid logs why and does not start.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hayari.functions.keywords import Phrases
 from hayari.functions.messages import WIDTHS
 from hayari.functions.text import STANDARD
-from hayari.functions.tokens import PROFILES
+from hayari.functions.tokens import PROFILES, kept_surfaces
 from hayari.operators.aliases import with_title
-from hayari.operators.terms import Dictionary
+from hayari.operators.tokenizer import Tokenizer
 from hayari.operators.top_lists import top_lists
 from hayari.sinks.publishing import Outbox, ReportFiles, Sink
-from hayari.sources.dictionaries import load_entries
+from hayari.sources.dictionaries import read_lines
 from hayari.sources.feed import parse_feed
 from hayari.sources.settings import DEFAULT_JOB, JobSettings, load_job, load_job_for_tokens
 from hayari.sources.tables import read_table
+from hayari.streaming.dictionaries import LiveDictionary, TermFinder
 from hayari.streaming.ingest import quarantine_bad_lines
-from hayari.streaming.runner import CATCH_UP, Intake, cached, run_batches
+from hayari.streaming.runner import CATCH_UP, LIVE, Intake, cached, run_batches
 from hayari.streaming.ticks import FinishedTicks, Ticker, TickHandler
 from hayari.workspace import Folder, job_folder
 
 
-def trending_titles_stream(
+def serve_trends(
     spark: SparkSession,
     data_dir: str,
-    job: str = DEFAULT_JOB,
+    job: str,
     work_dir: str | None = None,
-    sinks: Sequence[Sink] | None = None,
-    intake: Intake = CATCH_UP,
+    sinks: Sequence[Sink] = (),
+    intake: Intake = LIVE,
+    report: bool = True,
+    dictionary_lines: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """Track a job's keywords in the post stream and publish its top dictionary terms.
+    """Run the dictionary program unattended: on the wall clock, and until it is stopped.
 
-    Unless other `sinks` are given, each tick's report is printed to `report` in the work folder.
+    `dictionary_lines` reads the dictionary as it is just now, for example with
+    `read_dictionary_files`. The default is the job's dictionary in the table of that name.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _reporting_outbox(folder, sinks)
+    outbox = _outbox(folder, sinks, report)
     if settings := load_job(spark, data_dir, job):
-        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-        posts = intake.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
-        publish = _publisher(outbox, settings)
-        count_dictionary_terms(posts, dictionary, publish, folder, intake, settings.tracks())
+        lines = dictionary_lines or partial(read_lines, spark, data_dir, settings.dictionary)
+        posts, publish = read_arrivals(spark, data_dir, intake), _publisher(outbox, settings)
+        count_terms(posts, LiveDictionary(lines, folder), publish, folder, intake, settings.phrases)
     return outbox.messages("distinct_terms")
 
 
+def trending_titles_stream(
+    spark: SparkSession,
+    data_dir: str,
+    job: str = DEFAULT_JOB,
+    work_dir: str | None = None,
+    sinks: Sequence[Sink] = (),
+    intake: Intake = CATCH_UP,
+    report: bool = True,
+) -> DataFrame:
+    """Track a job's keywords in the post stream and publish its top dictionary terms."""
+    return serve_trends(spark, data_dir, job, work_dir, sinks, intake, report)
+
+
 def trending_official_titles_stream(
     spark: SparkSession,
     data_dir: str,
     job: str = DEFAULT_JOB,
     work_dir: str | None = None,
-    sinks: Sequence[Sink] | None = None,
+    sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
+    report: bool = True,
 ) -> DataFrame:
     """Publish a job's top titles, each with the mentions of all its nicknames and tags.
 
@@ -66,9 +90,9 @@ def trending_official_titles_stream(
     message, are left out of titles.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _reporting_outbox(folder, sinks)
+    outbox = _outbox(folder, sinks, report)
     if settings := load_job(spark, data_dir, job):
-        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
+        dictionary = _live_dictionary(data_dir, settings, folder)
         publish = _publisher(outbox, settings)
 
         def publish_titles(finished: FinishedTicks) -> None:
@@ -76,8 +100,8 @@ def trending_official_titles_stream(
             counts = titled.selectExpr("tick", "replace(title, ',') as term", "cnt")
             publish(replace(finished, counts=counts))
 
-        posts = intake.read_texts(spark, data_dir, "posts").withColumnRenamed("received_at", "time")
-        count_dictionary_terms(posts, dictionary, publish_titles, folder, intake, settings.tracks())
+        posts = read_arrivals(spark, data_dir, intake)
+        count_terms(posts, dictionary, publish_titles, folder, intake, settings.phrases)
     return outbox.messages("distinct_terms")
 
 
@@ -86,23 +110,30 @@ def trending_nouns_stream(
     data_dir: str,
     job: str = "nouns",
     work_dir: str | None = None,
-    sinks: Sequence[Sink] | None = None,
+    sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
+    report: bool = True,
     profile: str = "nouns",
 ) -> DataFrame:
-    """Publish the top nouns of the analyzed stream, without plain Latin words and numbers.
-
-    Unless other `sinks` are given, each tick's report is printed to `report` in the work folder.
-    """
+    """Publish the top nouns of the analyzed stream, without plain Latin words and numbers."""
     folder = job_folder(spark, work_dir)
-    outbox = _reporting_outbox(folder, sinks)
+    outbox = _outbox(folder, sinks, report)
     if settings := load_job_for_tokens(spark, data_dir, job):
-        is_wanted = STANDARD.accepts(F.col("text")) & settings.tracks()
+        ticker = Ticker(folder, _publisher(outbox, settings))
+
+        def count_tracked(batch: DataFrame, batch_id: int) -> None:
+            tracked = F.when(settings.tracks(), F.col("terms"))
+            ticker.add_batch(batch.withColumn("terms", tracked), batch_id)
+
+        # Rows queue up while their texts are tested for keywords, so the tokens are reduced to
+        # their terms before, on the stream's side of the batch.
+        is_japanese = STANDARD.accepts(F.col("text"))
         posts = intake.read(spark, data_dir, "analyzed_posts").select(
             F.col("received_at").alias("time"),
-            F.when(is_wanted, F.col("tokens")).alias("tokens"),
+            F.when(is_japanese, F.col("text")).alias("text"),
+            F.when(is_japanese, kept_surfaces("tokens", PROFILES[profile])).alias("terms"),
         )
-        Ticker(folder, _publisher(outbox, settings)).run(posts, intake, PROFILES[profile])
+        run_batches(posts, count_tracked, folder, intake)
     return outbox.messages("distinct_terms")
 
 
@@ -111,15 +142,57 @@ def trending_nouns_with_english_stream(
     data_dir: str,
     job: str = "nouns_english",
     work_dir: str | None = None,
-    sinks: Sequence[Sink] | None = None,
+    sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
+    report: bool = True,
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, Latin words and numbers included."""
     return trending_nouns_stream(
-        spark, data_dir, job, work_dir, sinks, intake, profile="nouns_with_english"
+        spark, data_dir, job, work_dir, sinks, intake, report, profile="nouns_with_english"
     )
 
 
+def trending_open_vocabulary_stream(
+    spark: SparkSession,
+    data_dir: str,
+    jobs: Sequence[str] = ("nouns", "nouns_english"),
+    work_dir: str | None = None,
+    sinks: Sequence[Sink] = (),
+    intake: Intake = CATCH_UP,
+    report: bool = True,
+) -> DataFrame:
+    """Tokenize raw posts as they arrive and publish each job's top nouns, new names included.
+
+    Letters of one script that the lexicon does not know may be guessed to be a noun. All jobs share
+    one read of the stream; each has its own keywords, dictionary, profile and list length.
+    """
+    folder = job_folder(spark, work_dir)
+    outbox = _outbox(folder, sinks, report)
+
+    def noun_finder(profile: str, entries: DataFrame) -> TermFinder:
+        tokenizer = Tokenizer(read_table(spark, data_dir, "lexicon"), entries)
+        return tokenizer.noun_finder(PROFILES[profile], guess_names=True)
+
+    def count_for_all(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as posts:
+            for phrases, finder, ticker in programs:
+                ticker.add_batch(finder.with_terms(posts, phrases), batch_id)
+
+    programs = []
+    with ExitStack() as finders:
+        for settings in filter(None, (load_job(spark, data_dir, job) for job in jobs)):
+            own = folder / f"job={settings.job}"
+            lines = partial(read_lines, spark, data_dir, settings.dictionary)
+            finder = LiveDictionary(lines, own, partial(noun_finder, settings.profile))
+            finders.callback(finder.close)
+            publish = _publisher(outbox, settings, batch_prefix=f"{settings.job}-")
+            programs.append((settings.phrases, finder, Ticker(own, publish)))
+        if programs:
+            run_batches(read_arrivals(spark, data_dir, intake), count_for_all, folder, intake)
+    messages = outbox.messages("distinct_terms", "job")
+    return messages.select("job", *messages.columns[:-1])
+
+
 def trending_from_raw_feed(
     spark: SparkSession,
     data_dir: str,
@@ -127,27 +200,28 @@ def trending_from_raw_feed(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
+    report: bool = True,
 ) -> DataFrame:
     """Publish the top dictionary terms straight from the JSON feed.
 
     Lines of any kind move the clock. Unreadable ones go to `quarantine` in the work folder.
     """
     folder = job_folder(spark, work_dir)
-    outbox = Outbox(folder, sinks)
+    outbox = _outbox(folder, sinks, report)
     if settings := load_job(spark, data_dir, job):
-        dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-        is_wanted = (F.col("kind") == "status") & settings.tracks()
         ticker = Ticker(folder, _publisher(outbox, settings))
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) as lines:
                 quarantine_bad_lines(lines, folder, batch_id)
-                posts = lines.withColumnRenamed("received_at", "time")
-                ticker.add_batch(dictionary.with_terms(posts, is_wanted), batch_id)
+                text = "if(kind = 'status', text, null) as text"
+                posts = lines.selectExpr("received_at as time", text)
+                ticker.add_batch(dictionary.with_terms(posts, settings.phrases), batch_id)
 
         feed = parse_feed(intake.read_texts(spark, data_dir, "feed_lines"))
         needed = feed.select("line_id", "received_at", "payload", "kind", "text")
-        run_batches(needed, handle, folder, intake)
+        with closing(_live_dictionary(data_dir, settings, folder)) as dictionary:
+            run_batches(needed, handle, folder, intake)
     return outbox.messages()
 
 
@@ -162,50 +236,53 @@ def trending_dictionary_switch(
 ) -> DataFrame:
     """Change season at a whole minute: finish one job's ticks, then start the next job afresh.
 
-    Both publish to the same outbox and sinks, but each has its own checkpoint and windows.
+    Both publish to the same outbox and sinks, but each has its own checkpoint and windows, and
+    reads only the texts of its own season.
     """
     folder = job_folder(spark, work_dir)
     outbox = Outbox(folder, sinks)
-    received, switch = F.col("received_at"), F.lit(switch_at)
-    # A post on the other side of the switch counts for nothing, but sets the clock to the switch.
-    seasons = {
-        "before": (job, received < switch, F.least(received, switch)),
-        "after": (next_job, received >= switch, F.greatest(received, switch)),
-    }
-    for season, (name, is_in_season, clock) in seasons.items():
+    is_early = F.col("time") < switch_at
+    for season, name, is_own in (("before", job, is_early), ("after", next_job, ~is_early)):
         if settings := load_job(spark, data_dir, name):
-            dictionary = Dictionary(load_entries(data_dir, settings.dictionary, folder))
-            own = {"time": clock, "text": F.when(is_in_season, F.col("text"))}
-            posts = CATCH_UP.read_texts(spark, data_dir, "posts").withColumns(own)
+            # A post of the other season counts for nothing, but sets the clock to the switch.
+            others = CATCH_UP.read(spark, data_dir, "posts").selectExpr("received_at as time")
+            clock = others.where(~is_own).select(F.lit(switch_at), F.lit(None))
+            posts = read_arrivals(spark, data_dir, CATCH_UP).where(is_own).union(clock)
+            dictionary = _live_dictionary(data_dir, settings, folder)
             publish = _publisher(outbox, settings, batch_prefix=f"{season}-")
-            count_dictionary_terms(
-                posts, dictionary, publish, folder / season, CATCH_UP, settings.tracks()
-            )
+            count_terms(posts, dictionary, publish, folder / season, CATCH_UP, settings.phrases)
     return outbox.messages("job")
 
 
-def count_dictionary_terms(
+def read_arrivals(spark: SparkSession, data_dir: str, intake: Intake) -> DataFrame:
+    """The stream of posts as the `time` of their arrival and their `text`."""
+    return intake.read_texts(spark, data_dir, "posts").selectExpr("received_at as time", "text")
+
+
+def count_terms(
     posts: DataFrame,
-    dictionary: Dictionary,
+    finder: TermFinder,
     handle: TickHandler,
     folder: Folder,
     intake: Intake,
-    only: Column | None = None,
+    phrases: Phrases = (),
 ) -> None:
-    """Count a dictionary's terms in any stream with `time` and `text`, and hand on the ticks."""
+    """Count the terms in any stream of `time` and `text`, hand on the ticks and close `finder`."""
     ticker = Ticker(folder, handle)
-    if dictionary.is_broadcast:
-        ticker.run(dictionary.with_terms(posts, only), intake)
-        return
 
-    def match_by_join(batch: DataFrame, batch_id: int) -> None:
-        ticker.add_batch(dictionary.with_terms(batch, only), batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        ticker.add_batch(finder.with_terms(batch, phrases), batch_id)
+
+    with closing(finder):
+        run_batches(posts, count, folder, intake)
+
 
-    run_batches(posts, match_by_join, folder, intake)
+def _live_dictionary(data_dir: str, settings: JobSettings, folder: Folder) -> LiveDictionary:
+    return LiveDictionary(partial(read_lines, folder.spark, data_dir, settings.dictionary), folder)
 
 
-def _reporting_outbox(folder: Folder, sinks: Sequence[Sink] | None) -> Outbox:
-    return Outbox(folder, [ReportFiles((folder / "report").path)] if sinks is None else sinks)
+def _outbox(folder: Folder, sinks: Sequence[Sink], report: bool) -> Outbox:
+    return Outbox(folder, [*sinks, ReportFiles((folder / "report").path)] if report else sinks)
 
 
 def _publisher(outbox: Outbox, settings: JobSettings, batch_prefix: str = "") -> TickHandler:

@@ -6,11 +6,14 @@ from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 
 MINUTE = timedelta(minutes=1)
+ONE_SCRIPT = re.compile("[\u30a1-\u30fa\u30fc\uff66-\uff9f]+|[\u4e00-\u9fff]+|[A-Za-z]*")
 
 
 def prepare(text: str | None) -> str | None:
-    if not text or not re.search("[\u3040-\u309f]", text):
-        return None
+    return clean(text) if text and re.search("[\u3040-\u309f]", text) else None
+
+
+def clean(text: str) -> str:
     return re.sub("https*://[^\n\r\x85\u2028\u2029]*/", "", text).replace("ｗ", "")
 
 
@@ -51,21 +54,35 @@ def matches(text: str, surfaces: Collection[str]) -> list[tuple[int, str]]:
     return found
 
 
-def cheapest_words(text: str, costs: dict[str, int], longest: int) -> list[str]:
-    """The cut of least cost, longer words first on a tie. An unknown letter costs 10,000."""
-    best = {len(text): (0, 0, [])}
+def cheapest_words(
+    text: str, costs: dict[str, int], longest: int, guess: bool = False
+) -> list[str]:
+    """The cut of least cost, longer words first on a tie. An unknown letter costs 10,000.
+
+    With `guess`, several unknown letters of one script cost 10,000 and 2,000 for each.
+    """
+    best = {len(text): (0, 0)}
     for at in reversed(range(len(text))):
-        words = {text[at : at + size] for size in range(1, longest + 1)} & costs.keys() | {text[at]}
-        best[at] = min(
-            (costs.get(word, 10_000) + rest[0], -len(word), [word, *rest[2]])
-            for word in words
-            for rest in [best[at + len(word)]]
-        )
-    return best[0][2]
+        words = {text[at : at + size] for size in range(1, longest + 1)} & costs.keys()
+        run = ONE_SCRIPT.match(text, at).end() - at if guess else 0
+        prices = {1: 10_000} | {size: 10_000 + 2000 * size for size in range(2, run + 1)}
+        prices |= {len(word): costs[word] for word in words}
+        best[at] = min((price + best[at + size][0], -size) for size, price in prices.items())
+    cut, at = [], 0
+    while at < len(text):
+        cut.append(text[at : at - best[at][1]])
+        at += len(cut[-1])
+    return cut
 
 
 class Tokenizer:
-    def __init__(self, lexicon: list[dict], user_entries: dict[str, tuple[list[str], str]]):
+    def __init__(
+        self,
+        lexicon: list[dict],
+        user_entries: dict[str, tuple[list[str], str]],
+        guess_names: bool = False,
+    ):
+        self._guess_names = guess_names
         dearest_first = sorted(lexicon, key=lambda row: (-row["cost"], -row["entry_id"]))
         self._words = {row["surface"]: row for row in dearest_first if row["surface"]}
         self._costs = {surface: row["cost"] for surface, row in self._words.items()}
@@ -76,8 +93,11 @@ class Tokenizer:
         """Each token's surface, class, features and entry id."""
         text, tokens, at = prepare(raw_text) or "", [], 0
         for start, surface in [*matches(text, self._entries), (len(text), "")]:
-            for word in cheapest_words(text[at:start], self._costs, self._longest):
-                row = self._words.get(word, {"pos": "unknown"})
+            for word in cheapest_words(
+                text[at:start], self._costs, self._longest, self._guess_names
+            ):
+                unknown = {"pos": "unknown", "features": ["名詞", "一般"] if len(word) > 1 else None}
+                row = self._words.get(word, unknown)
                 tokens.append((word, row["pos"], row.get("features"), row.get("entry_id")))
             pieces, pos = self._entries.get(surface, ([], None))
             tokens += [(piece, pos, None, None) for piece in pieces]
@@ -100,3 +120,42 @@ def window_counts(mentions: Iterable[tuple[datetime, str]], width: int) -> dict[
 
 def top(counts: Counter, k: int) -> list[tuple[str, int]]:
     return sorted(counts.items(), key=lambda item: (-item[1], item[0]))[: max(k, 0)]
+
+
+def ticks_of(posts: list[dict]) -> list[datetime]:
+    """Every tick from the first after the earliest arrival to the first after the latest."""
+    first, *_, last = sorted(tick_after(row["received_at"]) for row in posts)
+    return [first + step * MINUTE for step in range((last - first) // MINUTE + 1)]
+
+
+def noun_messages(
+    posts: list[dict], job: dict, tokenizer: Tokenizer, ticks: list[datetime]
+) -> list[tuple]:
+    """The topic, tick, value and number of terms of each message of a noun job on raw posts."""
+    mentions = [
+        (row["received_at"], surface)
+        for row in posts
+        if is_tracked(row["text"], job["search_keywords"])
+        for surface, pos, features, _ in tokenizer.tokens(row["text"])
+        if is_noun_term(surface, pos, features)
+        and not (job["profile"] == "nouns" and re.fullmatch("[A-Za-z]+|[0-9]+", surface))
+    ]
+    messages = []
+    for topic, width in (("trends", 60), ("trends.view", 5)):
+        windows = window_counts(mentions, width)
+        for tick in ticks:
+            items = top(windows[tick], int(job["take_rank_num"]))
+            value = "".join(f"{term}:{n}," for term, n in items)
+            messages.append((topic, tick, value, len(windows[tick])))
+    return messages
+
+
+def greedy_cover(sets_of: dict[str, set], count: int) -> list[tuple[str, int, int]]:
+    """The members that each add the most sets, with the numbers of all and of added sets."""
+    chosen, covered, left = [], set(), set(sets_of)
+    while left and len(chosen) < count:
+        best = min(left, key=lambda member: (-len(sets_of[member] - covered), member))
+        chosen.append((best, len(sets_of[best]), len(sets_of[best] - covered)))
+        covered |= sets_of[best]
+        left.remove(best)
+    return chosen

@@ -45,7 +45,8 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     path = table / f"part-{len(list(table.iterdir())):05}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), path)
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), table / "_draft")
+    (table / "_draft").rename(path)
 
 
 def read_rows(folder: Path | str, name: str) -> list[dict]:

@@ -5,8 +5,13 @@ import re
 import pytest
 
 from hayari.learning.holdout import hold_out
+from hayari.operators.terms import Dictionary
 from hayari.plans import dictionaries, posts, sliding, tokens, trending
 from hayari.sources import tables
+from hayari.sources.dictionaries import read_entries
+from hayari.sources.settings import load_phrases
+from hayari.streaming import runner, ticks
+from hayari.streaming import trending as live_trending
 from tests.support.compare import plan_of
 
 
@@ -53,3 +58,32 @@ def test_the_split_into_training_and_held_out_posts_reaches_the_scan(spark, odd_
     split = hold_out(tables.read_table(spark, odd_dir, "analyzed_posts"))
     assert "LessThan(received_at" in plan_of(split.training)
     assert "GreaterThanOrEqual(received_at" in plan_of(split.held_out)
+
+
+def test_keywords_and_terms_are_found_in_one_trip_to_python(spark, odd_dir):
+    dictionary = Dictionary(read_entries(spark, odd_dir, "season_2"))
+    phrases = load_phrases(spark, odd_dir, "titles")
+    plan = plan_of(dictionary.with_terms(tables.read_posts(spark, odd_dir), phrases))
+    assert len(phrases) > 4 and len(steps(plan, "ArrowEvalPython")) == 1
+
+
+def test_no_tokens_wait_for_the_keyword_test(spark, odd_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        ticks.Ticker, "add_batch", lambda _, batch, __: plans.append(plan_of(batch))
+    )
+    live_trending.trending_nouns_stream(spark, odd_dir)
+    assert plans and not any("tokens" in plan for plan in plans)
+
+
+def test_each_season_scans_only_its_own_texts(spark, odd_dir, monkeypatch, capsys):
+    def explain_at_end(query):
+        query.awaitTermination()
+        query.explain()
+
+    monkeypatch.setattr(live_trending, "CATCH_UP", runner.Intake(supervise=explain_at_end))
+    live_trending.trending_dictionary_switch(spark, odd_dir)
+    early, late = re.findall(
+        r"PushedFilters: (.*)ReadSchema: .*text:string", capsys.readouterr().out
+    )
+    assert "LessThan(received_at" in early and "GreaterThanOrEqual(received_at" in late

@@ -11,19 +11,23 @@ from hayari.operators import search
 from hayari.operators.top_lists import as_messages
 from hayari.plans.posts import clean_text
 from hayari.sinks.publishing import MessageFiles
-from hayari.sinks.tables import PartitionedTable
+from hayari.sinks.tables import UpsertTable
 from hayari.sources.kafka import records_as_table
 from hayari.sources.tables import SCHEMAS, read_stream
 from hayari.streaming import bursts, ingest, rankings, trending, upserts
 from hayari.streaming.runner import Intake
+from tests.support import plain
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.tables import (
+    NOUN,
+    PARTICLE,
     add_file,
     analyzed,
     at,
     dictionary,
     entry,
     feed_line,
+    lexicon,
     post,
     read_rows,
     settings,
@@ -82,14 +86,14 @@ def test_an_upsert_takes_any_order_and_a_batch_twice(
 ):
     rows = read_rows(odd_dir, table)
     data_dir = make_tables(**{table: rows[::-2]})
-    merge = PartitionedTable.merge
+    merge = UpsertTable.merge
 
     def merge_and_crash(*arguments):
         merge(*arguments)
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
-        patch.setattr(PartitionedTable, "merge", merge_and_crash)
+        patch.setattr(UpsertTable, "merge", merge_and_crash)
         job(spark, data_dir, work_dir=str(tmp_path))
     add_file(data_dir, table, rows[-2::-2])
     assert_as_defined(job(spark, data_dir, work_dir=str(tmp_path)), job.__name__, odd_dir)
@@ -135,7 +139,8 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, small_dir, tm
 def test_any_stream_can_be_the_source_and_side_outputs_are_written(spark, small_dir, tmp_path):
     first_posts = read_stream(spark, small_dir, "posts").where("post_id < 3")
     options = {"work_dir": str(tmp_path), "intake": Intake(source=lambda *_: first_posts)}
-    messages = trending.trending_titles_stream(spark, small_dir, **options)
+    sinks = [MessageFiles(f"{tmp_path}/sent")]
+    messages = trending.trending_titles_stream(spark, small_dir, sinks=sinks, **options)
     topics = ("trends", "trends.view")
     expected = [(topic, at(n), "星空:1,海風:1,", 2) for topic in topics for n in (1, 2)]
     assert_same_rows(messages, expected)
@@ -150,7 +155,7 @@ def test_any_stream_can_be_the_source_and_side_outputs_are_written(spark, small_
     assert rows_of(malformed) == [("season_2", 2, "only,three,fields", 1)]
 
 
-def test_a_live_stream_on_the_wall_clock_publishes_through_silence(spark, make_tables):
+def test_the_service_publishes_through_silence_by_default(spark, make_tables):
     last_heard = datetime.now(UTC) - timedelta(minutes=8)
     data_dir = make_tables(
         posts=[post(1, last_heard, "星空だ")],
@@ -163,9 +168,8 @@ def test_a_live_stream_on_the_wall_clock_publishes_through_silence(spark, make_t
         sent.extend(rows_of(as_messages(lists)))
         raise Crash
 
-    live = Intake(poll_interval="1 second", wall_clock_lag=30)
     with pytest.raises(StreamingQueryException, match="Crash"):
-        trending.trending_titles_stream(spark, data_dir, sinks=[keep_and_stop], intake=live)
+        trending.serve_trends(spark, data_dir, "titles", sinks=[keep_and_stop])
     short_lists = [value for topic, _, value in sorted(sent) if topic == "trends.view"]
     assert short_lists[:7] == ["星空:1,"] * 5 + [""] * 2
 
@@ -193,6 +197,80 @@ def test_a_dictionary_too_large_to_broadcast_works_in_a_stream(spark, small_dir,
     assert_as_defined(result, "trending_titles_stream", small_dir)
 
 
+@pytest.mark.parametrize("limits", [(10, 10, 10), (1, 1, 1), (10, 1, 10)])
+def test_a_late_post_counts_alike_for_any_dictionary_size_and_across_restarts(
+    spark, make_tables, tmp_path, monkeypatch, caplog, limits
+):
+    lines = dictionary(entry("星空"), entry("海風"))
+    data_dir = make_tables(dictionary_lines=lines, job_settings=[settings()])
+    files = [
+        [post(1, at(0), "星空だ"), post(2, at(2), "星空だ")],
+        [post(3, at(0.5), "海風だ")],
+        [post(4, at(3), None)],
+    ]
+    for limit, rows in zip(limits, files):
+        monkeypatch.setattr(search, "MAX_BROADCAST_WORDS", limit)
+        add_file(data_dir, "posts", rows)
+        result = trending.trending_titles_stream(spark, data_dir, work_dir=str(tmp_path))
+    hourly = result.where("topic = 'trends'").select("window_end", "value")
+    assert_same_rows(hourly, [(at(1), "星空:1,"), (at(2), "星空:1,"), (at(3), "星空:2,海風:1,")])
+    assert "1 mentions came after their first tick" in caplog.text
+
+
+def test_a_running_stream_takes_up_an_edit_of_its_dictionary(spark, make_tables, tmp_path):
+    data_dir = make_tables(
+        posts=[post(1, at(0), "星空と海風")],
+        dictionary_lines=dictionary(entry("星空")),
+        job_settings=[settings()],
+    )
+
+    def edit_and_deliver(query):
+        query.processAllAvailable()
+        add_file(data_dir, "dictionary_lines", dictionary(entry("海風"), "broken", first_line=2))
+        add_file(data_dir, "posts", [post(2, at(0.5), "星空と海風"), post(3, at(1), None)])
+        while not list(tmp_path.glob("report/batch=*")):
+            query.processAllAvailable()
+
+    replay = Intake(poll_interval="1 second", clock=None, supervise=edit_and_deliver)
+    result = trending.trending_titles_stream(spark, data_dir, work_dir=str(tmp_path), intake=replay)
+    assert_same_rows(result.select("value"), [("星空:2,海風:1,",)] * 2)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/malformed")) == [("season_2", 3, "broken", 2)]
+
+
+def test_nouns_from_raw_text_equal_a_plain_count_across_a_stop(
+    spark, odd_dir, make_tables, tmp_path
+):
+    fixed = {
+        name: read_rows(odd_dir, name) for name in ("dictionary_lines", "job_settings", "lexicon")
+    }
+    rows = sorted(read_rows(odd_dir, "posts"), key=lambda row: row["received_at"])
+    data_dir = make_tables(**fixed)
+    for part in (rows[:700], rows[700:]):
+        add_file(data_dir, "posts", part)
+        result = trending.trending_open_vocabulary_stream(spark, data_dir, work_dir=str(tmp_path))
+
+    ticks, expected = plain.ticks_of(rows)[:-1], []
+    for job in fixed["job_settings"]:
+        if job["job"] in ("nouns", "nouns_english"):
+            entries = plain.entries(fixed["dictionary_lines"], job["dict"])
+            tokenizer = plain.Tokenizer(fixed["lexicon"], entries, guess_names=True)
+            expected += [
+                (job["job"], *row) for row in plain.noun_messages(rows, job, tokenizer, ticks)
+            ]
+    assert_same_rows(result, expected)
+
+
+def test_a_name_that_no_word_list_knows_can_trend(spark, make_tables):
+    data_dir = make_tables(
+        posts=[post(1, at(0), "モノレールのバスのLineのモノレール"), post(2, at(1), None)],
+        lexicon=lexicon(("バス", NOUN, 3000), ("の", PARTICLE, 1000)),
+        dictionary_lines=dictionary(""),
+        job_settings=[settings("own", profile="nouns")],
+    )
+    result = trending.trending_open_vocabulary_stream(spark, data_dir, jobs=["own", "absent"])
+    assert_same_rows(result.select("job", "value"), [("own", "モノレール:2,バス:1,")] * 2)
+
+
 @pytest.mark.parametrize(
     "rows", [[], [settings(take_rank_num="ten")], [settings(dict="lost")], [settings(profile="x")]]
 )
@@ -215,11 +293,13 @@ def test_an_edited_dictionary_applies_to_new_posts_only(spark, make_tables, tmp_
 
 
 def test_late_posts_count_up_to_the_allowed_lateness_and_state_is_released(
-    spark, make_tables, tmp_path
+    spark, make_tables, tmp_path, caplog
 ):
     data_dir = make_tables(analyzed_posts=[analyzed(1, at(3), "星空")])
     late = [analyzed(2, at(3), "海風", ts=at(0)), analyzed(3, at(3), "遅刻", ts=at(0, -1))]
     add_file(data_dir, "analyzed_posts", [*late, analyzed(4, at(7))])
+    add_file(data_dir, "analyzed_posts", [analyzed(5, at(7))])
+    add_file(data_dir, "analyzed_posts", [analyzed(6, at(0), "乱順")])
     result = rankings.stream_event_time_top_terms(
         spark, data_dir, lateness_minutes=3, work_dir=str(tmp_path), intake=ONE_FILE_AT_A_TIME
     )
@@ -227,6 +307,7 @@ def test_late_posts_count_up_to_the_allowed_lateness_and_state_is_released(
     assert_same_rows(result, [*early, (at(4), 1, "星空", 1), (at(4), 2, "海風", 1)])
     state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
     assert state.where("key.term is not null").isEmpty()
+    assert "rows were dropped as too late" in caplog.text
 
 
 def test_a_burst_ends_after_more_than_the_gap_to_the_microsecond(spark, make_tables):
