@@ -4,19 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.functions.scripts import script_shape
+from hayari.functions.text import ANY_SCRIPT
 from hayari.functions.tokens import PROFILES, is_noun_term, kept_surfaces
-from hayari.operators.tokenizer import Tokenizer, guess_unknown_words, penalize_long_words
+from hayari.operators.ranking import rank_all
+from hayari.operators.tokenizer import (
+    UNKNOWN_POS,
+    Tokenizer,
+    guess_unknown_words,
+    penalize_long_words,
+)
 from hayari.sinks.tables import write_table
 from hayari.sources.dictionaries import read_entries
 from hayari.sources.settings import DEFAULT_DICTIONARY
-from hayari.sources.tables import read_posts, read_table, spread
-from hayari.workspace import job_folder
+from hayari.sources.tables import DELIVERY, read_posts, read_table, spread
+from hayari.workspace import job_folder, materialize, materialize_measured, run_folder
+
+# The class of the token that is imagined before and after each post.
+EDGE_POS = "edge"
 
 
 def token_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store posts that were tokenized elsewhere as the flat table `tokens`, one row per token."""
+    """Store posts that were tokenized elsewhere as the flat table `run=<n>/tokens`."""
     tokens = _one_row_per_token(read_table(spark, data_dir, "analyzed_posts"), "ts", "received_at")
-    return write_table(tokens, job_folder(spark, work_dir) / "tokens")
+    return write_table(tokens, run_folder(job_folder(spark, work_dir)) / "tokens")
 
 
 def token_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +57,9 @@ def morphological_analysis(
 ) -> DataFrame:
     """Cut raw posts into tagged words for search: split compounds and guess unknown words.
 
-    Unlike `lexicon_tokenize`, a word that the lexicon lacks stays in one piece and gets the usual
-    class of its script. `features` holds the parts of `pos`, so the token filters apply as is.
+    Unlike `lexicon_tokenize`, this takes every post, with or without hiragana, and a word that the
+    lexicon lacks stays in one piece and gets the usual class of its script. `features` holds the
+    parts of `pos`, so the token filters apply as is.
     """
     posts = _in_search_mode(read_posts(spark, data_dir), data_dir, dictionary)
     return _one_row_per_token(posts, "received_at").withColumn("features", F.split("pos", ","))
@@ -81,11 +92,46 @@ def tokenizer_agreement(
     )
 
 
+def connection_costs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Derive what it costs for one word class to follow another, for a tokenizer to weigh them.
+
+    `cost` is the negative logarithm of the chance of `right_pos` after `left_pos`, with one added
+    to every count so that unseen pairs stay possible. The table is `run=<n>/connection_costs` in
+    the work folder.
+    """
+    own = F.transform("tokens.pos", lambda pos: F.coalesce(pos, F.lit(UNKNOWN_POS)))
+    neighbours = F.arrays_zip(F.array_prepend("own", EDGE_POS), F.array_append("own", EDGE_POS))
+    seen = materialize(
+        read_table(spark, data_dir, "analyzed_posts")
+        .select(*DELIVERY, own.alias("own"))
+        .where("size(own) > 0")
+        .distinct()
+        .select(F.inline(neighbours).alias("left_pos", "right_pos"))
+        .groupBy("left_pos", "right_pos")
+        .agg(F.count("*").alias("cnt"))
+    )
+    totals = seen.groupBy("left_pos").agg(F.sum("cnt").alias("total"))
+    classes, measured = materialize_measured(rank_all(totals, [F.asc("left_pos")]), n=F.count("*"))
+    count = measured["n"]
+    # The result is the whole matrix, so its cells are numbered and then given their classes.
+    cells = spark.range(count * count).selectExpr(
+        f"id div {count} + 1 as y", f"id % {count} + 1 as x"
+    )
+    costs = (
+        cells.join(classes.withColumnRenamed("rank", "y"), "y")
+        .join(classes.selectExpr("rank as x", "left_pos as right_pos"), "x")
+        .join(seen, ["left_pos", "right_pos"], "left")
+        .fillna({"cnt": 0})
+        .selectExpr(*seen.columns, f"ln((total + {count}) / (cnt + 1)) as cost")
+    )
+    return write_table(costs, run_folder(job_folder(spark, work_dir)) / "connection_costs")
+
+
 def _in_search_mode(posts: DataFrame, data_dir: str, dictionary: str) -> DataFrame:
     spark = posts.sparkSession
     lexicon = read_table(spark, data_dir, "lexicon")
     tokenizer = Tokenizer(penalize_long_words(lexicon), read_entries(spark, data_dir, dictionary))
-    return tokenizer.with_tokens(posts, guess_unknown_words(lexicon))
+    return tokenizer.with_tokens(posts, guess_unknown_words(lexicon), ANY_SCRIPT)
 
 
 def _one_row_per_token(posts: DataFrame, *times: str) -> DataFrame:

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from hayari.functions.clock import minute_number, tick_time, window_end
 from hayari.functions.messages import decode_items, decode_terms, is_readable
+from hayari.operators.ranking import most_first, top_k
 from hayari.operators.runs import group_by_run
 from hayari.sinks.tables import write_table
+from hayari.sources.settings import DEFAULT_K
 from hayari.sources.tables import read_table
-from hayari.workspace import job_folder
+from hayari.workspace import job_folder, materialize, run_folder
 
 CHANNEL = ("sender_id", "topic")
 
 
 def decode_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Turn published messages back into ranked rows, and write damaged ones to `quarantine`."""
+    """Turn published messages back into ranked rows. Damaged ones go to `run=<n>/quarantine`."""
     messages = read_table(spark, data_dir, "topic_messages")
     readable = is_readable(F.col("value"))
     damaged = messages.where(~readable).select("message_id", "value").distinct()
-    write_table(damaged, job_folder(spark, work_dir) / "quarantine")
+    write_table(damaged, run_folder(job_folder(spark, work_dir)) / "quarantine")
     items = (
         messages.where(readable)
         .distinct()
@@ -105,10 +107,42 @@ def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def combined_ranking(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Add up all senders' lists into one ranking per topic and minute.
+
+    A list that lacks a term may have cut it off at up to its own smallest count. `max_cnt` is what
+    the term would have if all of them did.
+    """
+    minute = ["topic", "tick"]
+    items = (
+        _minute_messages(read_table(spark, data_dir, "topic_messages"))
+        .select(*CHANNEL, "tick", F.posexplode(decode_items("value")).alias("position", "item"))
+        .groupBy(*CHANNEL, "tick", "item.term")
+        .agg(F.expr("min_by(item.cnt, position) as cnt"), F.expr("min(position) = 0 as opens_list"))
+        .withColumn("cutoff", F.min("cnt").over(Window.partitionBy(*CHANNEL, "tick")))
+    )
+    terms = materialize(
+        items.groupBy(*minute, "term").agg(
+            F.expr("try_sum(cnt) as cnt"),
+            F.expr("count(*) as senders"),
+            F.expr("try_sum(cnt - cutoff) as above_cutoffs"),
+            F.expr("try_sum(if(opens_list, cutoff, 0)) as opened_cutoffs"),
+        )
+    )
+    cutoffs = terms.groupBy(*minute).agg(F.expr("try_sum(opened_cutoffs) as all_cutoffs"))
+    max_cnt = F.try_add("above_cutoffs", "all_cutoffs").alias("max_cnt")
+    ranked = top_k(terms, minute, most_first(), k).join(cutoffs, minute)
+    return ranked.select("topic", window_end(), "rank", "term", "cnt", "senders", max_cnt)
+
+
 def _minute_lists(messages: DataFrame) -> DataFrame:
     """The `terms` of the first readable message of each sender, topic and `tick`."""
+    return _minute_messages(messages).withColumn("terms", decode_terms("value")).drop("value")
+
+
+def _minute_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.where(is_readable(F.col("value")))
         .groupBy(*CHANNEL, minute_number("sent_at").alias("tick"))
-        .agg(decode_terms(F.min_by("value", "message_id")).alias("terms"))
+        .agg(F.min_by("value", "message_id").alias("value"))
     )

@@ -1,13 +1,20 @@
 """Dictionaries and the tokenizer, both broadcast and joined. The posts here are made up."""
 
+import random
 from collections import Counter
+from itertools import pairwise, product
+from math import log
 
 import pytest
 
-from hayari.operators import search
+from hayari.functions.tokens import is_noun_term
+from hayari.operators import coverage, search
 from hayari.operators.terms import Dictionary
+from hayari.operators.tokenizer import Tokenizer
 from hayari.plans import dictionaries, posts, tokens, trending
+from hayari.plans.keywords import keyword_selection
 from hayari.sources.dictionaries import read_entries
+from hayari.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_as_defined, assert_same_rows, rows_of
 from tests.support.tables import (
@@ -89,6 +96,7 @@ def test_dictionary_files_are_numbered_by_line_and_sorted_out(spark, tmp_path):
     (files / "春 v1+2.txt").write_text("\r\n".join(lines), encoding="utf-8")
     (files / "blank.txt").touch()
     loaded = dictionaries.dictionary_load(spark, "unused", str(files), str(work))
+    work /= "run=1"
     statuses = enumerate(["entry", "blank", "malformed", "repeat"], 1)
     assert_same_rows(
         loaded.select("dict", "line_no", "status"),
@@ -118,25 +126,79 @@ def test_without_any_word_list_every_letter_is_an_unknown_token(spark, make_tabl
 def test_noun_messages_from_raw_text_equal_a_plain_count(spark, odd_dir, plain_tokenizer):
     [job] = (row for row in read_rows(odd_dir, "job_settings") if row["job"] == "nouns")
     rows = read_rows(odd_dir, "posts")
-    mentions = [
-        (row["received_at"], surface)
-        for row in rows
-        if plain.is_tracked(row["text"], job["search_keywords"])
-        for surface, pos, features, _ in plain_tokenizer.tokens(row["text"])
-        if plain.is_noun_term(surface, pos, features)
-        and not (surface.isascii() and (surface.isalpha() or surface.isdigit()))
+    expected = [
+        row[:3] for row in plain.noun_messages(rows, job, plain_tokenizer, plain.ticks_of(rows))
     ]
-    first, *_, last = sorted(plain.tick_after(row["received_at"]) for row in rows)
-    ticks = [first + step * plain.MINUTE for step in range((last - first) // plain.MINUTE + 1)]
-    expected = []
-    for topic, width in (("trends", 60), ("trends.view", 5)):
-        windows = plain.window_counts(mentions, width)
-        for tick in ticks:
-            items = plain.top(windows[tick], int(job["take_rank_num"]))
-            expected.append((topic, tick, "".join(f"{term}:{n}," for term, n in items)))
     assert_same_rows(trending.trending_nouns_from_text(spark, odd_dir), expected)
 
 
+def test_guessed_words_are_those_of_trying_every_stretch(spark, make_tables, either_search):
+    chance = random.Random(1)
+    surfaces = {"".join(chance.choices("アイabの", k=chance.randint(1, 4))) for _ in range(60)}
+    words = lexicon(
+        *((surface, NOUN, 2000 * chance.randint(1, 10)) for surface in sorted(surfaces))
+    )
+    texts = ["の" + "".join(chance.choices("アイアイーab漢の", k=n % 25)) for n in range(600)]
+    texts.append("の" + "".join(chance.choices("アイウ", k=1500)))
+    lines = dictionary(entry("イーア"))
+    data_dir = make_tables(lexicon=words, dictionary_lines=lines)
+    tokenizer = Tokenizer(
+        read_table(spark, data_dir, "lexicon"), read_entries(spark, data_dir, "season_2")
+    )
+    finder = tokenizer.noun_finder(is_noun_term, guess_names=True)
+    slow = plain.Tokenizer(words, plain.entries(lines, "season_2"), guess_names=True)
+    for text, terms in rows_of(finder.with_terms(spark.createDataFrame(zip(texts), ["text"]))):
+        assert sorted(terms) == sorted(word for word, *_ in slow.tokens(text) if len(word) > 1)
+
+
+def test_connection_costs_follow_from_counting_neighbours(spark, odd_dir, tmp_path):
+    deliveries = {(r["post_id"], r["received_at"]): r for r in read_rows(odd_dir, "analyzed_posts")}
+    pairs = Counter()
+    for listed in filter(None, (row["tokens"] for row in deliveries.values())):
+        classes = ["unknown" if (each or {}).get("pos") is None else each["pos"] for each in listed]
+        pairs.update(pairwise(["edge", *classes, "edge"]))
+    totals = Counter(left for left, _ in pairs.elements())
+    expected = [
+        (a, b, pairs[a, b], pytest.approx(log((totals[a] + len(totals)) / (pairs[a, b] + 1))))
+        for a, b in sorted(product(totals, totals))
+    ]
+    assert sorted(rows_of(tokens.connection_costs(spark, odd_dir, str(tmp_path)))) == expected
+    assert spark.read.parquet(f"{tmp_path}/run=1/connection_costs").count() == len(expected)
+
+
+def test_keywords_are_chosen_as_by_measuring_anew_each_time(spark, odd_dir, tmp_path):
+    entries = plain.entries(read_rows(odd_dir, "dictionary_lines"), "catalog")
+    targets, candidates = [], set()
+    for row in read_rows(odd_dir, "posts"):
+        matched = (
+            entries[word] for _, word in plain.matches(plain.prepare(row["text"]) or "", entries)
+        )
+        if terms := [
+            p for pieces, pos in matched for p in pieces if pos == TERM and plain.is_long(p)
+        ]:
+            targets.append(row["text"].lower())
+            candidates.update(map(str.lower, terms))
+    tracked = {word: {n for n, text in enumerate(targets) if word in text} for word in candidates}
+    chosen = plain.greedy_cover(tracked, 200)
+    result = keyword_selection(spark, odd_dir, work_dir=str(tmp_path))
+    assert_same_rows(result, [(rank, *row, len(targets)) for rank, row in enumerate(chosen, 1)])
+    setting = ",".join(word for word, *_ in chosen)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/run=1/keywords")) == [(setting,)]
+
+
+def test_a_short_shortlist_changes_no_choice(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "SHORTLIST", 16)
+    monkeypatch.setattr(coverage, "MAX_PATTERN_MEMBERS", 40)
+    chance = random.Random(2)
+    sets = [sorted(chance.sample("abcdefghijklmnopq", chance.randint(0, 4))) for _ in range(40)]
+    tracked = {
+        member: {n for n, own in enumerate(sets) if member in own} for member in "bcdefghijklmnz"
+    }
+    table = spark.createDataFrame([(own, 1) for own in sets], "members array<string>, weight long")
+    chosen = coverage.greedy_cover(table, spark.createDataFrame(zip(tracked), ["member"]), 99)
+    assert chosen == plain.greedy_cover(tracked, 99)
+
+
 def test_search_mode_splits_compounds_and_keeps_unknown_words_whole(spark, make_tables):
     nouns = [("国際", 3000), ("空港", 3000), ("国際空港", 4000), ("バス", 3000)]
     words = [(surface, NOUN, cost) for surface, cost in nouns]
@@ -157,9 +219,17 @@ def test_search_mode_splits_compounds_and_keeps_unknown_words_whole(spark, make_
     ]
 
 
+def test_search_mode_takes_posts_in_any_script(spark, make_tables):
+    texts = ["モノレール", "空港", "Line"]
+    data_dir = make_tables(posts=[post(n, at(0), text) for n, text in enumerate(texts)])
+    analysis = tokens.morphological_analysis(spark, data_dir).select("post_id", "surface")
+    assert_same_rows(analysis, list(enumerate(texts)))
+    assert tokens.lexicon_tokenize(spark, data_dir).isEmpty()
+
+
 def test_search_mode_tokens_join_up_to_the_cleaned_text(spark, odd_dir):
     copies = Counter(
-        (row["post_id"], row["received_at"], plain.prepare(row["text"]))
+        (row["post_id"], row["received_at"], plain.clean(row["text"] or ""))
         for row in read_rows(odd_dir, "posts")
     )
     analysis = tokens.morphological_analysis(spark, odd_dir, dictionary="blank")
@@ -173,9 +243,9 @@ def test_agreement_counts_the_nouns_of_both_tokenizers_by_script(spark, make_tab
     nouns = [token(surface, NOUN) for surface in ["空港", "バス", "バス", "ガイド"]]
     rows = [
         *[analyzed(1, at(0), *nouns, None, text="空港のバスのバスのツアーガイド")] * 2,
-        analyzed(2, at(0), *nouns, text="バスガイド"),
+        analyzed(2, at(0), *nouns, text="バス、ガイド"),
         analyzed(3, at(0), tokens=None, text="空港の"),
     ]
     words = lexicon(("空港", NOUN, 3000), ("バス", NOUN, 3000), ("の", PARTICLE, 1000))
     result = tokens.tokenizer_agreement(spark, make_tables(analyzed_posts=rows, lexicon=words))
-    assert_same_rows(result, [("C", 2, 2, 2, 1.0, 1.0), ("K", 4, 4, 2, 0.5, 0.5)])
+    assert_same_rows(result, [("C", 3, 2, 2, 1.0, 2 / 3), ("K", 6, 6, 4, 4 / 6, 4 / 6)])
