@@ -21,5 +21,9 @@ def defined_names() -> list[str]:
 
 def sql_definition(name: str) -> str:
     """The statement of that name, with all its parts filled in."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return with_parts(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_parts(text: str) -> str:
+    """Any statement with its parts filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"\n{sql_definition(part[1])}", text)

@@ -4,9 +4,9 @@ Posts count when they arrive. A tick is published once a post has arrived at or
 stream that keeps running, once the clock has passed it. Dictionaries may be edited meanwhile: an
 edit applies from the next micro-batch on, and open windows keep their counts.
 
-With `report`, each tick's report is printed to the folder of that name in the work folder, whatever
-other `sinks` there are. Each job returns all that its work folder has published. One whose settings
-are absent or invalid logs why and does not start.
+With `keep_report`, each tick's report is printed to `report` in the work folder, whatever other
+`sinks` there are. Each job returns all that its work folder has published. One whose settings are
+absent or invalid logs why and does not start.
 """
 
 from collections.abc import Callable, Sequence
@@ -44,7 +44,7 @@ def serve_trends(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = LIVE,
-    report: bool = True,
+    keep_report: bool = True,
     dictionary_lines: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Run the dictionary program unattended: on the wall clock, and until it is stopped.
@@ -53,7 +53,7 @@ def serve_trends(
     `read_dictionary_files`. The default is the job's dictionary in the table of that name.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _outbox(folder, sinks, report)
+    outbox = _outbox(folder, sinks, keep_report)
     if settings := load_job(spark, data_dir, job):
         lines = dictionary_lines or partial(read_lines, spark, data_dir, settings.dictionary)
         posts, publish = read_arrivals(spark, data_dir, intake), _publisher(outbox, settings)
@@ -68,10 +68,10 @@ def trending_titles_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
 ) -> DataFrame:
     """Track a job's keywords in the post stream and publish its top dictionary terms."""
-    return serve_trends(spark, data_dir, job, work_dir, sinks, intake, report)
+    return serve_trends(spark, data_dir, job, work_dir, sinks, intake, keep_report)
 
 
 def trending_official_titles_stream(
@@ -81,7 +81,7 @@ def trending_official_titles_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
 ) -> DataFrame:
     """Publish a job's top titles, each with the mentions of all its nicknames and tags.
 
@@ -90,7 +90,7 @@ def trending_official_titles_stream(
     message, are left out of titles.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _outbox(folder, sinks, report)
+    outbox = _outbox(folder, sinks, keep_report)
     if settings := load_job(spark, data_dir, job):
         dictionary = _live_dictionary(data_dir, settings, folder)
         publish = _publisher(outbox, settings)
@@ -112,12 +112,12 @@ def trending_nouns_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
     profile: str = "nouns",
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, without plain Latin words and numbers."""
     folder = job_folder(spark, work_dir)
-    outbox = _outbox(folder, sinks, report)
+    outbox = _outbox(folder, sinks, keep_report)
     if settings := load_job_for_tokens(spark, data_dir, job):
         ticker = Ticker(folder, _publisher(outbox, settings))
 
@@ -144,11 +144,11 @@ def trending_nouns_with_english_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
 ) -> DataFrame:
     """Publish the top nouns of the analyzed stream, Latin words and numbers included."""
     return trending_nouns_stream(
-        spark, data_dir, job, work_dir, sinks, intake, report, profile="nouns_with_english"
+        spark, data_dir, job, work_dir, sinks, intake, keep_report, profile="nouns_with_english"
     )
 
 
@@ -159,7 +159,7 @@ def trending_open_vocabulary_stream(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
 ) -> DataFrame:
     """Tokenize raw posts as they arrive and publish each job's top nouns, new names included.
 
@@ -167,7 +167,7 @@ def trending_open_vocabulary_stream(
     one read of the stream; each has its own keywords, dictionary, profile and list length.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _outbox(folder, sinks, report)
+    outbox = _outbox(folder, sinks, keep_report)
 
     def noun_finder(profile: str, entries: DataFrame) -> TermFinder:
         tokenizer = Tokenizer(read_table(spark, data_dir, "lexicon"), entries)
@@ -200,14 +200,14 @@ def trending_from_raw_feed(
     work_dir: str | None = None,
     sinks: Sequence[Sink] = (),
     intake: Intake = CATCH_UP,
-    report: bool = True,
+    keep_report: bool = True,
 ) -> DataFrame:
     """Publish the top dictionary terms straight from the JSON feed.
 
     Lines of any kind move the clock. Unreadable ones go to `quarantine` in the work folder.
     """
     folder = job_folder(spark, work_dir)
-    outbox = _outbox(folder, sinks, report)
+    outbox = _outbox(folder, sinks, keep_report)
     if settings := load_job(spark, data_dir, job):
         ticker = Ticker(folder, _publisher(outbox, settings))
 
@@ -281,8 +281,9 @@ def _live_dictionary(data_dir: str, settings: JobSettings, folder: Folder) -> Li
     return LiveDictionary(partial(read_lines, folder.spark, data_dir, settings.dictionary), folder)
 
 
-def _outbox(folder: Folder, sinks: Sequence[Sink], report: bool) -> Outbox:
-    return Outbox(folder, [*sinks, ReportFiles((folder / "report").path)] if report else sinks)
+def _outbox(folder: Folder, sinks: Sequence[Sink], keep_report: bool) -> Outbox:
+    report = ReportFiles((folder / "report").path)
+    return Outbox(folder, [*sinks, report] if keep_report else sinks)
 
 
 def _publisher(outbox: Outbox, settings: JobSettings, batch_prefix: str = "") -> TickHandler:
