@@ -47,10 +47,10 @@ OPTION_FORMS: dict[Any, dict[str, Any]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then write or preview its result."""
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("function"), options.pop("output")
     if "poll_interval" in options:
         options["intake"] = Intake(**{name: options.pop(name) for name in INTAKE_OPTIONS})
@@ -61,11 +61,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(PREVIEW_ROWS, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all trend jobs."""
     parser = argparse.ArgumentParser(prog="hayari", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,

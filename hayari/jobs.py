@@ -2,8 +2,9 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,15 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, those of one module together."""
-    modules = [
+    return jobs_in(
         import_module(found.name)
         for package in (streaming, plans, learning)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The jobs that these modules define, by name."""
     return {
         name: member
         for module in modules
@@ -30,5 +35,6 @@ def all_jobs() -> dict[str, Job]:
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
-    parameters = inspect.signature(member).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+    signature = inspect.signature(member)
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
