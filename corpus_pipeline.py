@@ -13,7 +13,8 @@ from hayari.llm.exact_dedup import exact_duplicates, longest_first, without_spac
 from hayari.llm.mixing import apply_mix, plan_mix, weights_in_turn
 from hayari.llm.near_dedup import near_duplicates
 from hayari.llm.queries import GOOD_FROM, SOURCE_WEIGHTS, packing_manifest, quality_model
-from hayari.workspace import lookup_table, materialize
+from hayari.sinks.tables import write_hidden
+from hayari.workspace import job_folder, lookup_table, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,11 +68,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table `documents` through all stages, each stored as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the table `documents` through all stages, each stored as Parquet for the next.
+
+    A stage's table bears its name in the work folder and appears only once it is whole. Given the
+    same `work_dir` again, the run goes on after the last stage that is there.
+    """
+    folder, docs = job_folder(spark, work_dir), read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        table = folder / name
+        if not table.exists():
+            with scratch_scope():
+                write_hidden(stage(spark, docs, sf_dir), folder).move_to(table)
+        docs = spark.read.parquet(table.path)
     return docs
 
 
