@@ -51,6 +51,12 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
 
+def as_binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The numbers between each two offsets as one string of bytes, without copying them."""
+    buffers = [None, pa.py_buffer(offsets * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid in a row, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -29,7 +29,10 @@ _NAMES = [
     ("CC0-1.0", "CC0 1.0"),
     *((key, f"the {title}, version {version}") for key, (title, version) in _GNU.items()),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
-    *((f"CC-{code}-4.0", f"a Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
+    *(
+        (f"CC-{code}-4.0", f"a Creative Commons {name} 4.0")
+        for code, name in _CREATIVE_COMMONS.items()
+    ),
 ]
 
 # The opening words of the licenses' own texts and standard file headers.
@@ -59,7 +62,8 @@ _TEXTS = {
         notice appear in all copies.""",
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": _BSD + _BSD_THIRD_CLAUSE,
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     **{key: _GNU_HEADER.format(*names) for key, names in _GNU.items()},
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",

@@ -62,7 +62,8 @@ class Template:
     def best_stretch(self, words: list[bytes], hashes: np.ndarray) -> tuple[int, int, int]:
         """The most different shingles within one reach, and the first and last word of those."""
         places = np.flatnonzero(np.isin(hashes, self.hashes)).tolist()
-        found = [(at, own) for at in places if (own := tuple(words[at : at + WIDTH])) in self.shingles]
+        suspected = ((at, tuple(words[at : at + WIDTH])) for at in places)
+        found = [(at, shingle) for at, shingle in suspected if shingle in self.shingles]
         held, first, best = Counter(), 0, (0, 0, 0)
         for at, shingle in found:
             held[shingle] += 1
@@ -101,7 +102,8 @@ class LicenseScanner:
         for number, template in enumerate(self.templates):
             minima = (self._multipliers * template.hashes).min(axis=2)
             for band, key in enumerate(np.bitwise_xor.reduce(minima, axis=1).tolist()):
-                self._buckets.setdefault((band, template.reach), {}).setdefault(key, []).append(number)
+                buckets = self._buckets.setdefault((band, template.reach), {})
+                buckets.setdefault(key, []).append(number)
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         """The matches of each text in order of position."""
@@ -147,14 +149,16 @@ class LicenseScanner:
             template = self.templates[number]
             held, first, last = template.best_stretch(words, hashes)
             if held >= template.needed:
-                verified.append((len(template.shingles) - 2 * held, number, held, first, last))
+                missing = len(template.shingles) - held
+                verified.append((missing - held, number, held, first, last))
         spans = [word.span() for word in re.finditer(rb"\S+", text)] if verified else []
         matches, claimed = [], np.zeros(len(words), bool)
         for _, number, held, first, last in sorted(verified):
             if claimed[first : last + 1].mean() <= 0.5:
                 claimed[first : last + 1] = True
                 template = self.templates[number]
-                values = template.license, held / len(template.shingles), spans[first][0], spans[last][1]
+                containment = held / len(template.shingles)
+                values = template.license, containment, spans[first][0], spans[last][1]
                 matches.append(dict(zip(MATCH.names, values)))
         return sorted(matches, key=lambda match: match["start"])
 

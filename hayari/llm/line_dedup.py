@@ -56,9 +56,10 @@ def drop_repeated_lines(
         .select("doc_id", F.inline("found").alias("line", "places"))
         .select("doc_id", _key(F.col("line")).alias("key"), "places")
     )
+    keeper = F.max("doc_id") if keep_last else F.min("doc_id")
     keepers = materialize(
         suspects.groupBy("key")
-        .agg(F.count("*").alias("holders"), (F.max if keep_last else F.min)("doc_id").alias("keeper"))
+        .agg(F.count("*").alias("holders"), keeper.alias("keeper"))
         .where(F.col("holders") >= min_documents)
     )
     dropped = _by_document(suspects.join(keepers, "key").where("doc_id != keeper"))
@@ -96,8 +97,8 @@ def suspected_lines(texts: DataFrame, min_length: int, bits_per_line: float) ->
     )
     words = int(measured["keys"] * bits_per_line) // 64 + 1
     bits = [
-        F.expr(f"shiftleft(1L, {lane * LANE_BITS} + int(pmod(xxhash64(hash, {lane}), {LANE_BITS})))")
-        for lane in range(LANES)
+        F.expr(f"shiftleft(1L, {start} + int(pmod(xxhash64(hash, {start}), {LANE_BITS})))")
+        for start in range(0, LANES * LANE_BITS, LANE_BITS)
     ]
     probes = hashed.withColumns(
         {"word": F.pmod("hash", F.lit(words)), "mask": reduce(lambda a, b: a.bitwiseOR(b), bits)}

@@ -101,10 +101,9 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.col("length")
+    wrapped = pieces.select("doc_id", "piece", length.cast("long"), F.struct("*").alias("row"))
     stored, measured = materialize_measured(
-        pieces.select("doc_id", "piece", length.cast("long"), F.struct("*").alias("row")).withColumn(
-            "key", F.monotonically_increasing_id()
-        ),
+        wrapped.withColumn("key", F.monotonically_increasing_id()),
         short=F.count_if(length < capacity),
         unfit=F.count_if(length.isNull() | ~length.between(1, capacity)),
     )
@@ -124,12 +123,12 @@ def pack_pieces(
             "key long, sequence_id long, offset long",
         )
     )
-    alone = ranked.where(length == capacity).selectExpr("key", "rank as sequence_id", "0L as offset")
+    alone = ranked.where(length == capacity).select("key", "rank", F.lit(0))
     return stored.join(shared.union(alone), "key").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` in one string of bytes, and its pieces' `doc_ids`, `offsets`."""
+    """One row per sequence: all its `ids` as bytes, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -174,7 +173,9 @@ def _run_epoch(rows: pa.Table, capacity: int, evolution: Evolution, epoch: int)
     problem = BinPacking(rows["lengths"][0].values.to_numpy(), capacity)
     rng = np.random.default_rng([evolution.seed, pool, island, epoch])
     population = _packings(rows, len(problem.lengths)) or [
-        problem.founder(rng, noise=0.1 * (number + island)) for number in range(evolution.population)
+        problem.founder(
+            rng, noise=0.1 * (number + island)
+        ) for number in range(evolution.population)
     ]
     population = problem.evolve(population, evolution.population, evolution.generations, rng)
     return pa.table(

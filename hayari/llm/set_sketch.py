@@ -65,7 +65,8 @@ class SetSketch:
         """What pairs of sketches of non-empty sets of known sizes say about their similarity."""
         outcomes = [left > right, left < right, left == right]
         counts = [outcome.sum(axis=1)[:, None] for outcome in outcomes]
-        return JointLikelihood(self.base, (left_sizes / (left_sizes + right_sizes))[:, None], *counts)
+        left_share = left_sizes / (left_sizes + right_sizes)
+        return JointLikelihood(self.base, left_share[:, None], *counts)
 
 
 @dataclass(frozen=True)
@@ -97,4 +98,5 @@ class JointLikelihood:
 
         greater, less = chance_to_lead(self.left_share), chance_to_lead(1 - self.left_share)
         equal = np.maximum(1 - greater - less, 1e-12)
-        return self.greater * np.log(greater) + self.less * np.log(less) + self.equal * np.log(equal)
+        outcomes = (self.greater, greater), (self.less, less), (self.equal, equal)
+        return sum(count * np.log(chance) for count, chance in outcomes)

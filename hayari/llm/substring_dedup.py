@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from hayari.llm.anchors import MIN_LENGTH, Anchoring, Copies, Span
 from hayari.llm.batches import as_bytes, document_chunks
 from hayari.llm.corpus import texts_of, unique_documents
+from hayari.llm.sampling import draw_by_lot
 from hayari.llm.suffix_runs import Entry, Run, decode_run, encode_run, merge_runs, sorted_run
 from hayari.session import task_count
 from hayari.workspace import lookup_table, materialize, materialize_measured
@@ -32,9 +33,7 @@ SAMPLE_BLOCK_BYTES = 4096
 SAMPLES_PER_RANGE = 32
 MAX_RANGES = 1024
 MAX_HOT_CORES = 2**17
-EXCHANGED = pa.schema(
-    {"part": pa.int32(), "run": pa.binary(), "spans": pa.binary()},
-)
+EXCHANGED = pa.schema({"part": pa.int32(), "run": pa.binary(), "spans": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -88,13 +87,11 @@ def remove_repeats(
         raise ValueError(f"min_length must be at least {MIN_LENGTH}")
     texts = texts_of(unique_documents(docs)).withColumn("text", F.col("text").cast("binary"))
     routing = plan_routing(texts, min_length, settings)
-    found = (
-        texts.mapInArrow(partial(_sort_runs, routing, settings), "part int, run binary, spans binary")
-        .repartitionById(routing.parts, "part")
-        .mapInArrow(
-            partial(_merge_range, Anchoring(min_length), settings),
-            "doc_id long, start long, end long",
-        )
+    runs = texts.mapInArrow(
+        partial(_sort_runs, routing, settings), "part int, run binary, spans binary"
+    )
+    found = runs.repartitionById(routing.parts, "part").mapInArrow(
+        partial(_merge_range, Anchoring(min_length), settings), "doc_id long, start long, end long"
     )
     spans = lookup_table(_maximal_spans(found), payload_bytes=32 * F.size("spans").cast("long"))
     return (
@@ -118,7 +115,7 @@ def plan_routing(texts: DataFrame, min_length: int, settings: SortSettings) -> R
     anchoring = Anchoring(min_length)
     while True:
         cores, measured = materialize_measured(
-            sample.mapInArrow(partial(_cores, anchoring), "core binary, entry long").distinct(),
+            sample.mapInArrow(partial(_cores, anchoring), "core binary, lot long").distinct(),
             entries=F.count("*"),
         )
         hot = (
@@ -136,7 +133,8 @@ def plan_routing(texts: DataFrame, min_length: int, settings: SortSettings) -> R
 
     needed = measured["entries"] * settings.sample_every // settings.run_entries + 1
     ranges = min(MAX_RANGES, max(needed, task_count(texts.sparkSession)))
-    drawn = sorted(bytes(row.core) for row in cores.orderBy("entry").take(ranges * SAMPLES_PER_RANGE))
+    at_random = draw_by_lot(cores, measured["entries"], ranges * SAMPLES_PER_RANGE)
+    drawn = sorted(bytes(row.core) for row in at_random)
     splitters = {drawn[len(drawn) * cut // ranges] for cut in range(1, ranges) if drawn}
     return Routing(anchoring, sorted(splitters), -(-needed // (len(splitters) + 1)))
 
@@ -150,8 +148,9 @@ def _entries(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterato
 def _cores(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each entry's core, and a hash of all its bytes."""
     for some in batched(anchoring.with_cores(_entries(anchoring, batches)), 10_000):
-        hashes = [xxhash.xxh3_64_intdigest(suffix + left) >> 1 for _, (suffix, left, _, _) in some]
-        yield pa.record_batch({"core": [core for core, _ in some], "entry": hashes})
+        hashes = [xxhash.xxh3_64_intdigest(suffix + left) for _, (suffix, left, _, _) in some]
+        lots = np.array(hashes, np.uint64).view(np.int64)
+        yield pa.record_batch({"core": [core for core, _ in some], "lot": lots})
 
 
 def _sort_runs(

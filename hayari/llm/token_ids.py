@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from hayari.llm.batches import as_strings, flat_bytes, offsets_of, text_chunks
+from hayari.llm.batches import as_binary, as_strings, flat_bytes, offsets_of, text_chunks
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -124,9 +124,7 @@ class WordEncoder:
             for some in text_chunks(pc.binary_join_element_wise(words, BETWEEN_WORDS, ""))
         ]
         ids = np.concatenate([np.array([gap], TOKEN_ID), *parts])
-        offsets = (np.flatnonzero(ids == gap) - np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[ids != gap])]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        return as_binary(ids[ids != gap], np.flatnonzero(ids == gap) - np.arange(len(words) + 1))
 
 
 def _is_one_of(values: bytes) -> np.ndarray:
@@ -147,14 +145,15 @@ def _byte_alphabet() -> dict[str, int]:
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether this is a byte-level BPE without options, whose added tokens no cut can fall into."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    added = [token["content"] for token in settings["added_tokens"]]
+    tokens = settings["added_tokens"]
+    added = [token["content"] for token in tokens]
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not model.get("ignore_merges")
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in tokens)
         and not set("".join(added).encode()) & set(SPACES + STOPS + BETWEEN_WORDS.encode())
         and not any(one != other and one in other for one in added for other in added)
     )

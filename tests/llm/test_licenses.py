@@ -26,7 +26,10 @@ def triples(text: str) -> list[tuple]:
 
 def test_the_license_lines_of_the_corpus_are_found(spark, corpus_dir, documents):
     expected = [
-        (row["doc_id"], tuple(name for name, line in GIVEN_LINES.items() if line in (row["text"] or "")))
+        (
+            row["doc_id"],
+            tuple(name for name, line in GIVEN_LINES.items() if line in (row["text"] or "")),
+        )
         for row in documents
     ]
     assert any(names for _, names in expected)
@@ -36,7 +39,9 @@ def test_the_license_lines_of_the_corpus_are_found(spark, corpus_dir, documents)
 def test_each_notice_is_told_from_its_relatives_wherever_it_stands():
     chance = random.Random(1)
     texts = [f"{prose(chance, chance.randrange(99))} {notice.upper()} é" for _, notice in NOTICES]
-    found = [[match["license"] for match in each] for each in LicenseScanner().scan(pa.array(texts))]
+    found = [
+        [match["license"] for match in each] for each in LicenseScanner().scan(pa.array(texts))
+    ]
     assert found == [[name] for name, _ in NOTICES]
 
 
@@ -45,13 +50,17 @@ def test_the_bands_retrieve_all_that_trying_every_stretch_finds(rows):
     chance = random.Random(rows)
     notices = [(f"made-up-{size}", prose(chance, size)) for size in (3, 9, 15, 28, 54, 130)]
     scanner = LicenseScanner(notices, rows=rows)
-    assert all((1 - each.least_similarity**rows) ** scanner.bands <= 1e-6 for each in scanner.templates)
+    assert all(
+        (1 - each.least_similarity**rows) ** scanner.bands <= 1e-6 for each in scanner.templates
+    )
     texts, expected = [], []
     for (name, notice), template in list(zip(notices, scanner.templates)) * 60:
         edited = [prose(chance, 3) if chance.random() < 0.06 else word for word in notice.split()]
         texts.append(" ".join(words(chance, chance.randrange(40)) + edited + words(chance, 9)))
         own, wanted = triples(texts[-1]), set(triples(notice))
-        best = max(len(wanted.intersection(own[at : at + template.reach])) for at in range(len(own)))
+        best = max(
+            len(wanted.intersection(own[at : at + template.reach])) for at in range(len(own))
+        )
         expected.append([(name, best / len(wanted))] if 5 * best >= 4 * len(wanted) else [])
     found = scanner.scan(pa.array(texts))
     assert [[(m["license"], m["containment"]) for m in each] for each in found] == expected

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from hayari.llm.corpus import texts_of
 from hayari.llm.line_dedup import drop_repeated_lines, merge_filters, suspected_lines
 from hayari.llm.queries import repeated_lines
 from tests.llm.corpora import ODD_ROWS, assert_as_defined, awkward_frame, frame, numbered, prose
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 def test_dropped_lines_are_as_the_sql_defines_them(spark, corpus_dir, documents):
@@ -40,7 +41,9 @@ def test_by_default_the_first_document_keeps_a_line_with_all_its_repeats(spark):
 
 def test_the_filters_suspect_every_repeat_and_few_other_lines(spark):
     chance = random.Random(1)
-    texts = ["\n".join(["a shared line", *(prose(chance, 4) for _ in range(20))]) for _ in range(200)]
+    texts = [
+        "\n".join(["a shared line", *(prose(chance, 4) for _ in range(20))]) for _ in range(200)
+    ]
     suspects = suspected_lines(texts_of(frame(spark, numbered(texts))), 5, bits_per_line=24)
     counts = Counter(places == (0,) for _, places in rows_of(suspects))
     assert counts[True] == 200 and counts[False] < 0.01 * 4000
@@ -55,3 +58,12 @@ def test_merged_filters_hold_the_bits_that_were_set_once_and_twice(keys, cut):
         [word, *(sum(1 << bit for bit in range(8) if times[word, bit] >= n) for n in (1, 2))]
         for word in sorted(dict(keys))
     ]
+
+
+def test_a_corpus_bucketed_by_id_is_cleaned_without_shuffling_its_texts(
+    spark, tmp_path, without_broadcasts
+):
+    frame(spark, ODD_ROWS).write.bucketBy(8, "doc_id").saveAsTable("bucketed", path=str(tmp_path))
+    plan = plan_of(drop_repeated_lines(spark.table("bucketed")))
+    shuffles = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffles and not any("text#" in shuffle for shuffle in shuffles)

@@ -20,7 +20,9 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
         rest = sum(sizes.values()) - sum(capped.values())
         free = {source: weight for source, weight in weights.items() if source not in capped}
         targets = {source: rest * weight / sum(free.values()) for source, weight in free.items()}
-        above = {source: 3 * sizes[source] for source in free if targets[source] > 3 * sizes[source]}
+        above = {
+            source: 3 * sizes[source] for source in free if targets[source] > 3 * sizes[source]
+        }
         if not above:
             return targets | capped
         capped |= above
@@ -39,7 +41,8 @@ def test_every_source_comes_within_one_document_of_its_target(spark, corpus_dir,
     result, taken = source_mix(spark, corpus_dir).collect(), Counter()
     assert {row.doc_id: row.size for row in result} == size and len(result) == len(size)
     for row in result:
-        assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == totals[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / row.source_size) < 1
         assert row.taken == row.copies * row.size <= 3 * row.size
         taken[row.source] += row.taken

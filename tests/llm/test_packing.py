@@ -43,14 +43,15 @@ def both_encoders(request):
 def fills_of(packed) -> list[int]:
     """The tokens in each sequence, after checking that its pieces follow each other."""
     fills = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select(["sequence_id", "offset", "length"]))):
+    places = rows_of(packed.select(["sequence_id", "offset", "length"]))
+    for sequence, offset, length in sorted(places):
         assert offset == fills[sequence]
         fills[sequence] += length
     return list(fills.values())
 
 
 def triplets(chance: random.Random, bins: int) -> list[int]:
-    """Lengths that fill `bins` bins of 100 exactly, three to a bin. Greedy packing fails on them."""
+    """Lengths that fill `bins` bins of 100 exactly, three to a bin, which greed misses."""
     pairs = [(chance.randint(38, 49), chance.randint(25, 26)) for _ in range(bins)]
     return [length for first, second in pairs for length in (first, second, 100 - first - second)]
 
@@ -72,7 +73,9 @@ def test_a_giant_run_of_white_space_is_encoded_too(both_encoders):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_every_token_is_packed_once_into_nearly_full_sequences(spark, corpus_dir, documents, ids_of):
+def test_every_token_is_packed_once_into_nearly_full_sequences(
+    spark, corpus_dir, documents, ids_of
+):
     expected = []
     for row in documents:
         ids = np.array(ids_of(row["text"]), "<u4")
@@ -91,7 +94,9 @@ def test_sequences_hold_the_ids_of_every_row_also_of_repeated_ones(spark, ids_of
     rows = numbered([None, "", *(prose(chance, chance.randrange(6)) for _ in range(40))])
     rows += [*rows[:9], {"doc_id": None, "text": "nameless"}]
     pieces = cut_pieces(with_clashing_columns(frame(spark, rows)), capacity=32)
-    packed = pack_pieces(pieces.selectExpr("*", "1 as key", "2 as rank", "3 as offset"), capacity=32)
+    packed = pack_pieces(
+        pieces.selectExpr("*", "1 as key", "2 as rank", "3 as offset"), capacity=32
+    )
     found = Counter()
     for _, ids, doc_ids, offsets in rows_of(join_sequences(packed)):
         parts = np.split(np.frombuffer(ids, "<u4"), offsets[1:])

@@ -5,7 +5,6 @@ import pytest
 
 import corpus_pipeline
 from hayari.llm import queries
-from hayari.workspace import materialize
 from tests.llm.corpora import awkward_frame, write_corpus
 from tests.support.compare import rows_of
 from tests.support.tables import read_rows
@@ -36,14 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_path,
         902: f"{original['text']} The end.",
     }
     rows += [original | {"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
-    outputs = []
-
-    def watched(docs):
-        outputs.append(materialize(docs))
-        return outputs[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", watched)
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, labels))
+    data_dir, work_dir = write_corpus(tmp_path, rows, labels), f"{tmp_path}/work"
+    stages = corpus_pipeline.STAGES
+    # The first run ends after two stages, and the second would fail if it repeated those.
+    for available in (stages[:2], [(name, None) for name, _ in stages[:2]] + stages[2:]):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", available)
+        packed = corpus_pipeline.run(spark, data_dir, work_dir)
+    outputs = [spark.read.parquet(f"{work_dir}/{name}") for name, _ in stages]
     assert all(docs.columns == list(original) for docs in outputs[:-1])
     accepted, different, unrelated, mixed = map(ids_of, outputs[:-1])
     assert good <= accepted.keys()

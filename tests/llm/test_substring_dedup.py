@@ -74,7 +74,9 @@ def test_tiny_runs_tiers_and_split_passages_change_nothing(spark, without_broadc
     rows = numbered([*texts, *crowd(chance, 300), *[prose(chance, 60)] * 40])
     tiny = SortSettings(run_entries=150, hot_entries=8, sample_every=1, fan_in=2)
     result = remove_repeats(awkward_frame(spark, rows), min_length=100, settings=tiny).collect()
-    found = [(r.doc_id, r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for r in result]
+    found = [
+        (r.doc_id, r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for r in result
+    ]
     assert sorted(found) == spans_and_rest(rows, 100)
 
 
@@ -130,7 +132,10 @@ def test_the_loser_tree_never_reads_a_prefix_that_it_knows():
     def entry(kind, number):
         return kind(b"p" * 300 + b"%03d" % number), b"", 0, number
 
-    runs = [sorted_run([entry(bytes, n), *(entry(Watched, m) for m in range(n + 7, 200, 7))]) for n in range(7)]
+    runs = [
+        sorted_run([entry(bytes, n), *(entry(Watched, m) for m in range(n + 7, 200, 7))])
+        for n in range(7)
+    ]
     starts.clear()
     assert [entry[3] for _, entry in merge_runs(runs)] == list(range(200))
     assert starts and min(starts) >= 300
