@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hayari.llm import gru
 from hayari.llm.batches import flat_bytes, ranges, text_chunks
+from hayari.llm.sampling import draw_by_lot
+from hayari.workspace import materialize_measured
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -63,10 +65,10 @@ class LanguageModel:
     def _answers(self, texts: pa.Array) -> list[tuple[str, float]]:
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        letter = regex.compile(LETTER)
+        letters = map(regex.compile(LETTER).search, texts.to_pylist())
         return [
-            (self.languages[row.argmax()], row.max()) if letter.search(text) else (UNDETERMINED, 0.0)
-            for text, row in zip(texts.to_pylist(), self.probabilities(texts))
+            (self.languages[row.argmax()], row.max()) if letter else (UNDETERMINED, 0.0)
+            for letter, row in zip(letters, self.probabilities(texts))
         ]
 
 
@@ -84,17 +86,16 @@ def fit_language(
     window_count = F.ceil(F.length("content") / WINDOW_BYTES)
     start = (F.pmod(F.xxhash64("lot"), window_count) * WINDOW_BYTES + 1).cast("int")
     lots = F.array(*(F.xxhash64("content_hash", F.lit(draw)) for draw in range(4)))
-    sample = (
+    offered, measured = materialize_measured(
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .select(F.col("lang").cast("string"), content.alias("content"))
         .withColumn("content_hash", F.xxhash64(F.lit(seed), "content"))
         .withColumn("lot", F.explode(lots))
         .select("lot", "lang", F.substring("content", start, WINDOW_BYTES).alias("window"))
-        .distinct()
-        .orderBy("lot", "lang")
-        .limit(max_windows)
-        .collect()
+        .distinct(),
+        windows=F.count("*"),
     )
+    sample = draw_by_lot(offered, measured["windows"], max_windows)
     if not sample:
         return LanguageModel((), None)
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
