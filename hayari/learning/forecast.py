@@ -121,7 +121,7 @@ def _best_step(gradient: np.ndarray, hessian: np.ndarray, least: np.ndarray) ->
     """Minimize the quadratic model by coordinate descent, with no step below its bound."""
     step, moved = np.zeros(len(gradient)), np.inf
     hessian = hessian + np.diag(1e-4 * hessian.diagonal() + 1e-12)
-    while moved > 1e-9:
+    while moved > 1e-7:
         before = step.copy()
         for n in range(len(step)):
             step[n] = max(least[n], step[n] - (gradient[n] + hessian[n] @ step) / hessian[n, n])
