@@ -1,14 +1,15 @@
 """Near-duplicate detection with banded SetSketch registers.
 
-Documents that agree in a band of registers share a bucket. A pair from a bucket is screened by the
-joint likelihood of its sketches and then verified on its full shingle sets. No bucket is capped and
-none is expanded into its pairs:
+Documents that agree in a band of registers share a bucket. Its *pivot* is its most typical member,
+the one with the most company in all bands together. The other members of a pivot's buckets are its
+*crowd*. No crowd is capped, and none is expanded into its pairs:
 
-1. Each member is compared with its bucket's smallest document. That settles groups of copies.
-2. Where a bucket still holds several components, its documents are checked for how many shingles
+1. Each member is compared with its pivot, first by the joint likelihood of their sketches and then
+   on their full shingle sets. That settles groups of copies.
+2. Where a crowd still holds several components, its documents are checked for how many shingles
    they share with any other component. Those with too few cannot have a link and leave. That
    settles crowds which have only a passage in common.
-3. What is left of a bucket is cut into tiles of bounded size, and each yields a spanning forest.
+3. What is left of a crowd is cut into tiles of bounded size, and each yields a spanning forest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayari.llm.batches import as_bytes, document_chunks, offsets_of
@@ -30,7 +31,10 @@ from hayari.workspace import lookup_table, materialize
 
 # A side of a tile has about this many documents or this many shingles, whichever is reached first.
 TILE_DOCUMENTS, TILE_SHINGLES = 256, 2**21
-PAIR = "a struct<size: long, doc_id: long>, b struct<size: long, doc_id: long>"
+
+# Documents are linked as nodes that sort the most typical first.
+NODE = ("rank", "doc_id", "size")
+PAIR = ", ".join(f"{side} struct<rank long, doc_id long, size long>" for side in "ab")
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketches = materialize(
         texts.mapInArrow(partial(_sketch, similarity), "doc_id long, size long, registers binary")
     )
-    members = _bucket_members(sketches, similarity)
+    members = _crowds(sketches, similarity)
     involved = members.selectExpr("explode(array(pivot.doc_id, doc_id)) as doc_id").distinct()
     suspects = materialize(texts.join(lookup_table(involved), "doc_id"))
 
@@ -91,7 +95,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
     unsettled = _with_chance_of_link(_unsettled(members, labels), suspects, similarity)
     if not unsettled.isEmpty():
-        bridges = _links_in_tiles(unsettled, sketches, suspects, similarity)
+        bridges = _links_in_tiles(unsettled, suspects, similarity)
         labels = materialize(_relabel(labels, connected_components(bridges)))
 
     least = materialize(labels.groupBy("component").agg(F.min("doc_id").alias("least")))
@@ -111,33 +115,32 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sizes, "registers": registers})
 
 
-def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of each `bucket` apart from its `pivot`, the one with the fewest shingles."""
+def _crowds(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `pivot` the fields of the `NODE` of every other document in its buckets."""
     band_bytes = 2 * similarity.band_registers
     values = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
     banded = (
         sketches.where("size > 0")
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-        .select("doc_id", "size", "band", F.xxhash64("band", values).alias("bucket"))
-    )
-    buckets = banded.groupBy("bucket").agg(
-        F.min(F.struct("size", "doc_id")).alias("pivot"), (F.count("*") - 1).alias("members")
+        .select("doc_id", "size", F.xxhash64("band", values).alias("bucket"))
     )
-    shared = materialize(buckets.where("members > 0"))
-    return materialize(banded.join(shared, "bucket").where("doc_id != pivot.doc_id"))
+    shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
+    rank = -F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
+    members = materialize(banded.join(shared, "bucket").withColumn("rank", rank))
+    pivots = materialize(members.groupBy("bucket").agg(F.min(F.struct(*NODE)).alias("pivot")))
+    others = members.join(pivots, "bucket").where("doc_id != pivot.doc_id")
+    return materialize(others.select("pivot", *NODE).distinct())
 
 
 def _links_to_pivots(
     members: DataFrame, sketches: DataFrame, suspects: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The verified links from pivots `a` to members `b`. Texts travel only for plausible pairs."""
-    pivot_size = F.col("pivot.size")
-    pairs = (
-        members.where(similarity.is_enough(pivot_size, pivot_size, F.col("size")))
-        .select(F.col("pivot").alias("a"), F.struct("size", "doc_id").alias("b"))
-        .distinct()
-    )
-    plausible = _with_both(pairs, sketches, "registers").mapInArrow(partial(_screen, similarity), PAIR)
+    pairs = members.select(F.col("pivot").alias("a"), F.struct(*NODE).alias("b"))
+    smaller = F.least("a.size", "b.size")
+    comparable = pairs.where(similarity.is_enough(smaller, F.col("a.size"), F.col("b.size")))
+    sketched = _with_both(comparable, sketches, "registers")
+    plausible = sketched.mapInArrow(partial(_screen, similarity), PAIR)
     return _with_both(plausible, suspects, "text").mapInArrow(partial(_verify, similarity), PAIR)
 
 
@@ -166,37 +169,40 @@ def _verify(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members, with their `component`, of the buckets in which there is more than one."""
+    """The members of each `crowd` with more than one `component`, and the `smallest` size in it."""
     labelled = materialize(
-        members.where("members > 1")
-        .join(labels, "doc_id", "left")
-        .selectExpr("bucket", "band", "doc_id", "size", "coalesce(component, doc_id) as component")
+        members.join(labels, "doc_id", "left").selectExpr(
+            "pivot.doc_id as crowd", "doc_id", "size", "coalesce(component, doc_id) as component"
+        )
     )
-    return materialize(labelled.join(_across_components(labelled, "bucket"), "bucket"))
+    mixed = _across_components(labelled, "crowd", F.min("size").alias("smallest"))
+    return materialize(labelled.join(mixed, "crowd"))
 
 
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
+def _across_components(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     """The values of `key` that occur with more than one `component`."""
-    spans = rows.groupBy(key).agg(F.expr("min(component) != max(component) as is_mixed"))
-    return materialize(spans.where("is_mixed").select(key))
+    spans = rows.groupBy(key).agg(F.expr("min(component) != max(component) as is_mixed"), *figures)
+    return materialize(spans.where("is_mixed").drop("is_mixed"))
 
 
-def _with_chance_of_link(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have enough `shared` shingles: those found in another component too."""
+def _with_chance_of_link(
+    members: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that share enough shingles with other components to link within their crowd."""
     if members.isEmpty():
         return members
-    holdings = materialize(
-        members.select("doc_id", "component")
-        .distinct()
-        .join(suspects, "doc_id")
-        .mapInArrow(partial(_hashed_sets, similarity), "doc_id long, component long, set array<long>")
-    ).select("doc_id", "component", F.explode("set").alias("shingle"))
+    documents = members.select("doc_id", "component").distinct().join(suspects, "doc_id")
+    sets = documents.mapInArrow(
+        partial(_hashed_sets, similarity), "doc_id long, component long, set array<long>"
+    )
+    holdings = materialize(sets).select("doc_id", "component", F.explode("set").alias("shingle"))
     counts = (
         holdings.join(_across_components(holdings, "shingle"), "shingle")
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared"))
     )
-    has_chance = similarity.is_enough(F.col("shared"), F.col("size"), F.col("shared"))
+    best_partner = F.greatest("shared", "smallest")
+    has_chance = similarity.is_enough(F.col("shared"), F.col("size"), best_partner)
     return materialize(members.join(counts, "doc_id").where(has_chance))
 
 
@@ -210,19 +216,17 @@ def _hashed_sets(
         yield chunk.select(["doc_id", "component"]).append_column("set", lists)
 
 
-def _links_in_tiles(
-    members: DataFrame, sketches: DataFrame, suspects: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links `a`, `b` between components that join all that can be joined within the buckets.
+def _links_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links `a`, `b` between components that join all that can be joined within the crowds.
 
-    Every such link has an end outside its bucket's largest component. So these strays form the
-    rows of the bucket's tiles, and all its members the columns.
+    Every such link has an end outside its crowd's largest component. So these strays form the rows
+    of the crowd's tiles, and all its members the columns.
     """
     load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.col("size") / TILE_SHINGLES)
     grids = materialize(
-        members.groupBy("bucket", "component")
+        members.groupBy("crowd", "component")
         .agg(F.sum(load).alias("load"))
-        .groupBy("bucket")
+        .groupBy("crowd")
         .agg(
             F.expr("max(struct(load, component)).component as largest"),
             F.expr("ceil(sum(load) - max(load)) as height"),
@@ -230,47 +234,41 @@ def _links_in_tiles(
         )
         .where("height > 0")
     )
-    tiles = """concat(
-        transform(sequence(0, height - 1), y -> (y, pmod(lot, width) as x, false as is_row)),
-        if(component = largest, array(), transform(
-            sequence(0, width - 1), x -> (pmod(lot, height) as y, x, true as is_row))))"""
+    own_y = F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("doc_id"), "height"))
+    tiles = """array_union(
+        transform(sequence(0, height - 1), y -> (y as y, own_x as x)),
+        if(own_y is null, array(), transform(sequence(0, width - 1), x -> (own_y as y, x as x))))"""
     return (
-        members.join(grids, "bucket")
-        .join(sketches.drop("size").join(suspects, "doc_id"), "doc_id")
-        .withColumn("lot", F.xxhash64("doc_id"))
-        .selectExpr("*", f"inline({tiles}) as (y, x, is_row)")
-        .drop("largest", "height", "width", "lot")
-        .repartition(task_count(members.sparkSession), "bucket", "y", "x")
-        .groupBy("bucket", "y", "x")
+        members.join(grids, "crowd")
+        .join(suspects, "doc_id")
+        .withColumns({"own_y": own_y, "own_x": F.pmod(F.xxhash64("doc_id"), "width")})
+        .selectExpr("*", f"explode({tiles}) as tile")
+        .withColumns({"is_row": F.expr("tile.y <=> own_y"), "is_column": F.expr("tile.x = own_x")})
+        .select("crowd", "tile", "is_row", "is_column", "component", "text")
+        .repartition(task_count(members.sparkSession), "crowd", "tile")
+        .groupBy("crowd", "tile")
         .applyInArrow(lambda tile: _spanning_links(similarity, tile), "a long, b long")
     )
 
 
 def _spanning_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Verify a tile's plausible pairs, skipping those that its earlier links already connect."""
-    sketch = similarity.sketch
-    doc_id, size, shared, component, is_row = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "shared", "component", "is_row")
-    )
-    registers, texts = sketch.decode(tile["registers"].to_pylist()), as_bytes(tile["text"])
-    band, columns = tile["band"][0].as_py(), np.flatnonzero(~is_row)
+    """Intersect each row's set with those of all columns, and verify what connects anything new."""
+    component, is_column = tile["component"].to_numpy(), tile["is_column"].to_numpy()
+    texts = as_bytes(tile["text"])
+    sets = [similarity.hashed_set(text) for text in texts]
+    sizes = np.array([len(each) for each in sets])
+    starts = offsets_of(sizes)
+    numbers = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
     tree, links = component.copy(), []
-    for row in np.flatnonzero(is_row):
-        at_most = np.minimum(shared[row], shared[columns])
-        others = columns[similarity.is_enough(at_most, size[row], size[columns])]
-        equal = registers[others] == registers[row]
-        bands = equal.reshape(-1, similarity.bands, similarity.band_registers).all(axis=2)
-        # A pair belongs to the first bucket that holds it.
-        others = others[~bands[:, :band].any(axis=1) & (tree[others] != tree[row])]
-        if not len(others):
-            continue
-        likelihood = sketch.compare(registers[others], registers[[row]], size[others], size[[row]])
-        plausible = likelihood.may_reach(similarity.percent / 100, similarity.screen_risk)
-        likeliest_first = np.lexsort([doc_id[others], -likelihood.equal[:, 0]])
-        for other in others[likeliest_first[plausible[likeliest_first]]]:
+    for row in np.flatnonzero(tile["is_row"].to_numpy()):
+        is_held = np.zeros(len(numbers), np.int32)
+        is_held[numbers[starts[row] : starts[row + 1]]] = 1
+        common = np.add.reduceat(is_held.take(numbers), starts[:-1], dtype=np.int64)
+        is_close = similarity.is_enough(common, sizes[row], sizes)
+        for other in np.flatnonzero(is_close & is_column & (tree != tree[row])):
             if tree[other] != tree[row] and similarity.links(texts[row], texts[other]):
-                links.append((component[row], component[other]))
-                tree[tree == tree[other]] = tree[row]
+                links.append((tree[row], tree[other]))
+                tree[np.isin(tree, links[-1])] = min(links[-1])
     a, b = np.array(links, np.int64).reshape(-1, 2).T.copy()
     return pa.table({"a": a, "b": b})
 

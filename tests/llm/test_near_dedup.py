@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from hayari.llm import near_dedup
-from hayari.llm.near_dedup import near_duplicates
+from hayari.llm.near_dedup import Similarity, near_duplicates
 from hayari.llm.queries import near_copies
 from hayari.llm.set_sketch import SetSketch
 from tests.llm.corpora import awkward_frame, frame, numbered, prose, words
@@ -41,7 +41,9 @@ def test_the_threshold_is_exact_among_awkward_rows(spark):
     chance = random.Random(1)
     first, second = words(chance, 104), words(chance, 104)
     texts = [" ".join(each) for each in (first, first[:79], second, second[:78])]
-    rows = numbered([*texts, "Too  short", "too short", "too short too", "ÄB", "äb", None, None, " "])
+    rows = numbered(
+        [*texts, "Too  short", "too short", "too short too", "ÄB", "äb", None, None, " "]
+    )
     expected = all_pairs_components(rows)
     assert [row[2] for row in expected] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10, 11]
     assert_same_rows(near_duplicates(awkward_frame(spark, rows)), expected)
@@ -52,18 +54,11 @@ def test_no_link_is_lost_in_crowded_buckets_that_are_cut_into_tiles(
 ):
     monkeypatch.setattr(near_dedup, "TILE_DOCUMENTS", 16)
     chance = random.Random(2)
-    # Each fragment is too short to link with the text it comes from, but is the pivot of most of
-    # its buckets. So the links between the two versions of a text are left to the tiles.
-    texts = []
-    for own in (words(chance, 44) for _ in range(3)):
-        texts += [" ".join(own + words(chance, 6)) for _ in range(2)]
-        for _ in range(150):
-            cut = chance.randrange(29)
-            texts.append(" ".join(own[:cut] + own[cut + 8 :]))
-    base = words(chance, 60)
-    for _ in range(60):
-        changed = chance.sample(range(60), 2)
-        texts.append(" ".join(prose(chance, 1) if n in changed else w for n, w in enumerate(base)))
+    # Texts made of the same few passages, under bands so coarse that every bucket is crowded. Most
+    # links then have no pivot at either end.
+    passages = [prose(chance, 40) for _ in range(14)]
+    texts = [" ".join(sorted(chance.sample(passages, 9))) for _ in range(70)]
+    coarse = Similarity(bands=12, band_registers=1)
     rows, bridges = numbered(texts), []
     links_in_tiles = near_dedup._links_in_tiles
 
@@ -72,8 +67,8 @@ def test_no_link_is_lost_in_crowded_buckets_that_are_cut_into_tiles(
         return spark.createDataFrame(bridges, "a long, b long")
 
     monkeypatch.setattr(near_dedup, "_links_in_tiles", watched)
-    assert_same_rows(near_duplicates(frame(spark, rows)), all_pairs_components(rows))
-    assert bridges
+    assert_same_rows(near_duplicates(frame(spark, rows), coarse), all_pairs_components(rows))
+    assert len(set(bridges)) > 10
 
 
 def test_copies_and_crowds_with_a_common_passage_need_no_tiles(spark, monkeypatch):
