@@ -30,6 +30,12 @@ def document_chunks(
         for texts in text_chunks(batch["text"], limit):
             yield batch.slice(start, len(texts))
             start += len(texts)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow holds in reserve, as a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

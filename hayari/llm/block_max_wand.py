@@ -3,26 +3,31 @@
 Blocks are aligned on document numbers, so the cursors of all lists and queries advance together,
 one block per step. In each step:
 
-1. The short lists move onto their postings in the block and add them up.
-2. The long lists make only a shallow move: they offer their block's maximum and stay unread.
+1. The lists that are costly to read here make only a shallow move and offer their block's maximum.
+   For a single query, these are all of its lists.
+2. The others, with few postings here and few queries that ask for them, add up their postings.
 3. A document is a pivot for a query if both together reach the query's threshold.
-4. Only for queries with a pivot are the long lists read and the scores completed. Those raise the
+4. Only for queries with a pivot are the costly lists read and the scores completed. Those raise the
    thresholds, which carry over to the next block and the next shard.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
-from hayari.llm.batches import chunk_bounds, offsets_of, ranges, run_starts
+from hayari.llm.batches import as_binary, chunk_bounds, offsets_of, ranges, run_starts
 from hayari.llm.inverted_index import Shard
 
 BLOCK = 64
-# A list is long from this many postings per block on. Below, a maximum would save next to nothing.
-LONG_FROM = 3
-MAX_LONG_LISTS = 512
-PRODUCTS_AT_ONCE = 2**15
+# A list is costly in a block from this many additions per query on. A matrix product then reads it.
+COSTLY_FROM = 0.75
+MAX_MATRIX_CELLS = 2**24
+ADDITIONS_AT_ONCE = 2**15
+QUERIES_AT_ONCE = 2048
 # Scores are rounded, so that the order in which their terms were added does not break ties.
 DECIMALS = 6
 
@@ -35,69 +40,96 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
-    def impacts(self, shard: Shard) -> np.ndarray:
-        """What each posting adds to a score per unit of its term's weight."""
-        damping = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
-        return shard.counts * (self.k1 + 1) / (shard.counts + damping[shard.postings])
-
-
-class BlockedShard:
-    """A shard's impacts by block: long lists as dense rows with maxima, short ones as postings."""
-
-    def __init__(self, shard: Shard, scoring: Bm25):
-        self.terms, self.doc_ids = shard.terms, shard.doc_ids
-        self.blocks = -(-len(shard.doc_ids) // BLOCK)
-        term_of, impacts = shard.term_numbers(), scoring.impacts(shard)
-        block_of, place_of = np.divmod(shard.postings, BLOCK)
-
-        long = np.flatnonzero(shard.list_sizes >= LONG_FROM * self.blocks)
-        self.long_terms = long[np.argsort(-shard.list_sizes[long])[:MAX_LONG_LISTS]]
-        row_of = np.full(len(shard.terms), -1, np.int16)
-        row_of[self.long_terms] = np.arange(len(self.long_terms))
-        is_long = row_of[term_of] >= 0
-        self.long = np.zeros((self.blocks, len(self.long_terms), BLOCK))
-        self.long[block_of[is_long], row_of[term_of[is_long]], place_of[is_long]] = impacts[is_long]
-        self.block_maxima = self.long.max(axis=2)
-
-        short = np.flatnonzero(~is_long)
-        short = short[np.argsort(block_of[short], kind="stable")]
-        self._short = term_of[short], place_of[short], impacts[short]
-        self._offsets = offsets_of(np.bincount(block_of[short], minlength=self.blocks))
-
-    def short_postings(self, block: int) -> list[np.ndarray]:
-        """The terms, places in the block and impacts of the short lists' postings."""
-        return [values[self._offsets[block] : self._offsets[block + 1]] for values in self._short]
+    def impacts(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What so many uses in documents of these lengths add, per unit of a term's weight."""
+        damping = self.k1 * (1 - self.b) + self.k1 * self.b / self.mean_length * lengths
+        return counts * (self.k1 + 1) / (counts + damping)
+
+
+class QueryBatch(NamedTuple):
+    """For each of the `terms` its `idf` and its `askers`: a query's number for each use in it."""
+
+    query_ids: np.ndarray
+    terms: pa.Array
+    idf: np.ndarray
+    uses: np.ndarray
+    askers: np.ndarray
+
+    @classmethod
+    def of(cls, shards: list[Shard], idf: np.ndarray) -> "QueryBatch":
+        """Unite shards of up to 65,536 queries in all. `idf` follows their terms in a row."""
+        terms = pa.concat_arrays([shard.terms for shard in shards]).dictionary_encode()
+        numbers = terms.indices.to_numpy()
+        first_queries = offsets_of([len(shard.doc_ids) for shard in shards]).astype(np.uint16)
+        askers = np.concatenate([each.postings + n for each, n in zip(shards, first_queries)])
+        counts = np.concatenate([shard.counts for shard in shards])
+        term_of = np.repeat(numbers, np.concatenate([shard.list_sizes for shard in shards]))
+        by_term = np.argsort(term_of, kind="stable")
+        return cls(
+            np.concatenate([shard.doc_ids for shard in shards]),
+            terms.dictionary,
+            idf[np.unique(numbers, return_index=True)[1]],
+            np.bincount(term_of, counts).astype(np.int64),
+            np.repeat(askers[by_term], counts[by_term]),
+        )
+
+
+class _Block(NamedTuple):
+    """Some documents and their postings, by term. An impact includes its term's idf.
+
+    `askers` gives those of each term of the shard, as bytes.
+    """
+
+    doc_ids: np.ndarray
+    terms: np.ndarray
+    places: np.ndarray
+    impacts: np.ndarray
+    askers: np.ndarray
 
 
 class TopK:
-    """The `k` best documents so far for each query of a shard of queries."""
+    """The `k` best documents so far for each query of a batch."""
 
-    def __init__(self, queries: Shard, idf: np.ndarray, k: int):
-        self.queries, self.k = queries, k
+    def __init__(self, queries: QueryBatch, scoring: Bm25, k: int):
+        self.queries, self.scoring, self.k = queries, scoring, k
         self.blocks_read = self.blocks_skipped = 0
-        self._weights = queries.counts * idf[queries.term_numbers()]
-        # One more, empty list at the end stands for the terms that no query has.
-        self._list_sizes = np.append(queries.list_sizes, 0)
-        self._list_starts = offsets_of(queries.list_sizes)
+        self._size, starts = len(queries.query_ids), offsets_of(queries.uses)
+        self._askers = as_binary(queries.askers, starts)
+        # An unpickled array has a type object of its own, which slows `np.add.at` down tenfold.
+        self._idf = queries.idf.astype(np.float64)
+
+        popular = np.flatnonzero(queries.uses * BLOCK >= COSTLY_FROM * self._size)
+        popular = popular[np.argsort(-queries.uses[popular])[: MAX_MATRIX_CELLS // self._size]]
+        self._row_of = np.full(len(queries.terms), -1, np.int32)
+        self._row_of[popular] = np.arange(len(popular))
+        rows = (
+            np.bincount(queries.askers[starts[term] : starts[term + 1]], minlength=self._size)
+            for term in popular
+        )
+        narrow = [row.astype(np.min_scalar_type(row.max())) for row in rows]
+        self._uses_by_query = np.reshape(narrow, (-1, self._size))
+
         # Unordered but for the first column, which is the threshold.
-        self._best_scores = np.zeros((len(queries.doc_ids), k))
+        self._best_scores = np.zeros((self._size, k))
         self._hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._pending = 0
 
-    def search(self, shard: BlockedShard) -> None:
-        lists = pc.index_in(shard.terms, self.queries.terms).fill_null(-1).to_numpy()
-        long_weights = self._dense_weights(lists[shard.long_terms])
-        offers = shard.block_maxima @ long_weights.T
-        for block in reversed(range(shard.blocks)):
-            terms, places, impacts = shard.short_postings(block)
-            partial = self._add_up(lists[terms], places, impacts)
+    def search(self, shard: Shard) -> None:
+        for block in self._blocks(shard):
+            is_costly, rows, unread = self._costly_lists(block)
+            maxima = unread.max(axis=0)
+            sums = self._add_up(block, np.flatnonzero(~is_costly))
             # A score must be positive, and may tie with the threshold once it is rounded.
             floors = np.maximum(self._best_scores[:, 0] - 10.0**-DECIMALS, 0)
-            live = np.flatnonzero(partial.max(axis=0) + offers[block] > floors)
-            self.blocks_read += len(live)
-            self.blocks_skipped += len(long_weights) - len(live)
-            scores = long_weights[live] @ shard.long[block] + partial.T[live]
-            self._admit(live, shard.doc_ids[block * BLOCK :], scores, floors[live])
+            for first in range(0, self._size, QUERIES_AT_ONCE):
+                some = slice(first, first + QUERIES_AT_ONCE)
+                uses = self._uses_by_query[rows, some].astype(np.float64)
+                live = np.flatnonzero(sums[:, some].max(axis=0) + maxima @ uses > floors[some])
+                self.blocks_read += len(live)
+                self.blocks_skipped += uses.shape[1] - len(live)
+                if len(live):
+                    scores = unread @ uses.take(live, axis=1) + sums.take(first + live, axis=1)
+                    self._admit(first + live, block.doc_ids, scores, floors[first + live])
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query numbers, document ids and scores: by query, then best first, then by id."""
@@ -108,36 +140,63 @@ class TopK:
         best = good[ranges(starts, np.minimum(np.diff(starts, append=len(good)), self.k))]
         return query[best], doc_id[best], score[best]
 
-    def _dense_weights(self, lists: np.ndarray) -> np.ndarray:
-        """Each query's weight for each of these terms."""
-        sizes = self._list_sizes[lists]
-        at = ranges(self._list_starts[lists], sizes)
-        weights = np.zeros((len(self._best_scores), len(lists)))
-        weights[self.queries.postings[at], np.repeat(np.arange(len(lists)), sizes)] = self._weights[at]
-        return weights
-
-    def _add_up(self, lists: np.ndarray, places: np.ndarray, impacts: np.ndarray) -> np.ndarray:
-        """For each place in a block and each query, the score from these postings."""
-        count = len(self._best_scores)
-        sums = np.zeros(BLOCK * count)
-        starts, sizes = self._list_starts[lists], self._list_sizes[lists]
-        rows = places.astype(np.int64) * count
-        for bounds in chunk_bounds(sizes, PRODUCTS_AT_ONCE):
-            some = slice(*bounds)
-            at = ranges(starts[some], sizes[some])
-            cells = np.repeat(rows[some], sizes[some]) + self.queries.postings.take(at)
-            np.add.at(sums, cells, np.repeat(impacts[some], sizes[some]) * self._weights.take(at))
-        return sums.reshape(BLOCK, count)
+    def _blocks(self, shard: Shard) -> Iterator[_Block]:
+        """The postings of the terms that any query has, with those terms' numbers in the batch."""
+        asked = pc.index_in(self.queries.terms, shard.terms).fill_null(-1).to_numpy()
+        terms = np.flatnonzero(asked >= 0).astype(np.int32)
+        askers = np.empty(len(asked), object)
+        askers[terms] = self._askers.take(terms).to_numpy(zero_copy_only=False)
+        sizes = shard.list_sizes[asked[terms]]
+        postings = ranges(offsets_of(shard.list_sizes)[asked[terms]], sizes)
+        terms, documents = np.repeat(terms, sizes), shard.postings[postings]
+        counts, block_of = shard.counts[postings], documents // BLOCK
+        by_block = np.argsort(block_of, kind="stable")
+        for own in reversed(np.split(by_block, run_starts(block_of[by_block]))[1:]):
+            first = int(block_of[own[0]]) * BLOCK
+            impacts = self.scoring.impacts(counts[own], shard.lengths[documents[own]])
+            yield _Block(
+                shard.doc_ids[first : first + BLOCK],
+                terms[own],
+                (documents[own] - first).astype(np.uint8),
+                impacts * self._idf[terms[own]],
+                askers,
+            )
+
+    def _costly_lists(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which postings are in costly lists, those lists' rows, and their impacts by document."""
+        starts = run_starts(block.terms)
+        terms, sizes = block.terms[starts], np.diff(starts, append=len(block.terms))
+        additions = sizes * self.queries.uses[terms]
+        chosen = (additions >= COSTLY_FROM * self._size) & (self._row_of[terms] >= 0)
+        is_costly = np.repeat(chosen, sizes)
+        impacts = np.zeros((len(block.doc_ids), chosen.sum()))
+        columns = np.repeat(np.arange(chosen.sum()), sizes[chosen])
+        impacts[block.places[is_costly], columns] = block.impacts[is_costly]
+        return is_costly, self._row_of[terms[chosen]], impacts
+
+    def _add_up(self, block: _Block, postings: np.ndarray) -> np.ndarray:
+        """For each document of a block and each query, the score from these postings."""
+        postings = postings[np.argsort(block.places[postings], kind="stable")]
+        terms, impacts = block.terms[postings], block.impacts[postings]
+        rows, sizes = block.places[postings].astype(np.int64) * self._size, self.queries.uses[terms]
+        sums = np.zeros(len(block.doc_ids) * self._size)
+        for start, end in chunk_bounds(sizes, ADDITIONS_AT_ONCE):
+            cells = np.repeat(rows[start:end], sizes[start:end])
+            cells += np.frombuffer(b"".join(block.askers[terms[start:end]].tolist()), np.uint16)
+            np.add.at(sums, cells, np.repeat(impacts[start:end], sizes[start:end]))
+        return sums.reshape(-1, self._size)
 
     def _admit(
         self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray, floors: np.ndarray
     ) -> None:
-        """Note the scores above their query's floor, and raise the thresholds."""
-        rows, places = np.divmod(np.flatnonzero(scores > floors[:, None]), BLOCK)
-        self._hits.append((queries[rows], doc_ids[places], scores[rows, places].round(DECIMALS)))
-        rows = rows[run_starts(rows)]
-        both = np.hstack([self._best_scores[queries[rows]], scores[rows].round(DECIMALS)])
-        self._best_scores[queries[rows]] = np.partition(both, BLOCK, axis=1)[:, BLOCK:]
-        self._pending += len(places)
+        """Raise the thresholds with a block's scores, and note those that reach the new ones."""
+        improved = np.flatnonzero(scores.max(axis=0) > floors)
+        queries, exact = queries[improved], scores.take(improved, axis=1).T
+        scores = exact.round(DECIMALS)
+        best = np.partition(np.hstack([self._best_scores[queries], scores]), -self.k, axis=1)
+        self._best_scores[queries] = best = best[:, -self.k :]
+        rows, places = np.nonzero((scores >= best[:, :1]) & (exact > 0))
+        self._hits.append((queries[rows], doc_ids[places], scores[rows, places]))
+        self._pending += len(rows)
         if self._pending > 8 * self._best_scores.size:
             self._hits, self._pending = [self.results()], 0

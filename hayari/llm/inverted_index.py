@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hayari.llm.batches import as_strings, chunk_bounds, flat_bytes, run_starts
+from hayari.llm.batches import as_strings, chunk_bounds, flat_bytes, release_memory, run_starts
 from hayari.llm.corpus import texts_of, unique_documents
 from hayari.llm.punctuation import blank_punctuation
 from hayari.workspace import materialize, materialize_measured
@@ -85,13 +85,16 @@ def to_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return texts.mapInArrow(partial(_invert_batches, shard_bytes), SHARD)
 
 
-def _invert_batches(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _invert_batches(
+    shard_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         sizes = np.maximum(sizes, shard_bytes // MAX_SHARD_DOCUMENTS + 1)
         even_size = sizes.sum() // (sizes.sum() // shard_bytes + 1) + 1
         for start, end in chunk_bounds(sizes, even_size):
             yield invert(batch["doc_id"][start:end].to_numpy(), batch["text"][start:end])
+    release_memory()
 
 
 def invert(doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hayari.llm.batches import run_starts
-from hayari.llm.block_max_wand import BlockedShard, Bm25, TopK
+from hayari.llm.block_max_wand import Bm25, QueryBatch, TopK
 from hayari.llm.corpus import texts_of, unique_documents
 from hayari.llm.inverted_index import (
     MAX_SHARD_DOCUMENTS,
@@ -23,6 +23,8 @@ from hayari.workspace import materialize, materialize_measured, scratch_folder
 
 # A pass over the index answers this many shards of queries, which bounds what is broadcast.
 SHARDS_PER_PASS = 4
+# A query's lists are merged for this many tasks at a time, and then those results.
+MERGED_TASKS = 1024
 RESULT = "query_id long, rank int, doc_id long, score double"
 
 
@@ -49,21 +51,17 @@ def search(
     spark = queries.sparkSession
     scoring = Bm25(max(index.words, 1) / max(index.documents, 1), k1, b)
     weighted, passes = _weighted_shards(index, queries, shard_bytes)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     folder = scratch_folder(spark)
     for number in range(passes):
-        sent = spark.sparkContext.broadcast(weighted.where(F.col("pass") == number).toArrow())
+        rows = weighted.where(F.col("pass") == number).toArrow()
+        shards = [Shard.of_row(rows, row) for row in range(len(rows))]
+        batch = QueryBatch.of(shards, rows["idf"].combine_chunks().flatten().to_numpy())
+        sent = spark.sparkContext.broadcast(tuple(batch))
         local_best = index.shards.mapInArrow(
             partial(_search_shards, sent, scoring, k),
-            "query_id long, doc_id array<long>, score array<double>",
-        )
-        (
-            local_best.repartition("query_id")
-            .select("query_id", F.inline(F.arrays_zip("doc_id", "score")))
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
-            .where(F.col("rank") <= k)
-            .write.parquet(f"{folder.path}/{number}")
+            "query_id long, best array<struct<negated_score double, doc_id long>>",
         )
+        _merge_lists(local_best, k).write.parquet(f"{folder.path}/{number}")
         sent.destroy()
     return spark.read.schema(RESULT).option("recursiveFileLookup", True).parquet(folder.path)
 
@@ -94,31 +92,34 @@ def _weighted_shards(
     number = F.row_number().over(Window.orderBy("shard")) - 1
     passes = shards.select("shard", F.floor(number / SHARDS_PER_PASS).alias("pass"))
     weighted = materialize(shards.join(weights, "shard").join(passes, "shard"), ["pass"])
-    return weighted, (weighted.agg(F.max("pass")).first()[0] or 0) + 1
+    return weighted, weighted.select("pass").distinct().count()
 
 
 def _search_shards(
     sent: Broadcast, scoring: Bm25, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each query's best documents among all shards of one task."""
-    rows = sent.value
-    tops = [
-        TopK(Shard.of_row(rows, row), rows["idf"][row].values.to_numpy(), k)
-        for row in range(len(rows))
-    ]
+    top = TopK(QueryBatch(*sent.value), scoring, k)
     for batch in batches:
         for row in range(len(batch)):
-            shard = BlockedShard(Shard.of_row(batch, row), scoring)
-            for top in tops:
-                top.search(shard)
-    for top in tops:
-        query, doc_id, score = top.results()
-        starts = run_starts(query)
-        offsets = np.append(starts, len(query)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "query_id": top.queries.doc_ids[query[starts]],
-                "doc_id": pa.ListArray.from_arrays(offsets, doc_id),
-                "score": pa.ListArray.from_arrays(offsets, score),
-            }
-        )
+            top.search(Shard.of_row(batch, row))
+    query, doc_id, score = top.results()
+    starts = run_starts(query)
+    hits = pa.StructArray.from_arrays([-score, doc_id], ["negated_score", "doc_id"])
+    best = pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), hits)
+    yield pa.record_batch({"query_id": top.queries.query_ids[query[starts]], "best": best})
+
+
+def _merge_lists(local_best: DataFrame, k: int) -> DataFrame:
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    score = "abs(hit.negated_score) as score"
+    return (
+        local_best.withColumn("tasks", F.floor(F.spark_partition_id() / MERGED_TASKS))
+        .repartition("query_id")
+        .groupBy("query_id", "tasks")
+        .agg(best)
+        .groupBy("query_id")
+        .agg(best)
+        .select("query_id", F.posexplode("best").alias("place", "hit"))
+        .selectExpr("query_id", "place + 1 as rank", "hit.doc_id", score)
+    )

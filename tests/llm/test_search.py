@@ -7,14 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hayari.llm.block_max_wand import BlockedShard, Bm25, TopK
+from hayari.llm.block_max_wand import Bm25, QueryBatch, TopK
 from hayari.llm.inverted_index import Shard, build_index, invert
 from hayari.llm.queries import related_documents
 from hayari.llm.search import search
 from tests.llm.corpora import awkward_frame, numbered
 from tests.support.compare import rows_of
 
-SEPARATORS = "[\x00-/:-@\\[-`{-~\x80-\xbf -‿　-〿]+"
+SEPARATORS = r"[\x00-/:-@\[-`{-~\x80-\xbf\u2000-\u203f\u3000-\u303f]+"
 
 
 def counted(text: str | None) -> Counter:
@@ -31,7 +31,9 @@ def score_everything(rows: list[dict], queries: list[dict], k: int) -> list[tupl
     for query in queries:
         asked = counted(query["text"])
         scores = {
-            n: round(sum(asked[t] * idf[t] * own[t] * 2.2 / (own[t] + damping[n]) for t in common), 6)
+            n: round(
+                sum(asked[t] * idf[t] * own[t] * 2.2 / (own[t] + damping[n]) for t in common), 6
+            )
             for n, own in docs.items()
             if (common := asked.keys() & own.keys())
         }
@@ -64,7 +66,8 @@ def test_many_shards_and_passes_merge_exactly_and_break_ties_by_id(spark):
     index = build_index(awkward_frame(spark, rows), shard_bytes=3000)
     queries = awkward_frame(spark, asked).withColumnRenamed("doc_id", "query_id")
     found = search(index, queries, k=5, shard_bytes=2000)
-    assert index.shards.count() > 6 and len({file.split("/")[-2] for file in found.inputFiles()}) > 1
+    passes = {file.split("/")[-2] for file in found.inputFiles()}
+    assert index.shards.count() > 6 and len(passes) > 1
     assert sorted(rows_of(found)) == score_everything(rows, asked, 5)
 
 
@@ -76,8 +79,9 @@ def test_most_blocks_are_skipped_without_changing_the_result():
     )
     holders = dict(zip(shard.terms.to_pylist(), shard.list_sizes))
     df = np.array([holders.get(term, 0) for term in queries.terms.to_pylist()])
-    top = TopK(queries, np.log1p((len(texts) - df + 0.5) / (df + 0.5)), k=3)
-    top.search(BlockedShard(shard, Bm25(shard.lengths.mean())))
+    batch = QueryBatch.of([queries], np.log1p((len(texts) - df + 0.5) / (df + 0.5)))
+    top = TopK(batch, Bm25(shard.lengths.mean()), k=3)
+    top.search(shard)
     query, doc_id, _ = top.results()
     expected = score_everything(numbered(texts), numbered(asked), 3)
     assert sorted(zip(queries.doc_ids[query], doc_id)) == sorted(row[::2] for row in expected)
