@@ -4,14 +4,14 @@ The filters are blocked: all bits of a key lie in one 64-bit word. That makes a
 its non-zero words, which can be sized to any corpus, merged in parallel and probed by a join.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hayari.llm.batches import as_bytes, document_chunks, run_starts
@@ -48,13 +48,11 @@ def drop_repeated_lines(
     if min_documents < 2:
         raise ValueError("a repeated line stands in at least 2 documents")
     texts = texts_of(unique_documents(docs))
-    lines = F.split("text", "\n").alias("lines")
+    suspected = _by_document(suspected_lines(texts, min_length, bits_per_line))
     suspects = materialize(
-        texts.join(_by_document(suspected_lines(texts, min_length, bits_per_line)), "doc_id")
-        .select("doc_id", lines, "places")
-        .select("doc_id", F.expr("transform(places, p -> struct(lines[p[0]], p))").alias("found"))
-        .select("doc_id", F.inline("found").alias("line", "places"))
-        .select("doc_id", _key(F.col("line")).alias("key"), "places")
+        texts.join(suspected, "doc_id").mapInArrow(
+            _spell_out, "doc_id long, key binary, places array<int>"
+        )
     )
     keeper = F.max("doc_id") if keep_last else F.min("doc_id")
     keepers = materialize(
@@ -63,6 +61,7 @@ def drop_repeated_lines(
         .where(F.col("holders") >= min_documents)
     )
     dropped = _by_document(suspects.join(keepers, "key").where("doc_id != keeper"))
+    lines = F.split("text", "\n").alias("lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return (
         texts.join(dropped, "doc_id", "left")
@@ -76,11 +75,6 @@ def drop_repeated_lines(
     )
 
 
-def _key(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(string.whitespace))
-    return F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _by_document(keys: DataFrame) -> DataFrame:
     """Gather the `places` of each document's keys, ready to be joined to the texts."""
     gathered = keys.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
@@ -113,14 +107,18 @@ def suspected_lines(texts: DataFrame, min_length: int, bits_per_line: float) ->
     return probes.join(seen_twice, "word").where("twice & mask = mask").select("doc_id", "places")
 
 
+def _keys(text: bytes) -> list[bytes]:
+    """The key of each line. On bytes, `lower` and `strip` touch only ASCII."""
+    return [line.strip() for line in text.lower().split(b"\n")]
+
+
 def _hash_lines(min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each different key of each document that is long enough."""
     for chunk in document_chunks(batches):
         rows, hashes, places = [], [], []
         for row, text in enumerate(as_bytes(chunk["text"])):
             found: dict[bytes, list[int]] = {}
-            for number, line in enumerate(text.lower().split(b"\n")):
-                key = line.strip()
+            for number, key in enumerate(_keys(text)):
                 if len(key) >= 4 * min_length or len(key.decode(errors="replace")) >= min_length:
                     found.setdefault(key, []).append(number)
             rows += [row] * len(found)
@@ -135,6 +133,17 @@ def _hash_lines(min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         )
 
 
+def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full key for each of a document's lists of `places`."""
+    for chunk in document_chunks(batches):
+        keys = [_keys(text) for text in as_bytes(chunk["text"])]
+        rows, places = pc.list_parent_indices(chunk["places"]), chunk["places"].flatten()
+        firsts = zip(rows.to_numpy(), pc.list_element(places, 0).to_numpy())
+        spelled = [keys[row][number] for row, number in firsts]
+        doc_ids = chunk["doc_id"].take(rows)
+        yield pa.record_batch({"doc_id": doc_ids, "key": spelled, "places": places})
+
+
 def merge_filters(parts: list[np.ndarray]) -> np.ndarray:
     """Merge filter pairs, given as rows of (word, once, twice), into one with ascending words.
 

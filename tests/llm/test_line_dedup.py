@@ -39,6 +39,13 @@ def test_by_default_the_first_document_keeps_a_line_with_all_its_repeats(spark):
     )
 
 
+def test_giant_texts_lose_all_their_lines_in_linear_time(spark):
+    giant = "\n".join(f"this is line number {n}" for n in range(100_000))
+    result = drop_repeated_lines(frame(spark, numbered([giant] * 3), partitions=1))
+    expected = [(0, len(giant), 0), (1, 0, 100_000), (2, 0, 100_000)]
+    assert_same_rows(result.select("doc_id", F.length("text"), "n_dropped"), expected)
+
+
 def test_the_filters_suspect_every_repeat_and_few_other_lines(spark):
     chance = random.Random(1)
     texts = [
