@@ -30,7 +30,7 @@ from hayari.session import task_count
 from hayari.workspace import lookup_table, materialize
 
 # A side of a tile has about this many documents or this many shingles, whichever is reached first.
-TILE_DOCUMENTS, TILE_SHINGLES = 256, 2**21
+TILE_DOCUMENTS, TILE_SHINGLES = 128, 2**20
 
 # Documents are linked as nodes that sort the most typical first.
 NODE = ("rank", "doc_id", "size")
@@ -220,7 +220,8 @@ def _links_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similar
     """Links `a`, `b` between components that join all that can be joined within the crowds.
 
     Every such link has an end outside its crowd's largest component. So these strays form the rows
-    of the crowd's tiles, and all its members the columns.
+    of the crowd's tiles, and all its members the columns. Tiles differ widely in size, so they are
+    dealt to tasks by ranges, which evens the tasks out, and not by a hash.
     """
     load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.col("size") / TILE_SHINGLES)
     grids = materialize(
@@ -245,7 +246,7 @@ def _links_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similar
         .selectExpr("*", f"explode({tiles}) as tile")
         .withColumns({"is_row": F.expr("tile.y <=> own_y"), "is_column": F.expr("tile.x = own_x")})
         .select("crowd", "tile", "is_row", "is_column", "component", "text")
-        .repartition(task_count(members.sparkSession), "crowd", "tile")
+        .repartitionByRange(task_count(members.sparkSession), "crowd", "tile")
         .groupBy("crowd", "tile")
         .applyInArrow(lambda tile: _spanning_links(similarity, tile), "a long, b long")
     )
