@@ -140,7 +140,8 @@ def _links_to_pivots(
     smaller = F.least("a.size", "b.size")
     comparable = pairs.where(similarity.is_enough(smaller, F.col("a.size"), F.col("b.size")))
     sketched = _with_both(comparable, sketches, "registers")
-    plausible = sketched.mapInArrow(partial(_screen, similarity), PAIR)
+    # Stored, or else both steps may fall into one task, which then needs two Python workers.
+    plausible = materialize(sketched.mapInArrow(partial(_screen, similarity), PAIR))
     return _with_both(plausible, suspects, "text").mapInArrow(partial(_verify, similarity), PAIR)
 
 

@@ -25,8 +25,8 @@ from hayari.workspace import materialize, materialize_measured
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 * 2**20
-# The more text is tokenized at once, the more of its words are repeats.
-TOKENIZE_BYTES = 48 * 2**20
+# The more text is tokenized at once, the more words are repeats, and the more memory it takes.
+TOKENIZE_BYTES = 12 * 2**20
 ISLAND = "pool long, island long, lengths array<long>, packings binary"
 
 
