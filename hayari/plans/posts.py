@@ -58,7 +58,7 @@ def batch_funnel(
     posts = read_posts(spark, data_dir).withColumn("tracked", tracked)
     matcher = Dictionary(read_entries(spark, data_dir, dictionary))
     minutes = (
-        matcher.with_terms(posts, only=F.col("tracked"))
+        matcher.with_terms_of(posts, F.when(F.col("tracked"), STANDARD.prepare(F.col("text"))))
         .groupBy(tick_after("received_at").alias("tick"))
         .agg(
             F.count("*").alias("received"),
