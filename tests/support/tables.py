@@ -1,5 +1,6 @@
 """Building small input tables. All ids, texts and payloads made with these are made up."""
 
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -44,9 +45,12 @@ def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Add rows to a table as one more file, as a collector does."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
-    path = table / f"part-{len(list(table.iterdir())):05}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), table / "_draft")
-    (table / "_draft").rename(path)
+    earlier, draft = [file.stat().st_mtime for file in table.iterdir()], table / "_draft"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name])), draft)
+    # Streams order files by their time, which must therefore differ however fast they are written.
+    written = max(draft.stat().st_mtime, max(earlier, default=0) + 1)
+    os.utime(draft, (written, written))
+    draft.rename(table / f"part-{len(earlier):05}.parquet")
 
 
 def read_rows(folder: Path | str, name: str) -> list[dict]:
