@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every field is declared as a variant so that its JSON type can be tested: a field of the wrong
-# form then becomes null on its own instead of being coerced or spoiling the line.
+# Every value is declared as a variant so that its JSON type can be tested: a field of the wrong
+# form then becomes null on its own instead of being coerced. Other fields are skipped unread.
 LINE_SCHEMA = (
-    "struct<id variant, timestamp_ms variant, user variant, reposted variant,"
-    " lang variant, text variant, delete variant, limit variant>"
+    "struct<id variant, timestamp_ms variant, lang variant, text variant,"
+    " user struct<id variant>, reposted struct<id variant>,"
+    " delete struct<status struct<id variant>>, limit struct<track variant>>"
 )
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,12 +29,12 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         *lines.columns,
         _integer("id").alias("post_id"),
         ts.alias("ts"),
-        _integer("user", "$.id").alias("user_id"),
-        _integer("reposted", "$.id").alias("repost_of"),
+        _integer("user.id").alias("user_id"),
+        _integer("reposted.id").alias("repost_of"),
         _string("lang").alias("lang"),
         _string("text").alias("text"),
-        _integer("delete", "$.status.id").alias("deleted_id"),
-        _integer("limit", "$.track").alias("withheld"),
+        _integer("delete.status.id").alias("deleted_id"),
+        _integer("limit.track").alias("withheld"),
     )
     kind = (
         F.when(F.trim("payload") == "", "keep_alive")
@@ -50,23 +51,26 @@ def _with_json_object(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores the rest. So the payload is parsed
     inside an array that ends with a marker, and is whole only if the marker is the next element.
+    The parser also calls a line corrupt that merely lacks an object where one is declared, so
+    corrupt lines are read a second time for their syntax alone.
     """
     marker = F.xxhash64("payload")
     wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit(',{"id":'), marker, F.lit("}]}"))
     parsed = F.from_json(wrapped, f"objects array<{LINE_SCHEMA}>, corrupt string", STRICT_JSON)
     following_id = F.try_variant_get(F.get("objects", 1)["id"], "$", "bigint")
-    is_whole = F.isnull("corrupt") & (following_id == marker)
-    # Going through a generator keeps later filters from repeating the parse for every field.
+    untyped = F.from_json("corrupt", "objects string, corrupt string", STRICT_JSON)
+    is_whole = (following_id == marker) & untyped["corrupt"].isNull()
+    # Going through generators keeps later filters from repeating the parses for every field.
     unpacked = lines.select("*", F.inline(F.array(parsed)))
-    return unpacked.withColumn("object", F.when(is_whole, F.get("objects", 0)))
+    return unpacked.withColumn("object", F.explode(F.array(F.when(is_whole, F.get("objects", 0)))))
 
 
-def _integer(field: str, path: str = "$") -> Column:
-    return _if_of_type(F.try_variant_get(F.col("object")[field], path, "variant"), "BIGINT")
+def _integer(path: str) -> Column:
+    return _if_of_type(F.col(f"object.{path}"), "BIGINT")
 
 
-def _string(field: str) -> Column:
-    return _if_of_type(F.col("object")[field], "STRING")
+def _string(path: str) -> Column:
+    return _if_of_type(F.col(f"object.{path}"), "STRING")
 
 
 def _if_of_type(value: Column, sql_type: str) -> Column:

@@ -107,6 +107,12 @@ _PAYLOADS = [
     "   ",
     "\t",
     None,
+    '{"id":6,"user":{"id":2,"a":1,"a":2},"b":{"c":[{"d":1,"d":2}]},"b":0,"text":"星空の話"}',
+    '{"delete":{"status":{"a":{"b":1,"b":1},"id":7}}}',
+    '{"user":[{"id":2}],"reposted":"{\\"id\\":4}","delete":{"status":""},"limit":true,"id":8}',
+    '{"user":3,"id":9,"lang":nul}',
+    '{"user":3,"id":9,"a":{"b":01}}',
+    '{"user":3,"id":9} trailing',
 ]
 
 _VALUES = [
