@@ -40,21 +40,34 @@ def frequent_minute_counts(occurrences: DataFrame, at_least: int) -> DataFrame:
     return counts.union(stand_ins).groupBy("tick", "term").agg(F.max("cnt").alias("cnt"))
 
 
-def count_min_cells(occurrences: DataFrame, key: str) -> DataFrame:
-    """A count-min sketch of the terms per key, as its non-zero counters: `row`, `cell`, `cnt`."""
-    cells = occurrences.select(key, _cells_of_term())
-    return cells.groupBy(key, "row", "cell").agg(F.count("*").alias("cnt"))
+def count_min_cells(occurrences: DataFrame, period: str) -> DataFrame:
+    """A count-min sketch of each period's terms, as its non-zero counters: `row`, `cell`, `cnt`."""
+    cells = occurrences.select(period, _cells_of_term())
+    return cells.groupBy(period, "row", "cell").agg(F.count("*").alias("cnt"))
 
 
-def count_min_estimates(cells: DataFrame, key: str, terms: DataFrame) -> DataFrame:
-    """Per key and `term`: the exact `total` of all terms and an `estimate` that is never low."""
-    rows = cells.groupBy(key, "row").agg(F.sum("cnt").alias("total"))
+def count_min_estimates(cells: DataFrame, period: str, terms: DataFrame) -> DataFrame:
+    """Per period and `term`: the exact `total` of all terms and an `estimate` that is never low.
+
+    A term meets only its own counters. Periods in which one of them is missing are filled in with
+    0 from a single list of all periods, so these must be as few as days or hours are.
+    """
+    totals = cells.where("row = 0").groupBy(period).agg(F.sum("cnt").alias("total"))
+    all_periods = totals.agg(F.collect_list(F.struct(period, "total"))).scalar()
+    seen = F.when(F.count("cnt") == COUNT_MIN_ROWS, F.struct(period, F.min("cnt")))
+    estimate = F.coalesce(F.try_element_at("estimates", period), F.lit(0))
     return (
-        terms.select("term", _cells_of_term())
-        .join(rows, "row")
-        .join(cells, [key, "row", "cell"], "left")
-        .groupBy(key, "term", "total")
-        .agg(F.min(F.coalesce("cnt", F.lit(0))).alias("estimate"))
+        terms.select("term")
+        .distinct()
+        .select("term", _cells_of_term())
+        .join(cells, ["row", "cell"], "left")
+        .groupBy("term", period)
+        .agg(seen.alias("seen"))
+        .groupBy("term")
+        .agg(F.map_from_entries(F.collect_list("seen")).alias("estimates"))
+        .withColumn("periods", all_periods)
+        .select("term", "estimates", F.inline("periods"))
+        .select(period, "term", "total", estimate.alias("estimate"))
     )
 
 

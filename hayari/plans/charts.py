@@ -1,6 +1,6 @@
 """Rankings over fixed periods: the whole input, a day, a clock hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hayari.functions.clock import hour_start, utc_date
@@ -9,7 +9,7 @@ from hayari.operators.terms import noun_occurrences
 from hayari.plans.dictionaries import read_occurrences
 from hayari.sources.settings import DEFAULT_DICTIONARY, DEFAULT_K
 from hayari.sources.tables import read_table
-from hayari.workspace import materialize, materialize_measured
+from hayari.workspace import lookup_table, materialize, materialize_measured
 
 
 def term_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +38,38 @@ def daily_top_terms(
         .groupBy(utc_date("received_at").alias("day"), "term")
         .agg(F.count("*").alias("cnt"))
     )
-    top = top_k(counts, ["day"], most_first(), k)
+    top = materialize(top_k(counts, ["day"], most_first(), k))
     totals = counts.groupBy("day").agg(F.sum("cnt").alias("total"))
-    yesterday = counts.selectExpr("date_add(day, 1) as day", "term", "(-cnt, term) as place")
-    previous_ranks = (
-        yesterday.join(top, ["day", "term"], "left_semi")
-        .join(yesterday.selectExpr("day", "place as rival_place"), "day")
-        .where("rival_place <= place")
-        .groupBy("day", "term")
-        .agg(F.count("*").cast("int").alias("previous_rank"))
-    )
     return (
         top.join(totals, "day")
-        .join(previous_ranks, ["day", "term"], "left")
+        .join(_previous_ranks(counts, top), ["day", "term"], "left")
         .selectExpr("day", "rank", "term", "cnt", "cnt / total as share", "previous_rank")
     )
 
 
+def _previous_ranks(counts: DataFrame, top: DataFrame) -> DataFrame:
+    """The `previous_rank` of each listed `day` and `term` that occurred the day before.
+
+    The listed terms are marks in that day's order. Every term is counted once, for the first mark
+    at or after its own place, and a rank is the running total of these counts.
+    """
+    yesterday = counts.selectExpr("date_add(day, 1) as day", "term", "(-cnt, term) as place")
+    listed = yesterday.join(top, ["day", "term"], "left_semi")
+    marks = lookup_table(
+        listed.groupBy("day").agg(F.collect_list("place").alias("marks")),
+        payload_bytes=40 * F.size("marks") + F.octet_length(F.array_join("marks.term", "")),
+    )
+    next_mark = F.array_min(F.filter("marks", lambda mark: mark >= F.col("place")))
+    rank = F.sum("count").over(Window.partitionBy("day").orderBy("mark"))
+    return (
+        yesterday.join(marks, "day")
+        .groupBy("day", next_mark.alias("mark"))
+        .count()
+        .where("mark is not null")
+        .select("day", "mark.term", rank.cast("int").alias("previous_rank"))
+    )
+
+
 def trend_drilldown(
     spark: SparkSession, data_dir: str, dictionary: str = DEFAULT_DICTIONARY, k: int = DEFAULT_K
 ) -> DataFrame:
