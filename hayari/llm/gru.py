@@ -74,12 +74,16 @@ def train(
     batch_windows: int = 96,
     peak_rate: float = 0.05,
 ) -> Weights:
-    """Fit a network with Adam, at a rate that falls to zero, on clipped gradients."""
+    """Fit a network with Adam, at a rate that falls to zero, on clipped gradients.
+
+    Each label is drawn equally often, however many windows it has.
+    """
     rng = np.random.default_rng(seed)
     weights = Weights.random(units, labels.max() + 1, rng)
+    rarity = 1 / np.bincount(labels)[labels]
     means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = rng.integers(len(labels), size=batch_windows)
+        batch = rng.choice(len(labels), batch_windows, p=rarity / rarity.sum())
         _, gradients = loss_and_gradients(weights, inputs[:, batch], labels[batch])
         norm = float(np.sqrt(sum(np.square(each).sum() for each in gradients)))
         rate = peak_rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hayari.llm import gru
 from hayari.llm.batches import flat_bytes, ranges, text_chunks
-from hayari.llm.sampling import draw_by_lot
-from hayari.workspace import materialize_measured
+from hayari.llm.sampling import draw_evenly
+from hayari.workspace import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -79,23 +79,23 @@ def fit_language(
 
     Every different text offers a few of its windows, from anywhere in it, and a sample of at most
     `max_windows` is drawn from all of them by a hash. So copies and repeated rows count once, and
-    the model depends neither on ids nor on the order of the rows. Rows without a language or a
-    letter are ignored; if there are no others, the model knows no language.
+    the model depends neither on ids nor on the order of the rows. All languages get an equal share
+    of the sample and of the training, so a rare one is learned however large the others are. Rows
+    without a language or a letter are ignored; if there are no others, the model knows no language.
     """
     content = F.col("text").cast("string").cast("binary")
     window_count = F.ceil(F.length("content") / WINDOW_BYTES)
     start = (F.pmod(F.xxhash64("lot"), window_count) * WINDOW_BYTES + 1).cast("int")
     lots = F.array(*(F.xxhash64("content_hash", F.lit(draw)) for draw in range(4)))
-    offered, measured = materialize_measured(
+    offered = materialize(
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .select(F.col("lang").cast("string"), content.alias("content"))
         .withColumn("content_hash", F.xxhash64(F.lit(seed), "content"))
         .withColumn("lot", F.explode(lots))
         .select("lot", "lang", F.substring("content", start, WINDOW_BYTES).alias("window"))
-        .distinct(),
-        windows=F.count("*"),
+        .distinct()
     )
-    sample = draw_by_lot(offered, measured["windows"], max_windows)
+    sample = draw_evenly(offered, "lang", max_windows)
     if not sample:
         return LanguageModel((), None)
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)

@@ -1,13 +1,45 @@
 """Drawing a sample of fixed size from a table of any size."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hayari.operators.ranking import top_k
+from hayari.workspace import lookup_table
+
 
 def draw_by_lot(rows: DataFrame, total: int, size: int) -> list[Row]:
     """The `size` of the `total` rows with the least `lot`, which must be a 64-bit hash.
 
     Only lots that can win are sorted, so what the tasks send does not grow with their number.
     """
-    can_win = F.col("lot") / 2.0**64 + 0.5 <= (1.2 * size + 200) / max(total, 1)
-    return rows.where(can_win).orderBy("lot", *rows.columns).take(size)
+    return rows.where(_can_win(F.lit(total), size)).orderBy("lot", *rows.columns).take(size)
+
+
+def draw_evenly(rows: DataFrame, stratum: str, size: int) -> list[Row]:
+    """At most `size` rows by least `lot`, equally many for each value of the string `stratum`.
+
+    A stratum that has fewer rows gives them all, and the others share the places it leaves.
+    """
+    totals = lookup_table(rows.groupBy(stratum).count(), F.octet_length(stratum))
+    counts = [row["count"] for row in totals.select("count").take(size + 1)]
+    if len(counts) > size:
+        raise ValueError(f"a sample of {size} rows cannot hold every value of {stratum}")
+    quota = even_quota(counts, size)
+    hopeful = rows.join(totals, stratum).where(_can_win(F.col("count"), quota))
+    drawn = top_k(hopeful, [stratum], [F.col(name) for name in ("lot", *rows.columns)], quota)
+    return sorted(drawn.select(*rows.columns).collect())
+
+
+def even_quota(counts: list[int], size: int) -> int:
+    """The most that any of these strata may give if all together are to give at most `size`."""
+    for served, count in enumerate(sorted(counts)):
+        share = size // (len(counts) - served)
+        if count > share:
+            return share
+        size -= count
+    return max(counts, default=0)
+
+
+def _can_win(total: Column, size: int) -> Column:
+    """Whether a row's `lot` has any real chance to be among the least `size` of `total`."""
+    return (F.col("lot") / 2.0**64 + 0.5) * total <= 1.2 * size + 200

@@ -51,6 +51,15 @@ def test_held_out_documents_get_their_language_without_showing_it(spark, data_ro
     assert mean(row.lang_pred == truth[row.doc_id] for row in result if row.held_out) >= 0.98
 
 
+def test_a_language_with_one_document_in_five_hundred_is_learned(spark, data_root):
+    rows = [r for r in read_rows(data_root / "sf0.1", "documents") if r["n_chars"] > 500]
+    common, rare = ([r for r in rows if (r["lang"] == "fr") == is_rare] for is_rare in (0, 1))
+    shown = len(common) // 500
+    model = fit_language(frame(spark, common + rare[:shown]), max_windows=4000)
+    guesses = model.probabilities(pa.array([row["text"] for row in rare[-200:]])).argmax(axis=1)
+    assert mean(model.languages[guess] == "fr" for guess in guesses) >= 0.9
+
+
 def test_every_byte_is_labelled_and_the_document_gets_their_mean(toy_model):
     text = "abc " * 25 + "cba " * 40_000
     by_byte = toy_model.byte_probabilities(text)
