@@ -7,13 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.llm.batches import as_strings, chunk_bounds, flat_bytes, release_memory, run_starts
 from hayari.llm.corpus import texts_of, unique_documents
 from hayari.llm.punctuation import blank_punctuation
-from hayari.workspace import materialize, materialize_measured
+from hayari.sinks.tables import write_table
+from hayari.workspace import Folder, scratch_folder
 
 SHARD_BYTES = 8 * 2**20
 MAX_SHARD_DOCUMENTS = 8192
@@ -62,22 +63,32 @@ class InvertedIndex:
     documents: int
     words: int
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "InvertedIndex":
+        """The index that `build_index` has left in a folder. Fails if it was not finished."""
+        shards, frequencies = (spark.read.parquet(f"{path}/{name}") for name in ("shards", "terms"))
+        documents, words = shards.agg(F.sum("documents"), F.sum("words")).first()
+        return cls(shards, frequencies, documents or 0, words or 0)
+
 
-def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> InvertedIndex:
+def build_index(
+    docs: DataFrame, shard_bytes: int = SHARD_BYTES, path: str | None = None
+) -> InvertedIndex:
     """Index every word of every document, in lower case and without punctuation.
 
     Shards are built where the texts are read, so only the terms' counts are shuffled. Null and
     empty texts count as documents without words. Repeated rows count once, rows without an id are
     left out and other columns are ignored.
+
+    Given a new folder `path`, the index stays there for later sessions to read.
     """
-    shards, totals = materialize_measured(
-        to_shards(texts_of(unique_documents(docs)), shard_bytes),
-        documents=F.sum("documents"),
-        words=F.sum("words"),
-    )
+    spark = docs.sparkSession
+    folder = Folder(spark, path) if path else scratch_folder(spark)
+    texts = texts_of(unique_documents(docs))
+    shards = write_table(to_shards(texts, shard_bytes), folder / "shards")
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")).alias("term", "size"))
-    frequencies = materialize(lists.groupBy("term").agg(F.sum("size").alias("holders")))
-    return InvertedIndex(shards, frequencies, totals["documents"] or 0, totals["words"] or 0)
+    write_table(lists.groupBy("term").agg(F.sum("size").alias("holders")), folder / "terms")
+    return InvertedIndex.read(spark, folder.path)
 
 
 def to_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.llm import gru
 from hayari.llm.batches import flat_bytes, ranges, text_chunks
+from hayari.llm.model_tables import read_arrays, write_arrays
 from hayari.llm.sampling import draw_evenly
 from hayari.workspace import materialize
 
@@ -31,6 +32,17 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: gru.Weights | None
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        arrays = read_arrays(spark, path)
+        languages = tuple(arrays.pop("languages").tolist())
+        return cls(languages, gru.Weights(**arrays) if languages else None)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model under a new path, to label later corpora without training again."""
+        weights = self.weights._asdict() if self.weights else {}
+        write_arrays(spark, path, {"languages": self.languages, **weights})
+
     def byte_probabilities(self, text: str) -> np.ndarray:
         """For each UTF-8 byte of one text the probability of each language."""
         parts = [

@@ -173,9 +173,8 @@ def _run_epoch(rows: pa.Table, capacity: int, evolution: Evolution, epoch: int)
     problem = BinPacking(rows["lengths"][0].values.to_numpy(), capacity)
     rng = np.random.default_rng([evolution.seed, pool, island, epoch])
     population = _packings(rows, len(problem.lengths)) or [
-        problem.founder(
-            rng, noise=0.1 * (number + island)
-        ) for number in range(evolution.population)
+        problem.founder(rng, noise=0.1 * (number + island))
+        for number in range(evolution.population)
     ]
     population = problem.evolve(population, evolution.population, evolution.generations, rng)
     return pa.table(

@@ -6,15 +6,16 @@ pooled one and towards the diagonal (Friedman, "Regularized discriminant analysi
 
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hayari.llm.batches import as_bytes, document_chunks, run_starts, text_chunks
 from hayari.llm.corpus import texts_of
+from hayari.llm.model_tables import read_arrays, write_arrays
 from hayari.llm.shingles import distinct, shingle_hashes, word_hashes
 from hayari.workspace import lookup_table
 
@@ -82,6 +83,16 @@ class QualityModel:
     bad: Gaussian
     good: Gaussian
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "QualityModel":
+        pairs = read_arrays(spark, path)
+        return cls(*map(Gaussian, *(pairs[field.name] for field in fields(Gaussian))))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model under a new path, to judge later corpora by the same standard."""
+        bad, good = vars(self.bad), vars(self.good)
+        write_arrays(spark, path, {name: [bad[name], good[name]] for name in bad})
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         log_odds = self.good.log_density(features) - self.bad.log_density(features)
         has_words = features[:, 1] > 0
