@@ -5,9 +5,15 @@ each term among all that its members use. Any member, with an anchor or without,
 under whose taste their terms are likeliest.
 
 Memberships and tastes are rows, and only those that occur. So neither the vocabulary nor the number
-of anchors needs a limit.
+of anchors needs a limit. A widespread term is in nearly every taste, so members are compared with
+audiences inside tasks, a tile of each at a time, and only their best fits are shuffled.
 """
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +28,11 @@ ANCHOR_WEIGHT = 0.3
 # Logarithms are held in fixed point, so their sums do not depend on the order of the rows.
 LOG_UNIT = 1_000_000
 
+# A task compares a slice of members with about so many uses and a page of so many rows of tastes.
+USES_PER_SLICE = 2**19
+TASTES_PER_PAGE = 2**22
+CELLS_AT_ONCE = 2**18
+
 
 class Audiences:
     """The model for one or more anchors, learned from the different rows of `member` and `term`.
@@ -35,6 +46,7 @@ class Audiences:
         self.general, totals = materialize_measured(
             uses.groupBy("term").agg(F.count("*").alias("members")), uses=F.sum("members")
         )
+        self._use_count = totals["uses"] or 0
         memberships = uses.where(F.col("term").isin(anchors)).withColumnRenamed("term", "anchor")
         weight = F.when(F.col("term") == F.col("anchor"), ANCHOR_WEIGHT).otherwise(1)
         self.tastes = materialize(
@@ -53,23 +65,77 @@ class Audiences:
         null for members who share no term with any audience.
         """
         # Each term of a member costs an audience its `toll`, and one that it uses earns its `lift`.
-        lifts = self.tastes.selectExpr(
-            "anchor", "term", f"floor({LOG_UNIT} * ln(liking / prior)) as lift"
-        )
-        tolls = self.tastes.groupBy("anchor").agg(
-            F.expr(f"floor({LOG_UNIT} * ln(1 + sum(shared) / {GENERAL_TASTE_WEIGHT})) as toll")
-        )
-        lifted = (
-            self._uses.join(lifts, "term")
-            .groupBy("member", "anchor")
-            .agg(F.sum("lift").alias("lift"))
-            .join(materialize(tolls), "anchor")
+        spark = self._uses.sparkSession
+        audiences = self._paged_audiences()
+        pages = max(audiences["page"].to_pylist(), default=0) + 1
+        slices = max(spark.sparkContext.defaultParallelism, self._use_count // USES_PER_SLICE + 1)
+        uses = self._uses.withColumn("slice", F.pmod(F.xxhash64("member"), F.lit(slices)))
+        needed = uses.groupBy("term").agg(F.collect_set("slice").alias("slices"))
+        lift = F.expr(f"struct(place, floor({LOG_UNIT} * ln(liking / prior)) as lift)")
+        lifts = (
+            self.tastes.join(spark.createDataFrame(audiences.drop_columns("toll")), "anchor")
+            .groupBy("term", "page")
+            .agg(F.collect_list(lift).alias("lifts"))
+            .selectExpr("term", "page", "lifts.place as places", "lifts.lift as lifts")
+            .join(needed, "term")
+            .selectExpr("explode(slices) as slice", "page", "term", "places", "lifts")
         )
+        member = f"member {self._uses.schema['member'].dataType.simpleString()}"
         return (
-            self._uses.groupBy("member")
-            .agg(F.count("*").alias("terms"))
-            .join(lifted, "member", "left")
+            uses.withColumn("page", F.expr(f"explode(sequence(0L, {pages - 1}L))"))
+            .groupBy("slice", "page")
+            .cogroup(lifts.groupBy("slice", "page"))
+            .applyInArrow(
+                lambda uses, lifts: _fit_tile(audiences, uses, lifts),
+                f"{member}, terms long, loss long, anchor string",
+            )
             .groupBy("member", "terms")
-            .agg(F.expr("min(struct(terms * toll - lift as loss, anchor)) as best"))
+            .agg(F.expr("min(if(anchor is null, null, struct(loss, anchor))) as best"))
             .selectExpr("member", "terms", "best.anchor", f"-best.loss / {LOG_UNIT} as gain")
         )
+
+    def _paged_audiences(self) -> pa.Table:
+        """The `toll` of each `anchor`, its `page`, and its `place` there in the order of names."""
+        toll = f"floor({LOG_UNIT} * ln(1 + sum(shared) / {GENERAL_TASTE_WEIGHT})) as toll"
+        tolls = self.tastes.groupBy("anchor").agg(F.expr(toll), F.count("*").alias("size"))
+        audiences = tolls.toArrow().sort_by("anchor")
+        sizes = audiences["size"].to_numpy()
+        _, firsts, pages = np.unique(
+            (sizes.cumsum() - sizes) // TASTES_PER_PAGE, return_index=True, return_inverse=True
+        )
+        numbers = {"page": pages, "place": (np.arange(len(pages)) - firsts[pages]).astype(np.int32)}
+        return pa.table({"anchor": audiences["anchor"], "toll": audiences["toll"], **numbers})
+
+
+def _fit_tile(audiences: pa.Table, uses: pa.Table, lifts: pa.Table) -> pa.Table:
+    """Each member's least `loss` on one page, among the audiences that share a term with them."""
+    uses = uses.sort_by("member")
+    members = pc.run_end_encode(uses["member"].combine_chunks())
+    edges = np.append(0, members.run_ends.to_numpy())
+    terms = np.diff(edges)
+    audiences = audiences.filter(pc.equal(audiences["page"], uses["page"][0]))
+    tolls = audiences["toll"].to_numpy()
+
+    # Terms that no audience of this page uses get an empty list after the others.
+    lists = pc.index_in(uses["term"], lifts["term"]).fill_null(len(lifts)).to_numpy()
+    sizes = np.append(pc.list_value_length(lifts["places"]).to_numpy(), 0)
+    starts, sizes = (sizes.cumsum() - sizes)[lists], sizes[lists]
+    places, values = (pc.list_flatten(lifts[name]).to_numpy() for name in ("places", "lifts"))
+
+    best, losses = np.zeros((2, len(terms)), np.int64)
+    unfit, step = np.iinfo(np.int64).max, CELLS_AT_ONCE // (len(tolls) + 1) + 1
+    member_of = np.repeat(np.arange(len(terms)), terms)
+    for first in range(0, len(terms) if len(lifts) else 0, step):
+        end = min(first + step, len(terms))
+        earned = np.zeros((end - first) * len(tolls), np.int64)
+        for low, high in pairwise([*range(edges[first], edges[end], step), edges[end]]):
+            own = sizes[low:high]
+            found = np.repeat(starts[low:high] - own.cumsum() + own, own) + np.arange(own.sum())
+            rows = np.repeat((member_of[low:high] - first) * len(tolls), own)
+            np.add.at(earned, rows + places[found], values[found])
+        earned = earned.reshape(end - first, -1)
+        # Every lift is positive, so an audience that earns nothing shares no term.
+        loss = np.where(earned > 0, terms[first:end, None] * tolls - earned, unfit)
+        best[first:end], losses[first:end] = loss.argmin(axis=1), loss.min(axis=1)
+    anchors = audiences["anchor"].take(pa.array(best, mask=losses == unfit))
+    return pa.table({"member": members.values, "terms": terms, "loss": losses, "anchor": anchors})
