@@ -2,16 +2,20 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from hayari.llm import block_max_wand, query_batch
+from hayari.llm import search as searching
 from hayari.llm.block_max_wand import Bm25, QueryBatch, TopK
 from hayari.llm.inverted_index import Shard, build_index, invert
 from hayari.llm.queries import related_documents
 from hayari.llm.search import search
-from tests.llm.corpora import awkward_frame, numbered
+from tests.llm.corpora import awkward_frame, frame, numbered
 from tests.support.compare import rows_of
 
 SEPARATORS = r"[\x00-/:-@\[-`{-~\x80-\xbf\u2000-\u203f\u3000-\u303f]+"
@@ -86,3 +90,69 @@ def test_most_blocks_are_skipped_without_changing_the_result():
     expected = score_everything(numbered(texts), numbered(asked), 3)
     assert sorted(zip(queries.doc_ids[query], doc_id)) == sorted(row[::2] for row in expected)
     assert top.blocks_skipped > 3 * top.blocks_read
+
+
+def searched(texts: list[str], asked: list[str], k: int, per_shard: int) -> TopK:
+    """One task's search of all `texts`, with documents and queries in shards of this size."""
+    shards, queries = (
+        [
+            Shard.of_row(invert(np.array(ids), pa.array([each[n] for n in ids])), 0)
+            for ids in batched(range(len(each)), per_shard)
+        ]
+        for each in (texts, asked)
+    )
+    holders = Counter(term for text in texts for term in counted(text))
+    df = np.array([holders[term] for shard in queries for term in shard.terms.to_pylist()])
+    batch = QueryBatch.of(queries, np.log1p((len(texts) - df + 0.5) / (df + 0.5)))
+    top = TopK(batch, Bm25(sum(counted(text).total() for text in texts) / len(texts)), k)
+    for shard in reversed(shards):
+        top.search(shard)
+    return top
+
+
+def assert_best(top: TopK, texts: list[str], asked: list[str]) -> None:
+    query, doc_id, score = top.results()
+    found = sorted(zip(top.queries.query_ids[query], doc_id, score), key=lambda row: row[0])
+    assert found == [
+        (query_id, n, pytest.approx(exact.expected, abs=1e-9))
+        for query_id, _, n, exact in score_everything(numbered(texts), numbered(asked), top.k)
+    ]
+
+
+def test_few_scores_are_completed_and_all_six_decimals_are_right():
+    texts = zipf_texts(random.Random(3), 2000, 300)
+    top = searched(texts, texts[::20], k=5, per_shard=1000)
+    assert_best(top, texts, texts[::20])
+    assert top.scores_completed < 0.03 * 2000 * 100
+
+
+@pytest.mark.parametrize("steps", [0, 4, 10**6])
+@pytest.mark.parametrize("k", [1, 7, 900])
+def test_the_layout_of_the_queries_changes_no_result(monkeypatch, steps, k):
+    monkeypatch.setattr(query_batch, "GROUP", 16)
+    monkeypatch.setattr(query_batch, "STEPS_PER_ADDITION", steps)
+    monkeypatch.setattr(block_max_wand, "PIVOTS_AT_ONCE", 500)
+    monkeypatch.setattr(block_max_wand, "ASKERS_AT_ONCE", 100)
+    chance = random.Random(4)
+    texts = [*zipf_texts(chance, 400, 60), *["a1 b1 twin"] * 50, *[""] * 120]
+    asked = [*zipf_texts(chance, 70, 60), "twin a1", "", "unheard", "a2 " * 700]
+    assert_best(searched(texts, asked, k, per_shard=60), texts, asked)
+
+
+def test_a_batch_of_empty_queries_finds_nothing():
+    assert_best(searched(["one", ""], ["", "..."], k=3, per_shard=1), ["one", ""], ["", "..."])
+
+
+def test_the_lists_to_merge_do_not_grow_with_the_files_of_the_index(spark, monkeypatch):
+    merge, lists = searching._merge_lists, []
+    monkeypatch.setattr(
+        searching, "_merge_lists", lambda rows, k: lists.append(rows.count()) or merge(rows, k)
+    )
+    cores = spark.sparkContext.defaultParallelism
+    rows = numbered([f"common word{n}" for n in range(20 * cores)])
+    index = build_index(frame(spark, rows), shard_bytes=20)
+    index = replace(index, shards=index.shards.repartition(4 * cores))
+    found = search(index, frame(spark, rows[:5]).withColumnRenamed("doc_id", "query_id"), k=2)
+    assert sorted(rows_of(found)) == score_everything(rows, rows[:5], 2)
+    assert sum(lists) <= 5 * cores
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") != "1"
